@@ -1,0 +1,207 @@
+"""What a task does with its shard of rows: grow trees, score with them, and explain their scores."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from holdfast.learning.encoding import Encoding
+
+BINS = 32
+# Arrays of about this many cells stay in the processor's cache.
+CACHE_CELLS = 40_000
+
+# A row goes to the second child when its value in the design column is above the threshold. A leaf is
+# its own child. ``tree`` is the number of the tree on its root, and -1 elsewhere.
+NODE = np.dtype(
+    [("tree", "i2"), ("column", "i2"), ("threshold", "f4"), ("children", "i4", 2), ("value", "f4"), ("cover", "f4")]
+)
+
+
+@dataclass(frozen=True)
+class Limits:
+    """When a node may split, among how many variables, and how leaves are shrunk towards 0."""
+
+    depth: int | None
+    candidates: int
+    min_rows: int = 0
+    min_weight: float = 0.0
+    ridge: float = 0.0
+
+
+class Binned:
+    """A design matrix as one small code per row and variable: a quantile bin, or the indicator that is set."""
+
+    def __init__(self, encoding: Encoding, design: np.ndarray):
+        lines = [[place for (name, _), place in encoding.columns.items() if name == variable] for variable in encoding.variables]
+        self.bins = max(BINS, *map(len, lines))
+        self.is_category = np.array([name in encoding.shares for name in encoding.variables])
+        self.codes = np.empty((design.shape[1], len(lines)), np.uint8)
+        self.columns = np.zeros((len(lines), self.bins), int)
+        self.thresholds = np.full((len(lines), self.bins), 0.5)
+        for variable, places in enumerate(lines):
+            if self.is_category[variable]:
+                self.codes[:, variable], self.columns[variable, : len(places)] = design[places].argmax(axis=0), places
+            else:
+                cuts = _cuts(design[places[0]])
+                self.codes[:, variable], self.columns[variable] = np.searchsorted(cuts, design[places[0]]), places[0]
+                self.thresholds[variable, : len(cuts)] = cuts
+
+
+def grow(
+    binned: Binned, tree: np.ndarray, row: np.ndarray, pull: np.ndarray, weight: np.ndarray, limits: Limits, random: np.random.Generator
+) -> np.ndarray:
+    """Grow several trees at once, level by level, and return their nodes, roots first.
+
+    Entry ``i`` puts row ``row[i]`` in tree ``tree[i]``. A node's value is its summed ``pull`` over its
+    summed ``weight``, and a split maximises the sum of pull² / weight over the children. With weighted
+    targets that is the Gini or variance criterion; with gradients and curvatures, Newton boosting.
+    """
+    levels, node, count, first = [], tree, tree.max(initial=0) + 1, 0
+    while count:
+        pulls, weights = np.bincount(node, pull, count), np.bincount(node, weight, count)
+        level = np.zeros(count, NODE)
+        level["tree"] = -1 if levels else np.arange(count)
+        level["children"] = first + np.arange(count)[:, None]
+        level["value"], level["cover"] = pulls / (weights + limits.ridge), weights
+        levels.append(level)
+        if limits.depth is not None and len(levels) > limits.depth:
+            break
+
+        is_open = weights >= 2 * limits.min_weight
+        if limits.min_rows:
+            is_open &= (np.bincount(node, minlength=count) >= 2 * limits.min_rows) & (pulls != 0) & (pulls != weights)
+        node, row, pull, weight = _within(is_open, node, row, pull, weight)
+        parents = np.flatnonzero(is_open)
+        if not len(parents):
+            break
+        variable, code, splits = _best_splits(binned, node, row, pull, weight, pulls[parents], weights[parents], limits, random)
+        node, row, pull, weight = _within(splits, node, row, pull, weight)
+        parents, variable, code = parents[splits], variable[splits], code[splits]
+
+        first, count = first + count, 2 * len(parents)
+        level["column"][parents], level["threshold"][parents] = binned.columns[variable, code], binned.thresholds[variable, code]
+        level["children"][parents] = first + np.arange(count).reshape(-1, 2)
+        codes = np.arange(binned.bins)
+        goes_second = np.where(binned.is_category[variable, None], codes == code[:, None], codes > code[:, None])
+        own_code = binned.codes.take(row * binned.codes.shape[1] + variable.take(node))
+        node = 2 * node + goes_second.take(node * binned.bins + own_code)
+    return np.concatenate(levels)
+
+
+def joined(groups: Sequence[np.ndarray]) -> np.ndarray:
+    """The nodes of several groups of trees as one array."""
+    nodes = np.frombuffer(bytearray().join(group.tobytes() for group in groups), NODE)
+    sizes = [len(group) for group in groups]
+    nodes["children"] += np.repeat(np.cumsum(sizes, dtype=int) - sizes, sizes)[:, None].astype("i4")
+    return nodes
+
+
+def summed_values(nodes: np.ndarray, roots: np.ndarray, design: np.ndarray) -> np.ndarray:
+    """For each row of a single-precision design matrix, the sum over some trees of its leaves' values."""
+    size, cells = design.shape[1], design.ravel()
+    starts, thresholds = nodes["column"] * np.intp(size), nodes["threshold"].copy()
+    children, total = nodes["children"].astype(np.intp).ravel(), np.zeros(size)
+    at_once = max(1, CACHE_CELLS // max(size, 1))
+    for offset in range(0, len(roots), at_once):
+        some = roots[offset : offset + at_once]
+        node, row = np.repeat(some, size), np.tile(np.arange(size), len(some))
+        while len(node):
+            for _ in range(3):
+                node = children.take(2 * node + (cells.take(starts.take(node) + row) > thresholds.take(node)))
+            at_leaf = children.take(2 * node) == node
+            total += np.bincount(row, nodes["value"].take(node) * at_leaf, size)
+            moving = np.flatnonzero(~at_leaf)
+            node, row = node.take(moving), row.take(moving)
+    return total
+
+
+def shapley_values(nodes: np.ndarray, roots: np.ndarray, design: np.ndarray, encoding: Encoding) -> np.ndarray:
+    """Exact Shapley values of ``summed_values``, one line per variable and then a line with the mean.
+
+    A variable left out sends a row down both branches in proportion to their cover (Lundberg et al.,
+    2020). For one leaf the Shapley sum is the integral of a polynomial, which quadrature gives exactly.
+    """
+    variable_of = [encoding.variables.index(name) for name, _ in encoding.columns]
+    values = np.zeros((len(encoding.variables) + 1, design.shape[1]))
+    rules = [np.polynomial.legendre.leggauss(players // 2 + 1) for players in range(len(values))]
+    pending = [(root, {}) for root in roots]
+    while pending:
+        place, path = pending.pop()
+        _, column, threshold, children, value, cover = nodes[place].item()
+        if children[0] != place:
+            above, variable = design[column] > threshold, variable_of[column]
+            follows, share = path.get(variable, (True, 1.0))
+            for child, side in zip(children, (~above, above), strict=True):
+                pending.append((child, path | {variable: (follows & side, share * float(nodes["cover"][child]) / cover)}))
+            continue
+        shares = np.array([share for _, share in path.values()])[:, None]
+        values[-1] += value * shares.prod()
+        if path:
+            follows = np.array([flags for flags, _ in path.values()], float)
+            points, weights = (rules[len(path)][0] + 1) / 2, rules[len(path)][1] / 2
+            strays, keeps = shares * (1 - points), shares * (1 - points) + points
+            product = np.exp(np.log(keeps / strays).T @ follows + np.log(strays).sum(axis=0)[:, None])
+            if_strays = (-value * weights / (1 - points)) @ product
+            values[list(path)] += follows * ((value * (1 - shares) * weights / keeps) @ product - if_strays) + if_strays
+    return values
+
+
+def _cuts(values: np.ndarray) -> np.ndarray:
+    """At most ``BINS - 1`` thresholds between neighbouring values, giving bins of about equal size."""
+    distinct, counts = np.unique(values.astype("f4"), return_counts=True)
+    after = np.arange(len(distinct) - 1)
+    if len(distinct) > BINS:
+        after = np.unique(np.searchsorted(counts.cumsum(), len(values) * np.arange(1, BINS) / BINS).clip(max=after[-1]))
+    return (distinct[after].astype(float) + distinct[after + 1]) / 2
+
+
+def _within(kept: np.ndarray, node: np.ndarray, *fields: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The entries of the kept nodes, which are numbered anew."""
+    if kept.all():
+        return node, *fields
+    entries = np.flatnonzero(kept.take(node))
+    return (kept.cumsum() - 1).take(node.take(entries)), *(field.take(entries) for field in fields)
+
+
+def _best_splits(
+    binned: Binned,
+    node: np.ndarray,
+    row: np.ndarray,
+    pull: np.ndarray,
+    weight: np.ndarray,
+    pulls: np.ndarray,
+    weights: np.ndarray,
+    limits: Limits,
+    random: np.random.Generator,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node: the best variable and code to split at, and whether that gains anything."""
+    count, tried, variables = len(pulls), limits.candidates, binned.codes.shape[1]
+    if tried < variables:
+        candidates = random.random((count, variables)).argpartition(tried, axis=1)[:, :tried].copy()
+        codes = binned.codes.take(candidates.take(node, axis=0) + (row * variables)[:, None])
+    else:
+        candidates, codes = np.broadcast_to(np.arange(variables), (count, variables)), binned.codes.take(row, axis=0)
+    cells = (np.arange(count * tried).reshape(count, tried) * binned.bins).take(node, axis=0)
+    cells += codes
+    is_category = binned.is_category[candidates]
+
+    def one_side(amounts: np.ndarray | None) -> np.ndarray:
+        repeated = None if amounts is None else np.repeat(amounts, tried)
+        histogram = np.bincount(cells.ravel(), repeated, count * tried * binned.bins).reshape(count, tried, -1)
+        side = histogram.cumsum(axis=2)
+        side[is_category] = histogram[is_category]
+        return side.reshape(count, -1)
+
+    side_pull, side_weight = one_side(pull), one_side(weight)
+    rest_pull, rest_weight = pulls[:, None] - side_pull, weights[:, None] - side_weight
+    if limits.min_rows:
+        side_rows = one_side(None)
+        allowed = (side_rows >= limits.min_rows) & (side_rows <= np.bincount(node)[:, None] - limits.min_rows)
+    else:
+        allowed = np.minimum(side_weight, rest_weight) >= limits.min_weight
+    ridge = limits.ridge or 1e-9
+    quality = (side_pull**2 / (side_weight + ridge) + rest_pull**2 / (rest_weight + ridge)) * allowed
+    nodes, best = np.arange(count), quality.argmax(axis=1)
+    gains = quality[nodes, best] - pulls**2 / (weights + ridge) > 1e-6
+    return candidates[nodes, best // binned.bins], best % binned.bins, gains
