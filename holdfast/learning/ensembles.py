@@ -30,8 +30,10 @@ from holdfast.schema import ID, INPUTS
 from holdfast.session import concurrently, materialise
 from holdfast.sources.folders import output_folder
 
+# The rows of a shard: the most that a task may hold, enough for trees to lose no precision, and the fewest.
 SHARD_ROWS = 100_000
-MIN_SHARD_ROWS = 50
+AMPLE_ROWS = 10_000
+MIN_SHARD_ROWS = 100
 # Spark ML keeps a whole ensemble in memory, so on a very large table trees cannot grow without limit.
 LARGE_TABLE_DEPTH = 14
 _PIECES = "fit int, nodes binary"
@@ -50,8 +52,8 @@ class Forest:
     seed: int = policy.SEED
 
     def shard_range(self, rows: float) -> tuple[int, int]:
-        """The preferred and the greatest number of shards. Each tree sees about n^0.8 of n rows."""
-        return math.ceil(rows**0.2), self.trees
+        """The preferred and the greatest number of shards. Every shard must grow at least one tree."""
+        return min(32, 2 + int(rows // AMPLE_ROWS)), self.trees
 
     def class_weights(self, encoding: Encoding) -> tuple[float, float]:
         """The weights of a row whose target is 0, and of any other."""
@@ -107,7 +109,7 @@ class Boosted:
 
     def shard_range(self, rows: float) -> tuple[int, int]:
         """The preferred and the greatest number of shards. Scoring pays for every shard."""
-        return min(8, 2 + int(rows // 10_000)), 32
+        return min(8, 2 + int(rows // AMPLE_ROWS)), 64
 
     def class_weights(self, encoding: Encoding) -> tuple[float, float]:
         """The weights of a stayer and of a churner."""
