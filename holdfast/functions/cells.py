@@ -4,7 +4,9 @@ A cell is *missing* when it is null, blank or a marker such as ``N/A``. It is *l
 something that cannot be read as its column's type. Both read as null; nothing is ever guessed.
 """
 
-from holdfast.functions.sql import literal, one_of
+from collections.abc import Sequence
+
+from holdfast.functions.sql import array_of, literal, one_of
 
 # Characters trimmed off both ends of a cell, and the texts that mean "no value".
 SPACES = " \N{NO-BREAK SPACE}\N{NARROW NO-BREAK SPACE}"
@@ -46,14 +48,22 @@ def present(cell: str) -> str:
     return f"({cell} IS NOT NULL AND NOT {one_of(trimmed(cell), MISSING_MARKERS)})"
 
 
+def _unless_missing(unpadded: str) -> str:
+    return f"IF({one_of(unpadded, MISSING_MARKERS)}, NULL, {unpadded})"
+
+
 def text(cell: str) -> str:
     """The trimmed cell, null when missing."""
-    return f"IF({one_of(trimmed(cell), MISSING_MARKERS)}, NULL, {trimmed(cell)})"
+    return _unless_missing(trimmed(cell))
+
+
+def _key(unpadded: str) -> str:
+    return f"lower({_unless_missing(unpadded)})"
 
 
 def category(cell: str) -> str:
     """The key that all spellings of a category share: trimmed and lower-cased, accents kept."""
-    return f"lower({text(cell)})"
+    return _key(trimmed(cell))
 
 
 def _undecorated(cell: str) -> str:
@@ -94,28 +104,57 @@ def date_format(cell: str) -> str:
     return f"CASE {' '.join(branches)} END"
 
 
-def date(cell: str) -> str:
-    """A real day in one of the accepted formats. Slashed dates are always read day first."""
+def _day(unpadded: str) -> str:
     branches = (
-        f"WHEN {trimmed(cell)} RLIKE {literal(shape)} THEN try_to_date({trimmed(cell)}, '{pattern}')"
+        f"WHEN {unpadded} RLIKE {literal(shape)} THEN try_to_date({unpadded}, '{pattern}')"
         for shape, pattern in DATE_FORMATS.values()
     )
     return f"CASE {' '.join(branches)} END"
 
 
+def date(cell: str) -> str:
+    """A real day in one of the accepted formats. Slashed dates are always read day first."""
+    return _day(trimmed(cell))
+
+
 def weekday_name(day: str) -> str:
     """The French name of a date's weekday."""
-    return f"get(array({', '.join(map(literal, WEEKDAYS))}), weekday({day}))"
+    return f"get({array_of(WEEKDAYS)}, weekday({day}))"
 
 
-_READERS = {"text": text, "category": category, "decimal": decimal, "integer": integer, "date": date}
+# The steps that read a cell of each kind.
+_READERS = {
+    "text": (trimmed, _unless_missing),
+    "category": (trimmed, _key),
+    "date": (trimmed, _day),
+    "decimal": (decimal,),
+    "integer": (integer,),
+}
 
 
 def read(cell: str, kind: str) -> str:
     """The cell as a value of the given kind."""
-    return _READERS[kind](cell)
+    return f"{read_each([cell], kind)}[0]"
+
+
+def read_each(cells: Sequence[str], kind: str) -> str:
+    """An array with the value of each of several cells of one kind.
+
+    One loop serves them all. An expression per cell would make a generated method too large for the
+    JVM to compile, and would have to be planned again for every job.
+    """
+    values = f"array({', '.join(cells)})"
+    for step in _READERS[kind]:
+        values = f"transform({values}, cell -> {step('cell')})"
+    return values
+
+
+def lost(cell: str, value: str) -> str:
+    """Whether the cell held something that vanished when it was read as ``value``; never null."""
+    return f"({value} IS NULL AND {present(cell)})"
 
 
-def lost(cell: str, kind: str) -> str:
-    """Whether the cell holds something that would vanish when read; never null."""
-    return f"({read(cell, kind)} IS NULL AND {present(cell)})"
+def lost_each(cells: Sequence[str], kind: str) -> str:
+    """An array with, for each of several cells of one kind, its trimmed text if it is lost, else null."""
+    outcome = f"IF({lost('cell', 'value')}, {trimmed('cell')}, NULL)"
+    return f"zip_with(array({', '.join(cells)}), {read_each(cells, kind)}, (cell, value) -> {outcome})"

@@ -1,6 +1,7 @@
 """Small helpers for writing Spark SQL expressions."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import zip_longest
 
 
 def literal(value: str | float | None) -> str:
@@ -13,6 +14,11 @@ def literal(value: str | float | None) -> str:
     return f"{float(value)!r}D" if isinstance(value, float) else str(value)
 
 
+def array_of(values: Iterable[str | float | None]) -> str:
+    """Some Python values as an array literal."""
+    return f"array({', '.join(map(literal, values))})"
+
+
 def quoted(name: str) -> str:
     """A column name that is safe whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
@@ -46,6 +52,14 @@ def edges_below(value: str, edges: Iterable[float], *, or_equal: bool = False) -
     return f"({' + '.join(passed)})" if passed else f"IF({value} IS NULL, NULL, 0)"
 
 
+def own_edges_below(value: str, place: str, edges: Sequence[Sequence[float]], *, or_equal: bool = False) -> str:
+    """``edges_below`` for the values of many variables in one column; ``place`` says whose edges apply."""
+    comparison = ">=" if or_equal else ">"
+    ranks = zip_longest(*([*own] or [None] for own in edges))
+    passed = (f"int(nvl({value} {comparison} get({array_of(rank)}, {place}), false))" for rank in ranks)
+    return f"IF({value} IS NULL, NULL, {' + '.join(passed)})"
+
+
 def utc_day(timestamp: str) -> str:
     """The UTC date of a timestamp, whatever the session's time zone."""
     micros = f"unix_micros({timestamp})"

@@ -32,20 +32,34 @@ class CalibratedModel:
 
     def predict(self, block: Block, rows: np.ndarray) -> np.ndarray:
         """The calibrated probability under linear copies."""
-        return np.mean([curve(self.fitted.members[member].margin(block, rows)) for member, curve in self.copies], axis=0)
+        return np.mean(
+            [curve(self.fitted.members[member].margin(block, rows)) for member, curve in self.copies], axis=0
+        )
 
     def contribution(self, variable: str) -> str:
         """In SQL: a variable's exact contribution to the log-odds, averaged over sigmoid-calibrated linear copies."""
-        return f"(({' + '.join(copy.contribution(variable) for copy in self.served('', date.min))}) / {len(self.copies)})"
+        return (
+            f"(({' + '.join(copy.contribution(variable) for copy in self.served('', date.min))}) / {len(self.copies)})"
+        )
 
     def served(self, version: str, trained: date) -> list[ServedModel]:
         """Each sigmoid-calibrated linear copy as deployed, its contributions relative to the average learning row."""
         served = []
         for member, curve in self.copies:
             encoding, coefficients = self.fitted.members[member].encoding, self.fitted.members[member].coefficients
-            numeric = [Term(name, None, *learnt, coefficients[encoding.columns[name, None]]) for name, learnt in encoding.numeric.items()]
+            numeric = [
+                Term(name, None, *learnt, coefficients[encoding.columns[name, None]])
+                for name, learnt in encoding.numeric.items()
+            ]
             categories = [
-                Term(name, None if key == NULL_CATEGORY else key, None, encoding.shares[name][key], None, coefficients[encoding.columns[name, indicator]])
+                Term(
+                    name,
+                    None if key == NULL_CATEGORY else key,
+                    None,
+                    encoding.shares[name][key],
+                    None,
+                    coefficients[encoding.columns[name, indicator]],
+                )
                 for name, indicators in encoding.indicators.items()
                 for key, indicator in indicators.items()
             ]
@@ -54,7 +68,9 @@ class CalibratedModel:
         return served
 
 
-def calibrate(study: Study, learner: Learner, folds: Sequence[Fold], methods: Sequence[str]) -> dict[str, list[CalibratedModel]]:
+def calibrate(
+    study: Study, learner: Learner, folds: Sequence[Fold], methods: Sequence[str]
+) -> dict[str, list[CalibratedModel]]:
     """Per method, a model for each fold.
 
     ``none`` is the plain fit. ``sigmoid`` and ``isotonic`` average five copies, each calibrated on the
@@ -64,21 +80,27 @@ def calibrate(study: Study, learner: Learner, folds: Sequence[Fold], methods: Se
     parts = [(owner, part) for owner, fold in enumerate(folds) for part in fold.inner_folds()]
     plain = folds if {"none", "served"} & set(methods) else []
     fitted = study.fit([(learner, fold.learning) for fold in (*(part for _, part in parts), *plain)])
-    held_out = materialise(fitted.log_odds(study.table, [(member, part.held_out) for member, (_, part) in enumerate(parts)]))
+    held_out = materialise(
+        fitted.log_odds(study.table, [(member, part.held_out) for member, (_, part) in enumerate(parts)])
+    )
     owners = [owner for owner, _ in parts]
 
     def copies(method: str) -> list[list]:
         if method in ("sigmoid", "isotonic"):
             curves = (fit_sigmoids if method == "sigmoid" else fit_isotonics)(held_out, len(parts))
             return [[copy for copy in enumerate(curves) if owners[copy[0]] == owner] for owner in range(len(folds))]
-        curves = fit_sigmoids(renumbered(held_out, owners), len(folds)) if method == "served" else [Sigmoid()] * len(folds)
+        curves = (
+            fit_sigmoids(renumbered(held_out, owners), len(folds)) if method == "served" else [Sigmoid()] * len(folds)
+        )
         return [[copy] for copy in enumerate(curves, start=len(parts))]
 
     found = zip(methods, concurrently(copies, methods), strict=True)
     return {method: [CalibratedModel(fitted, own) for own in per_fold] for method, per_fold in found}
 
 
-def score_calibrated(table: DataFrame, requests: Sequence[tuple[CalibratedModel, Sample]], keep: Sequence[str]) -> DataFrame:
+def score_calibrated(
+    table: DataFrame, requests: Sequence[tuple[CalibratedModel, Sample]], keep: Sequence[str]
+) -> DataFrame:
     """Let models from one call of ``calibrate`` score a sample each. ``keep`` must identify the rows.
 
     Linear copies are averaged within the pass; copies made of trees score apart and meet in an aggregate.
@@ -86,7 +108,11 @@ def score_calibrated(table: DataFrame, requests: Sequence[tuple[CalibratedModel,
     fitted = requests[0][0].fitted
     if isinstance(fitted, LinearModels):
         return blocks.score(table, requests, keep)
-    copies = [(number, member, curve, sample) for number, (model, sample) in enumerate(requests) for member, curve in model.copies]
+    copies = [
+        (number, member, curve, sample)
+        for number, (model, sample) in enumerate(requests)
+        for member, curve in model.copies
+    ]
     owners, members, curves, samples = zip(*copies, strict=True)
     scores = fitted.log_odds(table, list(zip(members, samples, strict=True)), keep)
     probabilities = renumbered(scores.withColumn("proba", mapped(curves, "request", "score")), owners)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.learning.blocks import sigmoid
-from holdfast.learning.linear import log_loss, minimise
+from holdfast.learning.linear import Descent, log_loss, minimise
 from holdfast.operators.frames import aggregate, collect_arrow, collect_small
 from holdfast.operators.passes import summed
 
@@ -54,14 +54,17 @@ def fit_sigmoids(scores: DataFrame, requests: int) -> list[Sigmoid]:
 
         def kernel(batch: pa.RecordBatch) -> Iterator[tuple]:
             request, score, target = (batch[name].to_numpy() for name in ("request", "score", "target"))
-            loss, error, curvature = log_loss(slopes[request] * score + offsets[request], aims[request, target.astype(int)])
+            loss, error, curvature = log_loss(
+                slopes[request] * score + offsets[request], aims[request, target.astype(int)]
+            )
             cross = curvature * score
             terms = (loss, error * score, error, cross * score, cross, cross, curvature)
             yield (), np.array([np.bincount(request, term, requests) for term in terms]).T
 
         return dict(enumerate(summed(scores, kernel).get((), [])))
 
-    return [Sigmoid(*descent.point.tolist()) for descent in minimise([np.zeros(2)] * requests, expansions)]
+    descents = [Descent(penalties=np.zeros(2), start=np.zeros(2)) for _ in range(requests)]
+    return [Sigmoid(*descent.point.tolist()) for descent in minimise(descents, expansions)]
 
 
 def fit_isotonics(scores: DataFrame, requests: int) -> list[Isotonic]:
@@ -78,7 +81,9 @@ def fit_isotonics(scores: DataFrame, requests: int) -> list[Isotonic]:
     def pool_all(steps: pd.DataFrame) -> pd.DataFrame:
         return _pooled(steps.sort_values("low"))
 
-    levels = aggregate(scores.withColumnRenamed("score", "low"), ["request", "low"], high="low", n="count(*)", hits="sum(target)")
+    levels = aggregate(
+        scores.withColumnRenamed("score", "low"), ["request", "low"], high="low", n="count(*)", hits="sum(target)"
+    )
     in_order = levels.repartitionByRange("request", "low").sortWithinPartitions("request", "low")
     pooled = in_order.mapInPandas(pool_range, levels.schema).groupBy("request").applyInPandas(pool_all, levels.schema)
 

@@ -53,13 +53,17 @@ class Encoding:
     def columns(self) -> dict[tuple[str, str | None], int]:
         """The place in the design matrix of each numeric variable and of each variable's indicators."""
         names = [(name, None) for name in self.numeric]
-        names += [(name, indicator) for name, sets in self.indicators.items() for indicator in sorted(set(sets.values()))]
+        names += [
+            (name, indicator) for name, sets in self.indicators.items() for indicator in sorted(set(sets.values()))
+        ]
         return {column: place for place, column in enumerate(names)}
 
     def only(self, variables: Sequence[str]) -> "Encoding":
         """The encoding of some of the variables."""
         numeric = {name: learnt for name, learnt in self.numeric.items() if name in variables}
-        return replace(self, numeric=numeric, shares={name: seen for name, seen in self.shares.items() if name in variables})
+        return replace(
+            self, numeric=numeric, shares={name: seen for name, seen in self.shares.items() if name in variables}
+        )
 
     def balanced_weights(self) -> tuple[float, float]:
         """The weights of a stayer and of a churner that give both classes the same total."""
@@ -93,7 +97,9 @@ def learn_encodings(table: DataFrame, variables: Sequence[str], samples: Sequenc
     """Learn the encodings of many samples of a materialised table in the same few passes."""
     types = dict(table.dtypes)
     categorical = [name for name in variables if types[name] == "string"]
-    brackets = _middle_brackets(table, [name for name in variables if name not in categorical], categorical)
+    brackets = _middle_brackets(
+        table, table.count(), [name for name in variables if name not in categorical], categorical
+    )
     view = View(variables, samples)
     frame = view.of(table)
 
@@ -121,7 +127,9 @@ def learn_encodings(table: DataFrame, variables: Sequence[str], samples: Sequenc
         numeric, shares = {}, {name: {} for name in categorical}
         for name, (_, middle, _) in brackets.items():
             fill = medians.get((number, name))
-            numeric[name] = (0.0, 0.0, 1.0) if fill is None else _scaling(rows, fill, middle, *totals[name,][:, number].tolist())
+            numeric[name] = (
+                (0.0, 0.0, 1.0) if fill is None else _scaling(rows, fill, middle, *totals[name,][:, number].tolist())
+            )
         for name, category in seen:
             if count := float(totals[name, category][number]):
                 shares[name][category] = count / rows
@@ -138,17 +146,20 @@ def _scaling(rows: float, fill: float, middle: float, known: float, total: float
     return (fill, middle + mean, math.sqrt(variance)) if variance > 1e-12 * mean_square else (fill, fill, 1.0)
 
 
-def _middle_brackets(table: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> dict[str, list[float]]:
+def _middle_brackets(
+    table: DataFrame, size: int, numeric: Sequence[str], categorical: Sequence[str]
+) -> dict[str, list[float]]:
     """Per numeric variable: a middle value, between two bounds that all samples' medians should respect.
 
     The same pass checks that the category variables have few enough values to be part of a model.
     """
-    reach = min(0.5, 5 / math.sqrt(table.count() + 1) + 2e-4)
+    accuracy = min(10_000, 20 + math.isqrt(size))
+    reach = min(0.5, 5 / math.sqrt(size + 1) + 2 / accuracy)
     levels = f"array({0.5 - reach}D, 0.5D, {0.5 + reach}D)"
     found = aggregate(
         table,
         [],
-        **{name: f"percentile_approx(double({name}), {levels})" for name in numeric},
+        **{name: f"percentile_approx(double({name}), {levels}, {accuracy})" for name in numeric},
         **{name: f"hll_sketch_estimate(hll_sketch_agg({name}))" for name in categorical},
     ).first()
     if crowded := [name for name in categorical if found[name] > MAX_CATEGORIES]:
@@ -169,10 +180,17 @@ def _medians(frame: DataFrame, view: View, samples: Sequence[Sample], brackets:
             times = np.array([block.times(sample) for sample in samples], float)
             for variable, (name, (low, _, high)) in enumerate(brackets.items()):
                 values = block.numbers(name)
-                distinct, index = np.unique(np.where(values < low, -np.inf, np.where(values > high, np.inf, values)), return_inverse=True)
+                distinct, index = np.unique(
+                    np.where(values < low, -np.inf, np.where(values > high, np.inf, values)), return_inverse=True
+                )
                 weights = np.array([np.bincount(index, row) for row in times]) * ~np.isnan(distinct)
                 sample, place = np.nonzero(weights)
-                columns = [sample.copy(), np.full(len(sample), variable), distinct[place], weights[sample, place].astype(int)]
+                columns = [
+                    sample.copy(),
+                    np.full(len(sample), variable),
+                    distinct[place],
+                    weights[sample, place].astype(int),
+                ]
                 yield pa.record_batch(columns, ["sample", "variable", "value", "weight"])
 
     keys = ["sample", "variable"]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from holdfast import policy
 from holdfast.functions.hashing import draw
-from holdfast.functions.sql import literal
+from holdfast.functions.sql import array_of, literal
 from holdfast.learning import trees
 from holdfast.learning.blocks import Sample, View, answer_schema, answers, sigmoid
 from holdfast.learning.encoding import Encoding
@@ -59,7 +59,9 @@ class Forest:
         """The weights of a row whose target is 0, and of any other."""
         return encoding.balanced_weights() if self.balanced else (1.0, 1.0)
 
-    def grow(self, encoding: Encoding, design: np.ndarray, target: np.ndarray, weight: np.ndarray, shard: int, shards: int) -> np.ndarray:
+    def grow(
+        self, encoding: Encoding, design: np.ndarray, target: np.ndarray, weight: np.ndarray, shard: int, shards: int
+    ) -> np.ndarray:
         """One shard's share of the trees."""
         random, binned, size = np.random.default_rng([self.seed, shard]), trees.Binned(encoding, design), len(target)
         width = len(self.variables)
@@ -115,7 +117,9 @@ class Boosted:
         """The weights of a stayer and of a churner."""
         return 1.0, max(encoding.rows - encoding.target_sum, 1.0) / max(encoding.target_sum, 1.0)
 
-    def grow(self, encoding: Encoding, design: np.ndarray, target: np.ndarray, weight: np.ndarray, shard: int, shards: int) -> np.ndarray:
+    def grow(
+        self, encoding: Encoding, design: np.ndarray, target: np.ndarray, weight: np.ndarray, shard: int, shards: int
+    ) -> np.ndarray:
         """One shard's own sequence of trees."""
         random, binned = np.random.default_rng([self.seed, shard, shards]), trees.Binned(encoding, design)
         limits = trees.Limits(self.depth, len(self.variables), min_weight=self.min_leaf_weight, ridge=1.0)
@@ -167,7 +171,9 @@ class Ensembles:
         """Let each member score a sample: ``request``, ``target``, ``proba`` and the kept columns."""
 
         def predict(learner, encoding, nodes, roots, design):
-            return [learner.link(trees.summed_values(nodes, roots, design) / max(learner.voters(nodes["tree"][roots]), 1))]
+            return [
+                learner.link(trees.summed_values(nodes, roots, design) / max(learner.voters(nodes["tree"][roots]), 1))
+            ]
 
         return self._apply(table, requests, keep, predict, ["proba"])
 
@@ -191,10 +197,17 @@ class Ensembles:
             return [*values, learner.link(values.sum(axis=0))]
 
         variables = self.members[requests[0][0]][1].variables
-        return self._apply(table, requests, keep, attribute, [*(f"shapley_{name}" for name in variables), "base", "proba"])
+        return self._apply(
+            table, requests, keep, attribute, [*(f"shapley_{name}" for name in variables), "base", "proba"]
+        )
 
     def _apply(
-        self, table: DataFrame, requests: Sequence[tuple[int, Sample]], keep: Sequence[str], compute: Callable, outputs: list[str]
+        self,
+        table: DataFrame,
+        requests: Sequence[tuple[int, Sample]],
+        keep: Sequence[str],
+        compute: Callable,
+        outputs: list[str],
     ) -> DataFrame:
         """Cut each request's rows into chunks of bounded size, and send its trees to each chunk."""
         spark, members = table.sparkSession, self.members
@@ -203,14 +216,16 @@ class Ensembles:
         variables = (name for member, _ in requests for name in members[member][1].variables)
         view = View(variables, (Sample(target=sample.target) for _, sample in requests), keep)
 
-        asking: dict[str, list[str]] = {}
-        for number, (_, sample) in enumerate(requests):
-            asking.setdefault(sample.rows, []).append(str(number))
-        wanted = ", ".join(f"IF(boolean({rows}), array({', '.join(numbers)}), array())" for rows, numbers in asking.items())
-        asked = table.selectExpr("*", f"explode(concat({wanted})) AS _request")
+        asked = table.selectExpr("*", f"explode({_samples_of_row([sample for _, sample in requests])}) AS _request")
         rows = view.of(asked, f"_request * {chunks} + pmod(xxhash64({ID}), {chunks}) AS chunk")
-        routes = small_frame(spark, [(members[member][2], number * chunks) for number, (member, _) in enumerate(requests)], "fit int, first bigint")
-        pieces = self.pieces.join(F.broadcast(routes), "fit").selectExpr("nodes", f"explode(sequence(first, first + {chunks - 1})) AS chunk")
+        routes = small_frame(
+            spark,
+            [(members[member][2], number * chunks) for number, (member, _) in enumerate(requests)],
+            "fit int, first bigint",
+        )
+        pieces = self.pieces.join(F.broadcast(routes), "fit").selectExpr(
+            "nodes", f"explode(sequence(first, first + {chunks - 1})) AS chunk"
+        )
 
         def answer(chunk: pa.Table, grown: pa.Table) -> pa.Table:
             if not chunk.num_rows:
@@ -220,8 +235,12 @@ class Ensembles:
             nodes = trees.joined([np.frombuffer(piece, trees.NODE) for piece in sorted(grown["nodes"].to_pylist())])
             roots = np.flatnonzero((nodes["tree"] >= 0) & (nodes["tree"] < learner.trees))
             block = view.block(chunk)
-            results = compute(learner, encoding, nodes, roots, encoding.matrix(block, np.arange(chunk.num_rows)).astype("f4"))
-            return pa.Table.from_batches([answers(block, number, sample, keep, dict(zip(outputs, results, strict=True)))])
+            results = compute(
+                learner, encoding, nodes, roots, encoding.matrix(block, np.arange(chunk.num_rows)).astype("f4")
+            )
+            return pa.Table.from_batches(
+                [answers(block, number, sample, keep, dict(zip(outputs, results, strict=True)))]
+            )
 
         tasks = min(chunks * len(requests), max(2 * cores, chunks * len(requests) // 8))
         both = over_all_cores(rows, "chunk", tasks).cogroup(over_all_cores(pieces, "chunk", tasks))
@@ -262,7 +281,9 @@ def _grow_on_shards(table: DataFrame, by_shards: dict[int, dict[int, Fit]]) -> D
             routes.append(f"{len(tasks)} + pmod({draw(policy.SEED, 'shard', ID)}, {shards})")
             tasks += [(list(fits.items())[bundle::bundles], shard, shards) for shard in range(shards)]
     every = [fit for fits in by_shards.values() for fit in fits.values()]
-    view = View((name for _, _, encoding in every for name in encoding.variables), (sample for _, sample, _ in every), [ID])
+    view = View(
+        (name for _, _, encoding in every for name in encoding.variables), (sample for _, sample, _ in every), [ID]
+    )
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = view.block(pa.Table.from_batches(batches).sort_by(ID))
@@ -278,10 +299,14 @@ def _grow_on_shards(table: DataFrame, by_shards: dict[int, dict[int, Fit]]) -> D
     return over_all_cores(dealt, "task", len(tasks)).applyInArrow(grow, _PIECES)
 
 
-def _grow_distributed(table: DataFrame, number: int, learner: Forest | Boosted, sample: Sample, encoding: Encoding) -> DataFrame:
+def _grow_distributed(
+    table: DataFrame, number: int, learner: Forest | Boosted, sample: Sample, encoding: Encoding
+) -> DataFrame:
     """Train with Spark ML, and read the saved model back as the same pieces that shards give."""
     columns = (
-        encoding.expression(name) if indicator is None else f"double({encoding.expression(name)} <=> {literal(indicator)})"
+        encoding.expression(name)
+        if indicator is None
+        else f"double({encoding.expression(name)} <=> {literal(indicator)})"
         for name, indicator in encoding.columns
     )
     light, heavy = map(literal, learner.class_weights(encoding))
@@ -313,5 +338,14 @@ def _grow_distributed(table: DataFrame, number: int, learner: Forest | Boosted,
     return flat.groupBy("treeID").applyInArrow(convert, _PIECES)
 
 
+def _samples_of_row(samples: Sequence[Sample]) -> str:
+    """An array with the numbers of the samples that hold the row. Equal conditions are evaluated once."""
+    numbers: dict[str, list[int]] = {}
+    for number, sample in enumerate(samples):
+        numbers.setdefault(f"boolean({sample.rows})", []).append(number)
+    conditions, groups = ", ".join(numbers), ", ".join(map(array_of, numbers.values()))
+    return f"flatten(zip_with(array({conditions}), array({groups}), (holds, own) -> IF(holds, own, array())))"
+
+
 def _piece(number: int, nodes: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"fit": pa.array([number], pa.int32()), "nodes": [nodes.tobytes()]})

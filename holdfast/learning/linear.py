@@ -21,6 +21,9 @@ MAX_ITERATIONS = 2000
 # Newton's method squares the error at each step, so little is left after a step or a gain this small.
 LAST_STEP = 1e-5
 LAST_GAIN = 1e-10
+# The steps that a leading fit takes alone, and how many fits must follow for those extra passes to pay.
+LEAD_STEPS = 4
+MIN_FOLLOWERS = 50
 
 
 @dataclass(frozen=True)
@@ -61,6 +64,9 @@ class Ridge:
         return (margin - target) ** 2 / 2, margin - target, 1.0
 
 
+Fit = tuple[Logistic | Ridge, Sample, Encoding]
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """An encoding and one coefficient per column of its design matrix, the intercept last."""
@@ -81,6 +87,11 @@ class LinearModel:
         """The variables that the model reads."""
         return self.encoding.variables
 
+    def coefficients_under(self, other: Encoding) -> np.ndarray:
+        """The coefficients in the order of another encoding's columns; 0 for a column that this model lacks."""
+        own = dict(zip(self.encoding.columns, self.coefficients, strict=False))
+        return np.array([*(own.get(column, 0.0) for column in other.columns), self.coefficients[-1]])
+
     def margin(self, block: Block, rows: np.ndarray) -> np.ndarray:
         """The linear score, which for a logistic model is the log-odds."""
         return np.array(self.coefficients) @ self.encoding.matrix(block, rows)
@@ -113,11 +124,11 @@ class LinearModels:
 class Descent:
     """One fit's damped Newton descent: a step that raises the loss is halved until it does not."""
 
-    def __init__(self, penalties: np.ndarray):
+    def __init__(self, penalties: np.ndarray, start: np.ndarray):
         self._penalties = penalties
         self._loss = np.inf
         self._step = np.zeros(len(penalties))
-        self.point = np.zeros(len(penalties))
+        self.point = start
         self.converged = False
         self.iterations = 0
 
@@ -142,15 +153,16 @@ class Descent:
 
 
 def minimise(
-    penalties: Sequence[np.ndarray], expansions: Callable[[dict[int, np.ndarray]], dict[int, np.ndarray]]
+    descents: list[Descent],
+    expansions: Callable[[dict[int, np.ndarray]], dict[int, np.ndarray]],
+    iterations: int = MAX_ITERATIONS,
 ) -> list[Descent]:
-    """Minimise several losses together, each with its ridge penalty per coefficient.
+    """Advance several descents together until all have converged.
 
     ``expansions`` makes one pass: for the points of the unfinished fits, it gives each one's loss,
     gradient and Hessian as one vector.
     """
-    descents = [Descent(own) for own in penalties]
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(iterations):
         points = {number: descent.point for number, descent in enumerate(descents) if not descent.converged}
         if not points:
             break
@@ -167,34 +179,52 @@ def log_loss(margin: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.nda
     return loss, predicted - target, predicted * (1 - predicted)
 
 
-def fit_linear(table: DataFrame, fits: Sequence[tuple[Logistic | Ridge, Sample, Encoding]]) -> LinearModels:
-    """Fit each learner on its sample, under the encoding learnt from that sample."""
+def fit_linear(table: DataFrame, fits: Sequence[Fit]) -> LinearModels:
+    """Fit each learner on its sample, under the encoding learnt from that sample.
+
+    Fits of one learner to one target end close together. In a large study only one of them takes the
+    first steps, and the others start from there.
+    """
+    kinds = {(learner, sample.target): (learner, sample, encoding) for learner, sample, encoding in fits}
+    leads = {}
+    if len(fits) - len(kinds) >= MIN_FOLLOWERS:
+        leads = dict(zip(kinds, _descend(table, list(kinds.values()), {}, LEAD_STEPS), strict=True))
+    return LinearModels(_descend(table, fits, leads, MAX_ITERATIONS))
+
+
+def _descend(
+    table: DataFrame, fits: Sequence[Fit], leads: Mapping[tuple, LinearModel], iterations: int
+) -> list[LinearModel]:
     view = View((name for _, _, encoding in fits for name in encoding.variables), (sample for _, sample, _ in fits))
     frame = materialise(view.of(table))
+    designs: dict[tuple, tuple] = {}
+    for number, (learner, sample, encoding) in enumerate(fits):
+        designs.setdefault((sample, learner.variables), (sample, encoding, {}))[2][number] = learner
 
     def expansions(points: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-        designs: dict[tuple, tuple] = {}
-        for number, point in points.items():
-            learner, sample, encoding = fits[number]
-            designs.setdefault((sample, learner.variables), (sample, encoding, []))[2].append((number, learner, point))
+        unfinished = [design for design in designs.values() if design[2].keys() & points.keys()]
 
         def kernel(batch: pa.RecordBatch) -> Iterator[tuple]:
             block = view.block(batch)
-            for sample, encoding, sharing in designs.values():
+            for sample, encoding, learners in unfinished:
                 rows, times, target = block.members(sample)
                 design = encoding.matrix(block, rows)
-                for number, learner, point in sharing if len(rows) else []:
-                    weights = times * learner.weights(encoding, target)
-                    loss, error, curvature = learner.loss(point @ design, target)
+                for number in learners.keys() & points.keys() if len(rows) else []:
+                    weights = times * learners[number].weights(encoding, target)
+                    loss, error, curvature = learners[number].loss(points[number] @ design, target)
                     scaled = design * np.sqrt(weights * curvature)
-                    yield (number,), np.concatenate([[weights @ loss], design @ (weights * error), (scaled @ scaled.T).ravel()])
+                    gradient, hessian = design @ (weights * error), scaled @ scaled.T
+                    yield (number,), np.concatenate([[weights @ loss], gradient, hessian.ravel()])
 
         return {number: total for (number,), total in summed(frame, kernel).items()}
 
-    descents = minimise([np.array([learner.penalty] * len(encoding.columns) + [0.0]) for learner, _, encoding in fits], expansions)
-    return LinearModels(
-        [
-            LinearModel(encoding, descent.point.tolist(), isinstance(learner, Logistic), descent.converged, descent.iterations)
-            for (learner, _, encoding), descent in zip(fits, descents, strict=True)
-        ]
-    )
+    def descent(learner: Logistic | Ridge, sample: Sample, encoding: Encoding) -> Descent:
+        lead = leads.get((learner, sample.target))
+        start = lead.coefficients_under(encoding) if lead else np.zeros(len(encoding.columns) + 1)
+        return Descent(np.array([learner.penalty] * len(encoding.columns) + [0.0]), start)
+
+    ends = minimise([descent(*fit) for fit in fits], expansions, iterations)
+    return [
+        LinearModel(encoding, end.point.tolist(), isinstance(learner, Logistic), end.converged, end.iterations)
+        for (learner, _, encoding), end in zip(fits, ends, strict=True)
+    ]

@@ -17,7 +17,9 @@ from holdfast.sources.stored_tables import StoredTable, write_table
 _KINDS = {kind.__name__: kind for kind in (Forest, Boosted, Sigmoid, Isotonic)}
 
 
-def save_model(registry: Folder, name: str, model: CalibratedModel | Fitted, card: dict, alias: str | None = None) -> dict:
+def save_model(
+    registry: Folder, name: str, model: CalibratedModel | Fitted, card: dict, alias: str | None = None
+) -> dict:
     """Register a model with its card. Trees go to a table beside it, vouched for by their fingerprint."""
     fitted, document = model, {}
     if isinstance(model, CalibratedModel):
@@ -41,7 +43,10 @@ def load_model(registry: Folder, alias_or_name: str) -> CalibratedModel | Fitted
         pieces = StoredTable(_trees_folder(registry, document)).read()
         if content_fingerprint(pieces) != document["trees"]:
             raise IntegrityError(f"the trees of '{alias_or_name}' have changed since they were registered")
-        fitted = Ensembles([(_untagged(learner), Encoding(**encoding), fit) for learner, encoding, fit in document["ensembles"]], pieces)
+        fitted = Ensembles(
+            [(_untagged(learner), Encoding(**encoding), fit) for learner, encoding, fit in document["ensembles"]],
+            pieces,
+        )
     return CalibratedModel(fitted, list(enumerate(map(_untagged, document["maps"])))) if "maps" in document else fitted
 
 

@@ -37,7 +37,9 @@ class Fold:
         """
         folds = policy.FOLDS
         inner = f"({place} - ({place} + {folds - 1 - number}) div {folds}) % {folds}"
-        return cls(Sample(f"{place} % {folds} <> {number}", target), Sample(f"{place} % {folds} = {number}", target), inner)
+        return cls(
+            Sample(f"{place} % {folds} <> {number}", target), Sample(f"{place} % {folds} = {number}", target), inner
+        )
 
     def inner_folds(self) -> list["Fold"]:
         """The learning rows cut into folds in their turn."""
@@ -49,7 +51,9 @@ class Fold:
 
 
 # Over a table made by ``with_folds``: the 25 shared folds, those of the first repetition, and no cut at all.
-SHARED_FOLDS = [Fold.at(f"places[{repetition}]", fold) for repetition in range(policy.REPETITIONS) for fold in range(policy.FOLDS)]
+SHARED_FOLDS = [
+    Fold.at(f"places[{repetition}]", fold) for repetition in range(policy.REPETITIONS) for fold in range(policy.FOLDS)
+]
 FIVE_FOLDS = SHARED_FOLDS[: policy.FOLDS]
 WHOLE = Fold(Sample(), Sample())
 
@@ -94,7 +98,9 @@ class Study:
         encoded = [(learner, sample, self._encodings[sample].only(learner.variables)) for learner, sample in fits]
         return (fit_linear if _is_linear(fits[0][0]) else fit_ensembles)(self.table, encoded)
 
-    def scores(self, trials: Sequence[tuple[Learner, Fold]], keep: Sequence[str] = (), on: DataFrame | None = None) -> DataFrame:
+    def scores(
+        self, trials: Sequence[tuple[Learner, Fold]], keep: Sequence[str] = (), on: DataFrame | None = None
+    ) -> DataFrame:
         """Fit every trial and score its held-out rows, of this table or of another with the same marks.
 
         The result has the trial's number as ``request``, ``target``, ``proba`` and the kept columns.
@@ -104,7 +110,9 @@ class Study:
 
         def of_family(numbers: list[int]) -> DataFrame:
             own = [trials[number] for number in numbers]
-            fits = {fit: place for place, fit in enumerate(dict.fromkeys((learner, fold.learning) for learner, fold in own))}
+            fits = {
+                fit: place for place, fit in enumerate(dict.fromkeys((learner, fold.learning) for learner, fold in own))
+            }
             requests = [(fits[learner, fold.learning], fold.held_out) for learner, fold in own]
             return renumbered(self.fit(list(fits)).score(table, requests, keep), numbers)
 
@@ -166,10 +174,16 @@ def renumbered(scores: DataFrame, numbers: Sequence[int]) -> DataFrame:
     return derive(scores, request=f"array({', '.join(map(str, numbers))})[request]")
 
 
-def evaluate(table: DataFrame, models: Mapping[Hashable, Sequence], folds: Sequence[Fold], score: Callable) -> dict[Hashable, Results]:
+def evaluate(
+    table: DataFrame, models: Mapping[Hashable, Sequence], folds: Sequence[Fold], score: Callable
+) -> dict[Hashable, Results]:
     """All six protocol metrics of fitted models, one per fold, each of which ``score`` applies to its held-out rows."""
-    requests = {name: [(model, fold.held_out) for model, fold in zip(own, folds, strict=False)] for name, own in models.items()}
-    return _by_group(requests, metrics.protocol_metrics(as_labelled(score(table, _flattened(requests), [ID])), ["request"]))
+    requests = {
+        name: [(model, fold.held_out) for model, fold in zip(own, folds, strict=False)] for name, own in models.items()
+    }
+    return _by_group(
+        requests, metrics.protocol_metrics(as_labelled(score(table, _flattened(requests), [ID])), ["request"])
+    )
 
 
 def _is_linear(learner: Learner) -> bool:
@@ -183,4 +197,7 @@ def _flattened(groups: Mapping[Hashable, Sequence]) -> list:
 def _by_group(groups: Mapping[Hashable, Sequence], measured: DataFrame) -> dict[Hashable, Results]:
     figures = {row.pop("request"): row for row in collect_small(measured)}
     numbers = count()
-    return {name: Results([figures.get(next(numbers), {"accounts": 0, "churners": 0}) for _ in group]) for name, group in groups.items()}
+    return {
+        name: Results([figures.get(next(numbers), {"accounts": 0, "churners": 0}) for _ in group])
+        for name, group in groups.items()
+    }

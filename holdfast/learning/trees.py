@@ -33,7 +33,10 @@ class Binned:
     """A design matrix as one small code per row and variable: a quantile bin, or the indicator that is set."""
 
     def __init__(self, encoding: Encoding, design: np.ndarray):
-        lines = [[place for (name, _), place in encoding.columns.items() if name == variable] for variable in encoding.variables]
+        lines = [
+            [place for (name, _), place in encoding.columns.items() if name == variable]
+            for variable in encoding.variables
+        ]
         self.bins = max(BINS, *map(len, lines))
         self.is_category = np.array([name in encoding.shares for name in encoding.variables])
         self.codes = np.empty((design.shape[1], len(lines)), np.uint8)
@@ -49,7 +52,13 @@ class Binned:
 
 
 def grow(
-    binned: Binned, tree: np.ndarray, row: np.ndarray, pull: np.ndarray, weight: np.ndarray, limits: Limits, random: np.random.Generator
+    binned: Binned,
+    tree: np.ndarray,
+    row: np.ndarray,
+    pull: np.ndarray,
+    weight: np.ndarray,
+    limits: Limits,
+    random: np.random.Generator,
 ) -> np.ndarray:
     """Grow several trees at once, level by level, and return their nodes, roots first.
 
@@ -75,12 +84,16 @@ def grow(
         parents = np.flatnonzero(is_open)
         if not len(parents):
             break
-        variable, code, splits = _best_splits(binned, node, row, pull, weight, pulls[parents], weights[parents], limits, random)
+        variable, code, splits = _best_splits(
+            binned, node, row, pull, weight, pulls[parents], weights[parents], limits, random
+        )
         node, row, pull, weight = _within(splits, node, row, pull, weight)
         parents, variable, code = parents[splits], variable[splits], code[splits]
 
         first, count = first + count, 2 * len(parents)
-        level["column"][parents], level["threshold"][parents] = binned.columns[variable, code], binned.thresholds[variable, code]
+        level["column"][parents], level["threshold"][parents] = binned.columns[variable, code], binned.thresholds[
+            variable, code
+        ]
         level["children"][parents] = first + np.arange(count).reshape(-1, 2)
         codes = np.arange(binned.bins)
         goes_second = np.where(binned.is_category[variable, None], codes == code[:, None], codes > code[:, None])
@@ -133,7 +146,9 @@ def shapley_values(nodes: np.ndarray, roots: np.ndarray, design: np.ndarray, enc
             above, variable = design[column] > threshold, variable_of[column]
             follows, share = path.get(variable, (True, 1.0))
             for child, side in zip(children, (~above, above), strict=True):
-                pending.append((child, path | {variable: (follows & side, share * float(nodes["cover"][child]) / cover)}))
+                pending.append(
+                    (child, path | {variable: (follows & side, share * float(nodes["cover"][child]) / cover)})
+                )
             continue
         shares = np.array([share for _, share in path.values()])[:, None]
         values[-1] += value * shares.prod()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.errors import DataError
 from holdfast.functions import cells
 from holdfast.functions.hashing import digest
-from holdfast.functions.sql import stacked
+from holdfast.functions.sql import array_of, stacked
 from holdfast.operators.frames import aggregate, broadcast_if_small, collect_small, derive
 from holdfast.operators.ordering import smallest_values
 from holdfast.schema import CATEGORY_COLUMNS, CONVERTED_COLUMNS, EXPORT_COLUMNS, ID, KINDS, MONTH, SOURCE
@@ -41,20 +41,38 @@ def with_columns_absent_as_null(raw: DataFrame, expected: Sequence[str]) -> Data
     return derive(raw, **dict.fromkeys(absent, "string(NULL)")) if absent else raw
 
 
-def read_cells(raw: DataFrame, *extra: str) -> DataFrame:
-    """Every raw row with its cells typed, and its categories as lower-cased keys."""
-    typed = (f"{cells.read(name, KINDS[name])} AS {name}" for name in delivered_columns(raw))
-    return raw.selectExpr(*delivery_keys(raw), *typed, *extra)
+def read_cells(raw: DataFrame, **extra: str) -> DataFrame:
+    """Every raw row with its cells typed, and its categories as lower-cased keys.
+
+    ``extra`` columns are computed from the raw cells. The id is read on its own, so that a filter or a
+    partitioning on it does not depend on the other cells.
+    """
+    keys, columns = delivery_keys(raw), delivered_columns(raw)
+    groups = _by_kind([name for name in columns if name != ID])
+    computed = {f"_{kind}": cells.read_each(names, kind) for kind, names in groups.items()} | extra
+    if ID in columns:
+        computed[ID] = cells.text(ID)
+    values = {name: f"get(_{kind}, {place})" for kind, names in groups.items() for place, name in enumerate(names)}
+    grouped = raw.selectExpr(*keys, *(f"{sql} AS {name}" for name, sql in computed.items()))
+    return grouped.selectExpr(*keys, *(f"{values.get(name, name)} AS {name}" for name in columns), *extra)
+
+
+def lost_cells(raw: DataFrame) -> tuple[list[str], str]:
+    """The converted columns that the frame has, and an array with each one's text where it is lost, else null."""
+    groups = _by_kind(delivered_columns(raw, CONVERTED_COLUMNS))
+    arrays = (cells.lost_each(names, kind) for kind, names in groups.items())
+    return [name for names in groups.values() for name in names], f"concat({', '.join(arrays)})"
 
 
-def row_identity(frame: DataFrame, prefix: str) -> list[str]:
-    """Two digests of the account columns: 128 bits, enough to count distinct rows in any table."""
-    return [f"{digest(delivered_columns(frame), lane)} AS {prefix}{lane}" for lane in (0, 1)]
+def row_identity(frame: DataFrame, prefix: str) -> dict[str, str]:
+    """Two named digests of the account columns: 128 bits, enough to count distinct rows in any table."""
+    return {f"{prefix}{lane}": digest(delivered_columns(frame), lane) for lane in (0, 1)}
 
 
 def distinct_rows(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Some columns of each delivery's distinct raw rows."""
-    return raw.selectExpr(*delivery_keys(raw), *columns, *row_identity(raw, "_row")).distinct().drop("_row0", "_row1")
+    identity = row_identity(raw, "_row")
+    return derive(raw, **identity).select(*delivery_keys(raw), *columns, *identity).distinct().drop(*identity)
 
 
 def records_by_id(raw: DataFrame) -> DataFrame:
@@ -116,13 +134,12 @@ def with_labels(rows: DataFrame, raw: DataFrame) -> DataFrame:
 
 def losses(raw: DataFrame) -> DataFrame:
     """Per delivery and converted column: the cells ``present`` and ``lost`` in distinct rows, with examples."""
-    keys, columns = [*delivery_keys(raw), "column_name"], delivered_columns(raw, CONVERTED_COLUMNS)
-    outcome = {
-        name: (cells.present(name), f"IF({cells.lost(name, KINDS[name])}, {cells.trimmed(name)}, NULL)")
-        for name in columns
-    }
-    read = distinct_rows(raw, columns).selectExpr(*keys[:-1], stacked(outcome, "column_name", "filled", "lost_cell"))
-    counted = materialise(aggregate(read, [*keys, "lost_cell"], cells="count_if(filled)"))
+    keys, (columns, lost) = [*delivery_keys(raw), "column_name"], lost_cells(raw)
+    arrays = derive(
+        distinct_rows(raw, columns), column_name=array_of(columns), cell=f"array({', '.join(columns)})", lost_cell=lost
+    )
+    read = arrays.selectExpr(*keys[:-1], "inline(arrays_zip(column_name, cell, lost_cell))")
+    counted = materialise(aggregate(read, [*keys, "lost_cell"], cells=f"count_if({cells.present('cell')})"))
     totals = aggregate(counted, keys, present="sum(cells)", lost="sum(IF(lost_cell IS NULL, 0, cells))")
     return totals.join(smallest_values(counted.where("lost_cell IS NOT NULL"), keys, "lost_cell", " | "), keys, "left")
 
@@ -130,8 +147,8 @@ def losses(raw: DataFrame) -> DataFrame:
 def repeats_by_id(raw: DataFrame) -> DataFrame:
     """Per delivery and id: its raw ``rows``, how many are ``distinct_rows``, and how many ``records``."""
     keys = [*delivery_keys(raw), ID]
-    typed = read_cells(raw, *row_identity(raw, "_row"))
-    digests = typed.selectExpr(*keys, "_row0", "_row1", *row_identity(typed, "_record"))
+    typed = read_cells(raw, **row_identity(raw, "_row"))
+    digests = derive(typed, **row_identity(typed, "_record")).select(*keys, "_row0", "_row1", "_record0", "_record1")
     written = aggregate(digests, digests.columns, rows="count(*)")
     records = aggregate(written, [*keys, "_record0", "_record1"], rows="sum(rows)", distinct_rows="count(*)")
     return aggregate(records, keys, rows="sum(rows)", distinct_rows="sum(distinct_rows)", records="count(*)")
@@ -148,3 +165,10 @@ def require_clean(raw: DataFrame) -> None:
         problems.append(f"some ids have differing records, such as {', '.join(row[ID] for row in conflicts)}")
     if problems:
         raise DataError("; ".join(problems))
+
+
+def _by_kind(columns: Sequence[str]) -> dict[str, list[str]]:
+    groups: dict[str, list[str]] = {}
+    for name in columns:
+        groups.setdefault(KINDS[name], []).append(name)
+    return groups

@@ -43,12 +43,13 @@ def with_business_flag(scores: DataFrame, capacity: int = policy.CAPACITY) -> Da
 def with_cooldown(accounts: DataFrame, history: DataFrame) -> DataFrame:
     """Add to batch accounts with a ``gain_eur`` their last earlier contact, and whether it holds them back.
 
-    The log is first thinned to one contact per account and day. What is gathered per account is then
-    bounded by the calendar, however often the account was logged.
+    The log is first thinned to each account's last contact of each month, as lists are dated the first.
+    What is gathered per account is then bounded by the calendar, however often the account was logged.
     """
     contact = "struct(date_contact AS day, nvl(evenement_critique, false) AS critical, gain_au_contact_eur AS gain)"
-    daily = aggregate(history.dropna(subset=[ID, "date_contact"]), [ID, "date_contact"], contact=f"max({contact})")
-    joined = accounts.join(aggregate(daily, [ID], contacts="collect_list(contact)"), ID, "left")
+    dated = derive(history.dropna(subset=[ID, "date_contact"]), month="trunc(date_contact, 'month')")
+    monthly = aggregate(dated, [ID, "month"], contact=f"max({contact})")
+    joined = accounts.join(aggregate(monthly, [ID], contacts="collect_list(contact)"), ID, "left")
     last = derive(joined, last=f"array_max(filter(contacts, contact -> contact.day < {MONTH}))")
     judged = last.selectExpr(
         *accounts.columns,

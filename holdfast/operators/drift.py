@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from holdfast import policy
 from holdfast.errors import DataError
-from holdfast.functions.sql import edges_below, literal, one_of, stacked
+from holdfast.functions.sql import array_of, literal, one_of, own_edges_below, stacked
 from holdfast.operators.cleaning import delivery_keys
 from holdfast.operators.enrichment import received
-from holdfast.operators.frames import aggregate, collect_small, derive, small_frame
+from holdfast.operators.frames import aggregate, collect_small, derive, distinct_values, small_frame
 from holdfast.operators.ordering import running_totals
 from holdfast.operators.quantiles import column_quantiles, evenly_spaced, long_values
 from holdfast.operators.scoring import ServedModel
@@ -44,7 +44,9 @@ class ReferenceProfile:
         """Profile a materialised frame of rebuilt inputs and, given a model, its risks as ``score``."""
         rows = derive(inputs, **{SCORE: model.risk()}) if model else inputs
         numeric = [*NUMERIC_INPUTS, SCORE] if model else NUMERIC_INPUTS
-        deciles = {name: sorted(set(found)) for name, found in column_quantiles(rows, numeric, evenly_spaced(10)).items()}
+        deciles = {
+            name: sorted(set(found)) for name, found in column_quantiles(rows, numeric, evenly_spaced(10)).items()
+        }
         edges = {name: deciles[name][1:-1] for name in numeric if len(deciles.get(name, [])) > 1}
 
         counts = {name: dict.fromkeys(map(str, range(len(cuts) + 1)), 0) for name, cuts in edges.items()}
@@ -98,25 +100,37 @@ def bin_counts(inputs: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataF
     """Per delivery, variable and bin: its ``accounts``, and how many were ``missing`` before rebuilding.
 
     A null number, or any value of a variable without edges, counts under a null bin. The column
-    ``score`` is a variable too, where the frame has it.
+    ``score`` is a variable too, where the frame has it. Cells are counted by position, and named afterwards.
     """
-
-    def bin_of(name: str) -> str:
-        if name in CATEGORY_INPUTS:
-            return f"coalesce({name}, {literal(NULL_CATEGORY)})"
-        return f"string({edges_below(name, edges[name], or_equal=True) if name in edges else 'NULL'})"
-
-    keys, variables = delivery_keys(inputs), [name for name in (*INPUTS, SCORE) if name in inputs.columns]
-    binned = stacked({name: (bin_of(name), f"isnull({received(name)})") for name in variables}, "variable", "bin", "absent")
-    return aggregate(
-        inputs.selectExpr(*keys, binned), [*keys, "variable", "bin"], accounts="count(*)", missing="count_if(absent)"
+    keys, numeric = delivery_keys(inputs), [name for name in (*NUMERIC_INPUTS, SCORE) if name in inputs.columns]
+    variables, padding = [*CATEGORY_INPUTS, *numeric], ["NULL"] * len(CATEGORY_INPUTS)
+    numbers = [*padding, *(f"double({name if name in edges else 'NULL'})" for name in numeric)]
+    arrays = inputs.selectExpr(
+        *keys,
+        f"array({', '.join(f'nvl({name}, {literal(NULL_CATEGORY)})' for name in CATEGORY_INPUTS)}) AS categories",
+        f"array({', '.join(numbers)}) AS numbers",
+        f"array({', '.join(f'isnull({received(name)})' for name in variables)}) AS gaps",
     )
+    cells = arrays.selectExpr("*", "posexplode_outer(gaps) AS (place, absent)")
+    values = derive(cells, category="get(categories, place)", value="get(numbers, place)")
+    counts = aggregate(
+        derive(
+            values, number=own_edges_below("value", "place", [edges.get(name, []) for name in variables], or_equal=True)
+        ),
+        [*keys, "place", "category", "number"],
+        accounts="count(*)",
+        missing="count_if(absent)",
+    )
+    named = derive(counts, variable=f"{array_of(variables)}[place]", bin="nvl(category, string(number))")
+    return named.select(*keys, "variable", "bin", "accounts", "missing")
 
 
 def bin_shares(counts: DataFrame, profile: ReferenceProfile) -> DataFrame:
     """Materialised ``bin_counts`` beside the profile: ``share`` and ``reference_share`` on the bins of either."""
     keys = [*delivery_keys(counts), "variable"]
-    totals = aggregate(counts.where(one_of("variable", profile.shares)), keys, total="sum(IF(bin IS NULL, 0, accounts))")
+    totals = aggregate(
+        counts.where(one_of("variable", profile.shares)), keys, total="sum(IF(bin IS NULL, 0, accounts))"
+    )
     expected = totals.join(profile.bins(counts.sparkSession), "variable").selectExpr(
         *keys, "bin", "total", "0L AS accounts", "share AS reference_share"
     )
@@ -164,13 +178,15 @@ def distribution_gaps(reference: DataFrame, batches: DataFrame) -> DataFrame:
 
     Each batch is a count column beside the reference's, so one sort of the distinct values serves all.
     """
-    months = {f"batch{number}": row[MONTH] for number, row in enumerate(collect_small(batches.select(MONTH).distinct()))}
+    months = {f"batch{number}": month for number, month in enumerate(distinct_values(batches, MONTH))}
     if not months:
         return small_frame(batches.sparkSession, [], f"{MONTH} date, variable string, ks double, ks_p double")
     both = long_values(batches, NUMERIC_INPUTS, [MONTH]).unionByName(
         long_values(reference, NUMERIC_INPUTS), allowMissingColumns=True
     )
-    sides = {"known": f"count_if({MONTH} IS NULL)"} | {side: f"count_if({MONTH} = DATE '{month}')" for side, month in months.items()}
+    sides = {"known": f"count_if({MONTH} IS NULL)"} | {
+        side: f"count_if({MONTH} = DATE '{month}')" for side, month in months.items()
+    }
     running = running_totals(aggregate(both, ["variable", "value"], **sides), ["value"], list(sides), ["variable"])
     gaps = (
         f"struct(DATE '{month}' AS {MONTH},"
@@ -188,7 +204,9 @@ def quantile_sketch(inputs: DataFrame) -> DataFrame:
     """Per delivery and numeric input: its count ``n`` and evenly spaced quantiles, merged from task summaries."""
     keys = delivery_keys(inputs)
     levels = f"array({', '.join(literal((point + 0.5) / SKETCH_POINTS) for point in range(SKETCH_POINTS))})"
-    values = inputs.selectExpr(*keys, stacked({name: f"double({name})" for name in NUMERIC_INPUTS}, "variable", "value"))
+    values = inputs.selectExpr(
+        *keys, stacked({name: f"double({name})" for name in NUMERIC_INPUTS}, "variable", "value")
+    )
     return aggregate(values, [*keys, "variable"], n="count(value)", points=f"percentile_approx(value, {levels}, 2000)")
 
 

@@ -71,7 +71,8 @@ def plan_attributes(catalogue: DataFrame) -> DataFrame:
         if name != "plan"
         for kind in fallbacks[fallbacks.index(CATALOGUE_KINDS.get(name, "integer")) :]
     ]
-    lost = catalogue.selectExpr(*(f"count_if({cells.lost(quoted(name), kind)})" for name, kind in tried)).first()
+    losses = (cells.lost(quoted(name), cells.read(quoted(name), kind)) for name, kind in tried)
+    lost = catalogue.selectExpr(*(f"count_if({loss})" for loss in losses)).first()
     kinds: dict[str, str] = {}
     for (name, kind), count in zip(tried, lost, strict=True):
         if count == 0:

@@ -37,6 +37,11 @@ def collect_small(summary: DataFrame, bound: int = SMALL_ROWS) -> list[dict]:
     return collect_arrow(summary, bound).to_pylist()
 
 
+def distinct_values(rows: DataFrame, expression: str) -> list:
+    """The sorted values of an expression that takes few of them and is never null, such as a month."""
+    return sorted(row["value"] for row in collect_small(rows.selectExpr(f"{expression} AS value").distinct()))
+
+
 def broadcast_if_small(frame: DataFrame, bound: int = SMALL_ROWS) -> DataFrame:
     """A computed join side: broadcast when it proves small, else stored for a shuffle join."""
     head = frame.limit(bound + 1).toArrow()

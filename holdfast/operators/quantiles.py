@@ -9,8 +9,8 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.sql import stacked
-from holdfast.operators.frames import aggregate, collect_small
+from holdfast.functions.sql import array_of, own_edges_below, stacked
+from holdfast.operators.frames import aggregate, collect_small, derive
 from holdfast.operators.ordering import running_totals
 
 MEDIAN = Fraction(1, 2)
@@ -62,3 +62,23 @@ def column_medians(rows: DataFrame, variables: Sequence[str] | Mapping[str, str]
     """The median of each variable, averaging the middle two; None without any value."""
     found = column_quantiles(rows, variables, [MEDIAN])
     return {name: found[name][0] if name in found else None for name in variables}
+
+
+def in_quantile_buckets(rows: DataFrame, variables: Sequence[str], buckets: int, keep: Sequence[str]) -> DataFrame:
+    """One row per non-null number: its ``variable``, its ``bucket`` from 1, the bucket's edges and the kept columns.
+
+    Buckets lie between the distinct quantiles and are closed on the right. A constant variable has none.
+    """
+    found = column_quantiles(rows, variables, evenly_spaced(buckets))
+    edges = [sorted(set(found.get(name, [0.0]))) for name in variables]
+    numbers = ", ".join(f"double({name})" for name in variables)
+    cells = rows.selectExpr(*keep, f"posexplode(array({numbers})) AS (_place, _number)")
+    placed = derive(cells, bucket=f"{own_edges_below('_number', '_place', [own[1:-1] for own in edges])} + 1")
+    own_edges = f"array({', '.join(map(array_of, edges))})[_place]"
+    return placed.where(f"_number IS NOT NULL AND size({own_edges}) > 1").selectExpr(
+        f"{array_of(variables)}[_place] AS variable",
+        "bucket",
+        f"{own_edges}[bucket - 1] AS lower_edge",
+        f"{own_edges}[bucket] AS upper_edge",
+        *keep,
+    )

@@ -1,16 +1,20 @@
 """Validating and answering single-account scoring requests. It works alike on tables and on streams."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from holdfast.functions import cells, economics
-from holdfast.functions.sql import literal
+from holdfast.functions.sql import array_of, literal
 from holdfast.operators import enrichment
 from holdfast.operators.frames import derive
 from holdfast.operators.scoring import ServedModel, with_reasons
-from holdfast.schema import CATEGORY_INPUTS, ID, INPUTS, KINDS, VALUE
+from holdfast.schema import CATEGORY_INPUTS, ID, KINDS, NUMERIC_INPUTS, VALUE
 
-FIELDS = (*INPUTS, VALUE)
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_broken')"
+_NUMBER_FIELDS = (*NUMERIC_INPUTS, VALUE)
+_STRICT_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_broken')"
+)
 # The JSON text of a number, or of a string that holds a plain one.
 _NUMBER = literal(r'^(?:-?[0-9][0-9.eE+-]*+|"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)")\z')
 
@@ -21,41 +25,24 @@ def validated(requests: DataFrame, prices: DataFrame) -> DataFrame:
     Categories become lower-cased keys; ``written_<name>`` keeps their trimmed spelling.
     """
     envelope = [name for name in requests.columns if name != "corps"]
-    fields = ", ".join(f"{name}: variant" for name in FIELDS)
-    # The parser ignores what follows a complete value, unless that value is nested in another.
-    wrapped = """concat('{"body":', corps, ',"whole":true}')"""
-    parsed = f"from_json({wrapped}, 'body struct<{fields}>, whole boolean, _broken string', {_STRICT_JSON})"
-    texts = requests.selectExpr(*envelope, f"explode(array({parsed})) AS parsed").selectExpr(
+    number = cells.finite(f"""IF(json RLIKE {_NUMBER}, double(replace(json, '"', '')), NULL)""")
+    typed = derive(_parsed(requests, envelope), numbers=f"transform(number_texts, json -> {number})")
+    fields = typed.selectExpr(
         *envelope,
-        "parsed.body IS NOT NULL AND parsed._broken IS NULL AND parsed.whole IS TRUE AS is_object",
-        *(f"IF(is_variant_null(parsed.body.{name}), NULL, to_json(parsed.body.{name})) AS json_{name}" for name in FIELDS),
-        *(f"string(parsed.body.{name}) AS {name}" for name in CATEGORY_INPUTS),
+        f"{_rejection()} AS rejection",
+        *(f"get(spellings, {place}) AS written_{name}" for place, name in enumerate(CATEGORY_INPUTS)),
+        *(f"lower(get(spellings, {place})) AS {name}" for place, name in enumerate(CATEGORY_INPUTS)),
+        *(f"get(numbers, {place}) AS {name}" for place, name in enumerate(_NUMBER_FIELDS)),
     )
-    numbers = {
-        name: cells.finite(f"""IF(json_{name} RLIKE {_NUMBER}, double(replace(json_{name}, '"', '')), NULL)""")
-        for name in FIELDS
-        if name not in CATEGORY_INPUTS
-    }
-    spellings = {f"written_{name}": cells.text(name) for name in CATEGORY_INPUTS}
-    typed = derive(texts, **numbers, **spellings, **{name: cells.category(name) for name in CATEGORY_INPUTS})
-
-    def wrongly_typed(name: str) -> str:
-        if name in CATEGORY_INPUTS:
-            return f"""NOT startswith(json_{name}, '"')"""
-        unreadable = f"json_{name} IS NOT NULL AND {name} IS NULL"
-        return f"{unreadable} OR {name} <> rint({name})" if KINDS[name] == "integer" else unreadable
-
-    mistyped = " ".join(f"WHEN {wrongly_typed(name)} THEN '{name} is wrongly typed'" for name in FIELDS)
-    rejection = f"CASE WHEN NOT is_object THEN 'the body is not a JSON object' {mistyped} WHEN {VALUE} IS NULL THEN '{VALUE} is required' END"
-    # Passing through a generator keeps later filters from being pushed down, which would parse everything twice.
-    checked = f"inline(array(struct({rejection} AS rejection, {', '.join([*FIELDS, *spellings])})))"
-    return enrichment.rebuilt(typed.selectExpr(*envelope, checked), prices)
+    return enrichment.rebuilt(fields, prices)
 
 
-def answered(requests: DataFrame, model: ServedModel) -> DataFrame:
+def answered(requests: DataFrame, model: ServedModel, keep: Sequence[str] = ()) -> DataFrame:
     """The answer to each ``validated`` request: risk, band, gain and reasons, but no decision."""
     scored = derive(requests, probabilite=model.risk(), strongest=model.strongest())
-    explained = with_reasons(derive(scored, **{name: model.spelling(name, f"written_{name}") for name in CATEGORY_INPUTS}))
+    explained = with_reasons(
+        derive(scored, **{name: model.spelling(name, f"written_{name}") for name in CATEGORY_INPUTS})
+    )
     answer = {
         "probabilite": "probabilite",
         "tranche_risque": economics.risk_band("probabilite"),
@@ -65,4 +52,44 @@ def answered(requests: DataFrame, model: ServedModel) -> DataFrame:
         "modele": literal(model.version_modele),
     }
     given = (f"IF(rejection IS NULL, {sql}, NULL) AS {name}" for name, sql in answer.items())
-    return explained.selectExpr("request_id", ID, "rejection IS NULL AS accepted", *given, "rejection")
+    return explained.selectExpr("request_id", ID, "rejection IS NULL AS accepted", *given, "rejection", *keep)
+
+
+def _parsed(requests: DataFrame, envelope: list[str]) -> DataFrame:
+    """Parse each body once. Fields are kept as JSON text, whose quotes tell a string from a number.
+
+    Spark's parser ignores whatever follows a complete value. So the body is parsed as the first of two
+    array items, and is whole only if the second turns out to be its own hash.
+    """
+    fields = ", ".join(f"{name}: variant" for name in (*CATEGORY_INPUTS, *_NUMBER_FIELDS))
+    sealed = """concat('{"items":[', corps, ',{"_seal":', xxhash64(corps), '}]}')"""
+    parsed = f"from_json({sealed}, 'items array<struct<{fields}, _seal: bigint>>, _broken string', {_STRICT_JSON})"
+    body = "get(parsed.items, 0)"
+
+    def json_texts(names: tuple[str, ...]) -> str:
+        values = ", ".join(f"{body}.{name}" for name in names)
+        return f"transform(array({values}), field -> IF(is_variant_null(field), NULL, to_json(field)))"
+
+    spellings = cells.read_each([f"string({body}.{name})" for name in CATEGORY_INPUTS], "text")
+    return requests.selectExpr(*envelope, f"{parsed} AS parsed", "xxhash64(corps) AS seal").selectExpr(
+        *envelope,
+        f"{body} IS NOT NULL AND parsed._broken IS NULL AND get(parsed.items, 1)._seal <=> seal AS is_object",
+        f"{json_texts(CATEGORY_INPUTS)} AS category_texts",
+        f"{json_texts(_NUMBER_FIELDS)} AS number_texts",
+        f"{spellings} AS spellings",
+    )
+
+
+def _rejection() -> str:
+    """The first thing wrong with a request whose fields are parsed and whose numbers are read."""
+    whole = array_of(KINDS[name] == "integer" for name in _NUMBER_FIELDS)
+    no_text = """json -> NOT startswith(json, '"')"""
+    no_number = (
+        f"(value, place) -> nvl2(value, {whole}[place] AND value <> rint(value), isnotnull(number_texts[place]))"
+    )
+    mistyped = f"concat(transform(category_texts, {no_text}), transform(numbers, {no_number}))"
+    reasons = array_of(f"{name} is wrongly typed" for name in (*CATEGORY_INPUTS, *_NUMBER_FIELDS))
+    return f"""coalesce(
+        IF(is_object, NULL, 'the body is not a JSON object'),
+        get({reasons}, int(array_position({mistyped}, true)) - 1),
+        IF(numbers[{_NUMBER_FIELDS.index(VALUE)}] IS NULL, '{VALUE} is required', NULL))"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from holdfast import policy
 from holdfast.functions import economics, wording
 from holdfast.functions.cells import PADDING
-from holdfast.functions.sql import literal
+from holdfast.functions.sql import array_of, literal
 from holdfast.operators.frames import derive
 from holdfast.operators.ordering import ranked
 from holdfast.schema import CATEGORY_INPUTS, ID, INPUTS, VALUE
@@ -74,7 +74,9 @@ class ServedModel:
         matched = defaultdict(lambda: unmatched)
         for term in terms:
             matched[term.category] += term.coefficient
-        branches = " ".join(f"WHEN {variable} <=> {literal(key)} THEN {literal(total)}" for key, total in matched.items())
+        branches = " ".join(
+            f"WHEN {variable} <=> {literal(key)} THEN {literal(total)}" for key, total in matched.items()
+        )
         return f"CASE {branches} ELSE {literal(unmatched)} END" if terms else "0D"
 
     def log_odds(self) -> str:
@@ -99,11 +101,11 @@ class ServedModel:
 
 def strongest_of(contributions: Mapping[str, str], count: int) -> str:
     """An array of ``variable`` and ``contribution``: the largest in absolute value first, ties by name."""
-    entries = (
-        f"struct(-abs({sql}) AS weakness, '{name}' AS variable, {sql} AS contribution)"
-        for name, sql in contributions.items()
+    factor = "named_struct('weakness', -abs(amount), 'variable', name, 'contribution', amount)"
+    factors = (
+        f"zip_with({array_of(contributions)}, array({', '.join(contributions.values())}), (name, amount) -> {factor})"
     )
-    return f"slice(sort_array(array({', '.join(entries)})), 1, {count})"
+    return f"slice(sort_array({factors}), 1, {count})"
 
 
 def with_reasons(rows: DataFrame) -> DataFrame:
@@ -117,6 +119,13 @@ def with_reasons(rows: DataFrame) -> DataFrame:
     ).drop("strongest")
 
 
+def one_row_per_factor(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Unfold the column ``strongest`` into ``position``, ``variable``, ``contribution`` and ``phrase``."""
+    phrase = wording.reason("factor.variable", "factor.contribution > 0")
+    factor = f"struct(place + 1 AS position, factor.variable, factor.contribution, {phrase} AS phrase)"
+    return rows.selectExpr(*keep, f"inline(transform(strongest, (factor, place) -> {factor}))")
+
+
 def by_priority(worth: str) -> list:
     """The order of every list: the most valuable contact first, unknown values last, ties by id."""
     return [F.expr(worth).desc_nulls_last(), F.col(ID)]

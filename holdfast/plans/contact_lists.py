@@ -10,6 +10,7 @@ from holdfast.operators.frames import aggregate, derive
 from holdfast.plans.explanations import explained_accounts
 from holdfast.plans.portfolio import Portfolio
 from holdfast.schema import ID, MONTH, REVENUE, VALUE
+from holdfast.session import materialise
 from holdfast.sources.csv_files import write_csv
 from holdfast.sources.folders import output_folder
 
@@ -44,10 +45,20 @@ EXPORTED = {
 def contact_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch account's last earlier contact. A recent one holds it back, unless its case became more urgent."""
     portfolio = Portfolio(spark, data_dir)
-    gains = portfolio.batch_inputs().selectExpr(MONTH, ID, f"{economics.gain(portfolio.model().risk(), VALUE)} AS gain_eur")
+    gains = portfolio.batch_inputs().selectExpr(
+        MONTH, ID, f"{economics.gain(portfolio.model().risk(), VALUE)} AS gain_eur"
+    )
     contacted = contacts.with_cooldown(gains, portfolio.table("contact_history")).where("dernier_contact IS NOT NULL")
     return contacted.select(
-        MONTH, ID, "dernier_contact", "gain_au_contact_eur", "evenement_critique", "gain_eur", "recent", "gain_rose", "held_back"
+        MONTH,
+        ID,
+        "dernier_contact",
+        "gain_au_contact_eur",
+        "evenement_critique",
+        "gain_eur",
+        "recent",
+        "gain_rose",
+        "held_back",
     )
 
 
@@ -73,8 +84,11 @@ def crm_contact_list(
     accounts = explained_accounts(portfolio, model).selectExpr(
         MONTH, ID, VALUE, REVENUE, "proba_churn", "motif", f"{economics.gain('proba_churn', VALUE)} AS gain_eur"
     )
+    judged = contacts.with_cooldown(accounts, portfolio.table("contact_history"))
     listed = derive(
-        contacts.with_selection(contacts.with_cooldown(accounts, portfolio.table("contact_history")), capacity),
+        contacts.with_selection(
+            materialise(judged.select(*accounts.columns, "dernier_contact", "held_back")), capacity
+        ),
         tranche_risque=economics.risk_band("proba_churn"),
         proba_pct="int(rint(100 * proba_churn))",
         modele=literal(model.version_modele),
@@ -82,9 +96,27 @@ def crm_contact_list(
 
     folder = output_folder(spark, output, "crm_contact_list").next_numbered("lists")
     labelled = (f"{sql} AS {quoted(label)}" for label, sql in EXPORTED.items())
-    write_csv(listed.orderBy(MONTH, "rang").selectExpr(MONTH, *labelled), folder.path, separator=";", folders_by=[MONTH])
-    draws = aggregate(listed, [MONTH], seed=contacts.CONTROL_SEED, selected="count_if(statut = 'selected')", controls="count_if(temoin)")
+    write_csv(
+        listed.orderBy(MONTH, "rang").selectExpr(MONTH, *labelled), folder.path, separator=";", folders_by=[MONTH]
+    )
+    draws = aggregate(
+        listed,
+        [MONTH],
+        seed=contacts.CONTROL_SEED,
+        selected="count_if(statut = 'selected')",
+        controls="count_if(temoin)",
+    )
     folder.write_report("control_draws", draws)
     return listed.select(
-        MONTH, ID, "rang", "statut", "temoin", "tranche_risque", "proba_pct", "gain_eur", "motif", "dernier_contact", "modele"
+        MONTH,
+        ID,
+        "rang",
+        "statut",
+        "temoin",
+        "tranche_risque",
+        "proba_pct",
+        "gain_eur",
+        "motif",
+        "dernier_contact",
+        "modele",
     )

@@ -45,11 +45,20 @@ def external_value_ranking(
     )
     ranking = prioritised(risks.join(values, ID, "left").fillna({"value_status": "absent"}), [MONTH], capacity)
     if strict:
-        absent, repeated = ranking.selectExpr("count_if(value_status = 'absent')", "count_if(value_status = 'repeated')").first()
+        absent, repeated = ranking.selectExpr(
+            "count_if(value_status = 'absent')", "count_if(value_status = 'repeated')"
+        ).first()
         if absent or repeated:
             raise DataError(f"{absent} batch accounts have no value and {repeated} have several")
     return ranking.selectExpr(
-        MONTH, ID, "value_status", f"{VALUE} AS external_value", "proba_churn", "valeur_esperee_eur AS expected_value", "rang", "a_traiter"
+        MONTH,
+        ID,
+        "value_status",
+        f"{VALUE} AS external_value",
+        "proba_churn",
+        "valeur_esperee_eur AS expected_value",
+        "rang",
+        "a_traiter",
     )
 
 
@@ -78,7 +87,9 @@ def economic_sensitivity(spark: SparkSession, data_dir: str, *, capacity: int =
         }
 
     scenarios = [scenario(efficacy, cost) for efficacy in EFFICACY_SCENARIOS for cost in COST_SCENARIOS]
-    table = stacked({str(number): list(figures.values()) for number, figures in enumerate(scenarios)}, "scenario", *scenarios[0])
+    table = stacked(
+        {str(number): list(figures.values()) for number, figures in enumerate(scenarios)}, "scenario", *scenarios[0]
+    )
     return scores.unionByName(listed, allowMissingColumns=True).selectExpr(table).drop("scenario")
 
 
@@ -108,7 +119,9 @@ def decision_rule_report(
 
     levels = [evenly_spaced(100)[percent] for percent in _THRESHOLD_LEVELS.values()]
     found = column_quantiles(ruled, ["threshold"], levels).get("threshold", [None] * len(levels))
-    spread = {f"threshold_{name}": f"double({literal(value)})" for name, value in zip(_THRESHOLD_LEVELS, found, strict=True)}
+    spread = {
+        f"threshold_{name}": f"double({literal(value)})" for name, value in zip(_THRESHOLD_LEVELS, found, strict=True)
+    }
     listed = first_rows(ruled.where("threshold IS NOT NULL"), by_priority(f"proba * {VALUE}"), capacity)
     treated, net_value, treated_rate = (
         listed.where("proba > threshold")

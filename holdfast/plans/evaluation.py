@@ -1,5 +1,7 @@
 """Judging a model from its recorded test scores alone: ranking, calibration, revenue and fairness."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import policy
@@ -88,7 +90,7 @@ def validation_report(
     *,
     scores: str | None = None,
     portfolio_size: int | None = None,
-    cross_validated: dict[str, float] | None = None,
+    cross_validated: Mapping[str, float] | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Ranking, calibration and revenue figures, each with its 95% bootstrap interval.
@@ -101,7 +103,9 @@ def validation_report(
     flagged = materialise(_with_flags(scored))
     (ranking,), (amounts,), metric_bounds, amount_bounds, confusion, fairness = together(
         lambda: collect_small(metrics.protocol_metrics(scored)),
-        lambda: collect_small(aggregate(flagged, [], **{name: f"nvl(sum({sql}), 0D)" for name, sql in _AMOUNTS.items()})),
+        lambda: collect_small(
+            aggregate(flagged, [], **{name: f"nvl(sum({sql}), 0D)" for name, sql in _AMOUNTS.items()})
+        ),
         lambda: collect_small(bootstrap.intervals(bootstrap.resampled_metrics(scored))),
         lambda: collect_small(bootstrap.intervals(bootstrap.resampled_sums(flagged, _AMOUNTS))),
         lambda: collect_small(_confusion(flagged)),
@@ -116,7 +120,10 @@ def validation_report(
         scaled = {name: amount * portfolio_size / ranking["accounts"] for name, amount in amounts.items()}
         context["portfolio"] = {"extrapolation": True, "accounts": portfolio_size, **scaled}
     context["cross_validation"] = {
-        name: {"figure": figure, "inside_test_interval": name in bounds and bounds[name][0] <= figure <= bounds[name][1]}
+        name: {
+            "figure": figure,
+            "inside_test_interval": name in bounds and bounds[name][0] <= float(figure) <= bounds[name][1],
+        }
         for name, figure in (cross_validated or {}).items()
     }
     report = small_frame(spark, rows, "measure string, observed double, low double, high double")
@@ -128,7 +135,9 @@ def calibration_bins(scores: DataFrame) -> DataFrame:
     deciles = column_quantiles(scores, ["proba"], evenly_spaced(10)[1:-1]).get("proba", [])
     bins = {"uniform": edges_below("proba", metrics.TENTHS), "quantile": edges_below("proba", deciles)}
     binned = scores.selectExpr(stacked(bins, "strategy", "bin"), "proba", LABEL)
-    return aggregate(binned, ["strategy", "bin"], accounts="count(*)", mean_proba="avg(proba)", churn_rate=f"avg({LABEL})")
+    return aggregate(
+        binned, ["strategy", "bin"], accounts="count(*)", mean_proba="avg(proba)", churn_rate=f"avg({LABEL})"
+    )
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast import policy
 from holdfast.functions.hashing import draw
-from holdfast.functions.sql import edges_below, literal, one_of, stacked
+from holdfast.functions.sql import literal, one_of, stacked
 from holdfast.operators import cleaning, enrichment
 from holdfast.operators.correlation import CrossProducts, pairwise_correlations, pearson
 from holdfast.operators.frames import aggregate, derive, small_frame
@@ -17,9 +17,8 @@ from holdfast.operators.ordering import running_totals
 from holdfast.operators.quantiles import (
     MEDIAN,
     column_medians,
-    column_quantiles,
     distribution,
-    evenly_spaced,
+    in_quantile_buckets,
     long_values,
     quantile,
 )
@@ -28,6 +27,7 @@ from holdfast.schema import CATEGORY_COLUMNS, ID, INPUTS, LABEL, NUMERIC_COLUMNS
 from holdfast.session import materialise
 
 TENURE = "anciennete_mois"
+QUINTILES = 5
 MIN_SEGMENT_ACCOUNTS = 30
 NOTABLE_CORRELATION = 0.10
 STRONG_CORRELATION = 0.80
@@ -93,10 +93,9 @@ def redundant_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_trend_by_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn across the quintiles of each numeric input, and whether it moves in one direction."""
     accounts = materialise(Portfolio(spark, data_dir).labelled().select(LABEL, *NUMERIC_INPUTS))
-    buckets = _quintile_buckets(accounts, NUMERIC_INPUTS)
-    placed = accounts.selectExpr(LABEL, stacked(buckets, "variable", "place")).where("place IS NOT NULL")
     keys = ["variable", "bucket", "lower_edge", "upper_edge"]
-    rates = aggregate(placed.select(LABEL, "variable", "place.*"), keys, accounts="count(*)", churn_rate=f"avg({LABEL})")
+    placed = in_quantile_buckets(accounts, NUMERIC_INPUTS, QUINTILES, keep=[LABEL])
+    rates = aggregate(placed, keys, accounts="count(*)", churn_rate=f"avg({LABEL})")
 
     variable = Window.partitionBy("variable")
     steps = rates.withColumn("step", F.col("churn_rate") - F.lag("churn_rate").over(variable.orderBy("bucket")))
@@ -122,7 +121,9 @@ def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
         factor = 1 / (1 - r_squared) if 1 - r_squared > 1e-12 else None
         return name, r_squared, factor, factor is None or factor > MAX_INFLATION
 
-    return small_frame(spark, map(inflation, NUMERIC_INPUTS), "variable string, r_squared double, vif double, unstable boolean")
+    return small_frame(
+        spark, map(inflation, NUMERIC_INPUTS), "variable string, r_squared double, vif double, unstable boolean"
+    )
 
 
 def value_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,9 +137,13 @@ def value_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
         first_pct="IF(n_through = n, 1, (100 * (n_through - n + 1) + n_total - 1) div n_total)",
         last_pct="least(100, (100 * (n_through + 1) - 1) div n_total)",
     ).where("first_pct <= last_pct")
-    tops = derive(spans.selectExpr("*", "explode(sequence(first_pct, last_pct)) AS top_pct"), accounts="n_total * top_pct div 100")
+    tops = derive(
+        spans.selectExpr("*", "explode(sequence(first_pct, last_pct)) AS top_pct"), accounts="n_total * top_pct div 100"
+    )
     held = derive(tops, amount="IF(accounts = n_total, amount_total, amount_through - (n_through - accounts) * value)")
-    curve = held.selectExpr("variable", "int(top_pct)", "accounts", "amount", "try_divide(amount, amount_total) AS share")
+    curve = held.selectExpr(
+        "variable", "int(top_pct)", "accounts", "amount", "try_divide(amount, amount_total) AS share"
+    )
     points = [(name, percent) for name in (REVENUE, VALUE) for percent in range(1, 101)]
     grid = small_frame(spark, points, "variable string, top_pct int")
     return grid.join(curve, grid.columns, "left").fillna(0, ["accounts", "amount"])
@@ -148,10 +153,12 @@ def value_months_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime value in months of revenue, for stayers and leavers in each quintile of tenure."""
     labelled = Portfolio(spark, data_dir).labelled()
     accounts = materialise(labelled.selectExpr(LABEL, TENURE, f"try_divide({VALUE}, {REVENUE}) AS value"))
-    placed = derive(accounts, place=_quintile_buckets(accounts, [TENURE])[TENURE]).where("place IS NOT NULL")
+    placed = in_quantile_buckets(accounts, [TENURE], QUINTILES, keep=[LABEL, "value"])
     keys = ["bucket", "lower_edge", "upper_edge"]
-    months = placed.selectExpr("place.*", f"IF(value IS NULL, NULL, {LABEL}) AS outcome", "value")
-    groups = aggregate(distribution(months, [*keys, "outcome"]), [*keys, "outcome"], n="sum(n)", months=quantile(MEDIAN))
+    months = derive(placed, outcome=f"IF(value IS NULL, NULL, {LABEL})")
+    groups = aggregate(
+        distribution(months, [*keys, "outcome"]), [*keys, "outcome"], n="sum(n)", months=quantile(MEDIAN)
+    )
     return aggregate(
         groups,
         keys,
@@ -196,18 +203,7 @@ def value_outcome_diagnostic(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, [row], schema + ", ".join(f"{name} double" for name in by_outcome))
 
 
-def _quintile_buckets(accounts: DataFrame, variables: Sequence[str]) -> dict[str, str]:
-    """Per variable, a struct of the row's ``bucket`` and its edges; null for a null or a constant variable."""
-    quintiles = column_quantiles(accounts, variables, evenly_spaced(5))
-
-    def place(name: str) -> str:
-        edges = sorted(set(quintiles.get(name, [0.0])))
-        passed, listed = edges_below(name, edges[1:-1]), f"array({', '.join(map(literal, edges))})"
-        bucket = f"struct({passed} + 1 AS bucket, get({listed}, {passed}) AS lower_edge, get({listed}, {passed} + 1) AS upper_edge)"
-        return f"IF({name} IS NOT NULL AND {len(edges)} > 1, {bucket}, NULL)"
-
-    return {name: place(name) for name in variables}
-
-
 def _filled(inputs: DataFrame, medians: dict[str, float | None]) -> DataFrame:
-    return derive(inputs, **{name: f"coalesce(double({name}), {literal(medians[name] or 0.0)})" for name in NUMERIC_INPUTS})
+    return derive(
+        inputs, **{name: f"coalesce(double({name}), {literal(medians[name] or 0.0)})" for name in NUMERIC_INPUTS}
+    )

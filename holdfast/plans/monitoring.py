@@ -37,10 +37,17 @@ def monthly_monitoring_alerts(
     return verdicts
 
 
+def triggered_alerts(spark: SparkSession, data_dir: str, *, profile: str | None = None) -> DataFrame:
+    """The work list of the monthly monitoring: each rule that a batch triggers, with its action and its owner."""
+    return alerts.monthly_alerts(monthly_monitoring_alerts(spark, data_dir, profile=profile))
+
+
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far every input of every batch has moved from the labelled accounts: PSI and the exact KS test."""
     portfolio = Portfolio(spark, data_dir)
-    sides = portfolio.labelled_inputs().select(*INPUTS_AND_RECEIVED), portfolio.batch_inputs().select(MONTH, *INPUTS_AND_RECEIVED)
+    sides = portfolio.labelled_inputs().select(*INPUTS_AND_RECEIVED), portfolio.batch_inputs().select(
+        MONTH, *INPUTS_AND_RECEIVED
+    )
     reference, batches = concurrently(materialise, sides)
 
     def stability() -> DataFrame:

@@ -29,7 +29,12 @@ class Portfolio:
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, registry: str | None = None, month: str | None = None, **paths: str | None
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        registry: str | None = None,
+        month: str | None = None,
+        **paths: str | None,
     ):
         self.spark = spark
         self._data_dir = str(data_dir)

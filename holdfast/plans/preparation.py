@@ -17,6 +17,7 @@ from holdfast.schema import (
     EXPORT_COLUMNS,
     HEALTH,
     ID,
+    INPUTS,
     KINDS,
     LABEL,
     NOT_PROVIDED,
@@ -25,7 +26,7 @@ from holdfast.schema import (
     SUBSCRIBED,
     VALUE,
 )
-from holdfast.session import materialise
+from holdfast.session import materialise, together
 from holdfast.sources.folders import output_folder
 from holdfast.sources.stored_tables import write_table
 
@@ -87,17 +88,21 @@ def training_set_build(
         contract.enforce(found)
 
     inputs = enrichment.rebuilt(labelled_among(cleaning.accounts_of(records)), portfolio.prices)
-    gold = write_table(folder / "gold", cleaning.with_labels(gold_columns(inputs), raw))
-    write_table(folder / "left_out", _left_out(raw, records))
-
-    account = cleaning.IS_ACCOUNT
-    sizes = records.selectExpr("coalesce(sum(_rows), 0)", f"count_if({account})", f"count_if({account} AND {LABELLED})")
-    widths = {"bronze": len(portfolio.export.columns), "silver": len(raw.columns) + len(CATALOGUE_KINDS), "gold": len(gold.columns)}
-    levels = [{"level": level, "rows": rows, "columns": widths[level]} for level, rows in zip(widths, sizes.first(), strict=True)]
-    folder.write_json("journal.json", {"levels": levels, "excluded_columns": dict(sorted(EXCLUSIONS.items()))})
+    excluded = dict(sorted(EXCLUSIONS.items()))
+    gold, _, _ = together(
+        lambda: write_table(folder / "gold", cleaning.with_labels(gold_columns(inputs), raw)),
+        lambda: write_table(folder / "left_out", _left_out(raw, records)),
+        lambda: folder.write_report("journal", _journal(portfolio, records), excluded_columns=excluded),
+    )
     return gold
 
 
+def preparation_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and columns at the bronze, silver and gold levels, and the rows that each level drops."""
+    portfolio = Portfolio(spark, data_dir)
+    return _journal(portfolio, cleaning.records_by_id(portfolio.export))
+
+
 def rows_left_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export rows that give no labelled account, each with its reason and without its comment."""
     export = Portfolio(spark, data_dir).export
@@ -120,7 +125,9 @@ def readable_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     fills = {name: None if KINDS[name] == "date" else NOT_PROVIDED for name in others}
     fills |= {row["variable"]: row["mode"] for row in modes} | column_medians(accounts, NUMERIC_COLUMNS)
     types = {"integer": "double", "decimal": "double", "date": "date"}
-    filled = {name: f"coalesce({name}, {types.get(KINDS[name], 'string')}({literal(fill)}))" for name, fill in fills.items()}
+    filled = {
+        name: f"coalesce({name}, {types.get(KINDS[name], 'string')}({literal(fill)}))" for name, fill in fills.items()
+    }
     was_null = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in sorted(fills))
     return derive(accounts, **filled, imputed=f"concat_ws(',', {was_null})").select(*EXPORT_COLUMNS, "imputed")
 
@@ -139,9 +146,13 @@ def reconstruction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuilding_quality(priced: DataFrame) -> DataFrame:
     """One row per rebuilding rule. A rule that lacks a column is not ``applicable``, and has no figures."""
     rules = [rule for rule in enrichment.REBUILD_RULES if rule.applies_to(priced)]
-    report = {rule.column: {"column_name": rule.column, "applicable": rule in rules} for rule in enrichment.REBUILD_RULES}
+    report = {
+        rule.column: {"column_name": rule.column, "applicable": rule in rules} for rule in enrichment.REBUILD_RULES
+    }
     if rules:
-        compared = stacked({rule.column: (rule.column, rule.value) for rule in rules}, "column_name", "observed", "ruled")
+        compared = stacked(
+            {rule.column: (rule.column, rule.value) for rule in rules}, "column_name", "observed", "ruled"
+        )
         pairs = materialise(priced.selectExpr(compared))
         names = [rule.column for rule in rules]
         medians = column_medians(pairs, {name: f"IF(column_name = '{name}', observed, NULL)" for name in names})
@@ -172,6 +183,18 @@ def rebuilding_quality(priced: DataFrame) -> DataFrame:
     return small_frame(priced.sparkSession, report.values(), schema)
 
 
+def _journal(portfolio: Portfolio, records: DataFrame) -> DataFrame:
+    raw_rows, accounts = "coalesce(sum(_rows), 0)", f"count_if({cleaning.IS_ACCOUNT})"
+    labelled, delivered = f"count_if({cleaning.IS_ACCOUNT} AND {LABELLED})", len(portfolio.export.columns)
+    attributes = len(portfolio.table("plan_catalogue").columns) - 1
+    levels = {
+        "bronze": (raw_rows, str(delivered), "0L"),
+        "silver": (accounts, str(delivered + attributes), f"{raw_rows} - {accounts}"),
+        "gold": (labelled, str(len((ID, *INPUTS, LABEL))), f"{accounts} - {labelled}"),
+    }
+    return records.selectExpr(stacked(levels, "level", "row_count", "column_count", "rows_dropped"))
+
+
 def _left_out(raw: DataFrame, records: DataFrame) -> DataFrame:
     """Rows without an id bypass the join: they may be very many, and would all share one key."""
     columns = [name for name in cleaning.delivered_columns(raw) if name != COMMENT]

@@ -20,7 +20,9 @@ def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         comments=f"count_if({cells.present(COMMENT)})",
         **{kind: f"count_if({privacy.mentions(COMMENT, kind)})" for kind in privacy.PATTERNS},
     )
-    kinds = counts.selectExpr(SOURCE, stacked({kind: ("comments", kind) for kind in privacy.PATTERNS}, "kind", "comments", "matches"))
+    kinds = counts.selectExpr(
+        SOURCE, stacked({kind: ("comments", kind) for kind in privacy.PATTERNS}, "kind", "comments", "matches")
+    )
     return derive(kinds, share="try_divide(matches, comments)")
 
 
@@ -34,5 +36,9 @@ def redacted(accounts: DataFrame) -> DataFrame:
     rows = accounts.selectExpr(ID, f"{COMMENT} AS redacted", "0L AS masks")
     for kind in privacy.PATTERNS:
         cut = derive(rows, pieces=privacy.around_matches("redacted", kind))
-        rows = cut.selectExpr(ID, f"array_join(pieces, {literal(privacy.MASK)}) AS redacted", "masks + size(pieces) - 1 AS masks")
-    return derive(rows, excerpt=f"concat(left(redacted, {EXCERPT_LENGTH}), IF(length(redacted) > {EXCERPT_LENGTH}, '…', ''))")
+        rows = cut.selectExpr(
+            ID, f"array_join(pieces, {literal(privacy.MASK)}) AS redacted", "masks + size(pieces) - 1 AS masks"
+        )
+    return derive(
+        rows, excerpt=f"concat(left(redacted, {EXCERPT_LENGTH}), IF(length(redacted) > {EXCERPT_LENGTH}, '…', ''))"
+    )

@@ -78,7 +78,10 @@ def field_dictionary(spark: SparkSession, data_dir: str, *, output: str | None =
     accounts = materialise(portfolio.labelled_inputs().select(*CATEGORY_INPUTS, *numbers))
     medians = {name: f"double({literal(median)})" for name, median in column_medians(accounts, numbers).items()}
 
-    values = {name: (f"double({source})", medians[source], "double(NULL)" if name == VALUE else medians[name]) for name, source in fields.items()}
+    values = {
+        name: (f"double({source})", medians[source], "double(NULL)" if name == VALUE else medians[name])
+        for name, source in fields.items()
+    }
     numeric = aggregate(
         accounts.selectExpr(stacked(values, "field_name", "value", "median", "fill")),
         ["field_name"],
@@ -97,7 +100,9 @@ def field_dictionary(spark: SparkSession, data_dir: str, *, output: str | None =
 
     declared = _declared(spark).withColumnRenamed("column_name", "field_name")
     dictionary = numeric.unionByName(categories, allowMissingColumns=True).join(declared, "field_name")
-    return output_folder(spark, output, "field_dictionary").write_report("dictionary", dictionary).select(numeric.columns)
+    return (
+        output_folder(spark, output, "field_dictionary").write_report("dictionary", dictionary).select(numeric.columns)
+    )
 
 
 def export_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +209,9 @@ def structural_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name, cause in PLAUSIBLE_CAUSES.items()
     }
-    shares = Portfolio(spark, data_dir).accounts().selectExpr(stacked(pairs, "column_name", "cause", "missing", "cause_share", "base_share"))
+    shares = Portfolio(spark, data_dir).accounts().selectExpr(
+        stacked(pairs, "column_name", "cause", "missing", "cause_share", "base_share")
+    )
     return derive(shares.where("missing > 0"), structural="cause_share > 1.5D * base_share")
 
 
@@ -232,7 +239,9 @@ def plan_determined_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     values = silver.selectExpr("plan", stacked(texts, "column_name", "value")).distinct()
     per_plan = aggregate(values, ["column_name", "plan"], values="count(value)").drop("plan")
     every_column = small_frame(spark, [(name, 0) for name in texts], "column_name string, values bigint")
-    return aggregate(per_plan.union(every_column), ["column_name"], max_values_per_plan="max(values)", determined="max(values) = 1")
+    return aggregate(
+        per_plan.union(every_column), ["column_name"], max_values_per_plan="max(values)", determined="max(values) = 1"
+    )
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,5 +277,7 @@ def _declared(spark: SparkSession) -> DataFrame:
         (name, ROLES[name], EXPECTED_FORMS[KINDS[name]], *RANGES.get(name, (None, None)), SENSITIVITY[name])
         for name in EXPORT_COLUMNS
     ]
-    schema = "column_name string, role string, expected_form string, allowed_min int, allowed_max int, sensitivity string"
+    schema = (
+        "column_name string, role string, expected_form string, allowed_min int, allowed_max int, sensitivity string"
+    )
     return small_frame(spark, rows, schema)

@@ -43,7 +43,9 @@ def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         accounts=f"count_if({ID} IS NOT NULL AND records = 1)",
     )
     examples = smallest_values(ids.where(conflict), [SOURCE], ID, ",")
-    return totals.join(examples, SOURCE, "left").selectExpr(*totals.columns[:-1], "examples AS conflict_examples", "accounts")
+    return totals.join(examples, SOURCE, "left").selectExpr(
+        *totals.columns[:-1], "examples AS conflict_examples", "accounts"
+    )
 
 
 def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +63,10 @@ def catalogue_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = portfolio.table("plan_catalogue").selectExpr(keyed, "true AS listed").distinct()
     delivered = plans.selectExpr(SOURCE, f"IF({cells.present('plan')}, n, 0) AS n", keyed)
     matches = aggregate(
-        delivered.join(listed, ["method", "key"], "left"), [SOURCE, "method"], row_count="sum(n)", matched="sum(IF(listed, n, 0))"
+        delivered.join(listed, ["method", "key"], "left"),
+        [SOURCE, "method"],
+        row_count="sum(n)",
+        matched="sum(IF(listed, n, 0))",
     )
     return derive(matches, unmatched="row_count - matched", match_rate="try_divide(matched, row_count)")
 
@@ -69,7 +74,9 @@ def catalogue_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each delivery's date formats, and let the declared weekday show that day and month are not swapped."""
     columns = [SUBSCRIBED, "jour_souscription"]
-    rows = union_all(cleaning.distinct_rows(raw, columns) for raw in Portfolio(spark, data_dir).deliveries(spread=False))
+    rows = union_all(
+        cleaning.distinct_rows(raw, columns) for raw in Portfolio(spark, data_dir).deliveries(spread=False)
+    )
     written = aggregate(rows, [SOURCE, *columns], n="count(*)").where(cells.present(SUBSCRIBED))
     read = derive(written, day=cells.date(SUBSCRIBED), declared=cells.category("jour_souscription"))
     dated = derive(read, date_format=f"IF(day IS NULL, 'lost', {cells.date_format(SUBSCRIBED)})")
@@ -84,7 +91,9 @@ def date_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "ambiguous": ambiguous,
         "agreeing_swapped": f"{ambiguous} AND {cells.weekday_name(swapped)} = declared",
     }
-    return aggregate(dated, [SOURCE, "date_format"], **{name: f"sum(IF({sql}, n, 0))" for name, sql in conditions.items()})
+    return aggregate(
+        dated, [SOURCE, "date_format"], **{name: f"sum(IF({sql}, n, 0))" for name, sql in conditions.items()}
+    )
 
 
 def raw_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +105,9 @@ def raw_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def defects(raw: DataFrame) -> DataFrame:
         columns = cleaning.delivered_columns(raw, (SUBSCRIBED, *CATEGORY_COLUMNS, *NUMERIC_COLUMNS))
-        written = raw.selectExpr(SOURCE, stacked({name: (f"'{KINDS[name]}'", name) for name in columns}, "variable", "kind", "cell"))
+        written = raw.selectExpr(
+            SOURCE, stacked({name: (f"'{KINDS[name]}'", name) for name in columns}, "variable", "kind", "cell")
+        )
         counted = derive(aggregate(written.dropna(), written.columns, n="count(*)"), category=cells.category("cell"))
         labelled = counted.join(cleaning.vocabulary(cleaning.spellings(raw)), [SOURCE, "variable", "category"], "left")
         tests = {
@@ -106,7 +117,12 @@ def raw_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             "date not ISO": f"kind = 'date' AND category IS NOT NULL AND NOT {cells.date_format('cell')} <=> 'iso'",
             "other spelling": f"label <> {cells.trimmed('cell')}",
         }
-        found = labelled.selectExpr(SOURCE, "variable AS column_name", "n", stacked({name: f"({sql})" for name, sql in tests.items()}, "defect", "found"))
+        found = labelled.selectExpr(
+            SOURCE,
+            "variable AS column_name",
+            "n",
+            stacked({name: f"({sql})" for name, sql in tests.items()}, "defect", "found"),
+        )
         return aggregate(found.where("found"), [SOURCE, "column_name", "defect"], cells="sum(n)", variants="count(*)")
 
     return Portfolio(spark, data_dir).per_delivery(defects)
@@ -132,14 +148,18 @@ def unknown_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     portfolio = Portfolio(spark, data_dir)
     each_category = stacked({name: name for name in CATEGORY_COLUMNS}, "variable", "category")
     keys = [MONTH, "variable", "category"]
-    counts = materialise(aggregate(cleaning.accounts(portfolio.batches).selectExpr(MONTH, each_category), keys, accounts="count(*)"))
+    counts = materialise(
+        aggregate(cleaning.accounts(portfolio.batches).selectExpr(MONTH, each_category), keys, accounts="count(*)")
+    )
     known = portfolio.labelled().selectExpr(each_category).distinct()
     return (
         counts.where("category IS NOT NULL")
         .join(known, keys[1:], "left_anti")
         .join(aggregate(counts, keys[:2], total="sum(accounts)"), keys[:2])
         .join(cleaning.vocabulary(cleaning.spellings(portfolio.batches)), keys)
-        .selectExpr(MONTH, "variable", "label AS category", "accounts", "accounts / total AS share", "'watch' AS status")
+        .selectExpr(
+            MONTH, "variable", "label AS category", "accounts", "accounts / total AS share", "'watch' AS status"
+        )
     )
 
 

@@ -16,11 +16,11 @@ from holdfast.learning.linear import Logistic
 from holdfast.learning.saved import save_model
 from holdfast.learning.study import SHARED_FOLDS, WHOLE, Study, evaluate, exceeds, train_and_test, with_folds
 from holdfast.operators import bootstrap, contacts, metrics
+from holdfast.operators.cleaning import with_labels
 from holdfast.operators.correlation import agreement
 from holdfast.operators.drift import ReferenceProfile
 from holdfast.operators.enrichment import INPUTS_AND_RECEIVED, received
 from holdfast.operators.fingerprints import content_fingerprint, training_identity
-from holdfast.operators.cleaning import with_labels
 from holdfast.operators.frames import aggregate, collect_small, derive, small_frame
 from holdfast.operators.outcomes import LIST_MONTH
 from holdfast.operators.scoring import ServedModel, strongest_of
@@ -52,7 +52,9 @@ class FinalModel:
     @cached_property
     def test_scores(self) -> DataFrame:
         """The test part with its ``proba``, scored once."""
-        return materialise(score_calibrated(self.test, [(self.model, Sample())], self.test.columns).drop("request", "target"))
+        return materialise(
+            score_calibrated(self.test, [(self.model, Sample())], self.test.columns).drop("request", "target")
+        )
 
 
 class SealedRecord:
@@ -62,16 +64,25 @@ class SealedRecord:
         self._folder, self._name, self._motive = folder, name, motive
         self._earlier = folder.read_json(name)
         if self._earlier and not motive:
-            raise ProtocolError(f"the test part was already read on {self._earlier['date']}: give a motive to read it again")
+            raise ProtocolError(
+                f"the test part was already read on {self._earlier['date']}: give a motive to read it again"
+            )
 
     def write(self, **content) -> None:
         """Record this reading; earlier ones are kept as its history."""
         history = [*self._earlier.pop("history"), self._earlier] if self._earlier else []
-        self._folder.write_json(self._name, {"date": date.today(), "motive": self._motive, **content, "history": history})
+        self._folder.write_json(
+            self._name, {"date": date.today(), "motive": self._motive, **content, "history": history}
+        )
 
 
 def final_test_evaluation(
-    spark: SparkSession, data_dir: str, *, motive: str | None = None, publish_only: bool = False, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    motive: str | None = None,
+    publish_only: bool = False,
+    output: str | None = None,
 ) -> DataFrame:
     """Train the calibrated model, measure it once on the test part with intervals, and publish it with its card.
 
@@ -85,16 +96,30 @@ def final_test_evaluation(
         scores = final.test_scores
         (observed,), bounds = together(
             lambda: collect_small(metrics.protocol_metrics(scores)),
-            lambda: {row.pop("variable"): row for row in collect_small(bootstrap.intervals(bootstrap.resampled_metrics(scores)))},
+            lambda: {
+                row.pop("variable"): row
+                for row in collect_small(bootstrap.intervals(bootstrap.resampled_metrics(scores)))
+            },
         )
         sizes = {"test_accounts": observed["accounts"], "test_churners": observed["churners"]}
-        record.write(metrics=[{"metric": name, "observed": observed[name], **bounds.get(name, {}), **sizes} for name in metrics.METRICS])
+        record.write(
+            metrics=[
+                {"metric": name, "observed": observed[name], **bounds.get(name, {}), **sizes}
+                for name in metrics.METRICS
+            ]
+        )
     figures = folder.read_json("evaluation.json", {}).get("metrics", [])
     save_model(folder / "registry", EVALUATED_MODEL, final.model, _card(final.study, "five sigmoid copies", figures))
-    return small_frame(spark, figures, "metric string, observed double, low double, high double, test_accounts bigint, test_churners bigint")
+    return small_frame(
+        spark,
+        figures,
+        "metric string, observed double, low double, high double, test_accounts bigint, test_churners bigint",
+    )
 
 
-def sealed_scores_readout(spark: SparkSession, data_dir: str, *, motive: str | None = None, output: str | None = None) -> DataFrame:
+def sealed_scores_readout(
+    spark: SparkSession, data_dir: str, *, motive: str | None = None, output: str | None = None
+) -> DataFrame:
     """Score the test part once, and record each account with both operating points for all later analyses.
 
     Writes ``scores``, which ``validation_report`` can read, and a record with the fingerprint of the
@@ -156,7 +181,9 @@ def served_model_build(spark: SparkSession, data_dir: str, *, output: str | None
     study = training_study(spark, data_dir)
     models = calibrate(study, Logistic(), [*SHARED_FOLDS, WHOLE], ["served", "sigmoid"])
     both = score_calibrated(study.table, [(own[-1], Sample()) for own in models.values()], [ID])
-    side_by_side = aggregate(both, [ID], **{method: f"max(IF(request = {number}, proba, NULL))" for number, method in enumerate(models)})
+    side_by_side = aggregate(
+        both, [ID], **{method: f"max(IF(request = {number}, proba, NULL))" for number, method in enumerate(models)}
+    )
     results, (gaps,) = together(
         lambda: evaluate(study.table, models, SHARED_FOLDS, score_calibrated),
         lambda: collect_small(agreement(side_by_side, list(models))),
@@ -185,7 +212,9 @@ def quarterly_retrain(spark: SparkSession, data_dir: str, *, output: str | None
     """
     portfolio, folder = Portfolio(spark, data_dir), output_folder(spark, output, "quarterly_retrain")
     eligible = judged_for_retraining(portfolio.table("list_outcomes")).where("excluded IS NULL")
-    learning = portfolio.batch_inputs().join(eligible.selectExpr(ID, f"{LIST_MONTH} AS {MONTH}", f"label AS {LABEL}"), [MONTH, ID])
+    learning = portfolio.batch_inputs().join(
+        eligible.selectExpr(ID, f"{LIST_MONTH} AS {MONTH}", f"label AS {LABEL}"), [MONTH, ID]
+    )
     rows = materialise(learning.selectExpr(f"concat_ws(' ', {MONTH}, {ID}) AS {ID}", LABEL, *INPUTS_AND_RECEIVED))
     stayers, churners = rows.selectExpr(f"count_if({LABEL} = 0)", f"count_if({LABEL} = 1)").first()
     if min(stayers, churners) < policy.FOLDS:
@@ -196,7 +225,10 @@ def quarterly_retrain(spark: SparkSession, data_dir: str, *, output: str | None
     challenger = _publish(folder, study, model, {}, CHALLENGER)
     ReferenceProfile.learn(rows, challenger).save(folder)
     return portfolio.batch_inputs(portfolio.latest_batch()).selectExpr(
-        ID, f"{stayers + churners}L AS learning_rows", f"{portfolio.model().risk()} AS champion_proba", f"{challenger.risk()} AS new_proba"
+        ID,
+        f"{stayers + churners}L AS learning_rows",
+        f"{portfolio.model().risk()} AS champion_proba",
+        f"{challenger.risk()} AS new_proba",
     )
 
 

@@ -53,7 +53,12 @@ def snapshot_materialise(
         "data_version": data_version,
         "code_version": __version__,
         "snapshots": {dataset: described[dataset] for dataset in ("silver", "gold")},
-        "split": {"seed": policy.SEED, "test_share": policy.TEST_SHARE, "train": described["train"], "test": described["test"]},
+        "split": {
+            "seed": policy.SEED,
+            "test_share": policy.TEST_SHARE,
+            "train": described["train"],
+            "test": described["test"],
+        },
     }
     home.write_json(name, home.read_json(name, {}) | sections)
     return verify_snapshots(spark, manifest)
@@ -66,7 +71,12 @@ def verify_snapshots(spark: SparkSession, manifest: str) -> DataFrame:
     recorded = document["snapshots"] | {part: split[part] for part in ("train", "test")}
     silver, gold = (_read_snapshot(spark, recorded[name]) for name in ("silver", "gold"))
     rows = [
-        found | {"dataset": name, "data_version": document["data_version"], "verified": found.items() <= recorded[name].items()}
+        found
+        | {
+            "dataset": name,
+            "data_version": document["data_version"],
+            "verified": found.items() <= recorded[name].items(),
+        }
         for name, found in _describe(silver, gold, split["seed"], split["test_share"]).items()
     ]
     return small_frame(spark, rows, _REPORT)

@@ -13,7 +13,9 @@ from holdfast.sources.folders import output_folder
 MAX_RATE_GAP = 0.01
 
 
-def stratified_split(spark: SparkSession, data_dir: str, *, seed: int = policy.SEED, output: str | None = None) -> DataFrame:
+def stratified_split(
+    spark: SparkSession, data_dir: str, *, seed: int = policy.SEED, output: str | None = None
+) -> DataFrame:
     """Set aside a fifth of each churn class as the sealed test part.
 
     Also writes each subset's size and churn rate, and every input's PSI between the subsets.
@@ -38,7 +40,9 @@ def repeated_folds(spark: SparkSession, data_dir: str, *, seed: int = policy.SEE
     return places.selectExpr(ID, "repetition", LABEL, f"int(place % {policy.FOLDS}) AS fold")
 
 
-def uniform_account_sample(spark: SparkSession, data_dir: str, *, size: int = 1000, seed: int = policy.SEED) -> DataFrame:
+def uniform_account_sample(
+    spark: SparkSession, data_dir: str, *, size: int = 1000, seed: int = policy.SEED
+) -> DataFrame:
     """A reproducible uniform sample of labelled accounts, for costly explanations or review by hand."""
     return sampling.uniform_sample(Portfolio(spark, data_dir).labelled().select(ID, LABEL), size, seed)
 
@@ -51,4 +55,6 @@ def _split_inputs(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
 def _balance(split: DataFrame) -> DataFrame:
     profile = drift.ReferenceProfile.learn(split.where("subset = 'train'"))
     counts = materialise(drift.bin_counts(split.where("subset = 'test'"), profile.edges))
-    return drift.evidence(counts, profile).selectExpr("variable", "psi", f"nvl(psi < {policy.PSI_MODERATE}, true) AS alike")
+    return drift.evidence(counts, profile).selectExpr(
+        "variable", "psi", f"nvl(psi < {policy.PSI_MODERATE}, true) AS alike"
+    )

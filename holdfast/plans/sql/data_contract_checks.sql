@@ -1,33 +1,12 @@
-WITH gaps AS (
-    SELECT source, avg((shown IS NULL)::INT) AS share
-    FROM account_cells WHERE column_name <> 'commentaire_csm' GROUP BY source, column_name
-), breaches AS (
-    SELECT source, 'conversion' AS check_name FROM cells
-    WHERE kind IN ('integer', 'decimal', 'date') AND txt IS NOT NULL AND num IS NULL AND dated IS NULL
-    UNION ALL SELECT source, 'unique_id' FROM records WHERE of_id > 1 AND client_id IS NOT NULL GROUP BY source, client_id
-    UNION ALL SELECT source, 'ranges' FROM account_cells
-    WHERE CASE column_name WHEN 'taux_adoption_pct' THEN num NOT BETWEEN 0 AND 100 WHEN 'csat' THEN num NOT BETWEEN 1 AND 5
-        ELSE num < 0 AND column_name NOT IN ('churn', 'sante_compte_fin_periode') END
-    UNION ALL SELECT source, 'invariants' FROM typed_accounts WHERE utilisateurs_actifs > sieges_souscrits
-    UNION ALL SELECT source, 'invariants' FROM typed_accounts WHERE fonctionnalites_utilisees > fonctionnalites_total
-    UNION ALL SELECT source, 'invariants' FROM typed_accounts
-    WHERE sieges_souscrits > 0 AND abs(taux_adoption_pct - 100 * utilisateurs_actifs / sieges_souscrits) > 0.5
-    UNION ALL SELECT source, 'weekday' FROM typed_accounts
-    WHERE ['lundi', 'mardi', 'mercredi', 'jeudi', 'vendredi', 'samedi', 'dimanche'][isodow(date_souscription::DATE)]
-        <> lower(jour_souscription)
-    UNION ALL SELECT source, 'missing' FROM gaps WHERE share > 0.1
-    UNION ALL SELECT source, 'target' FROM typed_accounts WHERE source = 'export' AND outcome IS NULL
-), checks AS (
-    SELECT source, unnest(['conversion', 'unique_id', 'ranges', 'invariants', 'weekday', 'missing', 'target']) AS check_name
+WITH checks AS (
+    SELECT source,
+        unnest(['conversion', 'unique_id', 'ranges', 'invariants', 'weekday', 'missing', 'target']) AS check_name
     FROM raw_rows GROUP BY source
-), counted AS (
-    SELECT checks.source, checks.check_name, count(breaches.source) AS violations
-    FROM checks LEFT JOIN breaches ON checks.source = breaches.source AND checks.check_name = breaches.check_name
-    WHERE checks.source = 'export' OR checks.check_name <> 'target' GROUP BY ALL
 ), graded AS (
-    SELECT *, CASE WHEN violations = 0 THEN 1
-        WHEN check_name = 'missing' AND source NOT IN (SELECT source FROM gaps WHERE share > 0.5) THEN 2 ELSE 3 END AS grade
-    FROM counted
+    SELECT source, check_name, 1 + coalesce(max(1 + blocking::INT), 0) AS grade,
+        CASE WHEN check_name = 'missing' THEN count(affected) ELSE coalesce(sum(affected), 0) END::BIGINT AS violations
+    FROM checks LEFT JOIN contract_findings USING (source, check_name)
+    WHERE source = 'export' OR check_name <> 'target' GROUP BY source, check_name
 )
 SELECT source, check_name, violations, ['ok', 'watch', 'blocking'][grade] AS status,
     ['ok', 'watch', 'blocking'][max(grade) OVER (PARTITION BY source)] AS overall

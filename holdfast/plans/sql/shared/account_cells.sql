@@ -1,7 +1,7 @@
 -- One row per account and column, as received. `shown` is the value as text, categories as labels.
 SELECT cells.source, mois_lot, client_id, cells.column_name, kind, num,
     CASE kind WHEN 'text' THEN txt WHEN 'category' THEN label WHEN 'date' THEN dated::VARCHAR
-        ELSE (num + 0)::VARCHAR END AS shown,
+        ELSE num::VARCHAR END AS shown,
     max(CASE WHEN cells.column_name = 'churn' AND num IN (0, 1) THEN num::INTEGER END)
         OVER (PARTITION BY row_id) AS outcome
 FROM cells JOIN records USING (source, row_id)

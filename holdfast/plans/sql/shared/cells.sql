@@ -20,8 +20,8 @@ WITH distinct_rows AS (
 )
 SELECT source, mois_lot, row_id, copies, column_name, kind, cell, txt,
     CASE
-        WHEN NOT regexp_full_match(digits, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN NULL
-        WHEN kind = 'decimal' THEN digits::DOUBLE
+        WHEN digits IS NULL OR NOT regexp_full_match(digits, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN NULL
+        WHEN kind = 'decimal' THEN coalesce(nullif(digits::DOUBLE, 0), 0)
         WHEN kind = 'integer' AND NOT regexp_matches(digits, '\.0*[1-9]') THEN try_cast(digits AS BIGINT)
     END AS num,
     CASE WHEN kind = 'date' AND regexp_matches(txt, '[0-9]{4}')

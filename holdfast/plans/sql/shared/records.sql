@@ -4,7 +4,7 @@ FROM (
     SELECT source, row_id, max(txt) FILTER (column_name = 'client_id') AS client_id,
         list(
             CASE kind WHEN 'text' THEN txt WHEN 'category' THEN lower(txt) WHEN 'date' THEN dated::VARCHAR
-            ELSE (num + 0)::VARCHAR END ORDER BY column_name
+            ELSE num::VARCHAR END ORDER BY column_name
         ) AS reading
     FROM cells WHERE source <> 'catalogue' GROUP BY source, row_id
 )

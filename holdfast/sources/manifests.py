@@ -31,7 +31,9 @@ def file_digests(spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_F
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
     relative = F.substr("path", F.lit(len(folder.uri()) + 2))
     small = files.where(F.col("length") <= whole_file_bytes).select(relative, "length", F.sha2("content", 256))
-    large = files.where(F.col("length") > whole_file_bytes).select(relative, "length", streamed_digest("_metadata.file_path"))
+    large = files.where(F.col("length") > whole_file_bytes).select(
+        relative, "length", streamed_digest("_metadata.file_path")
+    )
     return small.union(large).toDF("path", "bytes", "sha256")
 
 
@@ -57,7 +59,9 @@ def check_sources(spark: SparkSession, root: str, manifest: str) -> DataFrame:
         raise DataError(f"{manifest} records no source files")
     expected = small_frame(spark, section["files"], _FILES).withColumnRenamed("sha256", "expected")
     found = file_digests(spark, root).selectExpr("path", "sha256 AS found")
-    return expected.join(found, "path", "left").selectExpr("*", "found IS NOT NULL AS present", "found <=> expected AS conform")
+    return expected.join(found, "path", "left").selectExpr(
+        "*", "found IS NOT NULL AS present", "found <=> expected AS conform"
+    )
 
 
 def _stream_sha256(uri: str) -> str:

@@ -60,7 +60,9 @@ class ModelRegistry:
         """The model behind an alias, or the last one saved under a name. A changed file is refused."""
         index = self._index()
         digest = index["aliases"].get(alias_or_name)
-        found = [row for row in index["models"] if (row["sha256"] == digest if digest else row["name"] == alias_or_name)]
+        found = [
+            row for row in index["models"] if (row["sha256"] == digest if digest else row["name"] == alias_or_name)
+        ]
         if not found:
             raise DataError(f"the registry at {self.folder.path} has no model '{alias_or_name}'")
         text = self.folder.read_text(found[-1]["file"])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from holdfast.errors import DataError
-from holdfast.operators.frames import collect_small, small_frame
+from holdfast.operators.frames import derive, distinct_values, small_frame
 from holdfast.sources.folders import Folder
 
 VERSIONS = "_versions"
@@ -28,10 +28,10 @@ class StoredTable:
 
     def __init__(self, folder: Folder, part: str = f"'{_WHOLE}'"):
         self.folder = folder
-        self._part = f"string({part}) AS part"
+        self._part = f"string({part})"
         self._versions = folder / VERSIONS
         names = self._versions.names()
-        empty = {"version": 0, "schema": None, "parts": {}, "notes": {}}
+        empty = {"version": 0, "schema": None, "parts": {}, "written": [], "notes": {}}
         self._state = self._versions.read_json(names[-1]) if names else empty
 
     @property
@@ -56,19 +56,20 @@ class StoredTable:
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows of some parts, by default of all. Other parts are not even listed."""
-        if not self.exists:
-            raise DataError(f"no table was written to {self.folder.path}")
-        spark, schema, paths = self.folder.spark, StructType.fromJson(self._state["schema"]), self.paths(parts)
-        return spark.read.schema(schema).parquet(*paths) if paths else small_frame(spark, [], schema)
+        return self._rows(self.paths(parts))
+
+    def last_written(self) -> DataFrame:
+        """The rows that the latest change wrote."""
+        return self._rows([self.folder.locate(path) for path in self._state["written"]])
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The names of the parts that some rows belong to."""
-        return sorted(row["part"] for row in collect_small(rows.selectExpr(self._part).distinct()))
+        return distinct_values(rows, self._part)
 
     def stage(self, rows: DataFrame) -> dict[str, str]:
         """Write rows without showing them to readers yet; returns the folder written for each part."""
         draft = f"data-{uuid.uuid4().hex[:12]}"
-        rows.selectExpr("*", self._part).write.partitionBy("part").parquet(self.folder.locate(draft))
+        derive(rows, part=self._part).write.partitionBy("part").parquet(self.folder.locate(draft))
         return {name.removeprefix("part="): f"{draft}/{name}" for name in (self.folder / draft).names()}
 
     def publish(
@@ -82,22 +83,27 @@ class StoredTable:
             "version": self._state["version"] + 1,
             "schema": schema.toNullable().jsonValue(),
             "parts": parts,
+            "written": sorted(staged.values()),
             "notes": self.notes | (notes or {}),
         }
         self._versions.write_json(f"{state['version']:010d}.json", state, replace=False)
         self._state = state
 
-    def append(self, rows: DataFrame, notes: dict | None = None) -> list[str]:
-        """Add rows; returns the parts that received some."""
-        staged = self.stage(rows)
-        self.publish(staged, rows.schema, notes=notes)
-        return sorted(staged)
+    def append(self, rows: DataFrame, notes: dict | None = None) -> None:
+        """Add rows."""
+        self.publish(self.stage(rows), rows.schema, notes=notes)
 
     def replace_parts(self, rows: DataFrame, emptied: Iterable[str] = (), notes: dict | None = None) -> None:
         """Replace the parts that the rows belong to, and those in ``emptied``. Others stay untouched."""
         staged = self.stage(rows)
         self.publish(staged, rows.schema, [*staged, *emptied], notes)
 
+    def _rows(self, paths: list[str]) -> DataFrame:
+        if not self.exists:
+            raise DataError(f"no table was written to {self.folder.path}")
+        spark, schema = self.folder.spark, StructType.fromJson(self._state["schema"])
+        return spark.read.schema(schema).parquet(*paths) if paths else small_frame(spark, [], schema)
+
 
 def write_table(folder: Folder, rows: DataFrame) -> DataFrame:
     """Make the rows the whole content of the table in a folder, and return them as stored."""

@@ -36,7 +36,8 @@ def batch_drift_stream(
     records, counts, bins = (StoredTable(folder / name, part=MONTH) for name in ("records", "bin_counts", "bins"))
 
     def update(arrived: DataFrame, micro_batch: int) -> None:
-        touched = upsert(records, cleaning.records_by_id(tables.spread(arrived)).drop(*_NOT_WATCHED), cleaning.merge_records)
+        read = cleaning.records_by_id(tables.spread(arrived)).drop(*_NOT_WATCHED)
+        touched = upsert(records, read, cleaning.merge_records, micro_batch)
         inputs = enrichment.rebuilt(cleaning.accounts_of(records.read(touched)), portfolio.prices)
         counts.replace_parts(drift.bin_counts(derive(inputs, **{drift.SCORE: model.risk()}), reference.edges), touched)
 

@@ -11,7 +11,12 @@ from holdfast.streaming.sinks import run_stream, upsert
 
 
 def outcome_upsert_stream(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep one row per account and list month: its latest entry, however late or often entries arrive.
 
@@ -21,5 +26,5 @@ def outcome_upsert_stream(
     current = StoredTable(folder / "current_outcomes", part=LIST_MONTH)
     path = Portfolio(spark, data_dir).path("list_outcomes")
     entries = tables.read_stream(spark, path, tables.SCHEMAS["list_outcomes"], files_per_batch)
-    run_stream(entries, folder, lambda arrived, _: upsert(current, arrived, current_entries), every)
+    run_stream(entries, folder, lambda arrived, number: upsert(current, arrived, current_entries, number), every)
     return current.read()

@@ -1,25 +1,33 @@
 """On-demand scoring requests as a stream: answering them, watching them, and keeping each account's last risk.
 
-A request may be delivered again at any later time, so its id stays in the state store. Where deliveries
-have a deadline, ``horizon`` (such as ``7 days``) lets older ids expire; requests later than that are dropped.
+A request counts however late it comes, and may be delivered again at any time. A watermark would drop
+the first kind, and remembering every id in streaming state would grow without end. Copies share their
+day, so each job looks them up among its own stored rows of that day instead.
 """
 
+from collections.abc import Callable
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast import policy
 from holdfast.functions.sql import literal, utc_day
 from holdfast.operators import drift, requests
 from holdfast.operators.enrichment import received
-from holdfast.operators.frames import aggregate, derive, task_count
+from holdfast.operators.frames import aggregate, derive, distinct_values, task_count
 from holdfast.operators.outcomes import latest
 from holdfast.plans.portfolio import Portfolio
 from holdfast.schema import ID, INPUTS
-from holdfast.session import materialise
 from holdfast.sources import tables
-from holdfast.sources.folders import output_folder
+from holdfast.sources.folders import Folder, output_folder
 from holdfast.sources.stored_tables import StoredTable
 from holdfast.streaming.sinks import append_once, run_stream, upsert
 
+DAY = "request_day"
+LATE_AFTER_SECONDS = 3600
+_WEEK = f"trunc({DAY}, 'week')"
+
 
 def request_scoring_stream(
     spark: SparkSession,
@@ -29,7 +37,6 @@ def request_scoring_stream(
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
-    horizon: str | None = None,
 ) -> DataFrame:
     """Answer every request once, with the risk that the monthly batch would give the same values.
 
@@ -38,15 +45,15 @@ def request_scoring_stream(
     """
     portfolio, folder = Portfolio(spark, data_dir, registry), output_folder(spark, output, "request_scoring_stream")
     model = portfolio.model()
-    answers, rejected = StoredTable(folder / "answers"), StoredTable(folder / "rejected")
+    answers, rejected = StoredTable(folder / "answers", part=_WEEK), StoredTable(folder / "rejected")
 
     def answer(arrived: DataFrame, micro_batch: int) -> None:
-        replies = materialise(requests.answered(requests.validated(arrived, portfolio.prices), model))
-        append_once(rejected, replies.where("NOT accepted").select("request_id", ID, "rejection"), micro_batch)
-        append_once(answers, replies.drop("rejection"), micro_batch)
+        replies = requests.answered(requests.validated(_unseen(arrived, answers), portfolio.prices), model, [DAY])
+        stored = append_once(answers, replies, micro_batch)
+        append_once(rejected, stored.where("NOT accepted").select("request_id", ID, "rejection"), micro_batch)
 
-    run_stream(_distinct_requests(portfolio, files_per_batch, horizon), folder, answer, every)
-    return answers.read()
+    _follow(portfolio, folder, answer, files_per_batch, every)
+    return answers.read().drop(DAY, "rejection")
 
 
 def request_monitoring_stream(
@@ -56,40 +63,27 @@ def request_monitoring_stream(
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
-    horizon: str | None = None,
 ) -> DataFrame:
     """One row per UTC day of traffic: volume, rejections, late arrivals, mean risk and fields too often missing.
 
-    Each micro-batch adds its sums per day and account; only the days that it touches are summed up again.
+    Each request leaves one narrow row of facts. Only the days that a micro-batch touches are summed up again.
     """
     portfolio, folder = Portfolio(spark, data_dir), output_folder(spark, output, "request_monitoring_stream")
-    model, usual = portfolio.model(), drift.null_shares(portfolio.labelled())
-    sums, days = (StoredTable(folder / name, part="request_day") for name in ("sums_by_account", "days"))
-    too_empty = (
-        f"IF(try_divide(sum({name}), sum(requests - rejected)) > {literal(policy.MISSING_FACTOR)} * {literal(usual[name])}, '{name}', NULL)"
-        for name in sorted(INPUTS)
-    )
-    daily = {
-        **{name: f"sum({name})" for name in ("requests", "rejected", "late")},
-        "accounts": f"count(DISTINCT {ID})",
-        "mean_risk": "try_divide(sum(risk), sum(requests - rejected))",
-        "missing_variables": f"concat_ws(',', {', '.join(too_empty)})",
-    }
+    model, usual_gaps = portfolio.model(), drift.null_shares(portfolio.labelled())
+    facts, days = StoredTable(folder / "requests", part=_WEEK), StoredTable(folder / "days", part=f"year({DAY})")
 
     def update(arrived: DataFrame, micro_batch: int) -> None:
-        added = aggregate(
-            derive(requests.validated(arrived, portfolio.prices), request_day=utc_day("emis_le")),
-            ["request_day", ID],
-            requests="count(*)",
-            rejected="count(rejection)",
-            late="count_if(unix_micros(recu_le) - unix_micros(emis_le) > 3600000000)",
-            risk=f"sum(IF(rejection IS NULL, {model.risk()}, 0D))",
-            **{name: f"count_if(rejection IS NULL AND {received(name)} IS NULL)" for name in INPUTS},
+        described = requests.validated(_unseen(arrived, facts), portfolio.prices).selectExpr(
+            *("request_id", DAY, ID, "rejection IS NULL AS accepted"),
+            f"unix_micros(recu_le) - unix_micros(emis_le) > {LATE_AFTER_SECONDS * 10**6} AS late",
+            f"IF(rejection IS NULL, {model.risk()}, NULL) AS risk",
+            *(f"rejection IS NULL AND {received(name)} IS NULL AS lacks_{name}" for name in INPUTS),
         )
-        touched = append_once(sums, added, micro_batch)
-        days.replace_parts(aggregate(sums.read(touched), ["request_day"], **daily))
+        stored = append_once(facts, described, micro_batch)
+        totals = _daily_traffic(_on_same_days(facts, stored), usual_gaps)
+        upsert(days, totals, lambda rows: latest(rows, [DAY], ["requests"], totals.columns[1:]), micro_batch)
 
-    run_stream(_distinct_requests(portfolio, files_per_batch, horizon), folder, update, every)
+    _follow(portfolio, folder, update, files_per_batch, every)
     return days.read()
 
 
@@ -100,37 +94,74 @@ def current_risk_stream(
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
-    horizon: str | None = None,
 ) -> DataFrame:
     """Each account's latest on-demand risk beside its risk in the latest batch, for the CRM's account page.
 
-    The stream keeps a count and the last request per account. Both combine before the shuffle, so an
+    The table keeps a count and the last request per account. Both combine before the shuffle, so an
     account that is polled all day costs no more than another.
     """
     portfolio, folder = Portfolio(spark, data_dir), output_folder(spark, output, "current_risk_stream")
     model = portfolio.model()
-    layout = folder.read_json("layout.json") or {"buckets": task_count(spark)}
-    folder.write_json("layout.json", layout)
-    accounts = StoredTable(folder / "accounts", part=f"pmod(xxhash64({ID}), {layout['buckets']})")
-
-    identified = _distinct_requests(portfolio, files_per_batch, horizon).where(f"{ID} IS NOT NULL")
-    accepted = requests.validated(identified, portfolio.prices).where("rejection IS NULL")
-    risks = accepted.selectExpr(ID, "emis_le", "request_id", f"{model.risk()} AS risk")
-    totals = aggregate(risks, [ID], requests="count(*)", last="max(struct(emis_le, request_id, risk))").selectExpr(
-        ID, "requests", "last.request_id AS last_request_id", "last.emis_le AS last_sent", "last.risk AS last_risk"
-    )
+    if not folder.exists("layout.json"):
+        folder.write_json("layout.json", {"buckets": task_count(spark)})
+    bucket = f"pmod(hash({ID}), {folder.read_json('layout.json')['buckets']})"
+    risks, accounts = StoredTable(folder / "requests", part=_WEEK), StoredTable(folder / "accounts", part=bucket)
 
-    def most_complete(rows: DataFrame) -> DataFrame:
-        return latest(rows, [ID], ["requests"], totals.columns[1:])
+    def update(arrived: DataFrame, micro_batch: int) -> None:
+        identified = _unseen(arrived.where(f"{ID} IS NOT NULL"), risks)
+        scored = requests.validated(identified, portfolio.prices).selectExpr(
+            "request_id", DAY, ID, "emis_le", f"IF(rejection IS NULL, {model.risk()}, NULL) AS risk"
+        )
+        accepted = append_once(risks, scored, micro_batch).where("risk IS NOT NULL")
+        single = accepted.selectExpr(
+            ID, "1L AS requests", "request_id AS last_request_id", "emis_le AS last_sent", "risk AS last_risk"
+        )
+        upsert(accounts, single, _per_account, micro_batch)
 
-    run_stream(totals, folder, lambda changed, _: upsert(accounts, changed, most_complete), every, mode="update")
+    _follow(portfolio, folder, update, files_per_batch, every)
     monthly = portfolio.batch_inputs(portfolio.latest_batch()).selectExpr(ID, f"{model.risk()} AS batch_risk")
     return accounts.read().join(monthly, ID, "left")
 
 
-def _distinct_requests(portfolio: Portfolio, files_per_batch: int | None, horizon: str | None) -> DataFrame:
+def _follow(
+    portfolio: Portfolio, folder: Folder, handle: Callable, files_per_batch: int | None, every: str | None
+) -> None:
     name = "score_requests"
     stream = tables.read_stream(portfolio.spark, portfolio.path(name), tables.SCHEMAS[name], files_per_batch)
-    if horizon:
-        return stream.withWatermark("emis_le", horizon).dropDuplicatesWithinWatermark(["request_id"])
-    return stream.dropDuplicates(["request_id"])
+    run_stream(derive(stream, **{DAY: utc_day("emis_le")}), folder, handle, every)
+
+
+def _unseen(arrived: DataFrame, stored: StoredTable) -> DataFrame:
+    """One row per request that the table does not hold yet. Copies collapse before the shuffle."""
+    distinct = tables.spread(arrived, [F.col("request_id")]).dropDuplicates(["request_id"])
+    return distinct.join(_on_same_days(stored, arrived), "request_id", "left_anti") if stored.parts else distinct
+
+
+def _on_same_days(stored: StoredTable, rows: DataFrame) -> DataFrame:
+    """The stored rows of the days that occur in ``rows``. Other weeks are not even listed."""
+    days = distinct_values(rows, DAY)
+    mondays = {str(day - timedelta(days=day.weekday())) for day in days}
+    return stored.read(sorted(mondays)).where(F.col(DAY).isin(days))
+
+
+def _daily_traffic(facts: DataFrame, usual_gaps: dict[str, float | None]) -> DataFrame:
+    too_empty = (
+        f"IF(try_divide(count_if(lacks_{name}), count_if(accepted))"
+        f" > {literal(policy.MISSING_FACTOR)} * {literal(usual_gaps[name])}, '{name}', NULL)"
+        for name in sorted(INPUTS)
+    )
+    return aggregate(
+        facts,
+        [DAY],
+        requests="count(*)",
+        rejected="count_if(NOT accepted)",
+        late="count_if(late)",
+        accounts=f"count(DISTINCT {ID})",
+        mean_risk="avg(risk)",
+        missing_variables=f"concat_ws(',', {', '.join(too_empty)})",
+    )
+
+
+def _per_account(rows: DataFrame) -> DataFrame:
+    merged = aggregate(rows, [ID], requests="sum(requests)", last="max(struct(last_sent, last_request_id, last_risk))")
+    return merged.select(ID, "requests", "last.last_request_id", "last.last_sent", "last.last_risk")

@@ -10,14 +10,14 @@ from holdfast.sources.stored_tables import StoredTable
 
 
 def run_stream(
-    stream: DataFrame, folder: Folder, handle: Callable[[DataFrame, int], None], every: str | None = None, mode: str = "append"
+    stream: DataFrame, folder: Folder, handle: Callable[[DataFrame, int], None], every: str | None = None
 ) -> None:
     """Hand each micro-batch to ``handle``, resuming from the progress kept in the folder.
 
     The stream stops once it has caught up, unless ``every`` gives an interval such as ``30 seconds``.
     After a stop Spark delivers the unfinished micro-batch again, so ``handle`` must bear repeating.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", folder.locate("progress"))
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", folder.locate("progress"))
     query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination()
@@ -25,20 +25,28 @@ def run_stream(
         query.stop()
 
 
-def append_once(table: StoredTable, rows: DataFrame, micro_batch: int) -> list[str]:
-    """Append a micro-batch unless the table already holds it; either way, return the parts that it touched."""
-    if table.notes.get("micro_batch", -1) < micro_batch:
-        staged = table.stage(rows)
-        table.publish(staged, rows.schema, notes={"micro_batch": micro_batch, "touched": sorted(staged)})
-    return table.notes["touched"]
+def append_once(table: StoredTable, rows: DataFrame, micro_batch: int) -> DataFrame:
+    """Append a micro-batch unless the table already holds it; either way, return its rows as stored."""
+    if not _holds(table, micro_batch):
+        table.append(rows, {"micro_batch": micro_batch})
+    return table.last_written()
 
 
-def upsert(table: StoredTable, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> list[str]:
-    """Merge rows into the parts that they belong to, leaving the others untouched; returns those parts.
+def upsert(table: StoredTable, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], micro_batch: int) -> list[str]:
+    """Merge a micro-batch into the parts that it belongs to, unless that was done; returns those parts.
 
-    ``merge`` reduces stored and new rows to one per key. If it is idempotent, so is the upsert.
+    ``merge`` reduces stored and new rows to one per key. Other parts are neither read nor rewritten.
     """
-    arrived = materialise(rows)
-    touched = table.parts_of(arrived)
-    table.replace_parts(merge(arrived.unionByName(table.read(touched)) if table.exists else arrived))
-    return touched
+    if not _holds(table, micro_batch):
+        if table.parts:
+            arrived = materialise(rows)
+            rows = arrived.unionByName(table.read(table.parts_of(arrived)))
+        merged = merge(rows)
+        staged = table.stage(merged)
+        table.publish(staged, merged.schema, staged, {"micro_batch": micro_batch, "touched": sorted(staged)})
+    return table.notes["touched"]
+
+
+def _holds(table: StoredTable, micro_batch: int) -> bool:
+    """The number of a micro-batch is published together with its rows, so neither is seen without the other."""
+    return table.notes.get("micro_batch", -1) >= micro_batch
