@@ -15,6 +15,9 @@ from holdfast import plans, streaming
 from holdfast.errors import HoldfastError
 from holdfast.session import build_session
 
+# How an option is read, by the first of these types that its parameter accepts.
+_READERS = {str: str, int: int, float: float, Mapping: json.loads}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name: the public functions that take a session and a folder of tables, and return a DataFrame."""
@@ -68,10 +71,9 @@ def _option(parameter: inspect.Parameter) -> dict:
     annotation = parameter.annotation
     if annotation is bool:
         return {"action": "store_true"}
-    kinds = [
-        get_origin(kind) or kind
-        for kind in (get_args(annotation) if isinstance(annotation, UnionType) else [annotation])
-    ]
-    readers = {str: str, int: int, float: float, Mapping: json.loads}
-    reader = next(reader for kind, reader in readers.items() if kind in kinds)
+    alternatives = get_args(annotation) if get_origin(annotation) is UnionType else [annotation]
+    kinds = [get_origin(kind) or kind for kind in alternatives]
+    reader = next(reader for kind, reader in _READERS.items() if kind in kinds)
+    if parameter.default is parameter.empty:
+        return {"type": reader, "required": True}
     return {"type": reader, "default": parameter.default, "help": "default: %(default)s"}

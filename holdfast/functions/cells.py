@@ -154,7 +154,7 @@ def lost(cell: str, value: str) -> str:
     return f"({value} IS NULL AND {present(cell)})"
 
 
-def lost_each(cells: Sequence[str], kind: str) -> str:
-    """An array with, for each of several cells of one kind, its trimmed text if it is lost, else null."""
+def lost_each(cells: Sequence[str], values: str) -> str:
+    """An array with each cell's trimmed text where it is lost, else null, given the array of the cells' values."""
     outcome = f"IF({lost('cell', 'value')}, {trimmed('cell')}, NULL)"
-    return f"zip_with(array({', '.join(cells)}), {read_each(cells, kind)}, (cell, value) -> {outcome})"
+    return f"zip_with(array({', '.join(cells)}), {values}, (cell, value) -> {outcome})"

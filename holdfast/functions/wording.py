@@ -32,9 +32,8 @@ def fact(variable: str) -> str:
     """What a variable is and the row's value of it, such as ``satisfaction 2 sur 5``."""
     subject, unit = PHRASES[variable]
     rounded = f"rint({variable})"
-    shown = (
-        variable if variable in CATEGORY_INPUTS else f"nvl(string(try_cast({rounded} AS bigint)), string({rounded}))"
-    )
+    whole_number = f"nvl(string(try_cast({rounded} AS bigint)), string({rounded}))"
+    shown = variable if variable in CATEGORY_INPUTS else whole_number
     return f"concat({literal(subject + ' ')}, nvl(concat({shown}, {literal(unit)}), {literal(NOT_PROVIDED)}))"
 
 

@@ -1,4 +1,4 @@
-"""How tasks see the learning table: one Arrow batch at a time, with each sample as a column.
+"""How tasks see the learning table: one Arrow batch at a time, with the samples that each row is in.
 
 A fold, a bootstrap resample or a shuffled label is a SQL expression over the table. No copy of the
 rows is made for it, so hundreds of fits can share one pass.
@@ -28,36 +28,49 @@ UNLABELLED = Sample(target="0")
 
 
 class View:
-    """The variables and the sample expressions that a kernel reads."""
+    """The variables and the sample expressions that a kernel reads.
+
+    The expressions travel as two arrays, so the plan stays narrow however many samples there are.
+    """
 
     def __init__(self, variables: Iterable[str], samples: Iterable[Sample], keep: Iterable[str] = ()):
         self._columns = list(dict.fromkeys([*keep, *variables]))
-        expressions = dict.fromkeys(sql for sample in samples for sql in (sample.rows, sample.target))
-        self._names = {sql: f"_{number}" for number, sql in enumerate(expressions)}
+        self.rows: dict[str, int] = {}
+        self.targets: dict[str, int] = {}
+        for sample in samples:
+            self.rows.setdefault(sample.rows, len(self.rows))
+            self.targets.setdefault(sample.target, len(self.targets))
 
     def of(self, table: DataFrame, *extra: str) -> DataFrame:
-        """The projection to hand to the kernel."""
-        return table.selectExpr(*self._columns, *(f"{sql} AS {name}" for sql, name in self._names.items()), *extra)
+        """The projection to hand to the kernel. A row for which a condition is null is not in that sample."""
+
+        def packed(expressions: Iterable[str], kind: str) -> str:
+            values = ", ".join(f"{kind}({sql})" for sql in expressions)
+            return f"transform(array({values}), value -> coalesce(value, {kind}(0)))"
+
+        times, targets = packed(self.rows, "smallint"), packed(self.targets, "double")
+        return table.selectExpr(*self._columns, f"{times} AS _times", f"{targets} AS _targets", *extra)
 
     def block(self, batch: pa.RecordBatch | pa.Table) -> "Block":
         """A batch of that projection."""
-        return Block(batch if isinstance(batch, pa.RecordBatch) else pa.concat_batches(batch.to_batches()), self._names)
+        return Block(batch if isinstance(batch, pa.RecordBatch) else pa.concat_batches(batch.to_batches()), self)
 
 
 class Block:
     """One batch of rows as NumPy arrays, each converted once however many models read it."""
 
-    def __init__(self, batch: pa.RecordBatch, names: dict[str, str]):
+    def __init__(self, batch: pa.RecordBatch, view: View):
         self.batch = batch
-        self._names = names
+        self._times = self._unpacked("_times", view.rows)
+        self._targets = self._unpacked("_targets", view.targets)
         self._numbers: dict[str, np.ndarray] = {}
         self._categories: dict[str, tuple[list[str], np.ndarray]] = {}
 
-    def numbers(self, column_or_expression: str) -> np.ndarray:
-        """A numeric column or a target, nulls as NaN."""
-        if column_or_expression not in self._numbers:
-            self._numbers[column_or_expression] = self._array(column_or_expression).astype(float)
-        return self._numbers[column_or_expression]
+    def numbers(self, column: str) -> np.ndarray:
+        """A numeric column, nulls as NaN."""
+        if column not in self._numbers:
+            self._numbers[column] = self.batch[column].to_numpy(zero_copy_only=False).astype(float)
+        return self._numbers[column]
 
     def categories(self, column: str) -> tuple[list[str], np.ndarray]:
         """The categories that occur in a column, null being one, and each row's index among them."""
@@ -68,16 +81,21 @@ class Block:
 
     def times(self, sample: Sample) -> np.ndarray:
         """How many times each row counts in a sample."""
-        return self._array(sample.rows)
+        return self._times[sample.rows]
+
+    def targets(self, sample: Sample) -> np.ndarray:
+        """A sample's target, for every row."""
+        return self._targets[sample.target]
 
     def members(self, sample: Sample) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The positions of a sample's rows, how many times each counts, and their targets."""
         times = self.times(sample)
         rows = np.flatnonzero(times)
-        return rows, times[rows].astype(float), self.numbers(sample.target)[rows]
+        return rows, times[rows].astype(float), self.targets(sample)[rows]
 
-    def _array(self, column_or_expression: str) -> np.ndarray:
-        return self.batch[self._names.get(column_or_expression, column_or_expression)].to_numpy(zero_copy_only=False)
+    def _unpacked(self, column: str, places: dict[str, int]) -> dict[str, np.ndarray]:
+        lines = self.batch[column].flatten().to_numpy().reshape(-1, len(places)).T.copy()
+        return {sql: lines[place] for sql, place in places.items()}
 
 
 class Model(Protocol):

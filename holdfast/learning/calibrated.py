@@ -13,8 +13,7 @@ from holdfast.learning.calibration import Isotonic, Sigmoid, fit_isotonics, fit_
 from holdfast.learning.linear import LinearModels
 from holdfast.learning.study import SHARED_FOLDS, Fitted, Fold, Learner, Results, Study, evaluate, renumbered
 from holdfast.operators.frames import aggregate
-from holdfast.operators.scoring import ServedModel, Term
-from holdfast.schema import NULL_CATEGORY
+from holdfast.operators.scoring import ServedModel
 from holdfast.session import concurrently, materialise
 
 
@@ -32,40 +31,18 @@ class CalibratedModel:
 
     def predict(self, block: Block, rows: np.ndarray) -> np.ndarray:
         """The calibrated probability under linear copies."""
-        return np.mean(
-            [curve(self.fitted.members[member].margin(block, rows)) for member, curve in self.copies], axis=0
-        )
+        members = self.fitted.members
+        return np.mean([curve(members[member].margin(block, rows)) for member, curve in self.copies], axis=0)
 
     def contribution(self, variable: str) -> str:
-        """In SQL: a variable's exact contribution to the log-odds, averaged over sigmoid-calibrated linear copies."""
-        return (
-            f"(({' + '.join(copy.contribution(variable) for copy in self.served('', date.min))}) / {len(self.copies)})"
-        )
-
-    def served(self, version: str, trained: date) -> list[ServedModel]:
-        """Each sigmoid-calibrated linear copy as deployed, its contributions relative to the average learning row."""
-        served = []
-        for member, curve in self.copies:
-            encoding, coefficients = self.fitted.members[member].encoding, self.fitted.members[member].coefficients
-            numeric = [
-                Term(name, None, *learnt, coefficients[encoding.columns[name, None]])
-                for name, learnt in encoding.numeric.items()
-            ]
-            categories = [
-                Term(
-                    name,
-                    None if key == NULL_CATEGORY else key,
-                    None,
-                    encoding.shares[name][key],
-                    None,
-                    coefficients[encoding.columns[name, indicator]],
-                )
-                for name, indicators in encoding.indicators.items()
-                for key, indicator in indicators.items()
-            ]
-            base = coefficients[-1] + sum(term.coefficient * term.centre for term in categories)
-            served.append(ServedModel(version, trained, base, curve.slope, curve.offset, (*numeric, *categories)))
-        return served
+        """In SQL: a variable's exact contribution to the log-odds, averaged over linear copies."""
+        each = (self.fitted.members[member].contribution(variable) for member, _ in self.copies)
+        return f"(({' + '.join(each)}) / {len(self.copies)})"
+
+    def deployed(self, version: str, trained: date) -> ServedModel:
+        """A single linear copy under a sigmoid, in the form that scoring jobs use."""
+        ((member, curve),) = self.copies
+        return self.fitted.members[member].deployed(version, trained, curve.slope, curve.offset)
 
 
 def calibrate(
@@ -89,9 +66,9 @@ def calibrate(
         if method in ("sigmoid", "isotonic"):
             curves = (fit_sigmoids if method == "sigmoid" else fit_isotonics)(held_out, len(parts))
             return [[copy for copy in enumerate(curves) if owners[copy[0]] == owner] for owner in range(len(folds))]
-        curves = (
-            fit_sigmoids(renumbered(held_out, owners), len(folds)) if method == "served" else [Sigmoid()] * len(folds)
-        )
+        curves = [Sigmoid()] * len(folds)
+        if method == "served":
+            curves = fit_sigmoids(renumbered(held_out, owners), len(folds))
         return [[copy] for copy in enumerate(curves, start=len(parts))]
 
     found = zip(methods, concurrently(copies, methods), strict=True)

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -93,20 +94,31 @@ class Encoding:
         return f"CASE WHEN {rare} THEN {literal(RARE)} WHEN {one_of(key, indicator)} THEN {key} END"
 
 
+class Fit(NamedTuple):
+    """One model to fit: its settings, its rows, and the encoding learnt from those rows."""
+
+    learner: Any
+    sample: Sample
+    encoding: Encoding
+
+
+def view_for(fits: Sequence[Fit], keep: Sequence[str] = ()) -> View:
+    """All the columns that some fits read."""
+    return View((name for fit in fits for name in fit.encoding.variables), (fit.sample for fit in fits), keep)
+
+
 def learn_encodings(table: DataFrame, variables: Sequence[str], samples: Sequence[Sample]) -> list[Encoding]:
     """Learn the encodings of many samples of a materialised table in the same few passes."""
     types = dict(table.dtypes)
     categorical = [name for name in variables if types[name] == "string"]
-    brackets = _middle_brackets(
-        table, table.count(), [name for name in variables if name not in categorical], categorical
-    )
+    brackets = _middle_brackets(table, [name for name in variables if name not in categorical], categorical)
     view = View(variables, samples)
     frame = view.of(table)
 
     def sums(batch: pa.RecordBatch) -> Iterator[tuple]:
         block = view.block(batch)
         times = np.array([block.times(sample) for sample in samples], float)
-        targets = [weights @ block.numbers(sample.target) for weights, sample in zip(times, samples, strict=True)]
+        targets = [weights @ block.targets(sample) for weights, sample in zip(times, samples, strict=True)]
         yield (), np.array([times.sum(axis=1), targets])
         for name, (_, middle, _) in brackets.items():
             known = ~np.isnan(block.numbers(name))
@@ -146,13 +158,12 @@ def _scaling(rows: float, fill: float, middle: float, known: float, total: float
     return (fill, middle + mean, math.sqrt(variance)) if variance > 1e-12 * mean_square else (fill, fill, 1.0)
 
 
-def _middle_brackets(
-    table: DataFrame, size: int, numeric: Sequence[str], categorical: Sequence[str]
-) -> dict[str, list[float]]:
+def _middle_brackets(table: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> dict[str, list[float]]:
     """Per numeric variable: a middle value, between two bounds that all samples' medians should respect.
 
     The same pass checks that the category variables have few enough values to be part of a model.
     """
+    size = table.count()
     accuracy = min(10_000, 20 + math.isqrt(size))
     reach = min(0.5, 5 / math.sqrt(size + 1) + 2 / accuracy)
     levels = f"array({0.5 - reach}D, 0.5D, {0.5 + reach}D)"
@@ -180,9 +191,8 @@ def _medians(frame: DataFrame, view: View, samples: Sequence[Sample], brackets:
             times = np.array([block.times(sample) for sample in samples], float)
             for variable, (name, (low, _, high)) in enumerate(brackets.items()):
                 values = block.numbers(name)
-                distinct, index = np.unique(
-                    np.where(values < low, -np.inf, np.where(values > high, np.inf, values)), return_inverse=True
-                )
+                pooled = np.select([values < low, values > high], [-np.inf, np.inf], values)
+                distinct, index = np.unique(pooled, return_inverse=True)
                 weights = np.array([np.bincount(index, row) for row in times]) * ~np.isnan(distinct)
                 sample, place = np.nonzero(weights)
                 columns = [

@@ -10,6 +10,7 @@ the trees stay in a DataFrame, and meet the rows to score in a cogroup.
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from holdfast.functions.hashing import draw
 from holdfast.functions.sql import array_of, literal
 from holdfast.learning import trees
 from holdfast.learning.blocks import Sample, View, answer_schema, answers, sigmoid
-from holdfast.learning.encoding import Encoding
+from holdfast.learning.encoding import Encoding, Fit, view_for
 from holdfast.operators.frames import derive, over_all_cores, small_frame, union_all
 from holdfast.schema import ID, INPUTS
 from holdfast.session import concurrently, materialise
@@ -34,6 +35,9 @@ from holdfast.sources.folders import output_folder
 SHARD_ROWS = 100_000
 AMPLE_ROWS = 10_000
 MIN_SHARD_ROWS = 100
+# The rows scored against one copy of an ensemble's trees, and how many of them are encoded at a time.
+CHUNK_ROWS = 500_000
+BATCH_ROWS = 10_000
 # Spark ML keeps a whole ensemble in memory, so on a very large table trees cannot grow without limit.
 LARGE_TABLE_DEPTH = 14
 _PIECES = "fit int, nodes binary"
@@ -157,23 +161,27 @@ class Boosted:
         return sigmoid(margin)
 
 
-Fit = tuple[Forest | Boosted, Sample, Encoding]
+class Member(NamedTuple):
+    """One fitted ensemble. ``fit`` is the number under which its trees are stored."""
+
+    learner: Forest | Boosted
+    encoding: Encoding
+    fit: int
 
 
 @dataclass(frozen=True)
 class Ensembles:
-    """Fitted ensembles: per member its learner, its encoding, and the ``fit`` that holds its trees in ``pieces``."""
+    """Fitted ensembles. Their trees stay on the cluster, in the frame ``pieces``."""
 
-    members: Sequence[tuple[Forest | Boosted, Encoding, int]]
+    members: Sequence[Member]
     pieces: DataFrame
 
     def score(self, table: DataFrame, requests: Sequence[tuple[int, Sample]], keep: Sequence[str] = ()) -> DataFrame:
         """Let each member score a sample: ``request``, ``target``, ``proba`` and the kept columns."""
 
         def predict(learner, encoding, nodes, roots, design):
-            return [
-                learner.link(trees.summed_values(nodes, roots, design) / max(learner.voters(nodes["tree"][roots]), 1))
-            ]
+            mean = trees.summed_values(nodes, roots, design) / max(learner.voters(nodes["tree"][roots]), 1)
+            return [learner.link(mean)]
 
         return self._apply(table, requests, keep, predict, ["proba"])
 
@@ -184,7 +192,7 @@ class Ensembles:
     def only(self, members: Sequence[int]) -> "Ensembles":
         """Some of the members, numbered anew."""
         kept = [self.members[member] for member in members]
-        return Ensembles(kept, self.pieces.where(F.col("fit").isin([fit for _, _, fit in kept])))
+        return Ensembles(kept, self.pieces.where(F.col("fit").isin([member.fit for member in kept])))
 
     def explain(self, table: DataFrame, requests: Sequence[tuple[int, Sample]], keep: Sequence[str] = ()) -> DataFrame:
         """As ``score``, with ``base`` and a ``shapley_<variable>`` per variable, for members that share them.
@@ -196,7 +204,7 @@ class Ensembles:
             values = trees.shapley_values(nodes, roots, design, encoding) / max(learner.voters(nodes["tree"][roots]), 1)
             return [*values, learner.link(values.sum(axis=0))]
 
-        variables = self.members[requests[0][0]][1].variables
+        variables = self.members[requests[0][0]].encoding.variables
         return self._apply(
             table, requests, keep, attribute, [*(f"shapley_{name}" for name in variables), "base", "proba"]
         )
@@ -212,15 +220,15 @@ class Ensembles:
         """Cut each request's rows into chunks of bounded size, and send its trees to each chunk."""
         spark, members = table.sparkSession, self.members
         cores = spark.sparkContext.defaultParallelism
-        chunks = max(math.ceil(table.count() / SHARD_ROWS), math.ceil(2 * cores / len(requests)))
-        variables = (name for member, _ in requests for name in members[member][1].variables)
+        chunks = max(math.ceil(table.count() / CHUNK_ROWS), math.ceil(2 * cores / len(requests)))
+        variables = (name for member, _ in requests for name in members[member].encoding.variables)
         view = View(variables, (Sample(target=sample.target) for _, sample in requests), keep)
 
         asked = table.selectExpr("*", f"explode({_samples_of_row([sample for _, sample in requests])}) AS _request")
         rows = view.of(asked, f"_request * {chunks} + pmod(xxhash64({ID}), {chunks}) AS chunk")
         routes = small_frame(
             spark,
-            [(members[member][2], number * chunks) for number, (member, _) in enumerate(requests)],
+            [(members[member].fit, number * chunks) for number, (member, _) in enumerate(requests)],
             "fit int, first bigint",
         )
         pieces = self.pieces.join(F.broadcast(routes), "fit").selectExpr(
@@ -234,13 +242,12 @@ class Ensembles:
             (learner, encoding, _), sample = members[requests[number][0]], Sample(target=requests[number][1].target)
             nodes = trees.joined([np.frombuffer(piece, trees.NODE) for piece in sorted(grown["nodes"].to_pylist())])
             roots = np.flatnonzero((nodes["tree"] >= 0) & (nodes["tree"] < learner.trees))
-            block = view.block(chunk)
-            results = compute(
-                learner, encoding, nodes, roots, encoding.matrix(block, np.arange(chunk.num_rows)).astype("f4")
-            )
-            return pa.Table.from_batches(
-                [answers(block, number, sample, keep, dict(zip(outputs, results, strict=True)))]
-            )
+            replies = []
+            for block in map(view.block, chunk.to_batches(BATCH_ROWS)):
+                design = encoding.matrix(block, np.arange(block.batch.num_rows)).astype("f4")
+                results = dict(zip(outputs, compute(learner, encoding, nodes, roots, design), strict=True))
+                replies.append(answers(block, number, sample, keep, results))
+            return pa.Table.from_batches(replies)
 
         tasks = min(chunks * len(requests), max(2 * cores, chunks * len(requests) // 8))
         both = over_all_cores(rows, "chunk", tasks).cogroup(over_all_cores(pieces, "chunk", tasks))
@@ -252,23 +259,25 @@ def fit_ensembles(table: DataFrame, fits: Sequence[Fit], shard_rows: int = SHARD
 
     Learners that differ only in their number of trees are grown once; the smaller takes the first trees.
     """
-    largest: dict[tuple, Fit] = {}
-    for learner, sample, encoding in sorted(fits, key=lambda fit: fit[0].trees):
-        largest[replace(learner, trees=0), sample] = learner, sample, encoding
-    numbers = {kind: number for number, kind in enumerate(largest)}
+
+    def kind(fit: Fit) -> tuple:
+        return replace(fit.learner, trees=0), fit.sample
+
+    largest = {kind(fit): fit for fit in sorted(fits, key=lambda fit: fit.learner.trees)}
+    numbers = {own: number for number, own in enumerate(largest)}
 
     needed = max(1, math.ceil(table.count() / shard_rows))
     by_shards: dict[int, dict[int, Fit]] = {}
     too_large: dict[int, Fit] = {}
-    for number, (learner, sample, encoding) in enumerate(largest.values()):
-        preferred, most = learner.shard_range(encoding.rows)
-        shards = max(needed, min(preferred, most, int(encoding.rows // MIN_SHARD_ROWS)))
-        (too_large if shards > most else by_shards.setdefault(shards, {}))[number] = learner, sample, encoding
+    for number, fit in enumerate(largest.values()):
+        preferred, most = fit.learner.shard_range(fit.encoding.rows)
+        shards = max(needed, min(preferred, most, int(fit.encoding.rows // MIN_SHARD_ROWS)))
+        (too_large if shards > most else by_shards.setdefault(shards, {}))[number] = fit
 
     pieces = concurrently(lambda number: _grow_distributed(table, number, *too_large[number]), too_large)
     if by_shards:
         pieces.append(_grow_on_shards(table, by_shards))
-    members = [(learner, encoding, numbers[replace(learner, trees=0), sample]) for learner, sample, encoding in fits]
+    members = [Member(fit.learner, fit.encoding, numbers[kind(fit)]) for fit in fits]
     return Ensembles(members, materialise(union_all(pieces)))
 
 
@@ -280,10 +289,7 @@ def _grow_on_shards(table: DataFrame, by_shards: dict[int, dict[int, Fit]]) -> D
         for bundle in range(bundles):
             routes.append(f"{len(tasks)} + pmod({draw(policy.SEED, 'shard', ID)}, {shards})")
             tasks += [(list(fits.items())[bundle::bundles], shard, shards) for shard in range(shards)]
-    every = [fit for fits in by_shards.values() for fit in fits.values()]
-    view = View(
-        (name for _, _, encoding in every for name in encoding.variables), (sample for _, sample, _ in every), [ID]
-    )
+    view = view_for([fit for fits in by_shards.values() for fit in fits.values()], [ID])
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = view.block(pa.Table.from_batches(batches).sort_by(ID))

@@ -6,15 +6,17 @@ fits over its own rows. A whole study thus reads the table about seven times, ho
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from holdfast.learning.blocks import Block, Sample, View, score, sigmoid
-from holdfast.learning.encoding import Encoding
+from holdfast.learning.blocks import Block, Sample, score, sigmoid
+from holdfast.learning.encoding import Encoding, Fit, view_for
 from holdfast.operators.passes import summed
-from holdfast.schema import INPUTS
+from holdfast.operators.scoring import ServedModel, Term
+from holdfast.schema import INPUTS, NULL_CATEGORY
 from holdfast.session import materialise
 
 MAX_ITERATIONS = 2000
@@ -64,9 +66,6 @@ class Ridge:
         return (margin - target) ** 2 / 2, margin - target, 1.0
 
 
-Fit = tuple[Logistic | Ridge, Sample, Encoding]
-
-
 @dataclass(frozen=True)
 class LinearModel:
     """An encoding and one coefficient per column of its design matrix, the intercept last."""
@@ -92,6 +91,30 @@ class LinearModel:
         own = dict(zip(self.encoding.columns, self.coefficients, strict=False))
         return np.array([*(own.get(column, 0.0) for column in other.columns), self.coefficients[-1]])
 
+    def deployed(self, version: str, trained: date, slope: float = 1.0, offset: float = 0.0) -> ServedModel:
+        """The model in the form that scoring jobs use, its contributions relative to the average learning row."""
+        encoding = self.encoding
+        weights = dict(zip(encoding.columns, self.coefficients, strict=False))
+        numeric = [Term(name, None, *learnt, weights[name, None]) for name, learnt in encoding.numeric.items()]
+        categories = [
+            Term(
+                variable=name,
+                modalite=None if category == NULL_CATEGORY else category,
+                remplacement=None,
+                centre=encoding.shares[name][category],
+                echelle=None,
+                coefficient=weights[name, indicator],
+            )
+            for name, indicators in encoding.indicators.items()
+            for category, indicator in indicators.items()
+        ]
+        base = self.coefficients[-1] + sum(term.coefficient * term.centre for term in categories)
+        return ServedModel(version, trained, base, slope, offset, (*numeric, *categories))
+
+    def contribution(self, variable: str) -> str:
+        """In SQL: how far a variable moves the log-odds away from the average learning row's."""
+        return self.deployed("", date.min).contribution(variable)
+
     def margin(self, block: Block, rows: np.ndarray) -> np.ndarray:
         """The linear score, which for a logistic model is the log-odds."""
         return np.array(self.coefficients) @ self.encoding.matrix(block, rows)
@@ -185,7 +208,7 @@ def fit_linear(table: DataFrame, fits: Sequence[Fit]) -> LinearModels:
     Fits of one learner to one target end close together. In a large study only one of them takes the
     first steps, and the others start from there.
     """
-    kinds = {(learner, sample.target): (learner, sample, encoding) for learner, sample, encoding in fits}
+    kinds = {(fit.learner, fit.sample.target): fit for fit in fits}
     leads = {}
     if len(fits) - len(kinds) >= MIN_FOLLOWERS:
         leads = dict(zip(kinds, _descend(table, list(kinds.values()), {}, LEAD_STEPS), strict=True))
@@ -195,23 +218,26 @@ def fit_linear(table: DataFrame, fits: Sequence[Fit]) -> LinearModels:
 def _descend(
     table: DataFrame, fits: Sequence[Fit], leads: Mapping[tuple, LinearModel], iterations: int
 ) -> list[LinearModel]:
-    view = View((name for _, _, encoding in fits for name in encoding.variables), (sample for _, sample, _ in fits))
+    view = view_for(fits)
     frame = materialise(view.of(table))
-    designs: dict[tuple, tuple] = {}
-    for number, (learner, sample, encoding) in enumerate(fits):
-        designs.setdefault((sample, learner.variables), (sample, encoding, {}))[2][number] = learner
 
     def expansions(points: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-        unfinished = [design for design in designs.values() if design[2].keys() & points.keys()]
+        sharing_a_design: dict[tuple, list[int]] = {}
+        for number in points:
+            sharing_a_design.setdefault((fits[number].sample, fits[number].learner.variables), []).append(number)
 
         def kernel(batch: pa.RecordBatch) -> Iterator[tuple]:
             block = view.block(batch)
-            for sample, encoding, learners in unfinished:
+            for numbers in sharing_a_design.values():
+                _, sample, encoding = fits[numbers[0]]
                 rows, times, target = block.members(sample)
+                if not len(rows):
+                    continue
                 design = encoding.matrix(block, rows)
-                for number in learners.keys() & points.keys() if len(rows) else []:
-                    weights = times * learners[number].weights(encoding, target)
-                    loss, error, curvature = learners[number].loss(points[number] @ design, target)
+                for number in numbers:
+                    learner = fits[number].learner
+                    weights = times * learner.weights(encoding, target)
+                    loss, error, curvature = learner.loss(points[number] @ design, target)
                     scaled = design * np.sqrt(weights * curvature)
                     gradient, hessian = design @ (weights * error), scaled @ scaled.T
                     yield (number,), np.concatenate([[weights @ loss], gradient, hessian.ravel()])

@@ -6,7 +6,7 @@ from holdfast.errors import IntegrityError
 from holdfast.learning.calibrated import CalibratedModel
 from holdfast.learning.calibration import Isotonic, Sigmoid
 from holdfast.learning.encoding import Encoding
-from holdfast.learning.ensembles import Boosted, Ensembles, Forest
+from holdfast.learning.ensembles import Boosted, Ensembles, Forest, Member
 from holdfast.learning.linear import LinearModel, LinearModels
 from holdfast.learning.study import Fitted
 from holdfast.operators.fingerprints import content_fingerprint
@@ -43,10 +43,10 @@ def load_model(registry: Folder, alias_or_name: str) -> CalibratedModel | Fitted
         pieces = StoredTable(_trees_folder(registry, document)).read()
         if content_fingerprint(pieces) != document["trees"]:
             raise IntegrityError(f"the trees of '{alias_or_name}' have changed since they were registered")
-        fitted = Ensembles(
-            [(_untagged(learner), Encoding(**encoding), fit) for learner, encoding, fit in document["ensembles"]],
-            pieces,
-        )
+        members = [
+            Member(_untagged(learner), Encoding(**learnt), fit) for learner, learnt, fit in document["ensembles"]
+        ]
+        fitted = Ensembles(members, pieces)
     return CalibratedModel(fitted, list(enumerate(map(_untagged, document["maps"])))) if "maps" in document else fitted
 
 

@@ -8,8 +8,9 @@ from statistics import fmean, pstdev, stdev
 from pyspark.sql import DataFrame
 
 from holdfast import policy
+from holdfast.functions.sql import array_of
 from holdfast.learning.blocks import Sample
-from holdfast.learning.encoding import Encoding, learn_encodings
+from holdfast.learning.encoding import Encoding, Fit, learn_encodings
 from holdfast.learning.ensembles import Boosted, Ensembles, Forest, fit_ensembles
 from holdfast.learning.linear import LinearModels, Logistic, Ridge, fit_linear
 from holdfast.operators import metrics, sampling
@@ -17,6 +18,8 @@ from holdfast.operators.frames import aggregate, collect_small, derive, task_cou
 from holdfast.schema import ID, INPUTS, LABEL
 from holdfast.session import concurrently, materialise
 
+MIN_TASK_ROWS = 100_000
+
 Learner = Logistic | Ridge | Forest | Boosted
 Fitted = LinearModels | Ensembles
 
@@ -82,7 +85,7 @@ class Study:
     """
 
     def __init__(self, rows: DataFrame, variables: Sequence[str] = INPUTS):
-        self.table = materialise(rows.repartition(task_count(rows.sparkSession), ID).sortWithinPartitions(ID))
+        self.table = _spread_for_passes(rows)
         self._variables = variables
         self._encodings: dict[Sample, Encoding] = {}
 
@@ -95,7 +98,7 @@ class Study:
     def fit(self, fits: Sequence[tuple[Learner, Sample]]) -> Fitted:
         """Fit learners that are all linear, or all made of trees."""
         self.encodings([sample for _, sample in fits])
-        encoded = [(learner, sample, self._encodings[sample].only(learner.variables)) for learner, sample in fits]
+        encoded = [Fit(learner, sample, self._encodings[sample].only(learner.variables)) for learner, sample in fits]
         return (fit_linear if _is_linear(fits[0][0]) else fit_ensembles)(self.table, encoded)
 
     def scores(
@@ -110,9 +113,8 @@ class Study:
 
         def of_family(numbers: list[int]) -> DataFrame:
             own = [trials[number] for number in numbers]
-            fits = {
-                fit: place for place, fit in enumerate(dict.fromkeys((learner, fold.learning) for learner, fold in own))
-            }
+            distinct = dict.fromkeys((learner, fold.learning) for learner, fold in own)
+            fits = {fit: place for place, fit in enumerate(distinct)}
             requests = [(fits[learner, fold.learning], fold.held_out) for learner, fold in own]
             return renumbered(self.fit(list(fits)).score(table, requests, keep), numbers)
 
@@ -171,7 +173,7 @@ def as_labelled(scores: DataFrame) -> DataFrame:
 
 def renumbered(scores: DataFrame, numbers: Sequence[int]) -> DataFrame:
     """Answers to scoring requests, request ``i`` becoming ``numbers[i]``."""
-    return derive(scores, request=f"array({', '.join(map(str, numbers))})[request]")
+    return derive(scores, request=f"{array_of(numbers)}[request]")
 
 
 def evaluate(
@@ -186,6 +188,16 @@ def evaluate(
     )
 
 
+def _spread_for_passes(rows: DataFrame) -> DataFrame:
+    """Materialise rows in a fixed order, over all cores but in no more tasks than their number justifies.
+
+    Every task of every pass returns a sum for each fit, however few rows it has.
+    """
+    tasks, cores = task_count(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism
+    table = materialise(rows.repartition(tasks, ID).sortWithinPartitions(ID))
+    return table if tasks == cores else table.coalesce(max(cores, table.count() // MIN_TASK_ROWS))
+
+
 def _is_linear(learner: Learner) -> bool:
     return isinstance(learner, Logistic | Ridge)
 

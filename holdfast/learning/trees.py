@@ -91,9 +91,8 @@ def grow(
         parents, variable, code = parents[splits], variable[splits], code[splits]
 
         first, count = first + count, 2 * len(parents)
-        level["column"][parents], level["threshold"][parents] = binned.columns[variable, code], binned.thresholds[
-            variable, code
-        ]
+        level["column"][parents] = binned.columns[variable, code]
+        level["threshold"][parents] = binned.thresholds[variable, code]
         level["children"][parents] = first + np.arange(count).reshape(-1, 2)
         codes = np.arange(binned.bins)
         goes_second = np.where(binned.is_category[variable, None], codes == code[:, None], codes > code[:, None])

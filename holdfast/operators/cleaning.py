@@ -23,6 +23,9 @@ from holdfast.session import materialise
 IS_ACCOUNT = f"({ID} IS NOT NULL AND _least = _greatest)"
 IS_CONFLICT = f"({ID} IS NOT NULL AND _least <> _greatest)"
 
+# Its columns that describe the id's rows, and the aggregate that merges each.
+_BOOKKEEPING = {"_least": "min", "_greatest": "max", "_rows": "sum", "_lossy": "any"}
+
 
 def delivery_keys(frame: DataFrame) -> list[str]:
     """The columns that tell the frame's deliveries apart."""
@@ -44,8 +47,8 @@ def with_columns_absent_as_null(raw: DataFrame, expected: Sequence[str]) -> Data
 def read_cells(raw: DataFrame, **extra: str) -> DataFrame:
     """Every raw row with its cells typed, and its categories as lower-cased keys.
 
-    ``extra`` columns are computed from the raw cells. The id is read on its own, so that a filter or a
-    partitioning on it does not depend on the other cells.
+    ``extra`` columns may use the raw cells, and the array ``_<kind>`` of each kind's values. The id is
+    read on its own, so that a filter or a partitioning on it does not depend on the other cells.
     """
     keys, columns = delivery_keys(raw), delivered_columns(raw)
     groups = _by_kind([name for name in columns if name != ID])
@@ -60,7 +63,7 @@ def read_cells(raw: DataFrame, **extra: str) -> DataFrame:
 def lost_cells(raw: DataFrame) -> tuple[list[str], str]:
     """The converted columns that the frame has, and an array with each one's text where it is lost, else null."""
     groups = _by_kind(delivered_columns(raw, CONVERTED_COLUMNS))
-    arrays = (cells.lost_each(names, kind) for kind, names in groups.items())
+    arrays = (cells.lost_each(names, cells.read_each(names, kind)) for kind, names in groups.items())
     return [name for names in groups.values() for name in names], f"concat({', '.join(arrays)})"
 
 
@@ -75,26 +78,30 @@ def distinct_rows(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     return derive(raw, **identity).select(*delivery_keys(raw), *columns, *identity).distinct().drop(*identity)
 
 
-def records_by_id(raw: DataFrame) -> DataFrame:
+def records_by_id(raw: DataFrame, *, mark_losses: bool = False) -> DataFrame:
     """One row per delivery and id, the null id included, with one of its records and its count of ``_rows``.
 
     ``_least`` and ``_greatest`` are the extreme digests of the id's records, equal when it has one.
     Every aggregate combines before the shuffle, so an id with very many rows costs no more than another.
+    ``mark_losses`` adds ``_lossy``: whether any of the id's rows loses a cell.
     """
+    groups = _by_kind(delivered_columns(raw, CONVERTED_COLUMNS))
+    losing = (f"array_max({cells.lost_each(names, f'_{kind}')}) IS NOT NULL" for kind, names in groups.items())
+    typed = read_cells(raw, _lossy=" OR ".join(losing)) if mark_losses else read_cells(raw)
     record = digest(delivered_columns(raw))
-    return merge_records(derive(read_cells(raw), _least=record, _greatest=record, _rows="1L"))
+    return merge_records(derive(typed, _least=record, _greatest=record, _rows="1L"))
 
 
 def merge_records(records: DataFrame) -> DataFrame:
     """Merge the rows of one or several ``records_by_id`` frames into one row per delivery and id."""
     values = {name: f"any_value({name})" for name in delivered_columns(records) if name != ID}
-    bookkeeping = {"_least": "min(_least)", "_greatest": "max(_greatest)", "_rows": "sum(_rows)"}
+    bookkeeping = {name: f"{merge}({name})" for name, merge in _BOOKKEEPING.items() if name in records.columns}
     return aggregate(records, [*delivery_keys(records), ID], **values, **bookkeeping)
 
 
 def accounts_of(records: DataFrame) -> DataFrame:
     """The accounts among the rows of ``records_by_id``."""
-    return records.where(IS_ACCOUNT).drop("_least", "_greatest", "_rows")
+    return records.where(IS_ACCOUNT).drop(*_BOOKKEEPING)
 
 
 def accounts(raw: DataFrame) -> DataFrame:

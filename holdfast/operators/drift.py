@@ -113,10 +113,9 @@ def bin_counts(inputs: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataF
     )
     cells = arrays.selectExpr("*", "posexplode_outer(gaps) AS (place, absent)")
     values = derive(cells, category="get(categories, place)", value="get(numbers, place)")
+    number = own_edges_below("value", "place", [edges.get(name, []) for name in variables], or_equal=True)
     counts = aggregate(
-        derive(
-            values, number=own_edges_below("value", "place", [edges.get(name, []) for name in variables], or_equal=True)
-        ),
+        derive(values, number=number),
         [*keys, "place", "category", "number"],
         accounts="count(*)",
         missing="count_if(absent)",
@@ -184,9 +183,8 @@ def distribution_gaps(reference: DataFrame, batches: DataFrame) -> DataFrame:
     both = long_values(batches, NUMERIC_INPUTS, [MONTH]).unionByName(
         long_values(reference, NUMERIC_INPUTS), allowMissingColumns=True
     )
-    sides = {"known": f"count_if({MONTH} IS NULL)"} | {
-        side: f"count_if({MONTH} = DATE '{month}')" for side, month in months.items()
-    }
+    sides = {side: f"count_if({MONTH} = DATE '{month}')" for side, month in months.items()}
+    sides["known"] = f"count_if({MONTH} IS NULL)"
     running = running_totals(aggregate(both, ["variable", "value"], **sides), ["value"], list(sides), ["variable"])
     gaps = (
         f"struct(DATE '{month}' AS {MONTH},"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.errors import DataError
 from holdfast.functions import cells
 from holdfast.functions.sql import quoted
-from holdfast.operators.frames import aggregate, broadcast_if_small, derive
+from holdfast.operators.frames import broadcast_if_small, derive
 from holdfast.schema import ADOPTION, CATALOGUE_KINDS, INPUTS, PRICE, REVENUE
 
 _PLAN_KEY = "_plan"
@@ -104,9 +104,12 @@ def with_usage_ratios(rows: DataFrame) -> DataFrame:
 
 
 def _by_plan(catalogue: DataFrame, kinds: dict[str, str]) -> DataFrame:
+    """The typed catalogue as a join side. A repeated plan would repeat accounts, and is refused."""
+    key = cells.category("plan")
     typed = (f"{cells.read(quoted(name), kind)} AS {quoted(name)}" for name, kind in kinds.items())
-    plans = broadcast_if_small(catalogue.selectExpr(f"{cells.category('plan')} AS {_PLAN_KEY}", *typed))
-    listed = aggregate(plans, [_PLAN_KEY], times=f"count({_PLAN_KEY})")
-    if repeated := listed.where("times > 1").orderBy(_PLAN_KEY).take(3):
-        raise DataError(f"the catalogue repeats plans, such as {', '.join(row[_PLAN_KEY] for row in repeated)}")
-    return plans
+    plans = broadcast_if_small(
+        catalogue.selectExpr(f"{key} AS {_PLAN_KEY}", *typed, f"count({key}) OVER (PARTITION BY {key}) AS _times")
+    )
+    if repeated := plans.where("_times > 1").first():
+        raise DataError(f"the catalogue repeats plans, such as {repeated[_PLAN_KEY]}")
+    return plans.drop("_times")

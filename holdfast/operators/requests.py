@@ -26,7 +26,8 @@ def validated(requests: DataFrame, prices: DataFrame) -> DataFrame:
     """
     envelope = [name for name in requests.columns if name != "corps"]
     number = cells.finite(f"""IF(json RLIKE {_NUMBER}, double(replace(json, '"', '')), NULL)""")
-    typed = derive(_parsed(requests, envelope), numbers=f"transform(number_texts, json -> {number})")
+    numbers = f"coalesce(transform(number_texts, json -> {number}), plain_numbers)"
+    typed = derive(_parsed(requests, envelope), numbers=numbers)
     fields = typed.selectExpr(
         *envelope,
         f"{_rejection()} AS rejection",
@@ -56,30 +57,45 @@ def answered(requests: DataFrame, model: ServedModel, keep: Sequence[str] = ())
 
 
 def _parsed(requests: DataFrame, envelope: list[str]) -> DataFrame:
-    """Parse each body once. Fields are kept as JSON text, whose quotes tell a string from a number.
+    """Take each body apart. The JSON text of a field tells, by its quotes, a string from anything else.
 
-    Spark's parser ignores whatever follows a complete value. So the body is parsed as the first of two
-    array items, and is whole only if the second turns out to be its own hash.
+    Most bodies hold ``plain_numbers``. Only the others are parsed again, for their ``number_texts``.
     """
-    fields = ", ".join(f"{name}: variant" for name in (*CATEGORY_INPUTS, *_NUMBER_FIELDS))
-    sealed = """concat('{"items":[', corps, ',{"_seal":', xxhash64(corps), '}]}')"""
-    parsed = f"from_json({sealed}, 'items array<struct<{fields}, _seal: bigint>>, _broken string', {_STRICT_JSON})"
-    body = "get(parsed.items, 0)"
 
-    def json_texts(names: tuple[str, ...]) -> str:
-        values = ", ".join(f"{body}.{name}" for name in names)
-        return f"transform(array({values}), field -> IF(is_variant_null(field), NULL, to_json(field)))"
+    def numbers(parse: str) -> str:
+        return f"array({', '.join(f'get({parse}.items, 0).{name}' for name in _NUMBER_FIELDS)})"
+
+    def of_last_parse(path: str, item: int = 0) -> str:
+        return f"IF(again IS NULL, get(plain.items, {item}){path}, get(again.items, {item}){path})"
 
-    spellings = cells.read_each([f"string({body}.{name})" for name in CATEGORY_INPUTS], "text")
-    return requests.selectExpr(*envelope, f"{parsed} AS parsed", "xxhash64(corps) AS seal").selectExpr(
+    overflows = f"arrays_overlap({numbers('plain')}, array(double('inf'), double('-inf')))"
+    first = derive(requests, plain=_from_json("double"), seal="xxhash64(corps)")
+    both = derive(first, again=f"IF(plain._broken IS NOT NULL OR {overflows}, {_from_json('variant')}, NULL)")
+
+    categories = [of_last_parse(f".{name}") for name in CATEGORY_INPUTS]
+    is_whole = f"again._broken IS NULL AND {of_last_parse('._seal', 1)} <=> seal"
+    as_json = "field -> IF(is_variant_null(field), NULL, to_json(field))"
+    return both.selectExpr(
         *envelope,
-        f"{body} IS NOT NULL AND parsed._broken IS NULL AND get(parsed.items, 1)._seal <=> seal AS is_object",
-        f"{json_texts(CATEGORY_INPUTS)} AS category_texts",
-        f"{json_texts(_NUMBER_FIELDS)} AS number_texts",
-        f"{spellings} AS spellings",
+        f"{of_last_parse(' IS NOT NULL')} AND {is_whole} AS is_object",
+        f"transform(array({', '.join(categories)}), {as_json}) AS category_texts",
+        f"{cells.read_each([f'string({field})' for field in categories], 'text')} AS spellings",
+        f"{numbers('plain')} AS plain_numbers",
+        f"IF(again IS NULL, NULL, transform({numbers('again')}, {as_json})) AS number_texts",
     )
 
 
+def _from_json(number_type: str) -> str:
+    """Parse the body as the first of two ``items``; it is whole only if the second turns out to be its own hash.
+
+    On its own, Spark's parser would ignore whatever follows a complete value.
+    """
+    fields = [*(f"{name}: variant" for name in CATEGORY_INPUTS), *(f"{name}: {number_type}" for name in _NUMBER_FIELDS)]
+    layout = f"items array<struct<{', '.join(fields)}, _seal: bigint>>, _broken string"
+    sealed = """concat('{"items":[', corps, ',{"_seal":', xxhash64(corps), '}]}')"""
+    return f"from_json({sealed}, '{layout}', {_STRICT_JSON})"
+
+
 def _rejection() -> str:
     """The first thing wrong with a request whose fields are parsed and whose numbers are read."""
     whole = array_of(KINDS[name] == "integer" for name in _NUMBER_FIELDS)

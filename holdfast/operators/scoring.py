@@ -102,9 +102,8 @@ class ServedModel:
 def strongest_of(contributions: Mapping[str, str], count: int) -> str:
     """An array of ``variable`` and ``contribution``: the largest in absolute value first, ties by name."""
     factor = "named_struct('weakness', -abs(amount), 'variable', name, 'contribution', amount)"
-    factors = (
-        f"zip_with({array_of(contributions)}, array({', '.join(contributions.values())}), (name, amount) -> {factor})"
-    )
+    amounts = f"array({', '.join(contributions.values())})"
+    factors = f"zip_with({array_of(contributions)}, {amounts}, (name, amount) -> {factor})"
     return f"slice(sort_array({factors}), 1, {count})"
 
 

@@ -23,7 +23,7 @@ _THRESHOLD_LEVELS = {"min": 0, "p05": 5, "p25": 25, "p50": 50, "p75": 75, "p95":
 
 
 def expected_value_ranking(spark: SparkSession, data_dir: str, *, capacity: int = policy.CAPACITY) -> DataFrame:
-    """All scored accounts ranked by the expected value of a contact; the profitable ones within capacity are treated."""
+    """Rank all scored accounts by the expected value of a contact, and treat the profitable ones within capacity."""
     scores = Portfolio(spark, data_dir).table("scored_accounts").select(ID, "proba", VALUE)
     return contacts.with_contact_rule(scores, capacity).drop("proba", VALUE)
 
@@ -73,14 +73,14 @@ def economic_sensitivity(spark: SparkSession, data_dir: str, *, capacity: int =
     def scenario(efficacy_pct: int, cost_pct: int) -> dict[str, str]:
         efficacy, cost = literal(efficacy_pct / 100), literal(policy.CONTACT_COST * cost_pct / 100)
         profitable = economics.profitable("proba", VALUE, efficacy, cost)
-        treated = f"rang IS NOT NULL AND {profitable}"
+        treated, saved = f"rang IS NOT NULL AND {profitable}", economics.expected_value("proba", VALUE, efficacy)
         return {
             "efficacy_pct": str(efficacy_pct),
             "cost_pct": str(cost_pct),
             "profitable": f"count_if(rang IS NULL AND {profitable})",
             "profitable_share": f"avg(int({profitable})) FILTER (WHERE rang IS NULL)",
             "listed": "count(rang)",
-            "list_expected_value": f"nvl(sum(IF(rang IS NULL, 0D, {economics.expected_value('proba', VALUE, efficacy)})), 0D)",
+            "list_expected_value": f"nvl(sum(IF(rang IS NULL, 0D, {saved})), 0D)",
             "treated": f"count_if({treated})",
             "treated_net_value": f"nvl(sum(IF({treated}, {economics.gain('proba', VALUE, efficacy, cost)}, 0D)), 0D)",
             "common_with_first": "count(rang)",
@@ -110,12 +110,12 @@ def decision_rule_report(
     """
     portfolio, folder = Portfolio(spark, data_dir), output_folder(spark, output, "decision_rule_report")
     terms = literal(float(efficacy)), literal(float(contact_cost))
-    accounts = derive(portfolio.labelled_inputs(), proba=portfolio.model().risk())
+    accounts = derive(portfolio.labelled_inputs(), risk=portfolio.model().risk())
     if value_model:
-        valued = with_final_value(accounts, Folder(spark, str(value_model)), [ID, LABEL, "proba"])
+        valued = with_final_value(accounts, Folder(spark, str(value_model)), [ID, LABEL, "risk"])
         accounts = derive(valued, **{VALUE: "final_value"})
     threshold = f"IF({VALUE} > 0, {economics.break_even(VALUE, *terms)}, NULL) AS threshold"
-    ruled = write_table(folder / "thresholds", accounts.selectExpr(ID, LABEL, "proba", VALUE, threshold))
+    ruled = write_table(folder / "thresholds", accounts.selectExpr(ID, LABEL, "risk AS proba", VALUE, threshold))
 
     levels = [evenly_spaced(100)[percent] for percent in _THRESHOLD_LEVELS.values()]
     found = column_quantiles(ruled, ["threshold"], levels).get("threshold", [None] * len(levels))

@@ -13,21 +13,28 @@ from holdfast.session import concurrently, materialise, together
 from holdfast.sources.folders import Folder, output_folder
 
 
-def reference_profile_build(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def reference_profile_build(
+    spark: SparkSession, data_dir: str, *, registry: str | None = None, output: str | None = None
+) -> DataFrame:
     """Summarise the labelled accounts and their risks as bins and shares, and store that profile as JSON."""
     folder = output_folder(spark, output, "reference_profile_build")
-    return stored_profile(Portfolio(spark, data_dir), folder).bins(spark)
+    return stored_profile(Portfolio(spark, data_dir, registry), folder).bins(spark)
 
 
 def monthly_monitoring_alerts(
-    spark: SparkSession, data_dir: str, *, profile: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    profile: str | None = None,
+    registry: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Each batch's drift, missing-value and volume verdicts against the stored reference profile.
 
     Given the path of a ``profile``, no training row is read. Writes the evidence per variable, and an
     alert table with the action and owner of each triggered rule.
     """
-    portfolio, folder = Portfolio(spark, data_dir), output_folder(spark, output, "monthly_monitoring_alerts")
+    portfolio, folder = Portfolio(spark, data_dir, registry), output_folder(spark, output, "monthly_monitoring_alerts")
     reference = stored_profile(portfolio, folder, profile)
     scored = derive(portfolio.batch_inputs(), **{drift.SCORE: portfolio.model().risk()})
     counts = materialise(drift.bin_counts(scored, reference.edges))
@@ -45,8 +52,9 @@ def triggered_alerts(spark: SparkSession, data_dir: str, *, profile: str | None
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far every input of every batch has moved from the labelled accounts: PSI and the exact KS test."""
     portfolio = Portfolio(spark, data_dir)
-    sides = portfolio.labelled_inputs().select(*INPUTS_AND_RECEIVED), portfolio.batch_inputs().select(
-        MONTH, *INPUTS_AND_RECEIVED
+    sides = (
+        portfolio.labelled_inputs().select(*INPUTS_AND_RECEIVED),
+        portfolio.batch_inputs().select(MONTH, *INPUTS_AND_RECEIVED),
     )
     reference, batches = concurrently(materialise, sides)
 

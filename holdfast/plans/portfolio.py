@@ -57,13 +57,14 @@ class Portfolio:
 
     @cached_property
     def batches(self) -> DataFrame:
-        """The raw rows of all monthly batches, with their month."""
+        """The raw rows of the monthly batches, with their month."""
         rows = self._delivery("monthly_batches").drop("recu_le")
-        if MONTH in rows.columns:
-            return rows.where(F.col(MONTH) == self._month) if self._month else rows
-        if not self._month:
-            raise DataError(f"the batch has no {MONTH}: say which month it is for")
-        return rows.withColumn(MONTH, F.lit(self._month))
+        if MONTH not in rows.columns:
+            if not self._month:
+                raise DataError(f"the batch has no {MONTH}: say which month it is for")
+            return rows.withColumn(MONTH, F.lit(self._month))
+        dated = derive(rows, **{MONTH: f"date({MONTH})"})
+        return dated.where(F.col(MONTH) == self._month) if self._month else dated
 
     @cached_property
     def prices(self) -> DataFrame:
@@ -109,6 +110,7 @@ class Portfolio:
         """The accounts of some batches, by default of all, with their inputs rebuilt exactly as for training."""
         return enrichment.rebuilt(cleaning.accounts(self.batches if raw is None else raw), self.prices)
 
+    @cached_property
     def models(self) -> dict[str, ServedModel]:
         """The deployed models by alias."""
         return {row["alias_modele"]: ServedModel.from_record(row) for row in collect_small(self.table("served_models"))}
@@ -117,10 +119,9 @@ class Portfolio:
         """The deployed model behind an alias."""
         if self._registry:
             return ServedModel.from_record(ModelRegistry(Folder(self.spark, str(self._registry))).load(alias))
-        models = self.models()
-        if alias not in models:
+        if alias not in self.models:
             raise DataError(f"no model is served as '{alias}'")
-        return models[alias]
+        return self.models[alias]
 
     def _delivery(self, name: str) -> DataFrame:
         rows = self.table(name)

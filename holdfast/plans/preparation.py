@@ -26,7 +26,7 @@ from holdfast.schema import (
     SUBSCRIBED,
     VALUE,
 )
-from holdfast.session import materialise, together
+from holdfast.session import concurrently, materialise, together
 from holdfast.sources.folders import output_folder
 from holdfast.sources.stored_tables import write_table
 
@@ -45,6 +45,11 @@ EXCLUSIONS = {
     **dict.fromkeys(enrichment.USAGE_RATIOS.keys() - {"taux_activation"}, "constructed, without a measurable gain"),
 }
 
+_REBUILDING = (
+    "column_name string, applicable boolean, missing_before bigint, rebuilt bigint, missing_after bigint, "
+    "max_gap double, rule_error double, median_fill_error double"
+)
+
 
 def silver_accounts(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """One typed row per account of the export, with category labels and its plan's attributes.
@@ -81,7 +86,7 @@ def training_set_build(
     portfolio = Portfolio(spark, data_dir, account_export=export, plan_catalogue=catalogue)
     folder = output_folder(spark, output, "training_set_build")
     raw = cleaning.with_columns_absent_as_null(portfolio.export, EXPORT_COLUMNS)
-    records = materialise(cleaning.records_by_id(raw))
+    records = contract.read_records(raw, EXPORT_COLUMNS)
     found = folder.write_report("contract_findings", contract.findings(portfolio.export, records, EXPORT_COLUMNS))
     folder.write_report("contract", contract.verdicts(found))
     if strict:
@@ -146,41 +151,33 @@ def reconstruction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuilding_quality(priced: DataFrame) -> DataFrame:
     """One row per rebuilding rule. A rule that lacks a column is not ``applicable``, and has no figures."""
     rules = [rule for rule in enrichment.REBUILD_RULES if rule.applies_to(priced)]
-    report = {
-        rule.column: {"column_name": rule.column, "applicable": rule in rules} for rule in enrichment.REBUILD_RULES
-    }
-    if rules:
-        compared = stacked(
-            {rule.column: (rule.column, rule.value) for rule in rules}, "column_name", "observed", "ruled"
-        )
-        pairs = materialise(priced.selectExpr(compared))
-        names = [rule.column for rule in rules]
-        medians = column_medians(pairs, {name: f"IF(column_name = '{name}', observed, NULL)" for name in names})
-        errors = column_medians(
-            pairs,
-            {
-                f"{figure} {name}": f"IF(column_name = '{name}' AND observed > 0, abs({fill} - observed) / observed, NULL)"
-                for name in names
-                for figure, fill in (("rule_error", "ruled"), ("median_fill_error", literal(medians[name])))
-            },
-        )
-        counts = aggregate(
-            pairs,
-            ["column_name"],
-            missing_before="count_if(observed IS NULL)",
-            rebuilt="count_if(observed IS NULL AND ruled IS NOT NULL)",
-            missing_after="count_if(observed IS NULL AND ruled IS NULL)",
-            max_gap="max(abs(ruled - observed))",
-        )
-        counted = {row["column_name"]: row for row in collect_small(counts)}
-        for name in names:
-            report[name] |= counted.get(name, {"missing_before": 0, "rebuilt": 0, "missing_after": 0})
-            report[name] |= {figure: errors[f"{figure} {name}"] for figure in ("rule_error", "median_fill_error")}
-    schema = (
-        "column_name string, applicable boolean, missing_before bigint, rebuilt bigint, missing_after bigint, "
-        "max_gap double, rule_error double, median_fill_error double"
+    compared = (f"struct({rule.column} AS observed, {rule.value} AS ruled) AS {rule.column}" for rule in rules)
+    pairs = materialise(priced.selectExpr(*compared))
+
+    def report(rule: enrichment.RebuildRule) -> dict:
+        figures = _rule_figures(pairs.select(f"{rule.column}.*")) if rule in rules else {}
+        return {"column_name": rule.column, "applicable": rule in rules, **figures}
+
+    return small_frame(priced.sparkSession, concurrently(report, enrichment.REBUILD_RULES), _REBUILDING)
+
+
+def _rule_figures(pairs: DataFrame) -> dict:
+    """From each account's ``observed`` value and the one ``ruled``: the gaps filled, and the errors of both fills."""
+
+    def relative_error(fill: str) -> str:
+        return f"IF(observed > 0, abs({fill} - observed) / observed, NULL)"
+
+    counts = aggregate(
+        pairs,
+        [],
+        missing_before="count_if(observed IS NULL)",
+        rebuilt="count_if(observed IS NULL AND ruled IS NOT NULL)",
+        missing_after="count_if(observed IS NULL AND ruled IS NULL)",
+        max_gap="max(abs(ruled - observed))",
     )
-    return small_frame(priced.sparkSession, report.values(), schema)
+    medians = column_medians(pairs, {"observed": "observed", "rule_error": relative_error("ruled")})
+    median_fill = relative_error(literal(medians.pop("observed")))
+    return counts.first().asDict() | medians | column_medians(pairs, {"median_fill_error": median_fill})
 
 
 def _journal(portfolio: Portfolio, records: DataFrame) -> DataFrame:

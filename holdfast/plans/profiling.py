@@ -100,9 +100,8 @@ def field_dictionary(spark: SparkSession, data_dir: str, *, output: str | None =
 
     declared = _declared(spark).withColumnRenamed("column_name", "field_name")
     dictionary = numeric.unionByName(categories, allowMissingColumns=True).join(declared, "field_name")
-    return (
-        output_folder(spark, output, "field_dictionary").write_report("dictionary", dictionary).select(numeric.columns)
-    )
+    written = output_folder(spark, output, "field_dictionary").write_report("dictionary", dictionary)
+    return written.select(numeric.columns)
 
 
 def export_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,9 +208,8 @@ def structural_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name, cause in PLAUSIBLE_CAUSES.items()
     }
-    shares = Portfolio(spark, data_dir).accounts().selectExpr(
-        stacked(pairs, "column_name", "cause", "missing", "cause_share", "base_share")
-    )
+    accounts = Portfolio(spark, data_dir).accounts()
+    shares = accounts.selectExpr(stacked(pairs, "column_name", "cause", "missing", "cause_share", "base_share"))
     return derive(shares.where("missing > 0"), structural="cause_share > 1.5D * base_share")
 
 

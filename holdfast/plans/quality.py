@@ -165,7 +165,6 @@ def unknown_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _findings(portfolio: Portfolio) -> DataFrame:
     def check(raw: DataFrame, expected: tuple[str, ...]) -> DataFrame:
-        records = materialise(cleaning.records_by_id(cleaning.with_columns_absent_as_null(raw, [ID])))
-        return contract.findings(raw, records, expected)
+        return contract.findings(raw, contract.read_records(raw, expected), expected)
 
     return union_all(concurrently(check, portfolio.deliveries(), (EXPORT_COLUMNS, BATCH_COLUMNS)))

@@ -1,5 +1,6 @@
 """Putting a model into service: its one reading of the test part, its calibration, and its retraining."""
 
+from collections.abc import Mapping
 from dataclasses import asdict
 from datetime import date
 from functools import cached_property
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import policy
 from holdfast.errors import ProtocolError
+from holdfast.functions.sql import array_of
 from holdfast.learning.blocks import Sample
 from holdfast.learning.calibrated import CalibratedModel, calibrate, score_calibrated
 from holdfast.learning.calibration import Isotonic, Sigmoid, fit_isotonics, fit_sigmoids, mapped
@@ -136,26 +138,32 @@ def sealed_scores_readout(
         *(ID, LABEL, VALUE, f"{received(REVENUE)} AS mrr_eur", "proba", "net_value AS valeur_nette_eur", "rang"),
         *("treated AS traite_metier", "protocol AS signale_protocole", *SEGMENT_COLUMNS),
     )
-    factors = strongest_of({name: final.model.contribution(name) for name in INPUTS}, EXPLAINED_FACTORS)
-    listed = derive(ruled.where(f"rang <= {max(capacity, 1)}"), factors=factors)
-    story = f"struct({ID}, rang, proba, factors.variable AS variables, factors.contribution AS contributions)"
-    examples = aggregate(
-        listed,
-        [],
-        first=f"min_by({story}, rang)",
-        last_within_capacity=f"max_by({story}, rang)",
-        first_treated_stayer=f"min_by({story}, IF(treated AND {LABEL} = 0, rang, NULL))",
-    )
-    written, ids, curve, (explained,) = together(
+    written, ids, curve, explained = together(
         lambda: write_table(folder / "scores", with_labels(readout, portfolio.export)),
         lambda: content_fingerprint(scores.select(ID)),
         lambda: collect_small(calibration_bins(scores).where("strategy = 'quantile'").orderBy("bin")),
-        lambda: collect_small(examples),
+        lambda: illustrative_accounts(ruled, capacity, {name: final.model.contribution(name) for name in INPUTS}),
     )
     record.write(test_ids=ids, capacity=capacity, calibration_curve=curve, explained=explained)
     return written.drop(*SEGMENT_COLUMNS)
 
 
+def illustrative_accounts(ruled: DataFrame, capacity: int, contributions: Mapping[str, str]) -> dict[str, dict | None]:
+    """The first account by rank, the last within capacity and the first treated stayer, each with its main factors."""
+    factors = strongest_of(contributions, EXPLAINED_FACTORS)
+    head = derive(ruled.where(f"rang <= {max(capacity, 1)}"), factors=factors).select(
+        ID, "rang", "proba", "treated", LABEL, "factors.variable", "factors.contribution"
+    )
+    listed = sorted(collect_small(head), key=lambda account: account["rang"])
+    return {
+        "first": next(iter(listed), None),
+        "last_within_capacity": next(reversed(listed[:capacity]), None),
+        "first_treated_stayer": next(
+            (account for account in listed if account["treated"] and not account[LABEL]), None
+        ),
+    }
+
+
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each input's worth on the test part: the precision that the final model loses when it is shuffled."""
     final = FinalModel(Portfolio(spark, data_dir))
@@ -163,7 +171,7 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     drops = precision_drops(score_calibrated(variants, [(final.model, Sample())], ["shuffle", "variant"]))
     low, high = bootstrap.INTERVAL
     summary = aggregate(
-        derive(drops, variable=f"array{INPUTS}[variant]"),
+        derive(drops, variable=f"{array_of(INPUTS)}[variant]"),
         ["variable"],
         base_ap="max(base_ap)",
         mean_drop="avg(drop)",
@@ -261,6 +269,6 @@ def _card(study: Study, calibration: str, figures: dict | list) -> dict:
 
 def _publish(folder: Folder, study: Study, model: CalibratedModel, figures: dict, alias: str) -> ServedModel:
     card = _card(study, "one sigmoid", figures)
-    (served,) = model.served(f"risque {card['training']['content'][:8]}", date.today())
+    served = model.deployed(f"risque {card['training']['content'][:8]}", date.today())
     ModelRegistry(folder / "registry").save(SERVED_MODEL, asdict(served), card, alias)
     return served

@@ -9,18 +9,27 @@ from holdfast.plans.portfolio import Portfolio
 from holdfast.schema import ID, LABEL
 from holdfast.session import materialise
 from holdfast.sources.folders import output_folder
+from holdfast.sources.tables import read_table
 
 MAX_RATE_GAP = 0.01
 
 
 def stratified_split(
-    spark: SparkSession, data_dir: str, *, seed: int = policy.SEED, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seed: int = policy.SEED,
+    training: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Set aside a fifth of each churn class as the sealed test part.
 
     Also writes each subset's size and churn rate, and every input's PSI between the subsets.
+    ``training`` may name a table meant for training elsewhere, which is refused if it holds a test account.
     """
     split = _split_inputs(spark, data_dir, seed)
+    if training:
+        sampling.refuse_test_accounts(read_table(spark, training), split)
     subsets = collect_small(aggregate(split, ["subset"], accounts="count(*)", churn_rate=f"avg({LABEL})"))
     rates = [subset["churn_rate"] for subset in subsets]
     rates_agree = max(rates, default=0) - min(rates, default=0) < MAX_RATE_GAP

@@ -5,7 +5,8 @@ WITH delivered AS (
     SELECT source, string_agg(check_name, ',' ORDER BY check_name) AS checks
     FROM data_contract_checks WHERE status = 'blocking' GROUP BY source
 )
-SELECT mois_lot, CASE WHEN checks IS NULL THEN 'ok' ELSE 'blocked' END AS statut, coalesce(checks, '') AS blocking_checks,
+SELECT mois_lot, CASE WHEN checks IS NULL THEN 'ok'
+    ELSE 'blocked' END AS statut, coalesce(checks, '') AS blocking_checks,
     rows_received, count(client_id) AS nb_comptes_scores, count(*) FILTER (a_traiter) AS nb_comptes_a_traiter,
     coalesce(sum(valeur_esperee_eur) FILTER (a_traiter), 0) AS valeur_esperee_totale_eur,
     (SELECT version_modele FROM served_models WHERE alias_modele = 'champion') AS version_modele

@@ -1,3 +1,4 @@
+-- Announced probabilities against observed churn, in ten bins of equal width and ten of equal size.
 WITH placed AS (
     SELECT *, rank() OVER (ORDER BY proba) - 1 AS smaller, count(*) OVER () AS n FROM scored_accounts
 ), binned AS (

@@ -1,3 +1,4 @@
+-- Churn across the quintiles of each numeric input, and whether it moves in one direction.
 SELECT * EXCLUDE (rates),
     CASE WHEN len(rates) < 3 THEN 'undetermined' WHEN rates = list_reverse_sort(rates) THEN 'decreasing'
         WHEN rates = list_sort(rates) THEN 'increasing' ELSE 'non_monotonic' END AS trend

@@ -1,3 +1,4 @@
+-- Gaps, cardinality and a verdict for every column of the raw export; an absent one is wholly missing.
 SELECT column_name, coalesce(sum(copies) FILTER (txt IS NULL), 0)::BIGINT AS missing,
     100 * missing / sum(copies) AS missing_pct, count(DISTINCT cell) FILTER (txt IS NOT NULL) AS distinct_values,
     min(cell) FILTER (txt IS NOT NULL) AS example,

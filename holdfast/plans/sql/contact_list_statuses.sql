@@ -8,7 +8,8 @@ WITH judged AS (
     FROM batch_risks LEFT JOIN contact_cooldown USING (mois_lot, client_id)
 )
 SELECT mois_lot, client_id, rang,
-    coalesce(set_aside, CASE WHEN row_number() OVER (PARTITION BY mois_lot, set_aside ORDER BY rang) <= round(capacity / 0.9)
+    coalesce(set_aside, CASE WHEN row_number() OVER (PARTITION BY mois_lot, set_aside ORDER BY rang)
+        <= round(capacity / 0.9)
         THEN 'selected' ELSE 'reserve' END) AS statut,
     ['Faible', 'Modéré', 'Élevé', 'Très élevé'][1 + (risk >= 0.2)::INT + (risk >= 0.4)::INT + (risk >= 0.6)::INT]
         AS tranche_risque,

@@ -1,3 +1,4 @@
+-- The columns behind every failed contract check, with the number of cells or accounts affected.
 WITH offenders AS (
     SELECT source, 'conversion' AS check_name, column_name FROM cells
     WHERE kind IN ('integer', 'decimal', 'date') AND txt IS NOT NULL AND num IS NULL AND dated IS NULL

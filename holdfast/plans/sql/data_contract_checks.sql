@@ -1,3 +1,4 @@
+-- The data contract's status per delivery and check.
 WITH checks AS (
     SELECT source,
         unnest(['conversion', 'unique_id', 'ranges', 'invariants', 'weekday', 'missing', 'target']) AS check_name

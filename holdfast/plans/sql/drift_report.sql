@@ -1,3 +1,4 @@
+-- How far every input of every batch has moved from the labelled accounts: PSI and the exact KS test.
 WITH batches AS (
     SELECT DISTINCT mois_lot, variable FROM input_cells WHERE source <> 'export'
 ), steps AS (
@@ -13,5 +14,6 @@ WITH batches AS (
 )
 SELECT mois_lot, variable, psi, coalesce(psi > 0.25, false) AS alert, ks,
     round(CASE WHEN scaled < 0.05 THEN 1
-        ELSE 2 * list_sum(list_transform(range(1, 200), lambda k: (-1) ^ (k - 1) * exp(-2 * (k * scaled) ^ 2))) END, 4) AS ks_p
+        ELSE 2 * list_sum(list_transform(range(1, 200), lambda k: (-1) ^ (k - 1) * exp(-2 * (k * scaled) ^ 2))) END, 4)
+            AS ks_p
 FROM batches LEFT JOIN stability_indexes USING (mois_lot, variable) LEFT JOIN tests USING (mois_lot, variable)

@@ -1,5 +1,7 @@
+-- The cleaned export in one row: its size, incompleteness, heavy tails and the balance of the target.
 WITH per_column AS (
-    SELECT column_name, count(*) AS size, count(*) - count(shown) AS gaps, abs(avg(num) / nullif(median(num), 0)) AS skew,
+    SELECT column_name, count(*) AS size, count(*) - count(shown) AS gaps,
+        abs(avg(num) / nullif(median(num), 0)) AS skew,
         count(*) FILTER (outcome = 1) AS ones, count(*) FILTER (outcome = 0) AS zeros
     FROM account_cells WHERE source = 'export' GROUP BY column_name
 )

@@ -1,8 +1,10 @@
+-- Learn gap filling, scaling and indicators from the labelled accounts, save them, and encode every batch.
 WITH learning AS (
     SELECT *, median(num) OVER (PARTITION BY variable) AS fill, count(*) OVER (PARTITION BY variable) AS size
     FROM input_cells WHERE source = 'export'
 ), scales AS (
-    SELECT variable, fill, avg(coalesce(num, fill)) AS centre, coalesce(nullif(stddev_pop(coalesce(num, fill)), 0), 1) AS scale
+    SELECT variable, fill, avg(coalesce(num, fill)) AS centre,
+        coalesce(nullif(stddev_pop(coalesce(num, fill)), 0), 1) AS scale
     FROM learning GROUP BY ALL
 ), indicators AS (
     SELECT variable, coalesce(category, '<manquant>') AS seen,

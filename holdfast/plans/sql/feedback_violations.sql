@@ -1,3 +1,4 @@
+-- The values that get a month's feedback rejected, by column, to be sent back to the CRM team.
 SELECT mois_liste, column_name, value, count(*) AS row_count
 FROM (
     SELECT mois_liste, unnest(['groupe', 'resultat_3_mois', 'motif']) AS column_name,

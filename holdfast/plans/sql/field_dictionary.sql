@@ -1,3 +1,4 @@
+-- The figures of the scoring service's data dictionary: ranges, categories, gaps and fill values.
 WITH fields AS (
     SELECT column_name AS field_name, CASE WHEN kind = 'category' THEN shown ELSE '' END AS category, shown, num,
         avg((shown IS NULL)::INT) OVER (PARTITION BY column_name) AS missing_share

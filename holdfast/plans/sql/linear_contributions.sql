@@ -1,3 +1,4 @@
+-- Every batch account's log-odds, broken down exactly into one contribution per variable.
 SELECT parts.*, log_odds, risk AS proba_churn
 FROM (
     FROM (SELECT mois_lot, client_id, variable, contribution FROM contributions WHERE alias_modele = 'champion')

@@ -1,3 +1,4 @@
+-- Warn where a variable arrives empty more than twice as often as in training.
 WITH shares AS (
     SELECT mois_lot, variable, count(*) FILTER (was_null) / count(*) AS share FROM input_cells GROUP BY ALL
 )

@@ -1,3 +1,4 @@
+-- The shape of every numeric column, its Tukey fences and the weight of the values beyond them.
 WITH known AS (
     SELECT column_name AS variable, num FROM account_cells WHERE source = 'export' AND num IS NOT NULL
 ), shapes AS (

@@ -1,3 +1,4 @@
+-- The confusion matrix, precision and recall at 0.5, at the top tenth and under the business rule.
 SELECT operating_point,
     count(*) FILTER (flag AND churn = 1) AS tp, count(*) FILTER (flag AND churn = 0) AS fp,
     count(*) FILTER (NOT flag AND churn = 1) AS fn, count(*) FILTER (NOT flag AND churn = 0) AS tn,

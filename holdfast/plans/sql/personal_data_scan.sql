@@ -1,5 +1,7 @@
+-- Per delivery, the share of comments with an e-mail address, a phone number, a name or a link.
 WITH comments AS (
-    SELECT source, CASE WHEN txt IS NULL THEN 0 ELSE copies END AS copies, unnest(['email', 'phone', 'name', 'url']) AS kind,
+    SELECT source, CASE WHEN txt IS NULL THEN 0
+        ELSE copies END AS copies, unnest(['email', 'phone', 'name', 'url']) AS kind,
         unnest([
             regexp_matches(txt, '[\pL\pN_.\-]+@[\pL\pN_.\-]+\.[\pL\pN_]{2,}'),
             regexp_matches(txt, '(?:\+33|0)[\s\pZ]?[1-9](?:[\s\pZ.\-]?\p{Nd}{2}){4}'),

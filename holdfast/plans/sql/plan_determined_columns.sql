@@ -1,3 +1,4 @@
+-- Which columns take a single value per plan, and so add nothing to it.
 SELECT column_name, max(n) AS max_values_per_plan, max(n) = 1 AS determined
 FROM (
     SELECT column_name, count(DISTINCT cell) AS n

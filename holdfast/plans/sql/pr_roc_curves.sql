@@ -1,3 +1,4 @@
+-- Every point of the precision-recall and ROC curves: one per distinct score.
 SELECT threshold, tp, fp, tp / (tp + fp) AS precision, tp / nullif(max(tp) OVER (), 0) AS recall,
     fp / nullif(max(fp) OVER (), 0) AS false_positive_rate
 FROM (

@@ -1,3 +1,4 @@
+-- Average precision by month and model version, on accounts whose outcome no contact has changed.
 WITH placed AS (
     SELECT *, avg(gone::INT) OVER (PARTITION BY mois_liste, version_modele ORDER BY proba_churn DESC) AS precision_here
     FROM current_entries JOIN stored_scores USING (client_id, mois_liste) WHERE known AND groupe <> 'contact'

@@ -1,3 +1,4 @@
+-- The protocol's six ranking and calibration metrics, exactly.
 WITH placed AS (
     SELECT *, row_number() OVER (ORDER BY proba DESC, client_id) <= ceil(count(*) OVER () / 10) AS on_top,
         avg(churn) OVER (ORDER BY proba DESC) AS precision_here,

@@ -1,3 +1,4 @@
+-- What cleaning has to repair in each delivery: per column and defect, the number of raw cells that have it.
 WITH judged AS (
     SELECT cells.source, cells.column_name, cell, copies,
         unnest(['padded', 'null marker', 'decorated number', 'date not ISO', 'other spelling']) AS defect,

@@ -1,3 +1,4 @@
+-- The accounts without holes, for reporting tools; never for training.
 WITH own AS (
     SELECT *, count(shown) OVER (PARTITION BY column_name, shown) AS frequency
     FROM account_cells WHERE source = 'export'
@@ -20,7 +21,8 @@ SELECT client_id, try_cast(t['date_souscription'] AS DATE) AS date_souscription,
     n['fonctionnalites_utilisees'] AS fonctionnalites_utilisees, n['nb_integrations'] AS nb_integrations,
     n['derniere_connexion_jours'] AS derniere_connexion_jours, n['tickets_support_90j'] AS tickets_support_90j,
     n['delai_reponse_support_h'] AS delai_reponse_support_h, n['csat'] AS csat,
-    n['retards_paiement_12m'] AS retards_paiement_12m, n['revenu_mensuel_recurrent_eur'] AS revenu_mensuel_recurrent_eur,
+    n['retards_paiement_12m'] AS retards_paiement_12m,
+    n['revenu_mensuel_recurrent_eur'] AS revenu_mensuel_recurrent_eur,
     t['couleur_theme_interface'] AS couleur_theme_interface, t['code_datacenter'] AS code_datacenter,
     t['groupe_experimentation'] AS groupe_experimentation, t['commentaire_csm'] AS commentaire_csm,
     n['sante_compte_fin_periode'] AS sante_compte_fin_periode, n['valeur_vie_client_eur'] AS valeur_vie_client_eur,

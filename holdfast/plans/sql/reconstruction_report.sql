@@ -1,3 +1,4 @@
+-- How many gaps each rebuilding rule fills, and its error against the median's where the truth is known.
 WITH pairs AS (
     SELECT unnest(['revenu_mensuel_recurrent_eur', 'taux_adoption_pct']) AS column_name,
         unnest([revenu_mensuel_recurrent_eur, taux_adoption_pct]) AS observed,

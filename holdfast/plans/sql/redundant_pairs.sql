@@ -1,3 +1,4 @@
+-- The pairs of numeric columns that say nearly the same thing, exact and rescaled copies included.
 WITH numbers AS (
     SELECT client_id, column_name, num FROM account_cells
     WHERE source = 'export' AND kind IN ('integer', 'decimal') AND column_name <> 'churn'

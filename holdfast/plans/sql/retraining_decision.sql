@@ -1,10 +1,13 @@
+-- Whether to retrain in each month, on schedule or after confirmed drift, and on how many rows.
 WITH reviewed AS (
     SELECT mois_lot,
-        datediff('month', (SELECT date_entrainement FROM served_models WHERE alias_modele = 'champion'), mois_lot)::INTEGER
+        datediff('month', (SELECT date_entrainement FROM served_models WHERE alias_modele = 'champion'),
+            mois_lot)::INTEGER
             AS months_elapsed,
         coalesce(string_agg(DISTINCT indicateur, ',' ORDER BY indicateur) FILTER (qualification = 'dérive réelle'), '')
             AS real_drift,
-        coalesce(string_agg(DISTINCT indicateur, ',' ORDER BY indicateur) FILTER (qualification = 'incident de collecte'), '')
+        coalesce(string_agg(DISTINCT indicateur, ','
+        ORDER BY indicateur) FILTER (qualification = 'incident de collecte'), '')
             AS incidents
     FROM (SELECT DISTINCT mois_lot FROM monthly_batches) LEFT JOIN alert_reviews ON mois = mois_lot GROUP BY mois_lot
 )

@@ -1,3 +1,4 @@
+-- Where the outcomes go before a retraining: out of the window, contacted, unknown, or kept.
 WITH dated AS (
     SELECT *, mois_liste >= max(mois_liste) OVER () - INTERVAL 9 MONTH AS recent FROM current_entries
 )

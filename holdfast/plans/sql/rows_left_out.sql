@@ -1,6 +1,8 @@
+-- The raw export rows that give no labelled account, each with its reason and without its comment.
 WITH keyed AS (
     SELECT account_export.* EXCLUDE (commentaire_csm), txt AS id
-    FROM account_export LEFT JOIN (SELECT DISTINCT cell, txt FROM cells WHERE column_name = 'client_id') ON cell = client_id
+    FROM account_export LEFT JOIN (SELECT DISTINCT cell, txt FROM cells WHERE column_name = 'client_id')
+        ON cell = client_id
 )
 SELECT * EXCLUDE (id),
     CASE WHEN id IS NULL THEN 'no id'

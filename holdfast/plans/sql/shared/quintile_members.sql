@@ -10,5 +10,6 @@ WITH known AS (
 SELECT client_id, outcome, variable,
     greatest(len(list_filter(edges, lambda edge: edge < num)), 1)::INTEGER AS bucket,
     edges[bucket] AS lower_edge, edges[bucket + 1] AS upper_edge
-FROM known JOIN (SELECT variable, list_sort(list_distinct(list(edge))) AS edges FROM quintiles GROUP BY ALL) USING (variable)
+FROM known JOIN (SELECT variable, list_sort(list_distinct(list(edge))) AS edges FROM quintiles GROUP BY ALL)
+    USING (variable)
 WHERE len(edges) > 1

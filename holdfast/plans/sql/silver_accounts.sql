@@ -1,4 +1,6 @@
-SELECT client_id, date_souscription::DATE AS date_souscription, jour_souscription, secteur, pays, taille_entreprise, plan,
+-- One typed row per account of the export, with category labels and its plan's attributes.
+SELECT client_id, date_souscription::DATE AS date_souscription, jour_souscription, secteur, pays, taille_entreprise,
+    plan,
     anciennete_mois::BIGINT AS anciennete_mois, sieges_souscrits::BIGINT AS sieges_souscrits,
     utilisateurs_actifs::BIGINT AS utilisateurs_actifs, taux_adoption_pct, connexions_30j::BIGINT AS connexions_30j,
     heures_usage_30j, fonctionnalites_total::BIGINT AS fonctionnalites_total,

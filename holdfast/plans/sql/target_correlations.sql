@@ -1,3 +1,4 @@
+-- Each numeric column's correlation with churn, flagging those too strong to be honest.
 SELECT column_name AS variable, count(*) AS n, corr(num, outcome) AS correlation,
     CASE WHEN correlation > 0 THEN 'raises' ELSE 'lowers' END AS direction, abs(correlation) >= 0.1 AS notable,
     abs(correlation) >= 0.8 AS suspected_leak,

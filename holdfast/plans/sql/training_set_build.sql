@@ -1,3 +1,4 @@
+-- Build the gold table: one row per labelled account with its 18 inputs.
 SELECT client_id, jour_souscription, secteur, taille_entreprise, plan, anciennete_mois, sieges_souscrits,
     utilisateurs_actifs, coalesce(taux_adoption_pct, ruled_adoption) AS taux_adoption_pct, connexions_30j,
     heures_usage_30j, fonctionnalites_utilisees, nb_integrations, derniere_connexion_jours, tickets_support_90j,

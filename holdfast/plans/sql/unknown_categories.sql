@@ -1,3 +1,4 @@
+-- The categories of each batch that no labelled account has. They are watched, and never block.
 SELECT mois_lot, column_name AS variable, shown AS category, count(*) AS accounts, count(*) / max(size) AS share,
     'watch' AS status
 FROM (SELECT *, count(*) OVER (PARTITION BY source, column_name) AS size FROM account_cells) AS batch

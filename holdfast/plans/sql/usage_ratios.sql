@@ -1,3 +1,4 @@
+-- Each account's usage ratios, and a flag for the accounts that are paid for but unused.
 SELECT client_id, (utilisateurs_actifs = 0)::INTEGER AS compte_sans_utilisateur_actif,
     utilisateurs_actifs / nullif(sieges_souscrits, 0) AS taux_activation,
     fonctionnalites_utilisees / nullif(fonctionnalites_total, 0) AS taux_couverture_fonc,

@@ -1,3 +1,4 @@
+-- The share of revenue and of lifetime value held by the largest 1%, 2%, ... 100% of the accounts.
 SELECT variable, top_pct::INTEGER AS top_pct, len(sorted) * top_pct // 100 AS accounts,
     coalesce(list_sum(sorted[:accounts]), 0) AS amount, amount / nullif(list_sum(sorted), 0) AS share
 FROM (

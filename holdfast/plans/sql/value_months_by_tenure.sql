@@ -1,3 +1,4 @@
+-- Lifetime value in months of revenue, for stayers and leavers in each quintile of tenure.
 SELECT bucket, lower_edge, upper_edge,
     count(worth) FILTER (outcome = 0) AS stayers, count(worth) FILTER (outcome = 1) AS leavers,
     median(worth) FILTER (outcome = 0) AS stayer_months, median(worth) FILTER (outcome = 1) AS leaver_months

@@ -15,7 +15,7 @@ from holdfast import policy
 from holdfast.functions.sql import literal, utc_day
 from holdfast.operators import drift, requests
 from holdfast.operators.enrichment import received
-from holdfast.operators.frames import aggregate, derive, distinct_values, task_count
+from holdfast.operators.frames import aggregate, derive, distinct_values
 from holdfast.operators.outcomes import latest
 from holdfast.plans.portfolio import Portfolio
 from holdfast.schema import ID, INPUTS
@@ -103,7 +103,7 @@ def current_risk_stream(
     portfolio, folder = Portfolio(spark, data_dir), output_folder(spark, output, "current_risk_stream")
     model = portfolio.model()
     if not folder.exists("layout.json"):
-        folder.write_json("layout.json", {"buckets": task_count(spark)})
+        folder.write_json("layout.json", {"buckets": spark.sparkContext.defaultParallelism})
     bucket = f"pmod(hash({ID}), {folder.read_json('layout.json')['buckets']})"
     risks, accounts = StoredTable(folder / "requests", part=_WEEK), StoredTable(folder / "accounts", part=bucket)
 

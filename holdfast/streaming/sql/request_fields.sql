@@ -13,6 +13,7 @@ WITH fields AS (
 SELECT request_id, variable, kind, num,
     CASE WHEN kind = 'category' AND trimmed NOT IN ('', 'NA', 'N/A', 'nan', 'NaN', 'NULL', 'null', 'None')
         THEN lower(trimmed) END AS category,
-    bool_and(CASE WHEN txt IS NULL THEN variable <> 'valeur_vie_client_eur' WHEN kind = 'category' THEN json_kind = 'VARCHAR'
+    bool_and(CASE WHEN txt IS NULL THEN variable <> 'valeur_vie_client_eur'
+        WHEN kind = 'category' THEN json_kind = 'VARCHAR'
         ELSE num IS NOT NULL AND (kind = 'decimal' OR num = floor(num)) END) OVER (PARTITION BY request_id) AS accepted
 FROM typed

@@ -78,7 +78,8 @@ def test_numbers_follow_the_rule_on_random_text(spark):
 
 
 def test_a_missing_cell_is_not_lost(spark):
-    lost = evaluated(spark, [None, " ", "NA", "4", " quatre "], f"{cells.lost_each(['written'], 'integer')}[0]")
+    outcomes = cells.lost_each(["written"], cells.read_each(["written"], "integer"))
+    lost = evaluated(spark, [None, " ", "NA", "4", " quatre "], f"{outcomes}[0]")
     assert lost == {None: None, " ": None, "NA": None, "4": None, " quatre ": "quatre"}
 
 

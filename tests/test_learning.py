@@ -13,7 +13,7 @@ from holdfast.learning import trees
 from holdfast.learning.blocks import Sample, sigmoid
 from holdfast.learning.calibrated import calibrate, score_calibrated
 from holdfast.learning.calibration import fit_isotonics, fit_sigmoids
-from holdfast.learning.encoding import RARE, Encoding
+from holdfast.learning.encoding import RARE, Encoding, Fit
 from holdfast.learning.ensembles import Boosted, Forest, fit_ensembles
 from holdfast.learning.linear import MIN_FOLLOWERS, Logistic, Ridge
 from holdfast.learning.saved import load_model, save_model
@@ -117,7 +117,7 @@ def test_ridge_matches_the_normal_equations(study, rows):
 
 def test_contributions_add_up_to_the_log_odds(study):
     (model,) = calibrate(study, Logistic(variables=VARIABLES), [WHOLE], ["served"])["served"]
-    (served,) = model.served("v1", date(2026, 1, 1))
+    served = model.deployed("v1", date(2026, 1, 1))
     log_odds = " + ".join([str(served.base), *map(served.contribution, VARIABLES)])
     deployed = study.table.selectExpr("client_id", f"{served.risk(f'({log_odds})')} AS proba")
     assert_same_rows(pandas(score_calibrated(study.table, [(model, Sample())], ["client_id"])), pandas(deployed))
@@ -164,7 +164,7 @@ def test_isotonic_maps_match_the_max_min_formula(spark, held_out_scores):
     ids=["forest", "forest on many shards", "boosted", "forest by Spark ML", "boosted by Spark ML"],
 )
 def test_trees_come_close_to_the_true_risk_and_explain_themselves(study, rows, learner, shard_rows):
-    fitted = fit_ensembles(study.table, [(learner, LEARNING, *study.encodings([LEARNING]))], shard_rows)
+    fitted = fit_ensembles(study.table, [Fit(learner, LEARNING, *study.encodings([LEARNING]))], shard_rows)
     scores = pandas(fitted.score(study.table, [(0, HELD_OUT)], ["client_id", "risk"]))
     assert len(scores) == len(rows) // 4
     assert roc_auc(scores.target, scores.proba) > roc_auc(scores.target, scores.risk) - 0.05

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from holdfast.errors import DataError
-from holdfast.plans import decisions, monitoring
+from holdfast.plans import decisions, ingestion, monitoring
 from holdfast.plans.monthly_run import latest_scores, monthly_batch_scoring, with_retries
 from holdfast.schema import BATCH_COLUMNS
 from holdfast.sources.csv_files import write_csv
@@ -55,7 +55,10 @@ def test_a_stop_between_storing_and_recording_is_repaired_by_a_restart(
 
     scores = monthly_batch_scoring(spark, small_tables, output=folder.path)
     assert_same_rows(pandas(scores), stated("monthly_batch_scoring", small_tables))
-    assert_same_rows(pandas(Ledger(folder / "executions").read()), stated("batch_executions", small_tables))
+    executions = pandas(Ledger(folder / "executions").read())
+    assert_same_rows(executions, stated("batch_executions", small_tables))
+    delivered = pandas(ingestion.delivery_fingerprints(spark, small_tables).where("source <> 'export'"))
+    assert sorted(executions.empreinte_donnees) == sorted(delivered.content_fingerprint)
 
     files = sorted(tmp_path.rglob("*"))
     monthly_batch_scoring(spark, small_tables, output=folder.path)

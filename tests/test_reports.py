@@ -8,7 +8,7 @@ import pytest
 from holdfast.errors import DataError
 from holdfast.operators import cleaning
 from holdfast.operators.frames import small_frame
-from holdfast.plans import evaluation, exploration, monitoring, outcomes, profiling, splits
+from holdfast.plans import evaluation, exploration, monitoring, outcomes, profiling, release, splits
 from holdfast.plans.portfolio import Portfolio
 from holdfast.schema import INPUTS, NUMERIC_INPUTS, REVENUE, VALUE
 from holdfast.sources.csv_files import write_csv
@@ -146,3 +146,14 @@ def test_the_quarterly_review_notices_a_neglected_country(spark, small_tables, t
     assert [name for name, row in review.items() if row["triggered"]] == ["segment_recall"]
     assert 0 < review["retention"]["low"] < 2 / 3 < review["retention"]["high"]
     assert [alert["indicator"] for alert in read_json(tmp_path / "alerts.json")["rows"]] == ["segment_recall"]
+
+
+def test_a_list_without_a_treated_stayer_has_no_such_example(spark):
+    columns = "client_id string, rang bigint, proba double, treated boolean, churn int"
+    ruled = small_frame(spark, [("A", 1, 0.9, True, 1), ("B", 2, 0.1, False, 0), ("C", 3, 0.1, False, 0)], columns)
+    examples = release.illustrative_accounts(ruled, 2, {"csat": "-proba", "plan": "0.5D"})
+    assert [example and example["variable"] for example in examples.values()] == [
+        ["csat", "plan"],
+        ["plan", "csat"],
+        None,
+    ]

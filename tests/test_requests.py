@@ -22,6 +22,9 @@ REJECTIONS = {
     body(): None,
     body(csat="4", heures_usage_30j="12.5", nb_integrations=3.0, secteur=None, other=[{}]): None,
     '{"valeur_vie_client_eur": 1e3}': None,
+    '{"note": 1, "note": 2, "valeur_vie_client_eur": 5}': None,
+    '{"valeur_vie_client_eur": NaN}': NO_OBJECT,
+    '{"valeur_vie_client_eur": 1e999}': f"{VALUE} is wrongly typed",
     None: NO_OBJECT,
     "": NO_OBJECT,
     "null": NO_OBJECT,

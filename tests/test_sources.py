@@ -8,9 +8,9 @@ import pytest
 from holdfast.errors import DataError, IntegrityError
 from holdfast.operators.fingerprints import content_fingerprint
 from holdfast.operators.frames import derive, small_frame
+from holdfast.plans.ingestion import bronze_ingest, source_manifest
 from holdfast.schema import BATCH_COLUMNS
 from holdfast.sources import manifests
-from holdfast.sources.bronze import ingest_deliveries
 from holdfast.sources.csv_files import read_text_csv, write_csv
 from holdfast.sources.folders import Folder
 from holdfast.sources.registry import CHAMPION, PREVIOUS, ModelRegistry
@@ -55,8 +55,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
 def test_a_month_delivered_again_replaces_only_that_month(spark, tmp_path):
     for path, name in (("first/2026-01", "A"), ("first/2026-02", "B"), ("second/2026-02", "C")):
         write_csv(raw_frame(spark, [account(name)]).select(*BATCH_COLUMNS), str(tmp_path / path))
-    ingest_deliveries(spark, tmp_path / "first", tmp_path / "bronze")
-    bronze = ingest_deliveries(spark, tmp_path / "second", tmp_path / "bronze")
+    bronze_ingest(spark, tmp_path / "first", output=tmp_path / "bronze")
+    bronze = bronze_ingest(spark, tmp_path / "second", output=tmp_path / "bronze")
     assert dict(bronze.select("client_id", "mois_lot").collect()) == {"A": date(2026, 1, 1), "C": date(2026, 2, 1)}
 
 
@@ -92,7 +92,7 @@ def test_a_manifest_notices_changed_and_missing_files(spark, tmp_path):
         manifests.record_sources(spark, tmp_path / "source", manifest, version) for version in ("v1", "v1", "v2")
     ]
     assert written == [True, False, True]
-    checked = by_key(manifests.check_sources(spark, tmp_path / "copy", manifest), "path")
+    checked = by_key(source_manifest(spark, tmp_path / "copy", manifest=manifest), "path")
     assert {path: (row["present"], row["conform"]) for path, row in checked.items()} == {
         "a.csv": (True, True),
         "sub/b é.csv": (True, False),
