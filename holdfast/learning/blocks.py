@@ -26,6 +26,13 @@ class Sample:
 
 UNLABELLED = Sample(target="0")
 
+# What fitted models are asked: for each request, the number of a member and the sample that it scores.
+Requests = Sequence[tuple[int, Sample]]
+
+# Before a variable's name: the column with another row's value of it, and the score that this value gives.
+DONOR = "donor_"
+SWAPPED = "swapped_"
+
 
 class View:
     """The variables and the sample expressions that a kernel reads.
@@ -127,15 +134,25 @@ def answers(
     return pa.record_batch({**kept, "request": np.full(len(rows), request, np.int32), "target": target, **outputs})
 
 
-def score(table: DataFrame, requests: Sequence[tuple[Model, Sample]], keep: Sequence[str] = ()) -> DataFrame:
-    """Let each model score its sample, all in one pass: ``request``, ``target``, ``proba`` and the kept columns."""
+def score(
+    table: DataFrame,
+    requests: Sequence[tuple[Model, Sample]],
+    keep: Sequence[str] = (),
+    outputs: Sequence[str] = ("proba",),
+) -> DataFrame:
+    """Let each model score its sample, all in one pass: ``request``, ``target``, ``proba`` and the kept columns.
+
+    Models that predict several lines of scores need a name for each in ``outputs``.
+    """
     view = View((name for model, _ in requests for name in model.variables), (sample for _, sample in requests), keep)
 
+    def answer(block: Block, number: int) -> pa.RecordBatch:
+        model, sample = requests[number]
+        lines = np.atleast_2d(model.predict(block, block.members(sample)[0]))
+        return answers(block, number, sample, keep, dict(zip(outputs, lines, strict=True)))
+
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in map(view.block, batches):
-            yield pa.concat_batches(
-                answers(block, number, sample, keep, {"proba": model.predict(block, block.members(sample)[0])})
-                for number, (model, sample) in enumerate(requests)
-            )
+            yield pa.concat_batches(answer(block, number) for number in range(len(requests)))
 
-    return view.of(table).mapInArrow(scores, answer_schema(table, keep, ["proba"]))
+    return view.of(table).mapInArrow(scores, answer_schema(table, keep, outputs))

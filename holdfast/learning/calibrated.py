@@ -34,6 +34,11 @@ class CalibratedModel:
         members = self.fitted.members
         return np.mean([curve(members[member].margin(block, rows)) for member, curve in self.copies], axis=0)
 
+    def score_swapped(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Under linear copies, for rows that have a donor: ``proba``, and a ``swapped_<variable>`` per variable."""
+        swapping = CalibratedModel(self.fitted.swapping(), self.copies)
+        return blocks.score(table, [(swapping, Sample())], keep, self.fitted.members[0].encoding.swap_outputs)
+
     def contribution(self, variable: str) -> str:
         """In SQL: a variable's exact contribution to the log-odds, averaged over linear copies."""
         each = (self.fitted.members[member].contribution(variable) for member, _ in self.copies)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.errors import TooLargeError
 from holdfast.functions.sql import literal, one_of
-from holdfast.learning.blocks import Block, Sample, View
+from holdfast.learning.blocks import SWAPPED, Block, Sample, View
 from holdfast.operators.frames import aggregate, collect_small
 from holdfast.operators.passes import summed
 from holdfast.operators.quantiles import MEDIAN, distribution, quantile
@@ -59,6 +59,16 @@ class Encoding:
         ]
         return {column: place for place, column in enumerate(names)}
 
+    @property
+    def owners(self) -> list[int]:
+        """For each column, the place of its variable among ``variables``."""
+        return [self.variables.index(name) for name, _ in self.columns]
+
+    @property
+    def swap_outputs(self) -> list[str]:
+        """The names of a row's scores with each variable taken from its donor, and with none."""
+        return [*(SWAPPED + name for name in self.variables), "proba"]
+
     def only(self, variables: Sequence[str]) -> "Encoding":
         """The encoding of some of the variables."""
         numeric = {name: learnt for name, learnt in self.numeric.items() if name in variables}
@@ -70,14 +80,17 @@ class Encoding:
         """The weights of a stayer and of a churner that give both classes the same total."""
         return self.rows / max(2 * (self.rows - self.target_sum), 1), self.rows / max(2 * self.target_sum, 1)
 
-    def matrix(self, block: Block, rows: np.ndarray) -> np.ndarray:
-        """The design matrix of some rows: one line per column, and a last line of ones."""
+    def matrix(self, block: Block, rows: np.ndarray, prefix: str = "") -> np.ndarray:
+        """The design matrix of some rows: one line per column, and a last line of ones.
+
+        Each variable is read from the column of its name, after the ``prefix``.
+        """
         design = np.zeros((len(self.columns) + 1, len(rows)))
         for line, (name, (fill, mean, deviation)) in zip(design, self.numeric.items(), strict=False):
-            values = block.numbers(name)[rows]
+            values = block.numbers(prefix + name)[rows]
             line[:] = (np.where(np.isnan(values), fill, values) - mean) / deviation
         for name, indicator in self.indicators.items():
-            categories, index = block.categories(name)
+            categories, index = block.categories(prefix + name)
             # A category never seen points at the last line, and so sets no indicator.
             lines = np.array([self.columns.get((name, indicator.get(category)), -1) for category in categories], int)
             design[lines[index[rows]], np.arange(len(rows))] = 1

@@ -1,172 +1,66 @@
-"""Random forests and gradient-boosted trees, trained many at a time on shards of the rows.
+"""Scoring and explaining with fitted tree ensembles.
 
-Spark deals the rows at random into shards of bounded size, and each task learns from one shard only:
-a forest's trees are divided among the shards (Chawla et al., 2004), and boosted models are averaged
-over them. Every row is used, and a study of hundreds of ensembles takes one shuffle. A table that would
-need more shards than an ensemble can have goes to Spark ML's level-wise learners instead. Either way
-the trees stay in a DataFrame, and meet the rows to score in a cogroup.
+The trees stay in a DataFrame, and meet the rows to score in a cogroup. They are never collected or broadcast.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast import policy
-from holdfast.functions.hashing import draw
-from holdfast.functions.sql import array_of, literal
+from holdfast.functions.sql import array_of
 from holdfast.learning import trees
-from holdfast.learning.blocks import Sample, View, answer_schema, answers, sigmoid
-from holdfast.learning.encoding import Encoding, Fit, view_for
-from holdfast.operators.frames import derive, over_all_cores, small_frame, union_all
-from holdfast.schema import ID, INPUTS
-from holdfast.session import concurrently, materialise
-from holdfast.sources.folders import output_folder
+from holdfast.learning.blocks import DONOR, Block, Requests, Sample, View, answer_schema, answers
+from holdfast.learning.encoding import Encoding
+from holdfast.learning.tree_learners import Boosted, Forest
+from holdfast.operators.frames import derive, over_all_cores, small_frame
+from holdfast.schema import ID
 
-# The rows of a shard: the most that a task may hold, enough for trees to lose no precision, and the fewest.
-SHARD_ROWS = 100_000
-AMPLE_ROWS = 10_000
-MIN_SHARD_ROWS = 100
 # The rows scored against one copy of an ensemble's trees, and how many of them are encoded at a time.
 CHUNK_ROWS = 500_000
 BATCH_ROWS = 10_000
-# Spark ML keeps a whole ensemble in memory, so on a very large table trees cannot grow without limit.
-LARGE_TABLE_DEPTH = 14
-_PIECES = "fit int, nodes binary"
 
 
-@dataclass(frozen=True)
-class Forest:
-    """A random forest of bootstrapped trees. A regression forest tries every variable at each split."""
-
-    trees: int = 300
-    depth: int | None = None
-    min_leaf: int = 5
-    balanced: bool = True
-    regression: bool = False
-    variables: tuple[str, ...] = INPUTS
-    seed: int = policy.SEED
-
-    def shard_range(self, rows: float) -> tuple[int, int]:
-        """The preferred and the greatest number of shards. Every shard must grow at least one tree."""
-        return min(32, 2 + int(rows // AMPLE_ROWS)), self.trees
-
-    def class_weights(self, encoding: Encoding) -> tuple[float, float]:
-        """The weights of a row whose target is 0, and of any other."""
-        return encoding.balanced_weights() if self.balanced else (1.0, 1.0)
-
-    def grow(
-        self, encoding: Encoding, design: np.ndarray, target: np.ndarray, weight: np.ndarray, shard: int, shards: int
-    ) -> np.ndarray:
-        """One shard's share of the trees."""
-        random, binned, size = np.random.default_rng([self.seed, shard]), trees.Binned(encoding, design), len(target)
-        width = len(self.variables)
-        limits = trees.Limits(self.depth, width if self.regression else round(math.sqrt(width)), self.min_leaf)
-        numbers, groups = np.arange(shard, self.trees, shards), []
-        for some in np.array_split(numbers, min(len(numbers), math.ceil(len(numbers) * size / trees.CACHE_CELLS))):
-            drawn = random.integers(size, size=(len(some), size)) + size * np.arange(len(some))[:, None]
-            copies = np.bincount(drawn.ravel())
-            tree, row = np.divmod(np.flatnonzero(copies), size)
-            weights = copies[copies > 0] * weight[row]
-            groups.append(trees.grow(binned, tree, row, weights * target[row], weights, limits, random))
-            groups[-1]["tree"][: len(some)] = some
-        return trees.joined(groups)
-
-    def grow_distributed(self, rows: DataFrame) -> tuple[object, list[float]]:
-        """A Spark ML model and the factor of each tree. On 0/1 targets variance splits like Gini."""
-        forest = RandomForestRegressor(
-            numTrees=self.trees,
-            maxDepth=min(self.depth or LARGE_TABLE_DEPTH, LARGE_TABLE_DEPTH),
-            minInstancesPerNode=self.min_leaf,
-            featureSubsetStrategy="all" if self.regression else "sqrt",
-            weightCol="weight",
-            seed=self.seed,
-        )
-        return forest.fit(rows), [1.0] * self.trees
-
-    def voters(self, numbers: np.ndarray) -> int:
-        """What the summed leaf values are divided by."""
-        return len(numbers)
-
-    def link(self, margin: np.ndarray) -> np.ndarray:
-        """The prediction for a mean leaf value."""
-        return margin
-
-
-@dataclass(frozen=True)
-class Boosted:
-    """Newton-boosted trees under log loss. Churners weigh stayers / churners, so the prior log-odds are 0."""
-
-    trees: int = 300
-    depth: int = 4
-    min_leaf_weight: float = 1
-    rate: float = 0.05
-    subsample: float = 0.8
-    variables: tuple[str, ...] = INPUTS
-    seed: int = policy.SEED
-
-    def shard_range(self, rows: float) -> tuple[int, int]:
-        """The preferred and the greatest number of shards. Scoring pays for every shard."""
-        return min(8, 2 + int(rows // AMPLE_ROWS)), 64
+class Member(NamedTuple):
+    """One fitted ensemble. ``fit`` is the number under which its trees are stored."""
 
-    def class_weights(self, encoding: Encoding) -> tuple[float, float]:
-        """The weights of a stayer and of a churner."""
-        return 1.0, max(encoding.rows - encoding.target_sum, 1.0) / max(encoding.target_sum, 1.0)
+    learner: Forest | Boosted
+    encoding: Encoding
+    fit: int
 
-    def grow(
-        self, encoding: Encoding, design: np.ndarray, target: np.ndarray, weight: np.ndarray, shard: int, shards: int
-    ) -> np.ndarray:
-        """One shard's own sequence of trees."""
-        random, binned = np.random.default_rng([self.seed, shard, shards]), trees.Binned(encoding, design)
-        limits = trees.Limits(self.depth, len(self.variables), min_weight=self.min_leaf_weight, ridge=1.0)
-        margin, grown, root = np.zeros(len(target)), [], np.zeros(1, int)
-        for number in range(self.trees):
-            row = np.flatnonzero(random.random(len(target)) < self.subsample)
-            predicted = sigmoid(margin[row])
-            pull, curvature = weight[row] * (target[row] - predicted), weight[row] * predicted * (1 - predicted)
-            tree = trees.grow(binned, np.zeros_like(row), row, pull, curvature, limits, random)
-            tree["value"] *= self.rate
-            tree["tree"][0] = number
-            margin += trees.summed_values(tree, root, design)
-            grown.append(tree)
-        return trees.joined(grown)
 
-    def grow_distributed(self, rows: DataFrame) -> tuple[object, list[float]]:
-        """A Spark ML model and the factor of each tree. Its margin is half the log-odds."""
-        model = GBTClassifier(
-            maxIter=self.trees,
-            maxDepth=self.depth,
-            minInstancesPerNode=math.ceil(4 * self.min_leaf_weight),
-            stepSize=self.rate,
-            subsamplingRate=self.subsample,
-            weightCol="weight",
-            seed=self.seed,
-        ).fit(rows)
-        return model, [2 * weight for weight in model.treeWeights]
+class LoadedMember:
+    """A member with its trees, inside a task. Each method gives lines of figures for all rows of a block."""
 
-    def voters(self, numbers: np.ndarray) -> int:
-        """What the summed leaf values are divided by: each shard has one first tree."""
-        return np.count_nonzero(numbers == 0)
+    def __init__(self, member: Member, pieces: list[bytes]):
+        self._learner, self._encoding = member.learner, member.encoding
+        self._nodes = trees.joined([np.frombuffer(piece, trees.NODE) for piece in sorted(pieces)])
+        numbers = self._nodes["tree"]
+        self._roots = np.flatnonzero((numbers >= 0) & (numbers < member.learner.trees))
+        self._voters = max(member.learner.voters(numbers[self._roots]), 1)
 
-    def link(self, margin: np.ndarray) -> np.ndarray:
-        """The probability for the mean log-odds."""
-        return sigmoid(margin)
+    def scores(self, block: Block) -> list[np.ndarray]:
+        """The prediction."""
+        return [self._learner.link(trees.summed_values(self._nodes, self._roots, self._design(block)) / self._voters)]
 
+    def swapped_scores(self, block: Block) -> list[np.ndarray]:
+        """The prediction with each variable taken from the donor, and then with none."""
+        designs = self._design(block), self._design(block, DONOR)
+        totals = trees.swapped_values(self._nodes, self._roots, *designs, self._encoding)
+        return list(self._learner.link(totals / self._voters))
 
-class Member(NamedTuple):
-    """One fitted ensemble. ``fit`` is the number under which its trees are stored."""
+    def contributions(self, block: Block) -> list[np.ndarray]:
+        """Each variable's Shapley value, the base, and the prediction."""
+        values = trees.shapley_values(self._nodes, self._roots, self._design(block), self._encoding) / self._voters
+        return [*values, self._learner.link(values.sum(axis=0))]
 
-    learner: Forest | Boosted
-    encoding: Encoding
-    fit: int
+    def _design(self, block: Block, prefix: str = "") -> np.ndarray:
+        return self._encoding.matrix(block, np.arange(block.batch.num_rows), prefix).astype("f4")
 
 
 @dataclass(frozen=True)
@@ -176,172 +70,74 @@ class Ensembles:
     members: Sequence[Member]
     pieces: DataFrame
 
-    def score(self, table: DataFrame, requests: Sequence[tuple[int, Sample]], keep: Sequence[str] = ()) -> DataFrame:
-        """Let each member score a sample: ``request``, ``target``, ``proba`` and the kept columns."""
-
-        def predict(learner, encoding, nodes, roots, design):
-            mean = trees.summed_values(nodes, roots, design) / max(learner.voters(nodes["tree"][roots]), 1)
-            return [learner.link(mean)]
+    def only(self, members: Sequence[int]) -> "Ensembles":
+        """Some of the members, numbered anew."""
+        kept = [self.members[member] for member in members]
+        return Ensembles(kept, self.pieces.where(F.col("fit").isin([member.fit for member in kept])))
 
-        return self._apply(table, requests, keep, predict, ["proba"])
+    def score(self, table: DataFrame, requests: Requests, keep: Sequence[str] = ()) -> DataFrame:
+        """Let each member score a sample: ``request``, ``target``, ``proba`` and the kept columns."""
+        return self._apply(table, requests, keep, LoadedMember.scores, ["proba"])
 
-    def log_odds(self, table: DataFrame, requests: Sequence[tuple[int, Sample]], keep: Sequence[str] = ()) -> DataFrame:
+    def log_odds(self, table: DataFrame, requests: Requests, keep: Sequence[str] = ()) -> DataFrame:
         """As ``score``, with the log-odds as ``score``; a unanimous forest stays finite."""
         return derive(self.score(table, requests, keep), score="ln((proba + 1e-6) / (1 - proba + 1e-6))").drop("proba")
 
-    def only(self, members: Sequence[int]) -> "Ensembles":
-        """Some of the members, numbered anew."""
-        kept = [self.members[member] for member in members]
-        return Ensembles(kept, self.pieces.where(F.col("fit").isin([member.fit for member in kept])))
+    def score_swapped(self, table: DataFrame, requests: Requests, keep: Sequence[str] = ()) -> DataFrame:
+        """As ``score``, for rows that have a donor: with a ``swapped_<variable>`` per variable."""
+        outputs = self.members[0].encoding.swap_outputs
+        return self._apply(table, requests, keep, LoadedMember.swapped_scores, outputs, prefixes=("", DONOR))
 
-    def explain(self, table: DataFrame, requests: Sequence[tuple[int, Sample]], keep: Sequence[str] = ()) -> DataFrame:
+    def explain(self, table: DataFrame, requests: Requests, keep: Sequence[str] = ()) -> DataFrame:
         """As ``score``, with ``base`` and a ``shapley_<variable>`` per variable, for members that share them.
 
         They add up to a forest's probability, and to a boosted model's log-odds.
         """
-
-        def attribute(learner, encoding, nodes, roots, design):
-            values = trees.shapley_values(nodes, roots, design, encoding) / max(learner.voters(nodes["tree"][roots]), 1)
-            return [*values, learner.link(values.sum(axis=0))]
-
-        variables = self.members[requests[0][0]].encoding.variables
-        return self._apply(
-            table, requests, keep, attribute, [*(f"shapley_{name}" for name in variables), "base", "proba"]
-        )
+        outputs = [*(f"shapley_{name}" for name in self.members[0].encoding.variables), "base", "proba"]
+        return self._apply(table, requests, keep, LoadedMember.contributions, outputs)
 
     def _apply(
         self,
         table: DataFrame,
-        requests: Sequence[tuple[int, Sample]],
+        requests: Requests,
         keep: Sequence[str],
-        compute: Callable,
-        outputs: list[str],
+        compute: Callable[[LoadedMember, Block], list[np.ndarray]],
+        outputs: Sequence[str],
+        prefixes: Sequence[str] = ("",),
     ) -> DataFrame:
         """Cut each request's rows into chunks of bounded size, and send its trees to each chunk."""
-        spark, members = table.sparkSession, self.members
-        cores = spark.sparkContext.defaultParallelism
+        members, samples = [self.members[member] for member, _ in requests], [sample for _, sample in requests]
+        cores = table.sparkSession.sparkContext.defaultParallelism
         chunks = max(math.ceil(table.count() / CHUNK_ROWS), math.ceil(2 * cores / len(requests)))
-        variables = (name for member, _ in requests for name in members[member].encoding.variables)
-        view = View(variables, (Sample(target=sample.target) for _, sample in requests), keep)
 
-        asked = table.selectExpr("*", f"explode({_samples_of_row([sample for _, sample in requests])}) AS _request")
+        # A chunk holds only rows of its sample, so inside it the sample is every row.
+        inside = [Sample(target=sample.target) for sample in samples]
+        variables = (prefix + name for member in members for name in member.encoding.variables for prefix in prefixes)
+        view = View(variables, inside, keep)
+        asked = table.selectExpr("*", f"explode({_samples_of_row(samples)}) AS _request")
         rows = view.of(asked, f"_request * {chunks} + pmod(xxhash64({ID}), {chunks}) AS chunk")
-        routes = small_frame(
-            spark,
-            [(members[member].fit, number * chunks) for number, (member, _) in enumerate(requests)],
-            "fit int, first bigint",
-        )
-        pieces = self.pieces.join(F.broadcast(routes), "fit").selectExpr(
-            "nodes", f"explode(sequence(first, first + {chunks - 1})) AS chunk"
-        )
 
         def answer(chunk: pa.Table, grown: pa.Table) -> pa.Table:
             if not chunk.num_rows:
                 return pa.table({})
             number = chunk["chunk"][0].as_py() // chunks
-            (learner, encoding, _), sample = members[requests[number][0]], Sample(target=requests[number][1].target)
-            nodes = trees.joined([np.frombuffer(piece, trees.NODE) for piece in sorted(grown["nodes"].to_pylist())])
-            roots = np.flatnonzero((nodes["tree"] >= 0) & (nodes["tree"] < learner.trees))
-            replies = []
-            for block in map(view.block, chunk.to_batches(BATCH_ROWS)):
-                design = encoding.matrix(block, np.arange(block.batch.num_rows)).astype("f4")
-                results = dict(zip(outputs, compute(learner, encoding, nodes, roots, design), strict=True))
-                replies.append(answers(block, number, sample, keep, results))
-            return pa.Table.from_batches(replies)
+            loaded = LoadedMember(members[number], grown["nodes"].to_pylist())
+            return pa.Table.from_batches(
+                answers(block, number, inside[number], keep, dict(zip(outputs, compute(loaded, block), strict=True)))
+                for block in map(view.block, chunk.to_batches(BATCH_ROWS))
+            )
 
         tasks = min(chunks * len(requests), max(2 * cores, chunks * len(requests) // 8))
-        both = over_all_cores(rows, "chunk", tasks).cogroup(over_all_cores(pieces, "chunk", tasks))
+        copies = self._copies(members, chunks)
+        both = over_all_cores(rows, "chunk", tasks).cogroup(over_all_cores(copies, "chunk", tasks))
         return both.applyInArrow(answer, answer_schema(table, keep, outputs))
 
-
-def fit_ensembles(table: DataFrame, fits: Sequence[Fit], shard_rows: int = SHARD_ROWS) -> Ensembles:
-    """Fit each learner on its sample of a materialised table.
-
-    Learners that differ only in their number of trees are grown once; the smaller takes the first trees.
-    """
-
-    def kind(fit: Fit) -> tuple:
-        return replace(fit.learner, trees=0), fit.sample
-
-    largest = {kind(fit): fit for fit in sorted(fits, key=lambda fit: fit.learner.trees)}
-    numbers = {own: number for number, own in enumerate(largest)}
-
-    needed = max(1, math.ceil(table.count() / shard_rows))
-    by_shards: dict[int, dict[int, Fit]] = {}
-    too_large: dict[int, Fit] = {}
-    for number, fit in enumerate(largest.values()):
-        preferred, most = fit.learner.shard_range(fit.encoding.rows)
-        shards = max(needed, min(preferred, most, int(fit.encoding.rows // MIN_SHARD_ROWS)))
-        (too_large if shards > most else by_shards.setdefault(shards, {}))[number] = fit
-
-    pieces = concurrently(lambda number: _grow_distributed(table, number, *too_large[number]), too_large)
-    if by_shards:
-        pieces.append(_grow_on_shards(table, by_shards))
-    members = [Member(fit.learner, fit.encoding, numbers[kind(fit)]) for fit in fits]
-    return Ensembles(members, materialise(union_all(pieces)))
-
-
-def _grow_on_shards(table: DataFrame, by_shards: dict[int, dict[int, Fit]]) -> DataFrame:
-    """Each task takes one shard and a bundle of fits. Rows are copied once per bundle, only to fill idle cores."""
-    cores, tasks, routes = table.sparkSession.sparkContext.defaultParallelism, [], []
-    for shards, fits in by_shards.items():
-        bundles = min(len(fits), math.ceil(3 * cores / shards))
-        for bundle in range(bundles):
-            routes.append(f"{len(tasks)} + pmod({draw(policy.SEED, 'shard', ID)}, {shards})")
-            tasks += [(list(fits.items())[bundle::bundles], shard, shards) for shard in range(shards)]
-    view = view_for([fit for fits in by_shards.values() for fit in fits.values()], [ID])
-
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = view.block(pa.Table.from_batches(batches).sort_by(ID))
-        bundle, shard, shards = tasks[block.batch["task"][0].as_py()]
-        for number, (learner, sample, encoding) in bundle:
-            rows, times, target = block.members(sample)
-            if len(rows):
-                weight = times * np.where(target == 0, *learner.class_weights(encoding))
-                nodes = learner.grow(encoding, encoding.matrix(block, rows).astype("f4"), target, weight, shard, shards)
-                yield _piece(number, nodes)
-
-    dealt = view.of(table, f"explode(array({', '.join(routes)})) AS task")
-    return over_all_cores(dealt, "task", len(tasks)).applyInArrow(grow, _PIECES)
-
-
-def _grow_distributed(
-    table: DataFrame, number: int, learner: Forest | Boosted, sample: Sample, encoding: Encoding
-) -> DataFrame:
-    """Train with Spark ML, and read the saved model back as the same pieces that shards give."""
-    columns = (
-        encoding.expression(name)
-        if indicator is None
-        else f"double({encoding.expression(name)} <=> {literal(indicator)})"
-        for name, indicator in encoding.columns
-    )
-    light, heavy = map(literal, learner.class_weights(encoding))
-    rows = table.select(
-        array_to_vector(F.expr(f"array({', '.join(columns)})")).alias("features"),
-        F.expr(f"double({sample.target}) AS label"),
-        F.expr(f"int({sample.rows}) * IF({sample.target} = 0, {light}, {heavy}) AS weight"),
-    )
-    model, factors = learner.grow_distributed(rows.where("weight > 0"))
-    saved = output_folder(table.sparkSession, None, "ensemble")
-    model.save(saved.path)
-
-    def convert(tree: pa.Table) -> pa.Table:
-        fields = tree.sort_by("id").to_pandas()
-        nodes, place = np.zeros(len(fields), trees.NODE), fields["treeID"][0]
-        nodes["tree"] = np.where(fields["id"] == 0, place, -1)
-        nodes["column"], nodes["threshold"] = fields["column"].clip(lower=0), fields["threshold"].fillna(0)
-        nodes["children"] = np.maximum(fields[["leftChild", "rightChild"]].to_numpy(), fields[["id"]].to_numpy())
-        nodes["value"], nodes["cover"] = fields["prediction"] * factors[place], fields["cover"]
-        return pa.Table.from_batches([_piece(number, nodes)])
-
-    stored = table.sparkSession.read.parquet(saved.locate("data")).select("treeID", "nodeData.*")
-    flat = stored.selectExpr(
-        *("treeID", "id", "prediction", "leftChild", "rightChild"),
-        "split.featureIndex AS column",
-        "get(split.leftCategoriesOrThreshold, 0) AS threshold",
-        "impurityStats[0] AS cover",
-    )
-    return flat.groupBy("treeID").applyInArrow(convert, _PIECES)
+    def _copies(self, members: Sequence[Member], chunks: int) -> DataFrame:
+        """Each request's trees, once for each of its chunks. The broadcast has one row per request."""
+        firsts = [(member.fit, number * chunks) for number, member in enumerate(members)]
+        routes = F.broadcast(small_frame(self.pieces.sparkSession, firsts, "fit int, first bigint"))
+        each_chunk = f"explode(sequence(first, first + {chunks - 1})) AS chunk"
+        return self.pieces.join(routes, "fit").selectExpr("nodes", each_chunk)
 
 
 def _samples_of_row(samples: Sequence[Sample]) -> str:
@@ -351,7 +147,3 @@ def _samples_of_row(samples: Sequence[Sample]) -> str:
         numbers.setdefault(f"boolean({sample.rows})", []).append(number)
     conditions, groups = ", ".join(numbers), ", ".join(map(array_of, numbers.values()))
     return f"flatten(zip_with(array({conditions}), array({groups}), (holds, own) -> IF(holds, own, array())))"
-
-
-def _piece(number: int, nodes: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"fit": pa.array([number], pa.int32()), "nodes": [nodes.tobytes()]})

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from holdfast.learning.blocks import Block, Sample, score, sigmoid
+from holdfast.learning.blocks import DONOR, Block, Requests, Sample, score, sigmoid
 from holdfast.learning.encoding import Encoding, Fit, view_for
 from holdfast.operators.passes import summed
 from holdfast.operators.scoring import ServedModel, Term
@@ -124,21 +124,47 @@ class LinearModel:
         return sigmoid(self.margin(block, rows)) if self.logistic else self.margin(block, rows)
 
 
+class SwappingModel(LinearModel):
+    """A linear model that scores a row with each variable in turn taken from its donor, and then as it is."""
+
+    @property
+    def variables(self) -> list[str]:
+        """The model's variables, and the donor's."""
+        return [prefix + name for prefix in ("", DONOR) for name in self.encoding.variables]
+
+    def margin(self, block: Block, rows: np.ndarray) -> np.ndarray:
+        """One line of linear scores for each of the encoding's ``swap_outputs``."""
+        own, donors = (self.encoding.matrix(block, rows, prefix) for prefix in ("", DONOR))
+        coefficients, lines = np.array(self.coefficients), np.arange(len(self.encoding.variables) + 1)
+        swapped = (lines[:, None] == self.encoding.owners) * coefficients[:-1]
+        return coefficients @ own + swapped @ (donors - own)[:-1]
+
+
 @dataclass(frozen=True)
 class LinearModels:
     """Fitted linear models, scored like ``Ensembles``."""
 
     members: Sequence[LinearModel]
 
-    def score(self, table: DataFrame, requests: Sequence[tuple[int, Sample]], keep: Sequence[str] = ()) -> DataFrame:
+    def score(self, table: DataFrame, requests: Requests, keep: Sequence[str] = ()) -> DataFrame:
         """Let each member score a sample: ``request``, ``target``, ``proba`` and the kept columns."""
         return score(table, [(self.members[member], sample) for member, sample in requests], keep)
 
-    def log_odds(self, table: DataFrame, requests: Sequence[tuple[int, Sample]], keep: Sequence[str] = ()) -> DataFrame:
+    def log_odds(self, table: DataFrame, requests: Requests, keep: Sequence[str] = ()) -> DataFrame:
         """As ``score``, with the log-odds as ``score``."""
         margins = LinearModels([replace(model, logistic=False) for model in self.members])
         return margins.score(table, requests, keep).withColumnRenamed("proba", "score")
 
+    def swapping(self) -> "LinearModels":
+        """The members as ``SwappingModel``."""
+        return LinearModels([SwappingModel(**vars(member)) for member in self.members])
+
+    def score_swapped(self, table: DataFrame, requests: Requests, keep: Sequence[str] = ()) -> DataFrame:
+        """As ``score``, for rows that have a donor: with a ``swapped_<variable>`` per variable."""
+        members = self.swapping().members
+        swapping = [(members[member], sample) for member, sample in requests]
+        return score(table, swapping, keep, members[0].encoding.swap_outputs)
+
     def only(self, members: Sequence[int]) -> "LinearModels":
         """Some of the members, numbered anew."""
         return LinearModels([self.members[member] for member in members])

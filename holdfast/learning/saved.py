@@ -6,9 +6,10 @@ from holdfast.errors import IntegrityError
 from holdfast.learning.calibrated import CalibratedModel
 from holdfast.learning.calibration import Isotonic, Sigmoid
 from holdfast.learning.encoding import Encoding
-from holdfast.learning.ensembles import Boosted, Ensembles, Forest, Member
+from holdfast.learning.ensembles import Ensembles, Member
 from holdfast.learning.linear import LinearModel, LinearModels
 from holdfast.learning.study import Fitted
+from holdfast.learning.tree_learners import Boosted, Forest
 from holdfast.operators.fingerprints import content_fingerprint
 from holdfast.sources.folders import Folder
 from holdfast.sources.registry import ModelRegistry

@@ -11,8 +11,10 @@ from holdfast import policy
 from holdfast.functions.sql import array_of
 from holdfast.learning.blocks import Sample
 from holdfast.learning.encoding import Encoding, Fit, learn_encodings
-from holdfast.learning.ensembles import Boosted, Ensembles, Forest, fit_ensembles
+from holdfast.learning.ensembles import Ensembles
 from holdfast.learning.linear import LinearModels, Logistic, Ridge, fit_linear
+from holdfast.learning.tree_learners import Boosted, Forest
+from holdfast.learning.tree_training import fit_ensembles
 from holdfast.operators import metrics, sampling
 from holdfast.operators.frames import aggregate, collect_small, derive, task_count, union_all
 from holdfast.schema import ID, INPUTS, LABEL
@@ -101,14 +103,11 @@ class Study:
         encoded = [Fit(learner, sample, self._encodings[sample].only(learner.variables)) for learner, sample in fits]
         return (fit_linear if _is_linear(fits[0][0]) else fit_ensembles)(self.table, encoded)
 
-    def scores(
-        self, trials: Sequence[tuple[Learner, Fold]], keep: Sequence[str] = (), on: DataFrame | None = None
-    ) -> DataFrame:
-        """Fit every trial and score its held-out rows, of this table or of another with the same marks.
+    def scores(self, trials: Sequence[tuple[Learner, Fold]], keep: Sequence[str] = ()) -> DataFrame:
+        """Fit every trial and score its held-out rows.
 
         The result has the trial's number as ``request``, ``target``, ``proba`` and the kept columns.
         """
-        table = self.table if on is None else on
         self.encodings([fold.learning for _, fold in trials])
 
         def of_family(numbers: list[int]) -> DataFrame:
@@ -116,7 +115,7 @@ class Study:
             distinct = dict.fromkeys((learner, fold.learning) for learner, fold in own)
             fits = {fit: place for place, fit in enumerate(distinct)}
             requests = [(fits[learner, fold.learning], fold.held_out) for learner, fold in own]
-            return renumbered(self.fit(list(fits)).score(table, requests, keep), numbers)
+            return renumbered(self.fit(list(fits)).score(self.table, requests, keep), numbers)
 
         families: dict[bool, list[int]] = {}
         for number, (learner, _) in enumerate(trials):

@@ -1,0 +1,132 @@
+"""Training many forests and boosted models at a time.
+
+Spark deals the rows at random into shards of bounded size, and each task learns from one shard only:
+a forest's trees are divided among the shards (Chawla et al., 2004), and boosted models are averaged
+over them. Every row is used, and a study of hundreds of ensembles takes one shuffle. A table that would
+need more shards than an ensemble can have goes to Spark ML's level-wise learners instead.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast import policy
+from holdfast.functions.hashing import draw
+from holdfast.functions.sql import literal
+from holdfast.learning import trees
+from holdfast.learning.blocks import Sample
+from holdfast.learning.encoding import Encoding, Fit, view_for
+from holdfast.learning.ensembles import Ensembles, Member
+from holdfast.learning.tree_learners import Boosted, Forest
+from holdfast.operators.frames import over_all_cores, union_all
+from holdfast.schema import ID
+from holdfast.session import concurrently, materialise
+from holdfast.sources.folders import output_folder
+
+# The rows of a shard: the most that a task may hold, and the fewest worth learning from.
+SHARD_ROWS = 100_000
+MIN_SHARD_ROWS = 100
+_PIECES = "fit int, nodes binary"
+
+
+def fit_ensembles(table: DataFrame, fits: Sequence[Fit], shard_rows: int = SHARD_ROWS) -> Ensembles:
+    """Fit each learner on its sample of a materialised table.
+
+    Learners that differ only in their number of trees are grown once; the smaller takes the first trees.
+    """
+
+    def kind(fit: Fit) -> tuple:
+        return replace(fit.learner, trees=0), fit.sample
+
+    largest = {kind(fit): fit for fit in sorted(fits, key=lambda fit: fit.learner.trees)}
+    numbers = {own: number for number, own in enumerate(largest)}
+
+    needed = max(1, math.ceil(table.count() / shard_rows))
+    by_shards: dict[int, dict[int, Fit]] = {}
+    on_whole_table: dict[int, Fit] = {}
+    for number, fit in enumerate(largest.values()):
+        preferred, most = fit.learner.shard_range(fit.encoding.rows)
+        shards = max(needed, min(preferred, most, int(fit.encoding.rows // MIN_SHARD_ROWS)))
+        if fit.learner.spark_ml or shards > most:
+            on_whole_table[number] = fit
+        else:
+            by_shards.setdefault(shards, {})[number] = fit
+
+    pieces = concurrently(lambda number: _grow_distributed(table, number, *on_whole_table[number]), on_whole_table)
+    if by_shards:
+        pieces.append(_grow_on_shards(table, by_shards))
+    members = [Member(fit.learner, fit.encoding, numbers[kind(fit)]) for fit in fits]
+    return Ensembles(members, materialise(union_all(pieces)))
+
+
+def _grow_on_shards(table: DataFrame, by_shards: dict[int, dict[int, Fit]]) -> DataFrame:
+    """Each task takes one shard and a bundle of fits. Rows are copied once per bundle, only to fill idle cores."""
+    cores, tasks, routes = table.sparkSession.sparkContext.defaultParallelism, [], []
+    for shards, fits in by_shards.items():
+        bundles = min(len(fits), math.ceil(3 * cores / shards))
+        for bundle in range(bundles):
+            routes.append(f"{len(tasks)} + pmod({draw(policy.SEED, 'shard', ID)}, {shards})")
+            tasks += [(list(fits.items())[bundle::bundles], shard, shards) for shard in range(shards)]
+    view = view_for([fit for fits in by_shards.values() for fit in fits.values()], [ID])
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = view.block(pa.Table.from_batches(batches).sort_by(ID))
+        bundle, shard, shards = tasks[block.batch["task"][0].as_py()]
+        for number, (learner, sample, encoding) in bundle:
+            rows, times, target = block.members(sample)
+            if len(rows):
+                weight = times * np.where(target == 0, *learner.class_weights(encoding))
+                nodes = learner.grow(encoding, encoding.matrix(block, rows).astype("f4"), target, weight, shard, shards)
+                yield _piece(number, nodes)
+
+    dealt = view.of(table, f"explode(array({', '.join(routes)})) AS task")
+    return over_all_cores(dealt, "task", len(tasks)).applyInArrow(grow, _PIECES)
+
+
+def _grow_distributed(
+    table: DataFrame, number: int, learner: Forest | Boosted, sample: Sample, encoding: Encoding
+) -> DataFrame:
+    """Train with Spark ML, and read the saved model back as the same pieces that shards give."""
+    columns = (
+        encoding.expression(name)
+        if indicator is None
+        else f"double({encoding.expression(name)} <=> {literal(indicator)})"
+        for name, indicator in encoding.columns
+    )
+    light, heavy = map(literal, learner.class_weights(encoding))
+    rows = table.select(
+        array_to_vector(F.expr(f"array({', '.join(columns)})")).alias("features"),
+        F.expr(f"double({sample.target}) AS label"),
+        F.expr(f"int({sample.rows}) * IF({sample.target} = 0, {light}, {heavy}) AS weight"),
+    )
+    model, factors = learner.grow_distributed(rows.where("weight > 0"))
+    saved = output_folder(table.sparkSession, None, "ensemble")
+    model.save(saved.path)
+
+    def convert(tree: pa.Table) -> pa.Table:
+        fields = tree.sort_by("id").to_pandas()
+        nodes, place = np.zeros(len(fields), trees.NODE), fields["treeID"][0]
+        nodes["tree"] = np.where(fields["id"] == 0, place, -1)
+        nodes["column"], nodes["threshold"] = fields["column"].clip(lower=0), fields["threshold"].fillna(0)
+        nodes["children"] = np.maximum(fields[["leftChild", "rightChild"]].to_numpy(), fields[["id"]].to_numpy())
+        nodes["value"], nodes["cover"] = fields["prediction"] * factors[place], fields["cover"]
+        return pa.Table.from_batches([_piece(number, nodes)])
+
+    stored = table.sparkSession.read.parquet(saved.locate("data")).select("treeID", "nodeData.*")
+    flat = stored.selectExpr(
+        *("treeID", "id", "prediction", "leftChild", "rightChild"),
+        "split.featureIndex AS column",
+        "get(split.leftCategoriesOrThreshold, 0) AS threshold",
+        "impurityStats[0] AS cover",
+    )
+    return flat.groupBy("treeID").applyInArrow(convert, _PIECES)
+
+
+def _piece(number: int, nodes: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"fit": pa.array([number], pa.int32()), "nodes": [nodes.tobytes()]})

@@ -1,6 +1,6 @@
 """What a task does with its shard of rows: grow trees, score with them, and explain their scores."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -111,30 +111,57 @@ def joined(groups: Sequence[np.ndarray]) -> np.ndarray:
 
 def summed_values(nodes: np.ndarray, roots: np.ndarray, design: np.ndarray) -> np.ndarray:
     """For each row of a single-precision design matrix, the sum over some trees of its leaves' values."""
-    size, cells = design.shape[1], design.ravel()
-    starts, thresholds = nodes["column"] * np.intp(size), nodes["threshold"].copy()
-    children, total = nodes["children"].astype(np.intp).ravel(), np.zeros(size)
-    at_once = max(1, CACHE_CELLS // max(size, 1))
-    for offset in range(0, len(roots), at_once):
-        some = roots[offset : offset + at_once]
-        node, row = np.repeat(some, size), np.tile(np.arange(size), len(some))
+    step, values, total = _stepper(nodes, design), nodes["value"].copy(), np.zeros(design.shape[1])
+    for node, row in _walks(roots, len(total)):
         while len(node):
-            for _ in range(3):
-                node = children.take(2 * node + (cells.take(starts.take(node) + row) > thresholds.take(node)))
-            at_leaf = children.take(2 * node) == node
-            total += np.bincount(row, nodes["value"].take(node) * at_leaf, size)
-            moving = np.flatnonzero(~at_leaf)
+            before = step(step(node, row), row)
+            node = step(before, row)
+            total += np.bincount(row, values.take(node) * (node == before), len(total))
+            moving = np.flatnonzero(node != before)
             node, row = node.take(moving), row.take(moving)
     return total
 
 
+def swapped_values(
+    nodes: np.ndarray, roots: np.ndarray, design: np.ndarray, donors: np.ndarray, encoding: Encoding
+) -> np.ndarray:
+    """``summed_values`` with each variable in turn taken from ``donors``, and then with none.
+
+    A swap only matters from the first split at which it sends the row the other way. Each tree is
+    walked once to find those forks, and only the walks that start from them are added.
+    """
+    size, count = design.shape[1], len(encoding.variables)
+    step, owner = _stepper(nodes, np.vstack([design, donors])), np.take(encoding.owners, nodes["column"])
+    values, totals = nodes["value"].astype(float), np.zeros((count + 1, size))
+    for leaf, row in _walks(roots, size):
+        forks, moving = np.zeros(len(leaf) * count, "i4"), np.arange(len(leaf))
+        while len(moving):
+            node, own_row = leaf.take(moving), row.take(moving)
+            own, other = step(node, own_row), step(node, own_row + design.size)
+            apart = np.flatnonzero(own != other)
+            slots = moving.take(apart) * count + owner.take(node.take(apart))
+            forks[slots] = np.where(forks[slots], forks[slots], other.take(apart))
+            leaf[moving], moving = own, moving[own != node]
+
+        slots = np.flatnonzero(forks > 0)
+        node, (walk, variable) = forks.take(slots), np.divmod(slots, count)
+        forked_row, moving = row.take(walk), np.arange(len(slots))
+        while len(moving):
+            before = node.take(moving)
+            after = step(before, forked_row.take(moving) + design.size * (owner.take(before) == variable.take(moving)))
+            node[moving], moving = after, moving[after != before]
+        changes = np.bincount(variable * size + forked_row, values[node] - values[leaf[walk]], totals.size)
+        totals += changes.reshape(totals.shape) + np.bincount(row, values[leaf], size)
+    return totals
+
+
 def shapley_values(nodes: np.ndarray, roots: np.ndarray, design: np.ndarray, encoding: Encoding) -> np.ndarray:
     """Exact Shapley values of ``summed_values``, one line per variable and then a line with the mean.
 
     A variable left out sends a row down both branches in proportion to their cover (Lundberg et al.,
     2020). For one leaf the Shapley sum is the integral of a polynomial, which quadrature gives exactly.
     """
-    variable_of = [encoding.variables.index(name) for name, _ in encoding.columns]
+    variable_of = encoding.owners
     values = np.zeros((len(encoding.variables) + 1, design.shape[1]))
     rules = [np.polynomial.legendre.leggauss(players // 2 + 1) for players in range(len(values))]
     pending = [(root, {}) for root in roots]
@@ -161,6 +188,21 @@ def shapley_values(nodes: np.ndarray, roots: np.ndarray, design: np.ndarray, enc
     return values
 
 
+def _stepper(nodes: np.ndarray, design: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that takes rows one level down from their nodes; at a leaf they stay."""
+    cells, starts = design.ravel(), nodes["column"] * np.intp(design.shape[1])
+    children, thresholds = nodes["children"].astype(np.intp).ravel(), nodes["threshold"].copy()
+    return lambda node, row: children.take(2 * node + (cells.take(starts.take(node) + row) > thresholds.take(node)))
+
+
+def _walks(roots: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every row at every root, a few trees at a time."""
+    at_once = max(1, CACHE_CELLS // max(size, 1))
+    for offset in range(0, len(roots), at_once):
+        some = roots[offset : offset + at_once]
+        yield np.repeat(some, size), np.tile(np.arange(size), len(some))
+
+
 def _cuts(values: np.ndarray) -> np.ndarray:
     """At most ``BINS - 1`` thresholds between neighbouring values, giving bins of about equal size."""
     distinct, counts = np.unique(values.astype("f4"), return_counts=True)

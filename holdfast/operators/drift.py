@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast import policy
-from holdfast.errors import DataError
 from holdfast.functions.sql import array_of, literal, one_of, own_edges_below, stacked
 from holdfast.operators.cleaning import delivery_keys
 from holdfast.operators.enrichment import received
@@ -20,7 +19,7 @@ from holdfast.operators.ordering import running_totals
 from holdfast.operators.quantiles import column_quantiles, evenly_spaced, long_values
 from holdfast.operators.scoring import ServedModel
 from holdfast.schema import CATEGORY_INPUTS, INPUTS, MONTH, NULL_CATEGORY, NUMERIC_INPUTS
-from holdfast.sources.folders import Folder
+from holdfast.sources.folders import Folder, read_document
 
 SCORE = "score"
 SHARE_FLOOR = 1e-6
@@ -75,10 +74,7 @@ class ReferenceProfile:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ReferenceProfile":
         """Read a profile written by ``save``."""
-        folder, name = Folder.of_file(spark, path)
-        if not folder.exists(name):
-            raise DataError(f"no reference profile at {path}")
-        return cls(**folder.read_json(name))
+        return cls(**read_document(spark, path))
 
     def save(self, folder: Folder, name: str = "reference_profile.json") -> str:
         """Write the profile as JSON and return its path."""

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import policy
 from holdfast.errors import ProtocolError
-from holdfast.functions.sql import array_of
 from holdfast.learning.blocks import Sample
 from holdfast.learning.calibrated import CalibratedModel, calibrate, score_calibrated
 from holdfast.learning.calibration import Isotonic, Sigmoid, fit_isotonics, fit_sigmoids, mapped
-from holdfast.learning.importance import precision_drops, shuffled_variants
+from holdfast.learning.importance import precision_drops, with_donors
 from holdfast.learning.linear import Logistic
 from holdfast.learning.saved import save_model
 from holdfast.learning.study import SHARED_FOLDS, WHOLE, Study, evaluate, exceeds, train_and_test, with_folds
@@ -33,7 +32,7 @@ from holdfast.plans.portfolio import Portfolio
 from holdfast.plans.selection import well_calibrated
 from holdfast.schema import ID, INPUTS, LABEL, MONTH, REVENUE, SEGMENT_COLUMNS, VALUE
 from holdfast.session import materialise, together
-from holdfast.sources.folders import Folder, output_folder
+from holdfast.sources.folders import Folder, output_folder, read_document
 from holdfast.sources.registry import CHALLENGER, CHAMPION, ModelRegistry
 from holdfast.sources.stored_tables import write_table
 
@@ -167,11 +166,11 @@ def illustrative_accounts(ruled: DataFrame, capacity: int, contributions: Mappin
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each input's worth on the test part: the precision that the final model loses when it is shuffled."""
     final = FinalModel(Portfolio(spark, data_dir))
-    variants = shuffled_variants(final.test, INPUTS, IMPORTANCE_SHUFFLES)
-    drops = precision_drops(score_calibrated(variants, [(final.model, Sample())], ["shuffle", "variant"]))
+    paired = with_donors(final.test, INPUTS, IMPORTANCE_SHUFFLES)
+    drops = precision_drops(final.model.score_swapped(paired, ["shuffle"]))
     low, high = bootstrap.INTERVAL
     summary = aggregate(
-        derive(drops, variable=f"{array_of(INPUTS)}[variant]"),
+        drops,
         ["variable"],
         base_ap="max(base_ap)",
         mean_drop="avg(drop)",
@@ -252,8 +251,7 @@ def score_recalibration(spark: SparkSession, data_dir: str, *, output: str | Non
 
 def recalibrated(scores: DataFrame, saved_maps: str) -> DataFrame:
     """Add ``sigmoid_proba`` and ``isotonic_proba`` to rows with a ``proba``, by the maps in a saved file."""
-    folder, name = Folder.of_file(scores.sparkSession, saved_maps)
-    document = folder.read_json(name)
+    document = read_document(scores.sparkSession, saved_maps)
     maps = {"sigmoid": Sigmoid(**document["sigmoid"]), "isotonic": Isotonic(**document["isotonic"])}
     return scores.withColumns({f"{method}_proba": mapped([curve], "0", "proba") for method, curve in maps.items()})
 

@@ -13,7 +13,7 @@ from holdfast.plans.portfolio import Portfolio, labelled_among
 from holdfast.plans.preparation import gold_columns, silver_accounts
 from holdfast.schema import ID, LABEL
 from holdfast.session import materialise
-from holdfast.sources.folders import Folder, output_folder
+from holdfast.sources.folders import Folder, output_folder, read_document
 from holdfast.sources.stored_tables import StoredTable, write_table
 
 _REPORT = (
@@ -114,8 +114,7 @@ def _describe(
 
 
 def _read_manifest(spark: SparkSession, manifest: str) -> dict:
-    folder, name = Folder.of_file(spark, manifest)
-    document = folder.read_json(name, {})
+    document = read_document(spark, manifest)
     if "snapshots" not in document:
         raise DataError(f"{manifest} records no snapshots")
     return document

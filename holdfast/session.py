@@ -56,13 +56,17 @@ def concurrently(work: Callable, *arguments: Iterable) -> list:
     """Like ``map``, for independent calls that run Spark jobs: together they keep the cluster busy."""
     spark = SparkSession.active()
 
-    @inheritable_thread_target(spark)
     def in_session(*values):
         spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
         return work(*values)
 
     with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
-        return list(pool.map(in_session, *arguments))
+        # Wrapping copies the caller's job properties. Queries change them, so each call needs its own copy.
+        calls = [
+            pool.submit(inheritable_thread_target(spark)(in_session), *values)
+            for values in zip(*arguments, strict=True)
+        ]
+        return [call.result() for call in calls]
 
 
 def together(*steps: Callable[[], Any]) -> list:

@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.errors import IntegrityError
+from holdfast.errors import DataError, IntegrityError
 from holdfast.operators.frames import collect_arrow
 from holdfast.session import shared_folder
 
@@ -72,18 +72,20 @@ class Folder:
     def write_text(self, name: str, text: str, *, replace: bool = True) -> None:
         """Write a small file under a hidden name, then rename it, so that no reader sees half of it."""
         system, target = self._resolve(name)
-        if not replace and system.exists(target):
-            raise IntegrityError(f"{self.locate(name)} was already written by another run")
         _, draft = self._resolve(f".{name}.{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        if not system.exists(target) and system.rename(draft, target):
+            return
+        if not replace:
+            raise IntegrityError(f"{self.locate(name)} was already written by another run")
         hadoop = self.spark._jvm.org.apache.hadoop.fs
-        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE if replace else hadoop.Options.Rename.NONE
-        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, target, options)
+        overwrite = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, target, overwrite)
 
     def read_json(self, name: str, default: Any = None) -> Any:
         """A JSON document, or ``default`` when there is none."""
@@ -109,6 +111,14 @@ def json_text(document: Any) -> str:
     return json.dumps(document, indent=1, ensure_ascii=False, default=str) + "\n"
 
 
+def read_document(spark: SparkSession, path: str) -> Any:
+    """The JSON document at a path, which must exist."""
+    folder, name = Folder.of_file(spark, path)
+    if not folder.exists(name):
+        raise DataError(f"there is no file at {path}")
+    return folder.read_json(name)
+
+
 def output_folder(spark: SparkSession, output: str | None, job: str) -> Folder:
     """The folder a job writes to: the one given, else a new one in the cluster's shared folder."""
     if output:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import DataError
 from holdfast.operators.frames import collect_small, small_frame
-from holdfast.sources.folders import Folder
+from holdfast.sources.folders import Folder, read_document
 
 WHOLE_FILE_BYTES = 256 << 20
 _FILES = "path string, bytes bigint, sha256 string"
@@ -53,8 +53,7 @@ def record_sources(spark: SparkSession, root: str, manifest: str, data_version:
 
 def check_sources(spark: SparkSession, root: str, manifest: str) -> DataFrame:
     """Per recorded file: its ``expected`` and ``found`` hash under a folder, ``present`` and ``conform``."""
-    folder, name = Folder.of_file(spark, manifest)
-    section = folder.read_json(name, {}).get("sources")
+    section = read_document(spark, manifest).get("sources")
     if section is None:
         raise DataError(f"{manifest} records no source files")
     expected = small_frame(spark, section["files"], _FILES).withColumnRenamed("sha256", "expected")

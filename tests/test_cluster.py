@@ -3,13 +3,14 @@
 import re
 import subprocess
 import sys
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext, cloudpickle
 
 from holdfast.errors import HoldfastError
-from holdfast.learning.ensembles import Forest
+from holdfast.learning.tree_learners import Forest
 from holdfast.operators import sampling
 from holdfast.operators.frames import over_all_cores
 from holdfast.plans.explanations import linear_contributions
@@ -17,7 +18,7 @@ from holdfast.plans.monthly_run import latest_scores
 from holdfast.plans.outcomes import flagged_volume_gap
 from holdfast.plans.portfolio import Portfolio
 from holdfast.plans.splits import uniform_account_sample
-from holdfast.session import shared_folder
+from holdfast.session import concurrently, shared_folder
 from tests.support import assert_same_rows, link_tables, pandas
 
 
@@ -79,6 +80,17 @@ def test_tasks_that_fail_and_are_retried_change_nothing(spark):
     assert_same_rows(pandas(flaky(sampling.with_subset(flaky(rows)))), pandas(sampling.with_subset(rows)))
 
 
+def test_concurrent_steps_do_not_share_their_job_properties(spark):
+    context, both_have_written = spark.sparkContext, Barrier(2, timeout=60)
+
+    def step(name):
+        context.setLocalProperty("step", name)
+        both_have_written.wait()
+        return context.getLocalProperty("step")
+
+    assert concurrently(step, ["first", "second"]) == ["first", "second"]
+
+
 def test_executors_do_not_need_the_package():
     load = "import pickle, sys; sys.modules['holdfast'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(Forest().grow), check=True)

@@ -14,10 +14,12 @@ from holdfast.learning.blocks import Sample, sigmoid
 from holdfast.learning.calibrated import calibrate, score_calibrated
 from holdfast.learning.calibration import fit_isotonics, fit_sigmoids
 from holdfast.learning.encoding import RARE, Encoding, Fit
-from holdfast.learning.ensembles import Boosted, Forest, fit_ensembles
+from holdfast.learning.importance import with_donors
 from holdfast.learning.linear import MIN_FOLLOWERS, Logistic, Ridge
 from holdfast.learning.saved import load_model, save_model
 from holdfast.learning.study import WHOLE, Study, with_folds
+from holdfast.learning.tree_learners import Boosted, Forest
+from holdfast.learning.tree_training import fit_ensembles
 from holdfast.sources.folders import Folder
 from holdfast.sources.stored_tables import StoredTable, write_table
 from tests.support import assert_same_rows, pandas, roc_auc
@@ -159,9 +161,17 @@ def test_isotonic_maps_match_the_max_min_formula(spark, held_out_scores):
         (Forest(60, variables=VARIABLES), 200),
         (Boosted(80, variables=VARIABLES), 100_000),
         (Forest(20, 5, variables=VARIABLES), 30),
+        (Forest(20, 5, variables=VARIABLES, spark_ml=True), 100_000),
         (Boosted(5, 3, rate=0.3, variables=VARIABLES), 30),
     ],
-    ids=["forest", "forest on many shards", "boosted", "forest by Spark ML", "boosted by Spark ML"],
+    ids=[
+        "forest",
+        "forest on many shards",
+        "boosted",
+        "forest by Spark ML",
+        "Spark ML on request",
+        "boosted by Spark ML",
+    ],
 )
 def test_trees_come_close_to_the_true_risk_and_explain_themselves(study, rows, learner, shard_rows):
     fitted = fit_ensembles(study.table, [Fit(learner, LEARNING, *study.encodings([LEARNING]))], shard_rows)
@@ -181,6 +191,17 @@ def test_a_small_ensemble_is_the_same_whether_or_not_a_larger_one_is_grown(study
     assert_same_rows(*(pandas(fitted.score(study.table, [(0, HELD_OUT)], ["client_id"])) for fitted in (alone, shared)))
 
 
+@pytest.mark.parametrize("learner", [Logistic, Forest, Boosted])
+def test_swapped_scores_are_those_of_rows_that_really_have_the_donors_value(study, learner):
+    fitted, keep = study.fit([(learner(variables=VARIABLES), LEARNING)]), ["client_id"]
+    paired = with_donors(study.table, VARIABLES, 1)
+    swapped = pandas(fitted.score_swapped(paired, [(0, HELD_OUT)], keep))
+    assert_same_rows(swapped, pandas(fitted.score(paired, [(0, HELD_OUT)], keep)))
+    for name in ("usage", "secteur"):
+        edited = fitted.score(paired.withColumn(name, paired[f"donor_{name}"]), [(0, HELD_OUT)], keep)
+        assert_same_rows(swapped, pandas(edited.withColumnRenamed("proba", f"swapped_{name}")))
+
+
 def test_shapley_values_match_their_definition():
     dice, names = np.random.default_rng(4), "abcd"
     encoding, design = Encoding(200, 0, dict.fromkeys(names, (0, 0, 1)), {}), dice.normal(size=(5, 200)).astype("f4")

@@ -3,7 +3,7 @@
 import pytest
 
 from holdfast.errors import ProtocolError
-from holdfast.learning.importance import INTACT, shuffled_variants
+from holdfast.learning.importance import with_donors
 from holdfast.learning.study import FIVE_FOLDS, with_folds
 from holdfast.operators import sampling
 from tests.support import assert_same_rows, pandas
@@ -62,11 +62,11 @@ def test_test_accounts_are_refused_among_training_rows(labelled):
         sampling.refuse_test_accounts(labelled, split)
 
 
-def test_a_variant_permutes_one_variable_and_keeps_the_others(labelled):
-    rows = labelled.selectExpr("client_id", "int(client_id) AS a", "-int(client_id) AS b")
-    variants = pandas(shuffled_variants(rows, ["a", "b"], 2)).groupby(["variant", "shuffle"])
-    assert list(variants.groups) == [(INTACT, 0), (0, 0), (0, 1), (1, 0), (1, 1)]
-    for (variant, _), own in variants:
-        for place, values in enumerate((own.a, -own.b)):
-            assert sorted(values) == list(range(2011))
-            assert (values == own.client_id.astype(int)).mean() == pytest.approx(int(place != variant), abs=0.005)
+def test_donors_are_a_permutation_of_each_group(labelled):
+    rows = labelled.selectExpr("*", "int(client_id) AS serial")
+    shuffles = pandas(with_donors(rows, ["serial"], 2, within=["churn"])).groupby(["churn", "shuffle"])
+    assert shuffles.size().to_dict() == {(0, 0): 1608, (0, 1): 1608, (1, 0): 403, (1, 1): 403}
+    for _, own in shuffles:
+        assert sorted(own.donor_serial) == sorted(own.serial)
+        assert (own.serial == own.client_id.astype(int)).all()
+        assert (own.donor_serial == own.serial).mean() < 0.02

@@ -86,9 +86,13 @@ def test_baselines_share_their_folds_and_improve_in_order(result, training_size)
 @pytest.mark.usefixtures("result")
 def test_check_mode_lists_what_differs_from_the_record(spark, tables, output, tmp_path):
     record = (output / "baseline_protocol_run" / "baselines.json").read_text("utf-8")
-    (tmp_path / "edited.json").write_text(record.replace('"brier": null', '"brier": 0.1', 1), "utf-8")
+    edited = record.replace('"brier": null', '"brier": 0.1', 1).replace('"seed": 42', '"seed": 7')
+    (tmp_path / "edited.json").write_text(edited, "utf-8")
     differences = candidates.baseline_protocol_run(spark, tables, check=str(tmp_path / "edited.json"))
-    assert list(map(tuple, differences.collect())) == [("rule", 0, 0, "brier", 0.1, None)]
+    assert list(map(tuple, differences.collect())) == [
+        ("rule", 0, 0, "brier", 0.1, None),
+        (None, None, None, "protocol", None, None),
+    ]
 
 
 def test_the_balanced_logistic_fit_errs_equally_on_both_classes(result, gold):
