@@ -12,7 +12,7 @@ from holdfast.plans.portfolio import Portfolio
 from holdfast.schema import ID, MONTH, REVENUE, VALUE
 from holdfast.session import materialise
 from holdfast.sources.csv_files import write_csv
-from holdfast.sources.folders import output_folder
+from holdfast.sources.folders import Folder, output_folder
 
 # The action recommended for each status, and for a selected account that fell in the control group.
 ACTIONS = {
@@ -40,6 +40,19 @@ EXPORTED = {
     "Généré le": MONTH,
     "Modèle": "modele",
 }
+_LIST_COLUMNS = (
+    MONTH,
+    ID,
+    "rang",
+    "statut",
+    "temoin",
+    "tranche_risque",
+    "proba_pct",
+    "gain_eur",
+    "motif",
+    "dernier_contact",
+    "modele",
+)
 
 
 def contact_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,19 +98,21 @@ def crm_contact_list(
         MONTH, ID, VALUE, REVENUE, "proba_churn", "motif", f"{economics.gain('proba_churn', VALUE)} AS gain_eur"
     )
     judged = contacts.with_cooldown(accounts, portfolio.table("contact_history"))
+    candidates = materialise(judged.select(*accounts.columns, "dernier_contact", "held_back"))
     listed = derive(
-        contacts.with_selection(
-            materialise(judged.select(*accounts.columns, "dernier_contact", "held_back")), capacity
-        ),
+        contacts.with_selection(candidates, capacity),
         tranche_risque=economics.risk_band("proba_churn"),
         proba_pct="int(rint(100 * proba_churn))",
         modele=literal(model.version_modele),
     )
+    _export(listed, output_folder(spark, output, "crm_contact_list").next_numbered("lists"))
+    return listed.select(*_LIST_COLUMNS)
 
-    folder = output_folder(spark, output, "crm_contact_list").next_numbered("lists")
-    labelled = (f"{sql} AS {quoted(label)}" for label, sql in EXPORTED.items())
-    write_csv(
-        listed.orderBy(MONTH, "rang").selectExpr(MONTH, *labelled), folder.path, separator=";", folders_by=[MONTH]
+
+def _export(listed: DataFrame, folder: Folder) -> None:
+    """Write each month's CSV files, and the seed and size of its control draw."""
+    files = listed.orderBy(MONTH, "rang").selectExpr(
+        MONTH, *(f"{sql} AS {quoted(label)}" for label, sql in EXPORTED.items())
     )
     draws = aggregate(
         listed,
@@ -106,17 +121,6 @@ def crm_contact_list(
         selected="count_if(statut = 'selected')",
         controls="count_if(temoin)",
     )
+    # The report goes in last, as Spark only writes to a folder that does not exist yet.
+    write_csv(files, folder.path, separator=";", folders_by=[MONTH])
     folder.write_report("control_draws", draws)
-    return listed.select(
-        MONTH,
-        ID,
-        "rang",
-        "statut",
-        "temoin",
-        "tranche_risque",
-        "proba_pct",
-        "gain_eur",
-        "motif",
-        "dernier_contact",
-        "modele",
-    )

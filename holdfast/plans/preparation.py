@@ -59,8 +59,10 @@ def silver_accounts(spark: SparkSession, data_dir: str, *, strict: bool = False)
     portfolio = Portfolio(spark, data_dir)
     if strict:
         cleaning.require_clean(portfolio.export)
-    labelled = cleaning.with_labels(portfolio.accounts(), portfolio.export)
-    return enrichment.with_plan(labelled, portfolio.plan_attributes)
+    labelled, plans = together(
+        lambda: cleaning.with_labels(portfolio.accounts(), portfolio.export), lambda: portfolio.plan_attributes
+    )
+    return enrichment.with_plan(labelled, plans)
 
 
 def gold_columns(inputs: DataFrame) -> DataFrame:

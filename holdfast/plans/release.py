@@ -8,13 +8,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import policy
-from holdfast.errors import ProtocolError
+from holdfast.errors import IntegrityError, ProtocolError
 from holdfast.learning.blocks import Sample
 from holdfast.learning.calibrated import CalibratedModel, calibrate, score_calibrated
 from holdfast.learning.calibration import Isotonic, Sigmoid, fit_isotonics, fit_sigmoids, mapped
 from holdfast.learning.importance import precision_drops, with_donors
 from holdfast.learning.linear import Logistic
-from holdfast.learning.saved import save_model
+from holdfast.learning.saved import load_model, save_model
 from holdfast.learning.study import SHARED_FOLDS, WHOLE, Study, evaluate, exceeds, train_and_test, with_folds
 from holdfast.operators import bootstrap, contacts, metrics
 from holdfast.operators.cleaning import with_labels
@@ -111,6 +111,7 @@ def final_test_evaluation(
         )
     figures = folder.read_json("evaluation.json", {}).get("metrics", [])
     save_model(folder / "registry", EVALUATED_MODEL, final.model, _card(final.study, "five sigmoid copies", figures))
+    _require_same_scores(final.study, final.model, load_model(folder / "registry", EVALUATED_MODEL))
     return small_frame(
         spark,
         figures,
@@ -256,6 +257,14 @@ def recalibrated(scores: DataFrame, saved_maps: str) -> DataFrame:
     return scores.withColumns({f"{method}_proba": mapped([curve], "0", "proba") for method, curve in maps.items()})
 
 
+def _require_same_scores(study: Study, trained: CalibratedModel, reloaded: CalibratedModel) -> None:
+    """Prove on the learning rows that what was saved is what was evaluated."""
+    scores = score_calibrated(study.table, [(trained, Sample()), (reloaded, Sample())], [ID])
+    gaps = aggregate(scores, [ID], gap="max(proba) - min(proba)")
+    if not gaps.where("gap > 1e-12").isEmpty():
+        raise IntegrityError("the saved model does not give the scores of the one that was trained")
+
+
 def _card(study: Study, calibration: str, figures: dict | list) -> dict:
     return {
         "variables": INPUTS,

@@ -12,7 +12,7 @@ from holdfast.operators.frames import aggregate, collect_small, small_frame, uni
 from holdfast.plans.portfolio import Portfolio, labelled_among
 from holdfast.plans.preparation import gold_columns, silver_accounts
 from holdfast.schema import ID, LABEL
-from holdfast.session import materialise
+from holdfast.session import materialise, together
 from holdfast.sources.folders import Folder, output_folder, read_document
 from holdfast.sources.stored_tables import StoredTable, write_table
 
@@ -39,20 +39,18 @@ def snapshot_materialise(
     manifest = manifest or folder.locate("manifest.json")
     silver = materialise(enrichment.with_usage_ratios(silver_accounts(spark, data_dir)))
     gold = materialise(gold_columns(enrichment.rebuilt(labelled_among(silver), Portfolio(spark, data_dir).prices)))
-    described = _describe(silver, gold)
-
-    for name, rows in (("silver", silver), ("gold", gold)):
-        snapshot = folder / f"{name}_{data_version}_{date.today()}"
-        write_table(snapshot, rows)
-        paths = StoredTable(snapshot).paths()
-        size = sum(Folder(spark, path).size() for path in paths)
-        described[name] |= {"paths": paths, "bytes": size, "schema": rows.schema.toNullable().toDDL()}
+    suffix = f"{data_version}_{date.today()}"
+    described, silver_files, gold_files = together(
+        lambda: _describe(silver, gold),
+        lambda: _write_snapshot(folder / f"silver_{suffix}", silver),
+        lambda: _write_snapshot(folder / f"gold_{suffix}", gold),
+    )
 
     home, name = Folder.of_file(spark, manifest)
     sections = {
         "data_version": data_version,
         "code_version": __version__,
-        "snapshots": {dataset: described[dataset] for dataset in ("silver", "gold")},
+        "snapshots": {"silver": described["silver"] | silver_files, "gold": described["gold"] | gold_files},
         "split": {
             "seed": policy.SEED,
             "test_share": policy.TEST_SHARE,
@@ -120,5 +118,13 @@ def _read_manifest(spark: SparkSession, manifest: str) -> dict:
     return document
 
 
+def _write_snapshot(folder: Folder, rows: DataFrame) -> dict:
+    """Write a snapshot, and return what the manifest needs to find and read it."""
+    write_table(folder, rows)
+    paths = StoredTable(folder).paths()
+    size = sum(Folder(folder.spark, path).size() for path in paths)
+    return {"paths": paths, "bytes": size, "schema": rows.schema.toNullable().toDDL()}
+
+
 def _read_snapshot(spark: SparkSession, recorded: dict) -> DataFrame:
     return spark.read.schema(recorded["schema"]).parquet(*recorded["paths"])

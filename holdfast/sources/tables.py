@@ -74,12 +74,13 @@ def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
 
 
 def spread(scan: DataFrame, keys: Sequence[Column] = ()) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; a large scan passes untouched.
+    """Give every core a share of a small scan of few files; a large scan passes untouched.
 
-    A single split is dealt by ``keys``, which saves the next shuffle. No task then gets more than the
-    scan's own task had, however skewed the keys are.
+    Spark cuts a small file into up to one split per core, even if a single row group then takes all rows.
+    A scan of one split is dealt by ``keys``, which saves the next shuffle. No task then gets more than
+    the scan's own task had, however skewed the keys are.
     """
     cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
-    if 2 * splits > cores:
+    if splits > cores or 2 * min(splits, len(scan.inputFiles()) or splits) > cores:
         return scan
     return scan.repartition(cores, *keys) if splits == 1 else scan.repartition(cores)

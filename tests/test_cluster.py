@@ -46,6 +46,16 @@ def test_scoring_takes_one_combined_shuffle_without_comments_or_python(spark, ma
     assert not re.search("partial_any_value.commentaire_csm|partial_first.commentaire_csm|Python|Arrow", plan)
 
 
+def test_one_row_group_is_spread_over_the_cores_however_many_splits_it_has(spark, tables):
+    cores, setting = spark.sparkContext.defaultParallelism, "spark.sql.files.openCostInBytes"
+    spark.conf.set(setting, "100")
+    try:
+        tasks = pandas(Portfolio(spark, tables).export.selectExpr("spark_partition_id() AS task"))
+    finally:
+        spark.conf.unset(setting)
+    assert tasks.task.nunique() == cores
+
+
 def test_one_month_is_picked_by_the_scan(spark, many_files, plan_of):
     assert "EqualTo(mois_lot,2026-02-01)" in plan_of(Portfolio(spark, many_files, month="2026-02").batch_inputs())
 
