@@ -41,7 +41,9 @@ def running_totals(rows: DataFrame, order: Order, columns: Sequence[str], keys:
     sliced = materialise(in_slices)
     slices = aggregate(sliced, [*keys, _SLICE], **{f"_{name}": f"sum({name})" for name in columns})
     so_far = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = sliced.withColumns({f"{name}_through": F.sum(name).over(so_far) for name in columns})
+    # Left to itself, the window would hash several slices to one task and none to others.
+    one_per_task = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
+    summed = one_per_task.withColumns({f"{name}_through": F.sum(name).over(so_far) for name in columns})
     placed = _with_offsets(summed, slices, keys, [f"_{name}" for name in columns])
     added = {f"{name}_through": f"{name}_through + _{name}_before" for name in columns}
     added |= {f"{name}_total": f"_{name}_total" for name in columns}

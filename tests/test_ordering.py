@@ -47,6 +47,12 @@ def test_running_totals_run_across_partitions(rows):
     assert_same_rows(pandas(found), expected.assign(id_through=groups.id.cumsum(), id_total=groups.id.transform("sum")))
 
 
+def test_running_totals_keep_every_task_busy(rows):
+    totals = running_totals(rows, ["amount", "id"], ["id"])
+    tasks = pandas(totals.withColumn("task", F.spark_partition_id())).task.value_counts(normalize=True)
+    assert len(tasks) == 8 and tasks.max() < 0.2
+
+
 @pytest.mark.parametrize("count", [0, 3, 2000])
 def test_first_rows_of_each_group(rows, count):
     _, groups = in_order(rows)
