@@ -1,0 +1,373 @@
+"""Scoring texts with a hierarchical Pitman-Yor language model of word pairs.
+
+Each context word has a Chinese restaurant, whose customers are the tokens that follow it. Every table sends
+one customer to a parent restaurant that all contexts share, and that in turn draws from a uniform base over
+the known words and one unknown. The seating is sampled by blocked Gibbs sweeps over the whole corpus, and
+a token's probability is the mean of its predictive probabilities under the last sweeps (Teh, 2006).
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.llm.support.arrays import factorised, list_array, mixed, offsets_of, owners, positions_in, run_offsets
+from holdfast.llm.support.batches import BATCH_BYTES, map_batches, map_stream, map_texts, settle
+from holdfast.llm.support.bigrams import Layout, Lexicon, expanded, hashed_codes, squeezed, tallied, token_hashes
+from holdfast.llm.support.documents import IDENTITY, identity, plain_id
+from holdfast.llm.support.seating import draw_tables, opening_weights
+from holdfast.operators.frames import aggregate, collect_small, small_frame, task_count
+
+HEAVY_BUCKETS = 10_000
+_TALLIES = "code array<bigint>, served array<bigint>, tables array<bigint>"
+_DISHES = "bucket int, tokens bigint, once bigint, twice bigint, singles binary, repeats binary, rare array<bigint>"
+_SUMS = "doc bigint, digest bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+
+
+@dataclass(frozen=True)
+class Sampling:
+    """``burn_in`` sweeps are discarded and ``samples`` more are kept. ``strength`` is that of every restaurant.
+
+    ``bucket_tokens`` sizes the work of one task, and ``broadcast_words`` bounds what is broadcast.
+    """
+
+    burn_in: int = 2
+    samples: int = 3
+    strength: float = 100.0
+    seed: int = 42
+    bucket_tokens: int = 3_000_000
+    broadcast_words: int = 1 << 19
+
+
+@dataclass(frozen=True)
+class _Seating:
+    """The state after a sweep.
+
+    ``tables`` has the tables of each bucket's repeated dishes; a dish with one customer has one table. ``words``
+    has, for each word used more than once, its customers (``served``) and ``parent_tables`` in the parent, and
+    the ``tables`` of its own restaurant; for other words all three are 1. The totals are the parent's.
+    """
+
+    tables: DataFrame | None
+    words: DataFrame
+    total_served: int
+    total_tables: int
+
+
+@dataclass(frozen=True)
+class _Priors:
+    strength: float
+    discount: float
+    parent_discount: float
+    vocabulary: int
+
+    def parent(self, seating: _Seating, served: Column | int, tables: Column | int) -> Column | float:
+        """The parent's predictive probability of a word with so many customers and tables there."""
+        from_base = (self.strength + self.parent_discount * seating.total_tables) / (self.vocabulary + 1)
+        return (served - self.parent_discount * tables + from_base) / (self.strength + seating.total_served)
+
+
+@dataclass(frozen=True)
+class PitmanYorModel:
+    """A fitted model. Its counts and seatings stay on the cluster, in checkpoints."""
+
+    train_tokens: int
+    priors: _Priors
+    layout: Layout
+    vocabulary: DataFrame
+    dishes: DataFrame
+    samples: tuple[_Seating, ...]
+
+    @classmethod
+    def fit(cls, docs: DataFrame, sampling: Sampling | None = None) -> "PitmanYorModel":
+        """Learn from the whole ``text`` of every row, repeated ones too. A null text is empty.
+
+        Tokens are words with A to Z lower-cased, then one end. No word or pair is pruned. Both discounts are
+        estimated from how many dishes have one customer and how many two.
+        """
+        sampling, texts = sampling or Sampling(), docs.select("text")
+        seen = map_texts(texts, _word_counts, "word bigint, uses bigint", BATCH_BYTES)
+        words = settle(seen.groupBy("word").agg(F.sum("uses").alias("uses")))
+        size = aggregate(words, [], tokens="coalesce(sum(uses), 0)", words="count(*)").first()
+        buckets = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size.tokens / sampling.bucket_tokens))
+        layout = Layout.of(words, sampling.broadcast_words, buckets)
+
+        dishes = settle(_count_dishes(texts, layout, sampling.bucket_tokens))
+        vocabulary = settle(_first_seating(dishes))
+        counts = aggregate(dishes, [], once="sum(once)", twice="sum(twice)").first()
+        parent = aggregate(vocabulary, [], once="count_if(served = 1)", twice="count_if(served = 2)").first()
+        priors = _Priors(sampling.strength, _discount(*counts), _discount(*parent), size.words)
+        sweeps = _Sampler(layout, priors, dishes, vocabulary, sampling.seed).run(sampling.burn_in + sampling.samples)
+        samples = tuple(seating for sweep, seating in enumerate(sweeps) if sweep >= sampling.burn_in)
+        return cls(size.tokens, priors, layout, vocabulary, dishes, samples)
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
+
+        ``score`` is the log10 probability of the whole text, and ``base_score`` that under word counts alone, each
+        raised by a half. ``n_known`` tokens occurred in training. A null or empty text is just its end. Null ids
+        and repeated rows are scored like any other. A model that learnt from nothing gives every text 0.
+        """
+        texts, layout, parts = docs.select(*identity(), "text"), self.layout, self._parts()
+        requests = map_texts(texts, lambda batch: _requests(batch, layout), "bucket int, code bigint", BATCH_BYTES)
+        unknown = np.array(self._word_values(0, [(0, 0, 0)] * len(self.samples)))
+        shared, parcels = layout.deliver(settle(self._word_facts()), requests, len(unknown))
+
+        schema = "bucket int, part int, pairs binary, texts binary"
+        blocks = map_texts(texts, lambda batch: _occurrences(batch, layout, parts), schema, BATCH_BYTES)
+        mixed_rows = blocks.unionByName(self._bucket_models(settle(parcels), parts), allowMissingColumns=True)
+        groups = layout.buckets + sum(parts.values()) - len(parts)
+        dealt = _dealt(mixed_rows, groups, F.expr("if(part = 0, bucket, hash(bucket, part))"))
+        ordered = dealt.sortWithinPartitions("bucket", "part", F.col("pairs").isNotNull())
+        discount = self.priors.discount
+        partial = map_stream(ordered, lambda batches: _partial_scores(batches, shared, unknown, discount), _SUMS)
+
+        measures = [name for name in partial.columns if name not in IDENTITY]
+        sums = partial.unionByName(docs.select(*identity(), F.lit(1).alias("copies")), allowMissingColumns=True)
+        sums = sums.groupBy(*IDENTITY).agg(*(F.sum(name).alias(name) for name in [*measures, "copies"]))
+        return sums.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+            plain_id("doc").alias("doc_id"),
+            *(F.expr(f"{name} div copies AS {name}") for name in ("n_tokens", "n_known")),
+            *(F.expr(f"{name} / copies AS {name}") for name in ("base_score", "score")),
+            F.expr("pow(10, -score / n_tokens) AS perplexity"),
+        )
+
+    def _word_values(self, uses: Column | int, seated: list[tuple]) -> list:
+        """What scoring needs of a word: uses, base score, and per sample its parent probability and back-off."""
+        priors = self.priors
+        return [
+            uses,
+            (uses + 0.5) / (self.train_tokens + 0.5 * (priors.vocabulary + 1)),
+            uses + priors.strength,
+            *(priors.parent(sample, *own[:2]) for sample, own in zip(self.samples, seated, strict=True)),
+            *(priors.strength + priors.discount * own[2] for own in seated),
+        ]
+
+    def _word_facts(self) -> DataFrame:
+        names = ("served", "parent_tables", "tables")
+        states = [sample.words.select("code", F.struct(*names).alias(f"s{k}")) for k, sample in enumerate(self.samples)]
+        joined = reduce(lambda left, right: left.join(right, "code", "left"), states, self.vocabulary)
+        seated = [tuple(F.coalesce(f"s{k}.{name}", F.lit(1)) for name in names) for k in range(len(self.samples))]
+        return joined.select("code", F.array(*self._word_values(F.col("uses"), seated)).alias("values"))
+
+    def _parts(self) -> dict[int, int]:
+        """Into how many parts the buckets of very frequent pairs are cut, each scored by its own task."""
+        usual = max(1, self.train_tokens / self.layout.buckets)
+        heavy = self.dishes.where(F.col("tokens") > 2 * usual).select("bucket", "tokens")
+        heaviest = collect_small(heavy.orderBy(F.desc("tokens")).limit(HEAVY_BUCKETS))
+        return {row["bucket"]: math.ceil(row["tokens"] / usual) for row in heaviest}
+
+    def _bucket_models(self, parcels: DataFrame, parts: dict[int, int]) -> DataFrame:
+        spark = parcels.sparkSession
+        further = [(bucket, part) for bucket, count in parts.items() for part in range(1, count)]
+        groups = spark.range(self.layout.buckets).selectExpr("int(id) AS bucket", "0 AS part")
+        groups = groups.union(small_frame(spark, further, "bucket int, part int"))
+        tables = reduce(DataFrame.union, (sample.tables for sample in self.samples))
+        tables = tables.groupBy("bucket").agg(F.collect_list("seated").alias("seatings"))
+        known = self.dishes.select("bucket", "singles", "repeats").join(tables, "bucket")
+        return groups.join(known, "bucket", "left").join(parcels, "bucket", "left")
+
+
+@dataclass(frozen=True)
+class _Sampler:
+    """Gibbs sweeps: all context restaurants are reseated given the parent, then the parent given their tables."""
+
+    layout: Layout
+    priors: _Priors
+    dishes: DataFrame
+    vocabulary: DataFrame
+    seed: int
+
+    def run(self, sweeps: int) -> Iterator[_Seating]:
+        """The seating after each sweep, starting from one table per dish."""
+        totals = aggregate(self.vocabulary, [], served="coalesce(sum(served), 0)", once="count_if(uses = 1)").first()
+        first = settle(self.vocabulary.where("uses > 1").drop("uses"))
+        repeats = settle(self.dishes.select("bucket", "repeats", "rare"))
+        seating = _Seating(None, first.withColumn("parent_tables", F.lit(1)), totals.served, self.priors.vocabulary)
+        for salts in mixed(np.arange(3 * sweeps) + (self.seed << 20)).reshape(-1, 3):
+            seated = settle(self._seat_contexts(repeats, seating, salts[0], salts[1]))
+            tallies = first.unionByName(seated.selectExpr("inline(arrays_zip(code, served, tables))"))
+            tallies = aggregate(tallies, ["code"], served="sum(served)", tables="sum(tables)")
+            words = settle(self._seat_parent(tallies, seating, salts[2]))
+            sums = aggregate(words, [], served="sum(served)", tables="sum(parent_tables)").first()
+            seating = _Seating(seated.select("bucket", "seated"), words, *(totals.once + (total or 0) for total in sums))
+            yield seating
+
+    def _seat_contexts(self, repeats: DataFrame, before: _Seating, context_salt: int, dish_salt: int) -> DataFrame:
+        priors = self.priors
+        values = F.array(priors.parent(before, F.col("served"), F.col("parent_tables")), "tables").alias("values")
+        requests = repeats.select("bucket", F.explode("rare").alias("code"))
+        shared, parcels = self.layout.deliver(before.words.select("code", values), requests, 2)
+
+        def reseated(batch: pa.RecordBatch) -> Iterator[tuple]:
+            for row in _rows(batch):
+                lexicon, (context, word, customers) = Lexicon(shared, row, np.ones(2)), _block(row, "repeats")
+                restaurant = mixed(context) ^ context_salt
+                opening = opening_weights(lexicon[context][:, 1], priors.discount, priors.strength, restaurant)
+                dish = mixed(mixed(context) ^ dish_salt) ^ mixed(word)
+                tables = draw_tables(customers, opening * lexicon[word][:, 0], priors.discount, dish)
+                tallies = _tallies(context[tables > 1], word[tables > 1], tables[tables > 1] - 1)
+                yield row["bucket"], [squeezed(tables[None])], *map(_one_list, tallies)
+
+        rows = _dealt(repeats.drop("rare").join(parcels, "bucket", "left"), self.layout.buckets, F.col("bucket"))
+        return map_batches(rows, reseated, f"bucket int, seated binary, {_TALLIES}")
+
+    def _seat_parent(self, tallies: DataFrame, before: _Seating, salt: int) -> DataFrame:
+        priors = self.priors
+        opening = opening_weights(before.total_tables, priors.parent_discount, priors.strength, np.array([salt]))
+
+        def reseated(batch: pa.RecordBatch) -> Iterator[tuple]:
+            weights, keys = np.repeat(opening / (priors.vocabulary + 1), len(batch)), mixed(batch["code"].to_numpy())
+            yield *batch.columns, draw_tables(batch["served"].to_numpy(), weights, priors.parent_discount, keys ^ salt)
+
+        return map_batches(tallies, reseated, "code bigint, served bigint, tables bigint, parent_tables bigint")
+
+
+def _discount(once: int | None, twice: int | None) -> float:
+    return float(np.clip(once / (once + 2 * twice), 0.1, 0.95)) if once else 0.5
+
+
+def _dealt(rows: DataFrame, groups: int, group: Column) -> DataFrame:
+    tasks = min(groups, task_count(rows.sparkSession))
+    return rows.repartitionById(tasks, F.pmod(group, F.lit(tasks)))
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, 1) for at in range(batch.num_rows))
+
+
+def _block(row: pa.RecordBatch, name: str) -> np.ndarray:
+    return expanded(row[name][0].as_py())
+
+
+def _one_list(values: np.ndarray) -> pa.Array:
+    return list_array(values, np.array([0, len(values)]))
+
+
+def _word_counts(batch: pa.RecordBatch) -> Iterator[tuple]:
+    yield tuple(pa.array(token_hashes(batch["text"])[0]).value_counts().flatten())
+
+
+def _count_dishes(texts: DataFrame, layout: Layout, bucket_tokens: int) -> DataFrame:
+    """One row per bucket with its distinct pairs: those seen once, and the others with their counts."""
+
+    def counted(batch: pa.RecordBatch) -> Iterator[tuple]:
+        dishes = tallied(layout.pairs(batch["text"])[0])
+        yield tuple(zip(*((bucket, squeezed(dishes[:, places])) for bucket, places in layout.deal(dishes)), strict=True))
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for bucket, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("bucket")):
+            held = []
+            for row in rows:
+                held.append(expanded(row["block"]))
+                if sum(block.shape[1] for block in held[1:]) > bucket_tokens // 4 or len(held) > 1000:
+                    held = [_merged(held)]
+            dishes = _merged(held)
+            repeats, counts = dishes[:, dishes[2] > 1], dishes[2]
+            numbers = [bucket], [counts.sum()], [(counts == 1).sum()], [(counts == 2).sum()]
+            yield *numbers, [squeezed(dishes[:2, counts == 1])], [squeezed(repeats)], _one_list(hashed_codes(repeats))
+
+    blocks = map_texts(texts, counted, "bucket int, block binary", BATCH_BYTES)
+    return map_stream(_dealt(blocks, layout.buckets, F.col("bucket")).sortWithinPartitions("bucket"), merged, _DISHES)
+
+
+def _merged(blocks: list[np.ndarray]) -> np.ndarray:
+    joined = np.concatenate(blocks, axis=1)
+    blocks.clear()
+    return tallied(joined, joined[2])
+
+
+def _tallies(contexts: np.ndarray, words: np.ndarray, *amounts: np.ndarray) -> tuple:
+    """The words involved; each amount summed by dish; and the last amount summed by restaurant."""
+    codes, places = factorised(np.append(contexts, words))
+    as_context, as_dish = places.reshape(2, -1)
+    sums = [*((as_dish, amount) for amount in amounts), (as_context, amounts[-1])]
+    return codes, *(np.bincount(owner, amount, len(codes)).astype(np.int64) for owner, amount in sums)
+
+
+def _first_seating(dishes: DataFrame) -> DataFrame:
+    """Each word's uses and, with one table per dish, its customers in the parent and its restaurant's tables."""
+
+    def tallies(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for row in _rows(batch):
+            context, word, customers = _all_dishes(row)
+            yield _tallies(context, word, customers, np.ones_like(customers))
+
+    parts = map_batches(dishes.select("singles", "repeats"), tallies, "code bigint, uses bigint, served bigint, tables bigint")
+    return aggregate(parts, ["code"], uses="sum(uses)", served="sum(served)", tables="sum(tables)")
+
+
+def _all_dishes(row: pa.RecordBatch) -> np.ndarray:
+    """Contexts, words and customers of a bucket's dishes, the repeated ones first."""
+    singles = _block(row, "singles")
+    return np.hstack([_block(row, "repeats"), np.vstack([singles, np.ones_like(singles[0])])])
+
+
+def _requests(batch: pa.RecordBatch, layout: Layout) -> Iterator[tuple]:
+    pairs = layout.pairs(batch["text"])[0]
+    pairs = pairs[:, np.maximum(*pairs) >= layout.ranked]
+    wanted = {bucket: hashed_codes(pairs[:, places]) for bucket, places in layout.deal(pairs)}
+    if wanted:
+        yield np.repeat(list(wanted), [len(codes) for codes in wanted.values()]), np.concatenate(list(wanted.values()))
+
+
+def _occurrences(batch: pa.RecordBatch, layout: Layout, parts: dict[int, int]) -> Iterator[tuple]:
+    """For each bucket, a block of the pairs in text order, and a block of their texts with their numbers of pairs."""
+    pairs, offsets = layout.pairs(batch["text"])
+    text, (doc, digest) = owners(offsets), (batch[name].to_numpy() for name in IDENTITY)
+    rows = []
+    for bucket, places in layout.deal(pairs):
+        part_of = digest[text[places]] % parts.get(bucket, 1)
+        for part in np.flatnonzero(np.bincount(part_of)):
+            some = places[part_of == part]
+            runs = run_offsets(text[some])
+            own = text[some[runs[:-1]]]
+            rows.append((bucket, part, squeezed(pairs[:, some]), squeezed(np.stack([doc[own], digest[own], np.diff(runs)]))))
+    yield tuple(zip(*rows, strict=True))
+
+
+class _BucketModel:
+    """The part of the model that one bucket's pairs need."""
+
+    def __init__(self, row: pa.RecordBatch, lexicon: Lexicon, discount: float) -> None:
+        self.lexicon, self.keys, self.own = lexicon, np.empty(0, np.int64), np.zeros(1)
+        if row["repeats"].null_count:
+            return
+        context, word, customers = _all_dishes(row)
+        repeated = np.mean([expanded(block)[0] for block in row["seatings"][0].as_py()], axis=0)
+        own = customers - discount * np.append(repeated, np.ones(len(customers) - len(repeated)))
+        context, word = lexicon.rows(context), lexicon.rows(word)
+        needed = lexicon.knows(context) & lexicon.knows(word)
+        keys = (context * len(lexicon) + word)[needed]
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.own = keys[order], np.append(own[needed][order], 0.0)
+
+    def token_scores(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each pair: whether its word is known, its base score, and its score."""
+        before, here = self.lexicon[context], self.lexicon[word]
+        parents, back_offs = np.hsplit(here[:, 3:], 2)[0], np.hsplit(before[:, 3:], 2)[1]
+        own = self.own[positions_in(self.keys, self.lexicon.rows(context) * len(self.lexicon) + self.lexicon.rows(word))]
+        inherited = np.einsum("ij,ij->i", parents, back_offs) / parents.shape[1]
+        return (here[:, 0] > 0).astype(np.int64), np.log10(here[:, 1]), np.log10((own + inherited) / before[:, 2])
+
+
+def _partial_scores(
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, unknown: np.ndarray, discount: float
+) -> Iterator[tuple]:
+    """Each bucket's model row comes before its blocks, which then stream past it."""
+    model = None
+    for row in (row for batch in batches for row in _rows(batch)):
+        if row["pairs"].null_count:
+            model = _BucketModel(row, Lexicon(shared, row, unknown), discount)
+            continue
+        doc, digest, counts = _block(row, "texts")
+        scores = model.token_scores(*_block(row, "pairs"))
+        yield doc, digest, counts, *(np.add.reduceat(values, offsets_of(counts)[:-1]) for values in scores)

@@ -1,0 +1,148 @@
+"""Dealing the word pairs of a corpus into buckets, and bringing each bucket what is known about its words.
+
+Pairs travel in compressed blocks of integer codes, since a row for each would weigh several times the text.
+A frequent word's code is its rank, and what is known about these words is broadcast. Every other word's code
+is its hash, and what is known about it reaches the buckets that need it by a join. No word is left out.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.llm.support.arrays import factorised, mixed, positions_in, run_offsets
+from holdfast.llm.support.words import Words
+from holdfast.operators.frames import collect_arrow, collect_small
+
+# Hashes have this bit set, so that none is a rank. The bit alone is the token that ends a text.
+HASHED = 1 << 62
+# A pair goes to the bucket of its rarer word, unless even that is one of these most frequent ones.
+COMMONEST = 1024
+
+
+def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words of each text, with A to Z lower-cased, then its end; and the offsets of the texts."""
+    words = Words.of(texts, fold_case=True)
+    hashes = (words.hashes >> 2).view(np.int64) | HASHED
+    return np.insert(hashes, words.bounds[1:], HASHED), words.bounds + np.arange(len(words.bounds))
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The codes of the ``ranked`` frequent words, and the number of buckets."""
+
+    codebook: Broadcast
+    ranked: int
+    buckets: int
+
+    @classmethod
+    def of(cls, vocabulary: DataFrame, max_ranked: int, buckets: int) -> "Layout":
+        """Rank at most ``max_ranked`` words of a stored vocabulary ``(word, uses)``, whole classes of counts at a time."""
+        graded = vocabulary.withColumn("grade", F.floor(4 * F.log2("uses")))
+        classes = sorted(collect_small(graded.groupBy("grade").count()), key=lambda row: -row["grade"])
+        fitting = np.searchsorted(np.cumsum([row["count"] for row in classes]), max_ranked, side="right")
+        frequent = graded.where(F.col("grade").isin([row["grade"] for row in classes[:fitting]])).drop("grade")
+        ranked = collect_arrow(frequent, max_ranked).sort_by([("uses", "descending"), ("word", "ascending")])
+        hashes = ranked["word"].to_numpy()
+        codebook = vocabulary.sparkSession.sparkContext.broadcast((np.sort(hashes), np.argsort(hashes)))
+        return cls(codebook, len(hashes), buckets)
+
+    def codes(self, hashes: np.ndarray) -> np.ndarray:
+        """The codes of tokens."""
+        (known, ranks), (distinct, uses) = self.codebook.value, factorised(hashes)
+        places = positions_in(known, distinct)
+        distinct[places >= 0] = ranks[places[places >= 0]]
+        return distinct[uses]
+
+    def pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Two rows of codes, contexts and tokens, and the offsets of the texts. An end is the context of a start."""
+        hashes, offsets = token_hashes(texts)
+        codes = self.codes(hashes)
+        return np.stack([np.roll(codes, 1), codes]), offsets
+
+    def deal(self, pairs: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each bucket that some of the pairs belong to, with their ascending places."""
+        rarer = np.maximum(pairs[0], pairs[1])
+        keys = np.where(rarer < COMMONEST, ~(pairs[0] * COMMONEST + pairs[1]), rarer)
+        buckets = (mixed(keys) % self.buckets).astype(np.min_scalar_type(self.buckets))
+        order = np.argsort(buckets, kind="stable")
+        for places in np.split(order, run_offsets(buckets[order]))[1:-1]:
+            yield int(buckets[places[0]]), places
+
+    def deliver(self, facts: DataFrame, requests: DataFrame, width: int) -> tuple[Broadcast, DataFrame]:
+        """Bring stored facts ``(code, values)``, of ``width`` doubles each, to the buckets.
+
+        Returns the values of the ranked words, and a row ``(bucket, codes, values)`` for each bucket with
+        the known words among its requests ``(bucket, code)``.
+        """
+        frequent = collect_arrow(facts.where(F.col("code") < HASHED), self.ranked).sort_by("code")
+        values = frequent["values"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+        shared = facts.sparkSession.sparkContext.broadcast((frequent["code"].to_numpy(), values))
+        answered = requests.distinct().join(facts.where(F.col("code") >= HASHED), "code")
+        parcels = answered.groupBy("bucket").agg(F.collect_list(F.struct("code", "values")).alias("parcel"))
+        return shared, parcels.selectExpr("bucket", "parcel.code AS codes", "flatten(parcel.values) AS values")
+
+
+class Lexicon:
+    """What ``Layout.deliver`` brought to one bucket. Words without a fact have the ``default`` values."""
+
+    def __init__(self, shared: Broadcast, row: pa.RecordBatch, default: np.ndarray) -> None:
+        ranks, frequent = shared.value
+        codes, rare = row["codes"].flatten().to_numpy(), row["values"].flatten().to_numpy()
+        order = np.argsort(codes)
+        self._ranked, self._codes = len(ranks), codes[order]
+        self._values = np.concatenate([frequent, [default], rare.reshape(-1, len(default))[order]])
+
+    def __len__(self) -> int:
+        return len(self._values)
+
+    def __getitem__(self, codes: np.ndarray) -> np.ndarray:
+        return self._values.take(self.rows(codes), axis=0)
+
+    def rows(self, codes: np.ndarray) -> np.ndarray:
+        """A small number for each word with a fact, and one for all others. Ranks with a fact are the first ranks."""
+        rows, hashed = np.minimum(codes, self._ranked), codes >= HASHED
+        rows[hashed] += 1 + positions_in(self._codes, codes[hashed])
+        return rows
+
+    def knows(self, rows: np.ndarray) -> np.ndarray:
+        """Which of these rows belong to a word with a fact."""
+        return rows != self._ranked
+
+
+def hashed_codes(codes: np.ndarray) -> np.ndarray:
+    """The distinct codes that are not ranks."""
+    return factorised(codes[codes >= HASHED])[0]
+
+
+def tallied(pairs: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+    """The distinct pairs in order, with their summed counts as a third row."""
+    (contexts, context), (words, word) = factorised(pairs[0]), factorised(pairs[1])
+    keys = context * len(words) + word
+    if counts is None:
+        keys, totals = np.unique(keys, return_counts=True)
+    else:
+        order = np.argsort(keys, kind="stable")
+        firsts = run_offsets(keys[order])[:-1]
+        keys, totals = keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+    return np.stack([contexts[keys // len(words)], words[keys % len(words)], totals])
+
+
+def squeezed(matrix: np.ndarray) -> bytes:
+    """A matrix of 64-bit integers as a block. Bytes of equal weight lie together, so small numbers take little."""
+    planes = np.ascontiguousarray(matrix, "<i8").view(np.uint8).reshape(*matrix.shape, 8).transpose(0, 2, 1)
+    return np.array(matrix.shape, "<i4").tobytes() + pa.compress(planes.copy().ravel(), "zstd", asbytes=True)
+
+
+def expanded(block: bytes) -> np.ndarray:
+    """The matrix in a block."""
+    rows, columns = np.frombuffer(block, "<i4", 2).tolist()
+    planes = np.frombuffer(pa.decompress(block[8:], 8 * rows * columns, "zstd"), np.uint8).reshape(rows, 8, columns)
+    matrix = np.empty((rows, columns), "<i8")
+    for weight in range(8):
+        matrix.view(np.uint8)[:, weight::8] = planes[:, weight]
+    return matrix

@@ -1,0 +1,75 @@
+"""Drawing the seating of Pitman-Yor Chinese restaurants.
+
+Predictions depend on a seating only through the number of tables at which each dish is served, so that is
+the state drawn (Teh, "A Bayesian Interpretation of Interpolated Kneser-Ney", 2006). Every draw is a
+function of a key, so it is the same in any task, on any attempt.
+"""
+
+import numpy as np
+
+from holdfast.llm.support.arrays import mixed, run_offsets
+
+EXACT_CUSTOMERS = 256
+
+
+def opening_weights(tables: np.ndarray, discount: float, strength: float, keys: np.ndarray) -> np.ndarray:
+    """Draw how readily restaurants with so many tables open another; the mean is ``strength + discount * tables``.
+
+    Given this auxiliary gamma variable, the dishes of a restaurant are independent, and can be seated in
+    different tasks. It is drawn by the transformation of Wilson and Hilferty.
+    """
+    shape = strength / discount + tables
+    return discount * shape * np.maximum(1 - 1 / (9 * shape) + _normal(keys) / np.sqrt(9 * shape), 1e-3) ** 3
+
+
+def draw_tables(customers: np.ndarray, weights: np.ndarray, discount: float, keys: np.ndarray) -> np.ndarray:
+    """Reseat all customers of each dish at once, and return the numbers of tables.
+
+    A new table has the dish's weight and one with ``n`` customers the weight ``n - discount``. So ``t`` tables have
+    odds ``weight ** t`` times a generalised Stirling number. Beyond ``EXACT_CUSTOMERS`` customers the draw is
+    from the normal law that this tends to.
+    """
+    tables, stirling = np.minimum(customers, 1), _log_stirling(discount)
+    few = np.flatnonzero((customers > 1) & (customers <= EXACT_CUSTOMERS))
+    few = few[np.argsort(customers[few].astype(np.uint16), kind="stable")]
+    for alike in np.split(few, run_offsets(customers[few]))[1:-1]:
+        counts = np.arange(1, customers[alike[0]] + 1)
+        odds = stirling[len(counts), counts, None] + np.outer(counts, np.log(weights[alike]))
+        below = np.exp(odds - odds.max(axis=0)).cumsum(axis=0)
+        tables[alike] = 1 + (below < _uniform(keys[alike]) * below[-1]).sum(axis=0)
+    many = customers > EXACT_CUSTOMERS
+    mean, variance = _saddle_point(customers[many], weights[many], discount)
+    tables[many] = np.clip(np.rint(mean + np.sqrt(variance) * _normal(keys[many])), 1, customers[many])
+    return tables
+
+
+def _log_stirling(discount: float) -> np.ndarray:
+    table = np.full((EXACT_CUSTOMERS + 1, EXACT_CUSTOMERS + 1), -np.inf)
+    np.fill_diagonal(table, 0.0)
+    for seated in range(1, EXACT_CUSTOMERS):
+        joining = np.log(seated - discount * np.arange(1, seated + 1))
+        table[seated + 1, 1 : seated + 1] = np.logaddexp(table[seated, :seated], table[seated, 1 : seated + 1] + joining)
+    return table
+
+
+def _saddle_point(customers: np.ndarray, weights: np.ndarray, discount: float) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and variance of the tables, from the tilt of the table sizes at which they seat all customers."""
+    low, high = np.full(len(customers), -40.0), np.full(len(customers), 40.0)
+    for _ in range(40):
+        middle = (low + high) / 2
+        odds = np.exp(middle)
+        kept = (1 + odds) ** -discount
+        at_first, at_others = (1 - discount) * odds, weights * odds * kept
+        too_many = 1 + at_first + at_others > customers
+        low, high = np.where(too_many, low, middle), np.where(too_many, middle, high)
+    others = weights / discount * (1 - kept)
+    spread = at_others * (1 + at_first) + at_first * (1 + odds)
+    return 1 + others, np.maximum(others - at_others**2 / spread, 0)
+
+
+def _uniform(keys: np.ndarray) -> np.ndarray:
+    return ((mixed(keys) >> 12) + 0.5) / 2**52
+
+
+def _normal(keys: np.ndarray) -> np.ndarray:
+    return np.sqrt(-2 * np.log(_uniform(keys))) * np.cos(2 * np.pi * _uniform(mixed(keys)))
