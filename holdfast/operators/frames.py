@@ -1,7 +1,6 @@
 """Moving small data in and out of Spark, always behind a check of its size."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
@@ -42,17 +41,30 @@ def distinct_values(rows: DataFrame, expression: str) -> list:
     return sorted(row["value"] for row in collect_small(rows.selectExpr(f"{expression} AS value").distinct()))
 
 
-def broadcast_if_small(frame: DataFrame, bound: int = SMALL_ROWS) -> DataFrame:
-    """A computed join side: broadcast when it proves small, else stored for a shuffle join."""
+def rows_if_small(frame: DataFrame, bound: int | None = None) -> pa.Table | None:
+    """All rows of a frame that proves small, by default by ``SMALL_ROWS``; else None."""
+    bound = bound or SMALL_ROWS
     head = frame.limit(bound + 1).toArrow()
-    if head.num_rows > bound or head.nbytes > BROADCAST_BYTES:
-        return materialise(frame)
-    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+    return head if head.num_rows <= bound and head.nbytes <= BROADCAST_BYTES else None
+
+
+def computed(frame: DataFrame) -> DataFrame:
+    """A frame of any size, computed now: a local relation when it proves small, else a checkpoint."""
+    rows = rows_if_small(frame)
+    return materialise(frame) if rows is None else frame.sparkSession.createDataFrame(rows, frame.schema)
+
+
+def broadcast_if_small(frame: DataFrame, bound: int | None = None) -> DataFrame:
+    """A computed join side: broadcast when it proves small, else stored for a shuffle join."""
+    rows = rows_if_small(frame, bound)
+    return materialise(frame) if rows is None else F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of several frames with the same columns."""
-    return reduce(DataFrame.unionByName, frames)
+    """The rows of several frames with the same columns. Halving keeps the planning of very many cheap."""
+    first, *others = frames = list(frames)
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:])) if others else first
 
 
 def join_on_keys(frame: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
