@@ -14,8 +14,9 @@ from holdfast.llm.support.arrays import list_array, mixed, offsets_of
 from holdfast.llm.support.batches import map_batches, settle
 from holdfast.llm.support.components import LINKS, spanning_stars, with_component
 from holdfast.llm.support.documents import plain_id, ranked_id
-from holdfast.llm.support.groups import salted_join, with_least
+from holdfast.llm.support.groups import with_least
 from holdfast.llm.support.tiles import Tiles, common_keys, compare_in_tiles, marked_pairs
+from holdfast.operators.skew import salted_join
 
 DIRECTIONS = 4096
 # A cell is a leaf: the bits of its tree, then of the vectors' dimension, then of its place in the tree.
@@ -100,7 +101,7 @@ def near_duplicate_vectors(
     own_copies = distinct.select("node", (F.col("copies") - 1).alias("n_links"))
     degrees = found.select("node", "n_links").union(own_copies).where("n_links > 0")
     degrees = degrees.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    members = salted_join(settle(usable.select(ranked_id("vec_id").alias("id"), "node")), degrees, "node", "left")
+    members = salted_join(settle(usable.select(ranked_id("vec_id").alias("id"), "node")), degrees, ["node"], "left")
     labelled = with_component(settle(members), found.where("node != parent").select("node", "parent"))
     linked = with_least(labelled, "component", ["id"]).select(
         plain_id("id").alias("vec_id"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.support.batches import map_groups, settle
-from holdfast.llm.support.groups import salted_join
+from holdfast.operators.skew import salted_join
 
 LINKS = "node bigint, parent bigint"
 
@@ -47,11 +47,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         inner_nodes = settle(degrees.where("degree > 1 AND above IS NOT NULL").drop("degree"))
         if inner_nodes.isEmpty():
             return links
-        lifted = salted_join(links, inner_nodes, "parent", "left")
+        lifted = salted_join(links, inner_nodes, ["parent"], "left")
         links = lifted.select("node", F.coalesce("above", "parent").alias("parent"))
 
 
 def with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Store rows that name a ``node`` with its ``component``. Any number of rows may share a node."""
-    labelled = salted_join(rows, connected_components(links), "node", "left")
+    labelled = salted_join(rows, connected_components(links), ["node"], "left")
     return settle(labelled.select(*rows.columns, F.coalesce("parent", "node").alias("component")))

@@ -1,36 +1,18 @@
-"""Joins and choices within groups, for keys that may hold a large share of all rows."""
+"""Choices within groups, for keys that may hold a large share of all rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEYS = 1000
-ROWS_PER_SALT = 256
-MAX_SALTS = 1024
-
-
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join stored rows to a table with one row per key; ``how`` is ``inner`` or ``left``.
-
-    The rows of the ``HOT_KEYS`` most frequent keys are split among salts, and the table's row is repeated
-    for each salt. Only that list is broadcast. Any other key holds under a thousandth of the rows.
-    """
-    counts = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > ROWS_PER_SALT)
-    salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts")
-    hot = F.broadcast(counts.orderBy(F.desc("_rows"), key).limit(HOT_KEYS).select(key, salts))
-    width = F.coalesce("_salts", F.lit(1))
-    split = rows.join(hot, key, "left").select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), width).alias("_salt"))
-    every_salt = F.explode(F.sequence(F.lit(0), width - 1)).alias("_salt")
-    repeated = table.join(hot, key, "left").select(*table.columns, every_salt)
-    return split.join(repeated, [key, "_salt"], how).drop("_salt")
+from holdfast.operators.skew import salted_join
 
 
 def with_least(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add to stored rows ``group_size``, and ``least``: the struct of the smallest ``order`` of their key."""
     own = F.struct(*order)
     groups = rows.groupBy(key).agg(F.min(own).alias("least"), F.count("*").alias("group_size"))
-    joined = salted_join(rows, groups.where("group_size > 1"), key, "left")
+    joined = salted_join(rows, groups.where("group_size > 1"), [key], "left")
     return joined.withColumns({"least": F.coalesce("least", own), "group_size": F.coalesce("group_size", F.lit(1))})
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.support.arrays import owners, portions, ranges, row_sums, run_offsets
 from holdfast.llm.support.batches import map_groups
-from holdfast.llm.support.groups import salted_join
+from holdfast.operators.skew import salted_join
 
 PAIRS_AT_ONCE = 1 << 18
 KEYS_AT_ONCE = 2048
@@ -59,7 +59,7 @@ def compare_in_tiles(
     members = nodes.select(F.explode("cells").alias("cell"), "node")
     shared = members.groupBy("cell").count().where("count > 1")
     cuts = shared.select("cell", F.ceil(F.col("count") / block_rows).alias("blocks"))
-    placed = salted_join(members, cuts, "cell").join(nodes.drop("cells"), "node")
+    placed = salted_join(members, cuts, ["cell"]).join(nodes.drop("cells"), "node")
     met = placed.selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
     dealt = met.withColumn("tile", F.expr("least(block, other) * blocks + greatest(block, other)")).drop("blocks")
 

@@ -5,11 +5,9 @@ Such a file is nothing but little-endian unsigned ids, with a separator id after
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,11 +16,10 @@ from holdfast.llm.support.arrays import binary_array, list_array
 from holdfast.llm.support.batches import BATCH_BYTES, map_batches, settle, text_column
 from holdfast.llm.support.tokenizer import Tokenizer
 from holdfast.operators.frames import task_count
+from holdfast.sources.files import arrow_path, arrow_reaches
 from holdfast.sources.folders import Folder
 
 BLOCK_TOKENS = 1 << 22
-# The file systems of Spark in which Arrow can read a range of bytes, with Arrow's name for each.
-RANGED_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
 _BLOCKS = "file string, first bigint, tokens bigint, ends array<bigint>"
 
 
@@ -101,7 +98,7 @@ def _blocks(spark: SparkSession, path: str, layout: TokenFormat, block_tokens: i
     if torn := files.where(f"length % {layout.width} != 0").select("path").first():
         raise DataError(f"{torn.path} ends within an id of {layout.width} bytes")
     files = files.selectExpr("path AS file", f"length div {layout.width} AS tokens", "content")
-    if Folder(spark, str(path)).uri().partition(":")[0] not in RANGED_SCHEMES:
+    if not arrow_reaches(Folder(spark, str(path)).uri()):
         return files.selectExpr("*", "0L AS first", "tokens AS last")
     blocks = files.selectExpr("file", "tokens", f"explode(sequence(0, tokens - 1, {block_tokens})) AS first")
     blocks = blocks.selectExpr("*", f"least(first + {block_tokens}, tokens) AS last")
@@ -121,7 +118,6 @@ def _ends(batch: pa.RecordBatch, layout: TokenFormat) -> Iterator[tuple]:
 
 
 def _read(file: str, offset: int, size: int) -> bytes:
-    scheme, _, rest = file.partition(":")
-    system, path = fs.FileSystem.from_uri(f"{RANGED_SCHEMES[scheme]}:{quote(rest, safe='/:@')}")
+    system, path = arrow_path(file)
     with system.open_input_file(path) as source:
         return source.read_at(size, offset)
