@@ -14,8 +14,10 @@ from holdfast.errors import DataError
 from holdfast.functions import cells
 from holdfast.functions.hashing import digest
 from holdfast.functions.sql import array_of, stacked
-from holdfast.operators.frames import aggregate, broadcast_if_small, collect_small, derive
+from holdfast.operators.fingerprints import fingerprint_of_sums, row_digests
+from holdfast.operators.frames import aggregate, collect_small, computed, derive
 from holdfast.operators.ordering import smallest_values
+from holdfast.operators.skew import lookup_join
 from holdfast.schema import CATEGORY_COLUMNS, CONVERTED_COLUMNS, EXPORT_COLUMNS, ID, KINDS, MONTH, SOURCE
 from holdfast.session import materialise
 
@@ -24,7 +26,7 @@ IS_ACCOUNT = f"({ID} IS NOT NULL AND _least = _greatest)"
 IS_CONFLICT = f"({ID} IS NOT NULL AND _least <> _greatest)"
 
 # Its columns that describe the id's rows, and the aggregate that merges each.
-_BOOKKEEPING = {"_least": "min", "_greatest": "max", "_rows": "sum", "_lossy": "any"}
+_BOOKKEEPING = {"_least": "min", "_greatest": "max", "_rows": "sum", "_lossy": "any", "_raw0": "sum", "_raw1": "sum"}
 
 
 def delivery_keys(frame: DataFrame) -> list[str]:
@@ -83,11 +85,12 @@ def records_by_id(raw: DataFrame, *, mark_losses: bool = False) -> DataFrame:
 
     ``_least`` and ``_greatest`` are the extreme digests of the id's records, equal when it has one.
     Every aggregate combines before the shuffle, so an id with very many rows costs no more than another.
-    ``mark_losses`` adds ``_lossy``: whether any of the id's rows loses a cell.
+    ``mark_losses`` adds ``_lossy``, whether any of the id's rows loses a cell, and the sums behind ``raw_fingerprint``.
     """
     groups = _by_kind(delivered_columns(raw, CONVERTED_COLUMNS))
     losing = (f"array_max({cells.lost_each(names, f'_{kind}')}) IS NOT NULL" for kind, names in groups.items())
-    typed = read_cells(raw, _lossy=" OR ".join(losing)) if mark_losses else read_cells(raw)
+    digests = dict(zip(("_raw0", "_raw1"), row_digests(delivered_columns(raw)), strict=True))
+    typed = read_cells(raw, _lossy=" OR ".join(losing), **digests) if mark_losses else read_cells(raw)
     record = digest(delivered_columns(raw))
     return merge_records(derive(typed, _least=record, _greatest=record, _rows="1L"))
 
@@ -99,6 +102,11 @@ def merge_records(records: DataFrame) -> DataFrame:
     return aggregate(records, [*delivery_keys(records), ID], **values, **bookkeeping)
 
 
+def raw_fingerprint(columns: Sequence[str]) -> str:
+    """Aggregate over records with marked losses: the fingerprint of their raw rows, which had these columns."""
+    return fingerprint_of_sums(columns, "sum(_rows)", ["sum(_raw0)", "sum(_raw1)"])
+
+
 def accounts_of(records: DataFrame) -> DataFrame:
     """The accounts among the rows of ``records_by_id``."""
     return records.where(IS_ACCOUNT).drop(*_BOOKKEEPING)
@@ -129,13 +137,19 @@ def vocabulary(spelt: DataFrame) -> DataFrame:
 
 
 def with_labels(rows: DataFrame, raw: DataFrame) -> DataFrame:
-    """Replace the category keys of cleaned rows with the labels that their delivery gives them."""
+    """Replace the category keys of cleaned rows with the labels that their delivery gives them.
+
+    If the labels are too many to broadcast together, those of each variable are sized on their own.
+    """
     keys, variables = delivery_keys(raw), delivered_columns(rows, CATEGORY_COLUMNS)
-    labels = broadcast_if_small(vocabulary(spellings(raw, variables)))
+    labels = computed(vocabulary(spellings(raw, variables)))
     labelled = rows
     for name in variables:
         own = labels.where(F.col("variable") == name).selectExpr(*keys, f"category AS {name}", f"label AS _{name}")
-        labelled = labelled.join(own, [*keys, name], "left")
+        on = [*keys, name]
+        labelled = (
+            labelled.join(F.broadcast(own), on, "left") if labels.isLocal() else lookup_join(labelled, own, on, "left")
+        )
     return labelled.selectExpr(*(f"_{name} AS {name}" if name in variables else name for name in rows.columns))
 
 

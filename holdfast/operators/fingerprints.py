@@ -14,11 +14,21 @@ from holdfast.operators.frames import aggregate
 from holdfast.schema import ID
 
 
+def row_digests(columns: Sequence[str]) -> list[str]:
+    """The two numbers of a row that a fingerprint sums."""
+    return [f"CAST({digest(sorted(columns), lane)} AS decimal(20, 0))" for lane in (0, 1)]
+
+
+def fingerprint_of_sums(columns: Sequence[str], rows: str, sums: Sequence[str]) -> str:
+    """The fingerprint of the columns, names included, given the number of rows and the sums of their digests."""
+    parts = ", ".join(f"string({figure})" for figure in (rows, *sums))
+    return f"sha2(concat_ws(':', {literal(repr(sorted(columns)))}, {parts}), 256)"
+
+
 def fingerprint(columns: Sequence[str], where: str = "true") -> str:
-    """Aggregate: the fingerprint of the columns, names included, over the rows that meet a condition."""
-    names = sorted(columns)
-    sums = (f"string(sum(IF({where}, CAST({digest(names, lane)} AS decimal(20, 0)), NULL)))" for lane in (0, 1))
-    return f"sha2(concat_ws(':', {literal(repr(names))}, string(count_if({where})), {', '.join(sums)}), 256)"
+    """Aggregate: the fingerprint of the columns over the rows that meet a condition."""
+    sums = [f"sum(IF({where}, {number}, NULL))" for number in row_digests(columns)]
+    return fingerprint_of_sums(columns, f"count_if({where})", sums)
 
 
 def content_fingerprint(rows: DataFrame) -> str:

@@ -5,8 +5,10 @@ Each slice is numbered or summed on its own, and a table with one row per slice
 The slices are checkpointed, so that offsets and rows still agree after a task is retried.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,14 +39,10 @@ def running_totals(rows: DataFrame, order: Order, columns: Sequence[str], keys:
 
     ``order`` must break all ties: aggregate equal values first, which also disarms a frequent value.
     """
-    in_slices = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    sliced = materialise(in_slices)
+    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    sliced = materialise(_accumulated(in_order.withColumn(_SLICE, F.spark_partition_id()), keys, columns))
     slices = aggregate(sliced, [*keys, _SLICE], **{f"_{name}": f"sum({name})" for name in columns})
-    so_far = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    # Left to itself, the window would hash several slices to one task and none to others.
-    one_per_task = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
-    summed = one_per_task.withColumns({f"{name}_through": F.sum(name).over(so_far) for name in columns})
-    placed = _with_offsets(summed, slices, keys, [f"_{name}" for name in columns])
+    placed = _with_offsets(sliced, slices, keys, [f"_{name}" for name in columns])
     added = {f"{name}_through": f"{name}_through + _{name}_before" for name in columns}
     added |= {f"{name}_total": f"_{name}_total" for name in columns}
     return derive(placed, **added).select(*rows.columns, *added)
@@ -72,6 +70,29 @@ def smallest_values(rows: DataFrame, keys: Sequence[str], column: str, separator
     return smallest.groupBy(*keys).agg(F.array_join(F.sort_array(F.collect_list(column)), separator).alias("examples"))
 
 
+def _accumulated(in_order: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add each column's running sum within its task and group. A window would first shuffle the rows again."""
+    amounts = {f"{name}_through": f"nvl({name}, 0) + 0L" for name in columns}
+    rows = derive(in_order, **amounts)
+
+    def running(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_group, carried = None, {}
+        for batch in (batch for batch in batches if batch.num_rows):
+            codes = [batch[key].dictionary_encode("encode").indices.to_numpy() for key in keys]
+            openings = 1 + np.flatnonzero(np.diff(codes or [[0]]).any(axis=0))
+            first, last = batch.select(keys).take([0, batch.num_rows - 1]).to_pylist() if keys else ({}, {})
+            for name in amounts:
+                values = batch[name].to_numpy().copy()
+                values[0] += carried[name] if first == last_group else 0
+                sums = np.concatenate([run.cumsum() for run in np.split(values, openings)])
+                place = batch.schema.get_field_index(name)
+                batch, carried[name] = batch.set_column(place, batch.schema.field(name), pa.array(sums)), sums[-1]
+            last_group = last
+            yield batch
+
+    return rows.mapInArrow(running, rows.schema)
+
+
 def _with_offsets(sliced: DataFrame, slices: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
     """Join to each row the sums of its group's earlier slices, and of all of them."""
     group = Window.partitionBy(*keys)

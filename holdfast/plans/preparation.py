@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from holdfast.functions import cells
 from holdfast.functions.sql import literal, stacked
 from holdfast.operators import cleaning, contract, enrichment
-from holdfast.operators.frames import aggregate, broadcast_if_small, collect_small, derive, small_frame
+from holdfast.operators.frames import aggregate, collect_small, derive, small_frame
 from holdfast.operators.quantiles import column_medians
+from holdfast.operators.skew import lookup_join
 from holdfast.plans.portfolio import LABELLED, Portfolio, labelled_among
 from holdfast.schema import (
     CATALOGUE_KINDS,
@@ -202,4 +203,4 @@ def _left_out(raw: DataFrame, records: DataFrame) -> DataFrame:
     )
     keyed = raw.withColumn("_id", F.expr(cells.text(ID)))
     without_id = keyed.where("_id IS NULL").selectExpr("'no id' AS reason", *columns)
-    return without_id.union(keyed.join(broadcast_if_small(refused), "_id").select("reason", *columns))
+    return without_id.union(lookup_join(keyed, refused, ["_id"]).select("reason", *columns))

@@ -10,6 +10,7 @@ from holdfast.operators.frames import broadcast_if_small, collect_small
 from holdfast.operators.ordering import first_rows, ranked, running_totals
 from holdfast.operators.passes import FAN_IN, summed
 from holdfast.operators.quantiles import column_medians, column_quantiles, evenly_spaced
+from holdfast.session import materialise
 from tests.support import assert_same_rows, pandas
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -47,6 +48,23 @@ def test_running_totals_run_across_partitions(rows):
     assert_same_rows(pandas(found), expected.assign(id_through=groups.id.cumsum(), id_total=groups.id.transform("sum")))
 
 
+def test_running_totals_take_one_shuffle_and_carry_over_between_batches(spark, rows, monkeypatch, capsys):
+    def explained(frame):
+        frame.explain()
+        return materialise(frame)
+
+    monkeypatch.setattr("holdfast.operators.ordering.materialise", explained)
+    (expected, groups), setting = in_order(rows), "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, 500)
+    try:
+        found = running_totals(rows, [F.desc("amount"), "id"], ["id"], ["team"])
+    finally:
+        spark.conf.unset(setting)
+    found.explain()
+    assert capsys.readouterr().out.count(" Exchange ") == 1
+    assert_same_rows(pandas(found), expected.assign(id_through=groups.id.cumsum()))
+
+
 def test_running_totals_keep_every_task_busy(rows):
     totals = running_totals(rows, ["amount", "id"], ["id"])
     tasks = pandas(totals.withColumn("task", F.spark_partition_id())).task.value_counts(normalize=True)
