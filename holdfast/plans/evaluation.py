@@ -100,7 +100,7 @@ def validation_report(
     ``cross_validated`` figure, given by measure, lies inside its interval.
     """
     scored = Portfolio(spark, data_dir, scored_accounts=scores).table("scored_accounts")
-    flagged = materialise(_with_flags(scored))
+    flagged, folder = materialise(_with_flags(scored)), output_folder(spark, output, "validation_report")
     (ranking,), (amounts,), metric_bounds, amount_bounds, confusion, fairness = together(
         lambda: collect_small(metrics.protocol_metrics(scored)),
         lambda: collect_small(
@@ -109,7 +109,7 @@ def validation_report(
         lambda: collect_small(bootstrap.intervals(bootstrap.resampled_metrics(scored))),
         lambda: collect_small(bootstrap.intervals(bootstrap.resampled_sums(flagged, _AMOUNTS))),
         lambda: collect_small(_confusion(flagged)),
-        lambda: collect_small(_fairness(flagged)),
+        lambda: folder.write_rows("fairness", _fairness(flagged))[0],
     )
     bounds = {row["variable"]: (row["low"], row["high"]) for row in metric_bounds + amount_bounds}
     observed = {name: ranking[name] for name in _VALIDATED_METRICS} | amounts
@@ -127,7 +127,7 @@ def validation_report(
         for name, figure in (cross_validated or {}).items()
     }
     report = small_frame(spark, rows, "measure string, observed double, low double, high double")
-    return output_folder(spark, output, "validation_report").write_report("validation", report, **context)
+    return folder.write_report("validation", report, **context)
 
 
 def calibration_bins(scores: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.errors import DataError, IntegrityError
-from holdfast.operators.frames import collect_arrow
-from holdfast.session import shared_folder
+from holdfast.operators.frames import rows_if_small, small_frame
+from holdfast.session import materialise, shared_folder
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,11 @@ class Folder:
         system, path = self._resolve(name)
         return system.exists(path)
 
+    def is_file(self) -> bool:
+        """Whether the path is in fact that of a single file."""
+        system, path = self._resolve("")
+        return system.isFile(path)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries, hidden ones aside."""
         system, path = self._resolve("")
@@ -60,6 +65,11 @@ class Folder:
         system, path = self._resolve(name)
         return system.getContentSummary(path).getLength()
 
+    def delete(self, name: str) -> None:
+        """Remove an entry with all that it holds."""
+        system, path = self._resolve(name)
+        system.delete(path, True)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         system, path = self._resolve(name)
@@ -97,9 +107,26 @@ class Folder:
 
     def write_report(self, name: str, summary: DataFrame, /, **context: Any) -> DataFrame:
         """Write a summary's rows and their context as ``<name>.json``, and return the rows computed."""
-        table = collect_arrow(summary)
-        self.write_json(f"{name}.json", {**context, "rows": table.to_pylist()})
-        return self.spark.createDataFrame(table, summary.schema)
+        entry, rows = self.write_rows(name, summary)
+        self.write_json(f"{name}.json", {**context, "rows": entry})
+        return rows
+
+    def write_rows(self, name: str, rows: DataFrame) -> tuple[list | dict, DataFrame]:
+        """What stands for some rows in a JSON document of this folder, and the rows computed.
+
+        Few rows stand for themselves. Spark writes many as JSON lines, and the document names their folder.
+        """
+        if (table := rows_if_small(rows)) is not None:
+            return table.to_pylist(), self.spark.createDataFrame(table, rows.schema)
+        stored, lines = materialise(rows), f"{name}-rows-{uuid.uuid4().hex[:12]}"
+        stored.write.json(self.locate(lines))
+        return {"folder": lines}, stored
+
+    def read_rows(self, entry: list | dict, schema: str) -> DataFrame:
+        """The rows for which ``write_rows`` gave this entry."""
+        if isinstance(entry, list):
+            return small_frame(self.spark, entry, schema)
+        return self.spark.read.json(self.locate(entry["folder"]), schema)
 
     def _resolve(self, name: str) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.locate(name))

@@ -1,14 +1,16 @@
 """Manifests of source files: their size and SHA-256, to notice a file that changed or went missing."""
 
 import hashlib
+from urllib.parse import unquote
 
 import pandas as pd
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import DataError
-from holdfast.operators.frames import collect_small, small_frame
+from holdfast.operators.fingerprints import content_fingerprint
+from holdfast.operators.frames import computed, small_frame
+from holdfast.sources.files import arrow_path, arrow_reaches
 from holdfast.sources.folders import Folder, read_document
 
 WHOLE_FILE_BYTES = 256 << 20
@@ -18,7 +20,8 @@ _FILES = "path string, bytes bigint, sha256 string"
 def file_digests(spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The relative ``path``, ``bytes`` and ``sha256`` of every file under a folder, hashed by the executors.
 
-    A file too large to be held in memory is streamed instead.
+    A file too large to be held in memory is streamed instead, wherever Arrow reaches the file system. Spark reads
+    no row from an empty file, so the set of files comes from its listing.
     """
     folder = Folder(spark, str(root))
     if not folder.exists():
@@ -28,26 +31,28 @@ def file_digests(spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_F
     def streamed_digest(uris: pd.Series) -> pd.Series:
         return uris.map(_stream_sha256)
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
-    relative = F.substr("path", F.lit(len(folder.uri()) + 2))
-    small = files.where(F.col("length") <= whole_file_bytes).select(relative, "length", F.sha2("content", 256))
-    large = files.where(F.col("length") > whole_file_bytes).select(
-        relative, "length", streamed_digest("_metadata.file_path")
-    )
-    return small.union(large).toDF("path", "bytes", "sha256")
+    files, skipped = spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True), len(folder.uri()) + 1
+    relative, is_large = F.substr("path", F.lit(skipped + 1)), F.col("length") > whole_file_bytes
+    streamed = is_large & F.lit(arrow_reaches(folder.uri()))
+    whole = files.where(~streamed).select(relative, "length", F.sha2("content", 256))
+    digests = whole.union(files.where(streamed).select(relative, "length", streamed_digest("path")))
+    names = ((unquote(uri).replace(":///", ":/", 1)[skipped:],) for uri in files.inputFiles())
+    listed = small_frame(spark, names, "path string").join(digests.toDF("path", "bytes", "sha256"), "path", "left")
+    return listed.fillna({"bytes": 0, "sha256": hashlib.sha256().hexdigest()})
 
 
 def record_sources(spark: SparkSession, root: str, manifest: str, data_version: str) -> bool:
-    """Record the files under a folder in a manifest, keeping its other sections.
+    """Record the files under a folder, however many, in a manifest, keeping its other sections.
 
     A manifest whose files and version still match is left untouched. Returns whether it was written.
     """
-    folder, name = Folder.of_file(spark, manifest)
-    files = sorted(collect_small(file_digests(spark, root), bound=2_000_000), key=lambda file: file["path"])
-    document, section = folder.read_json(name, {}), {"data_version": data_version, "files": files}
-    if document.get("sources") == section:
+    (folder, name), files = Folder.of_file(spark, manifest), computed(file_digests(spark, root))
+    document = folder.read_json(name, {})
+    section = {"data_version": data_version, "content": content_fingerprint(files)}
+    if section.items() <= document.get("sources", {}).items():
         return False
-    folder.write_json(name, document | {"sources": section})
+    entry, _ = folder.write_rows("sources", files.orderBy("path"))
+    folder.write_json(name, document | {"sources": section | {"files": entry}})
     return True
 
 
@@ -56,14 +61,13 @@ def check_sources(spark: SparkSession, root: str, manifest: str) -> DataFrame:
     section = read_document(spark, manifest).get("sources")
     if section is None:
         raise DataError(f"{manifest} records no source files")
-    expected = small_frame(spark, section["files"], _FILES).withColumnRenamed("sha256", "expected")
+    recorded = Folder.of_file(spark, manifest)[0].read_rows(section["files"], _FILES)
     found = file_digests(spark, root).selectExpr("path", "sha256 AS found")
-    return expected.join(found, "path", "left").selectExpr(
-        "*", "found IS NOT NULL AS present", "found <=> expected AS conform"
-    )
+    compared = recorded.withColumnRenamed("sha256", "expected").join(found, "path", "left")
+    return compared.selectExpr("*", "found IS NOT NULL AS present", "found <=> expected AS conform")
 
 
 def _stream_sha256(uri: str) -> str:
-    system, path = FileSystem.from_uri(uri)
+    system, path = arrow_path(uri)
     with system.open_input_stream(path, compression=None) as stream:
         return hashlib.file_digest(stream, "sha256").hexdigest()

@@ -76,8 +76,14 @@ def test_two_writers_cannot_overwrite_each_other(spark, folder):
         second.append(spark.range(2))
 
 
-def test_a_manifest_notices_changed_and_missing_files(spark, tmp_path):
+@pytest.mark.parametrize("inline_rows", [2, 100])
+def test_a_manifest_notices_changed_missing_and_emptied_files(spark, tmp_path, monkeypatch, inline_rows):
+    monkeypatch.setattr("holdfast.operators.frames.SMALL_ROWS", inline_rows)
     files = {
+        "source/empty 100%.csv": "",
+        "copy/empty 100%.csv": "",
+        "source/cut.csv": "4",
+        "copy/cut.csv": "",
         "source/a.csv": "1",
         "source/sub/b é.csv": "2",
         "source/c.csv": "3",
@@ -97,6 +103,8 @@ def test_a_manifest_notices_changed_and_missing_files(spark, tmp_path):
         "a.csv": (True, True),
         "sub/b é.csv": (True, False),
         "c.csv": (False, False),
+        "empty 100%.csv": (True, True),
+        "cut.csv": (True, False),
     }
 
 
