@@ -3,23 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions import cells
-from holdfast.functions.sql import stacked
+from holdfast.functions.sql import one_of, stacked
 from holdfast.operators import cleaning, contract
 from holdfast.operators.frames import aggregate, derive, union_all
 from holdfast.operators.ordering import smallest_values
 from holdfast.plans.portfolio import Portfolio
-from holdfast.schema import (
-    BATCH_COLUMNS,
-    CATEGORY_COLUMNS,
-    EXPORT_COLUMNS,
-    ID,
-    KINDS,
-    MONTH,
-    NUMERIC_COLUMNS,
-    SOURCE,
-    SUBSCRIBED,
-)
+from holdfast.schema import BATCH_COLUMNS, CATEGORY_COLUMNS, EXPORT_COLUMNS, ID, KINDS, MONTH, SOURCE, SUBSCRIBED
 from holdfast.session import concurrently, materialise
+from holdfast.sources.csv_files import BYTE_ORDER_MARK
+
+_CONVERTED_KINDS = ("integer", "decimal", "date")
 
 
 def conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,22 +92,34 @@ def date_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning has to repair in each delivery: per column and defect, the number of raw cells that have it.
 
-    The defects are padding, markers in place of nulls, numbers that a plain cast would refuse, dates
-    not in ISO form, and categories written otherwise than their label.
+    The defects are padding, markers in place of nulls, unreadable cells, numbers that a plain cast would refuse,
+    dates not in ISO form, categories written otherwise than their label, and a byte-order mark left at the start
+    of a cell or of the column's name. The latter hides the whole column from the other jobs.
     """
 
-    def defects(raw: DataFrame) -> DataFrame:
-        columns = cleaning.delivered_columns(raw, (SUBSCRIBED, *CATEGORY_COLUMNS, *NUMERIC_COLUMNS))
-        written = raw.selectExpr(
-            SOURCE, stacked({name: (f"'{KINDS[name]}'", name) for name in columns}, "variable", "kind", "cell")
+    def defects(delivered: DataFrame) -> DataFrame:
+        raw = delivered.toDF(*(name.lstrip(BYTE_ORDER_MARK) for name in delivered.columns))
+        marked = sorted(set(raw.columns) - set(delivered.columns))
+        columns = {name: (f"'{KINDS[name]}'", name) for name in cleaning.delivered_columns(raw)}
+        in_any_column = {
+            "padded": f"cell <> {cells.trimmed('cell')}",
+            "null marker": f"NOT {cells.present('cell')}",
+            "byte-order mark": f"startswith(cell, '{BYTE_ORDER_MARK}') OR {one_of('variable', marked)}",
+        }
+        # Ids and comments are nearly all distinct, so only their faulty cells are shuffled.
+        written = raw.selectExpr(SOURCE, stacked(columns, "variable", "kind", "cell")).dropna()
+        written = written.where(" OR ".join(["kind <> 'text'", *in_any_column.values()]))
+        unread = " ".join(f"WHEN '{kind}' THEN {cells.read('cell', kind)} IS NULL" for kind in _CONVERTED_KINDS)
+        counted = derive(
+            aggregate(written, written.columns, n="count(*)"),
+            category=cells.category("cell"),
+            unread=f"CASE kind {unread} END",
         )
-        counted = derive(aggregate(written.dropna(), written.columns, n="count(*)"), category=cells.category("cell"))
         labelled = counted.join(cleaning.vocabulary(cleaning.spellings(raw)), [SOURCE, "variable", "category"], "left")
-        tests = {
-            "padded": f"cell <> {cells.trimmed('cell')}",
-            "null marker": "category IS NULL",
-            "decorated number": "kind IN ('integer', 'decimal') AND category NOT RLIKE '^-?[0-9]+([.][0-9]+)?$'",
-            "date not ISO": f"kind = 'date' AND category IS NOT NULL AND NOT {cells.date_format('cell')} <=> 'iso'",
+        tests = in_any_column | {
+            "unreadable": "unread AND category IS NOT NULL",
+            "decorated number": "kind <> 'date' AND NOT unread AND category NOT RLIKE '^-?[0-9]+([.][0-9]+)?$'",
+            "date not ISO": f"kind = 'date' AND NOT unread AND {cells.date_format('cell')} <> 'iso'",
             "other spelling": f"label <> {cells.trimmed('cell')}",
         }
         found = labelled.selectExpr(
