@@ -4,15 +4,19 @@ A fold, a bootstrap resample or a shuffled label is a SQL expression over the ta
 rows is made for it, so hundreds of fits can share one pass.
 """
 
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from holdfast.functions.sql import literal
+from holdfast.operators.frames import derive
+from holdfast.operators.skew import lookup_join
 from holdfast.schema import LABEL, NULL_CATEGORY
 
 
@@ -34,14 +38,39 @@ DONOR = "donor_"
 SWAPPED = "swapped_"
 
 
+class Lookup(NamedTuple):
+    """A column to add by a join: the samples in which the table at ``path`` has seen the category in ``column``."""
+
+    path: str
+    variable: str
+    column: str
+
+    @property
+    def name(self) -> str:
+        """The name of the added column."""
+        return f"_seen_{zlib.crc32(self.path.encode())}_{self.column}"
+
+
+def with_lookups(table: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
+    """Add the column of each lookup."""
+    for lookup in lookups:
+        seen = table.sparkSession.read.parquet(lookup.path).where(f"variable = {literal(lookup.variable)}")
+        keyed = derive(table, _category=f"nvl({lookup.column}, {literal(NULL_CATEGORY)})")
+        samples = seen.selectExpr("category AS _category", f"samples AS {lookup.name}")
+        table = lookup_join(keyed, samples, ["_category"], "left").drop("_category")
+    return table
+
+
 class View:
     """The variables and the sample expressions that a kernel reads.
 
     The expressions travel as two arrays, so the plan stays narrow however many samples there are.
     """
 
-    def __init__(self, variables: Iterable[str], samples: Iterable[Sample], keep: Iterable[str] = ()):
-        self._columns = list(dict.fromkeys([*keep, *variables]))
+    def __init__(self, variables: Iterable[str | Lookup], samples: Iterable[Sample], keep: Iterable[str] = ()):
+        wanted = list(dict.fromkeys([*keep, *variables]))
+        self._lookups = [entry for entry in wanted if not isinstance(entry, str)]
+        self._columns = [entry if isinstance(entry, str) else entry.name for entry in wanted]
         self.rows: dict[str, int] = {}
         self.targets: dict[str, int] = {}
         for sample in samples:
@@ -56,7 +85,8 @@ class View:
             return f"transform(array({values}), value -> coalesce(value, {kind}(0)))"
 
         times, targets = packed(self.rows, "smallint"), packed(self.targets, "double")
-        return table.selectExpr(*self._columns, f"{times} AS _times", f"{targets} AS _targets", *extra)
+        complete = with_lookups(table, self._lookups)
+        return complete.selectExpr(*self._columns, f"{times} AS _times", f"{targets} AS _targets", *extra)
 
     def block(self, batch: pa.RecordBatch | pa.Table) -> "Block":
         """A batch of that projection."""
@@ -86,6 +116,12 @@ class Block:
             self._categories[column] = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
         return self._categories[column]
 
+    def seen_in(self, lookup: Lookup, sample: int) -> np.ndarray:
+        """Whether each row's category occurred in the sample of that number."""
+        samples = self.batch[lookup.name]
+        rows = samples.value_parent_indices().to_numpy()[samples.flatten().to_numpy() == sample]
+        return np.bincount(rows, minlength=len(samples)) > 0
+
     def times(self, sample: Sample) -> np.ndarray:
         """How many times each row counts in a sample."""
         return self._times[sample.rows]
@@ -108,7 +144,7 @@ class Block:
 class Model(Protocol):
     """A fitted model that is small enough to travel with every task."""
 
-    variables: Sequence[str]
+    variables: Sequence[str | Lookup]
 
     def predict(self, block: Block, rows: np.ndarray) -> np.ndarray:
         """The scores of some rows of a block."""

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from holdfast.learning import blocks
-from holdfast.learning.blocks import Block, Sample
+from holdfast.learning.blocks import Block, Lookup, Sample
 from holdfast.learning.calibration import Isotonic, Sigmoid, fit_isotonics, fit_sigmoids, mapped
 from holdfast.learning.linear import LinearModels
 from holdfast.learning.study import SHARED_FOLDS, Fitted, Fold, Learner, Results, Study, evaluate, renumbered
@@ -25,7 +25,7 @@ class CalibratedModel:
     copies: Sequence[tuple[int, Sigmoid | Isotonic]]
 
     @property
-    def variables(self) -> Sequence[str]:
+    def variables(self) -> Sequence[str | Lookup]:
         """The variables that linear copies read."""
         return self.fitted.members[self.copies[0][0]].variables
 

@@ -10,18 +10,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from holdfast.errors import TooLargeError
-from holdfast.functions.sql import literal, one_of
-from holdfast.learning.blocks import SWAPPED, Block, Sample, View
-from holdfast.operators.frames import aggregate, collect_small
+from holdfast.functions.sql import array_of, literal, one_of, stacked
+from holdfast.learning.blocks import SWAPPED, Block, Lookup, Sample, View
+from holdfast.operators.fingerprints import content_fingerprint
+from holdfast.operators.frames import aggregate, collect_small, derive
 from holdfast.operators.passes import summed
 from holdfast.operators.quantiles import MEDIAN, distribution, quantile
 from holdfast.schema import NULL_CATEGORY
-from holdfast.session import together
+from holdfast.session import materialise, together
+from holdfast.sources.folders import Folder, output_folder
 
 RARE = "<rare>"
 RARE_SHARE = 0.01
-MAX_CATEGORIES = 50_000
+# A variable with more categories than about this keeps its rare ones in a table, and not in its encoding.
+LISTED_CATEGORIES = 1000
 
 
 @dataclass(frozen=True)
@@ -30,12 +32,17 @@ class Encoding:
 
     ``numeric`` gives each variable's fill value (the median), then its mean and deviation once filled.
     ``shares`` gives the share of every category seen; those under 1% have one indicator between them.
+    For the ``crowded`` variables these are one entry, and the table ``seen_table`` tells a rare category from one
+    that this sample, number ``seen_as`` there, never showed.
     """
 
     rows: float
     target_sum: float
     numeric: dict[str, Sequence[float]]
     shares: dict[str, dict[str, float]]
+    crowded: Sequence[str] = ()
+    seen_table: str | None = None
+    seen_as: int = 0
 
     @property
     def variables(self) -> list[str]:
@@ -69,6 +76,23 @@ class Encoding:
         """The names of a row's scores with each variable taken from its donor, and with none."""
         return [*(SWAPPED + name for name in self.variables), "proba"]
 
+    def lookups(self, prefix: str = "") -> list[Lookup]:
+        """The columns that a table must be given before it is encoded."""
+        return [Lookup(self.seen_table, name, prefix + name) for name in self.crowded if name in self.shares]
+
+    def inputs(self, prefix: str = "") -> list[str | Lookup]:
+        """All that ``matrix`` reads."""
+        return [*(prefix + name for name in self.variables), *self.lookups(prefix)]
+
+    def kept_in(self, folder: Folder) -> "Encoding":
+        """The encoding to save in a folder: its table of categories, if it has one, is copied there."""
+        if not self.lookups():
+            return replace(self, crowded=(), seen_table=None, seen_as=0)
+        seen = folder.spark.read.parquet(self.seen_table)
+        copy = folder.locate(f"categories-{content_fingerprint(seen)[:12]}")
+        seen.write.mode("ignore").parquet(copy)
+        return replace(self, seen_table=copy)
+
     def only(self, variables: Sequence[str]) -> "Encoding":
         """The encoding of some of the variables."""
         numeric = {name: learnt for name, learnt in self.numeric.items() if name in variables}
@@ -94,6 +118,11 @@ class Encoding:
             # A category never seen points at the last line, and so sets no indicator.
             lines = np.array([self.columns.get((name, indicator.get(category)), -1) for category in categories], int)
             design[lines[index[rows]], np.arange(len(rows))] = 1
+        for lookup in self.lookups(prefix):
+            categories, index = block.categories(lookup.column)
+            unlisted = np.array([category not in self.shares[lookup.variable] for category in categories], bool)
+            rare = (unlisted[index] & block.seen_in(lookup, self.seen_as))[rows]
+            design[self.columns.get((lookup.variable, RARE), -1), rare] = 1
         design[-1] = 1
         return design
 
@@ -104,7 +133,16 @@ class Encoding:
             return f"((coalesce(double({variable}), {fill}) - {mean}) / {deviation})"
         key, indicator = f"coalesce({variable}, {literal(NULL_CATEGORY)})", self.indicators[variable]
         rare = one_of(key, (category for category, name in indicator.items() if name == RARE))
-        return f"CASE WHEN {rare} THEN {literal(RARE)} WHEN {one_of(key, indicator)} THEN {key} END"
+        seen = [f"array_contains({own.name}, {self.seen_as})" for own in self.lookups() if own.variable == variable]
+        cases = [(rare, literal(RARE)), (one_of(key, indicator), key), *((sql, literal(RARE)) for sql in seen)]
+        return f"CASE {' '.join(f'WHEN {condition} THEN {name}' for condition, name in cases)} END"
+
+    def column_expressions(self) -> list[str]:
+        """In SQL: the columns of the design matrix, without the line of ones."""
+        return [
+            self.expression(name) if indicator is None else f"double({self.expression(name)} <=> {literal(indicator)})"
+            for name, indicator in self.columns
+        ]
 
 
 class Fit(NamedTuple):
@@ -117,14 +155,14 @@ class Fit(NamedTuple):
 
 def view_for(fits: Sequence[Fit], keep: Sequence[str] = ()) -> View:
     """All the columns that some fits read."""
-    return View((name for fit in fits for name in fit.encoding.variables), (fit.sample for fit in fits), keep)
+    return View((name for fit in fits for name in fit.encoding.inputs()), (fit.sample for fit in fits), keep)
 
 
 def learn_encodings(table: DataFrame, variables: Sequence[str], samples: Sequence[Sample]) -> list[Encoding]:
     """Learn the encodings of many samples of a materialised table in the same few passes."""
     types = dict(table.dtypes)
     categorical = [name for name in variables if types[name] == "string"]
-    brackets = _middle_brackets(table, [name for name in variables if name not in categorical], categorical)
+    brackets, crowded = _first_look(table, [name for name in variables if name not in categorical], categorical)
     view = View(variables, samples)
     frame = view.of(table)
 
@@ -137,7 +175,7 @@ def learn_encodings(table: DataFrame, variables: Sequence[str], samples: Sequenc
             known = ~np.isnan(block.numbers(name))
             centred = np.where(known, block.numbers(name) - middle, 0)
             yield (name,), np.array([known, centred, centred**2]) @ times.T
-        for name in categorical:
+        for name in (name for name in categorical if name not in crowded):
             categories, index = block.categories(name)
             counts = np.array([np.bincount(index, weights, len(categories)) for weights in times])
             yield from (((name, category), count) for category, count in zip(categories, counts.T, strict=True))
@@ -145,6 +183,10 @@ def learn_encodings(table: DataFrame, variables: Sequence[str], samples: Sequenc
     totals, medians = together(lambda: summed(frame, sums), lambda: _medians(frame, view, samples, brackets))
     if not all(map(math.isfinite, medians.values())):
         medians = _medians(frame, view, samples, dict.fromkeys(brackets, (-math.inf, 0, math.inf)))
+    seen_table = None
+    if crowded:
+        seen_table = output_folder(table.sparkSession, None, "categories").path
+        totals |= _frequent_categories(frame, view, samples, crowded, totals[()][0], seen_table)
     seen = sorted(key for key in totals if len(key) == 2)
 
     def encoding(number: int) -> Encoding:
@@ -158,11 +200,32 @@ def learn_encodings(table: DataFrame, variables: Sequence[str], samples: Sequenc
         for name, category in seen:
             if count := float(totals[name, category][number]):
                 shares[name][category] = count / rows
-        return Encoding(rows, target_sum, numeric, shares)
+        return Encoding(rows, target_sum, numeric, shares, crowded, seen_table, number)
 
     return [encoding(number) for number in range(len(samples))]
 
 
+def _frequent_categories(
+    frame: DataFrame, view: View, samples: Sequence[Sample], variables: Sequence[str], sizes: np.ndarray, path: str
+) -> dict[tuple[str, str], np.ndarray]:
+    """Each sample's counts of its at most 100 frequent categories per variable, and of all rare ones together.
+
+    Which samples show each category is written to a table at ``path``.
+    """
+    times = f"array({', '.join(f'_times[{view.rows[sample.rows]}]' for sample in samples)})"
+    keys = stacked({name: f"nvl({name}, {literal(NULL_CATEGORY)})" for name in variables}, "variable", "category")
+    cells = frame.selectExpr(keys, "_times").selectExpr("*", f"posexplode({times}) AS (sample, times)")
+    counts = materialise(aggregate(cells.where("times > 0"), ["variable", "category", "sample"], n="sum(times)"))
+    aggregate(counts, ["variable", "category"], samples="sort_array(collect_list(sample))").write.parquet(path)
+    is_frequent = f"n / {array_of(sizes.tolist())}[sample] >= {literal(RARE_SHARE)}"
+    pooled = derive(counts, category=f"IF({is_frequent}, category, {literal(RARE)})")
+    totals: dict[tuple[str, str], np.ndarray] = {}
+    most = (round(1 / RARE_SHARE) + 1) * len(variables) * len(samples)
+    for row in collect_small(aggregate(pooled, ["variable", "category", "sample"], n="sum(n)"), most):
+        totals.setdefault((row["variable"], row["category"]), np.zeros(len(samples)))[row["sample"]] = row["n"]
+    return totals
+
+
 def _scaling(rows: float, fill: float, middle: float, known: float, total: float, squares: float) -> tuple:
     """The fill value, mean and deviation of a filled column, from the sums of its known values about ``middle``."""
     mean = (total + (rows - known) * (fill - middle)) / rows
@@ -171,10 +234,10 @@ def _scaling(rows: float, fill: float, middle: float, known: float, total: float
     return (fill, middle + mean, math.sqrt(variance)) if variance > 1e-12 * mean_square else (fill, fill, 1.0)
 
 
-def _middle_brackets(table: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> dict[str, list[float]]:
+def _first_look(table: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> tuple[dict, list[str]]:
     """Per numeric variable: a middle value, between two bounds that all samples' medians should respect.
 
-    The same pass checks that the category variables have few enough values to be part of a model.
+    The same pass tells which category variables have too many values to list.
     """
     size = table.count()
     accuracy = min(10_000, 20 + math.isqrt(size))
@@ -186,9 +249,8 @@ def _middle_brackets(table: DataFrame, numeric: Sequence[str], categorical: Sequ
         **{name: f"percentile_approx(double({name}), {levels}, {accuracy})" for name in numeric},
         **{name: f"hll_sketch_estimate(hll_sketch_agg({name}))" for name in categorical},
     ).first()
-    if crowded := [name for name in categorical if found[name] > MAX_CATEGORIES]:
-        raise TooLargeError(f"{', '.join(crowded)}: over {MAX_CATEGORIES} values is free text, not a category")
-    return {name: found[name] or [0.0, 0.0, 0.0] for name in numeric}
+    crowded = [name for name in categorical if found[name] > LISTED_CATEGORIES]
+    return {name: found[name] or [0.0, 0.0, 0.0] for name in numeric}, crowded
 
 
 def _medians(frame: DataFrame, view: View, samples: Sequence[Sample], brackets: dict) -> dict[tuple[int, str], float]:

@@ -1,149 +1,178 @@
-"""Scoring and explaining with fitted tree ensembles.
-
-The trees stay in a DataFrame, and meet the rows to score in a cogroup. They are never collected or broadcast.
-"""
+"""Forests and boosted trees, trained by Spark ML on all their learning rows and scored in the JVM."""
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, replace
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml import Model
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import array_of
-from holdfast.learning import trees
-from holdfast.learning.blocks import DONOR, Block, Requests, Sample, View, answer_schema, answers
-from holdfast.learning.encoding import Encoding
+from holdfast.functions.sql import literal
+from holdfast.learning import blocks
+from holdfast.learning.blocks import DONOR, Requests, Sample, with_lookups
+from holdfast.learning.encoding import Encoding, Fit
+from holdfast.learning.shapley import ShapleyExplainer
 from holdfast.learning.tree_learners import Boosted, Forest
-from holdfast.operators.frames import derive, over_all_cores, small_frame
+from holdfast.operators.frames import aggregate, derive, union_all
 from holdfast.schema import ID
+from holdfast.session import concurrently, materialise
+from holdfast.sources.folders import output_folder
 
-# The rows scored against one copy of an ensemble's trees, and how many of them are encoded at a time.
-CHUNK_ROWS = 500_000
-BATCH_ROWS = 10_000
+# Every task returns statistics for every open node, so a task with few rows is mostly overhead.
+TASK_ROWS = 100_000
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-class Member(NamedTuple):
-    """One fitted ensemble. ``fit`` is the number under which its trees are stored."""
+@dataclass(frozen=True)
+class Ensemble:
+    """One fitted model under its encoding. Without any learning row there is no model, and it predicts 0."""
 
     learner: Forest | Boosted
     encoding: Encoding
-    fit: int
-
-
-class LoadedMember:
-    """A member with its trees, inside a task. Each method gives lines of figures for all rows of a block."""
-
-    def __init__(self, member: Member, pieces: list[bytes]):
-        self._learner, self._encoding = member.learner, member.encoding
-        self._nodes = trees.joined([np.frombuffer(piece, trees.NODE) for piece in sorted(pieces)])
-        numbers = self._nodes["tree"]
-        self._roots = np.flatnonzero((numbers >= 0) & (numbers < member.learner.trees))
-        self._voters = max(member.learner.voters(numbers[self._roots]), 1)
-
-    def scores(self, block: Block) -> list[np.ndarray]:
-        """The prediction."""
-        return [self._learner.link(trees.summed_values(self._nodes, self._roots, self._design(block)) / self._voters)]
-
-    def swapped_scores(self, block: Block) -> list[np.ndarray]:
-        """The prediction with each variable taken from the donor, and then with none."""
-        designs = self._design(block), self._design(block, DONOR)
-        totals = trees.swapped_values(self._nodes, self._roots, *designs, self._encoding)
-        return list(self._learner.link(totals / self._voters))
-
-    def contributions(self, block: Block) -> list[np.ndarray]:
-        """Each variable's Shapley value, the base, and the prediction."""
-        values = trees.shapley_values(self._nodes, self._roots, self._design(block), self._encoding) / self._voters
-        return [*values, self._learner.link(values.sum(axis=0))]
-
-    def _design(self, block: Block, prefix: str = "") -> np.ndarray:
-        return self._encoding.matrix(block, np.arange(block.batch.num_rows), prefix).astype("f4")
+    model: Model | None
+
+    @classmethod
+    def fit(cls, table: DataFrame, learner: Forest | Boosted, sample: Sample, encoding: Encoding) -> "Ensemble":
+        """Learn from every row of a sample of a materialised table."""
+        if not encoding.rows:
+            return cls(learner, encoding, None)
+        light, heavy = map(literal, learner.class_weights(encoding))
+        rows = _with_features(table.where(f"boolean({sample.rows})"), encoding).select(
+            "features",
+            F.expr(f"double({sample.target})").alias("label", metadata={} if _regresses(learner) else _TWO_CLASSES),
+            F.expr(f"int({sample.rows}) * IF(double({sample.target}) = 0, {light}, {heavy}) AS weight"),
+        )
+        # A fit runs a job for every level of its trees, and each would otherwise carry the whole query plan.
+        stored = materialise(rows.coalesce(math.ceil(encoding.rows / TASK_ROWS)))
+        return cls(learner, encoding, learner.estimator(encoding).fit(stored))
+
+    def first(self, trees: int) -> "Ensemble":
+        """The ensemble of the first trees."""
+        learner, model = replace(self.learner, trees=trees), self.model
+        if model is None or learner == self.learner:
+            return replace(self, learner=learner)
+        whole = model._java_obj
+        weights = [whole.treeWeights()[:trees]] if isinstance(learner, Boosted) else []
+        classes = [] if _regresses(learner) else [2]
+        construct = getattr(SparkSession.active()._jvm, whole.getClass().getName())
+        part = construct(whole.uid(), whole.trees()[:trees], *weights, whole.numFeatures(), *classes)
+        return Ensemble(learner, self.encoding, learner.model_type(part))
+
+    def scored(self, rows: DataFrame) -> DataFrame:
+        """Add ``proba``, the probability or the predicted value."""
+        if self.model is None:
+            return rows.withColumn("proba", F.lit(0.0))
+        answer = F.col("prediction") if _regresses(self.learner) else vector_to_array(F.col("probability"))[1]
+        return self.model.transform(_with_features(rows, self.encoding)).select(*rows.columns, answer.alias("proba"))
+
+    def exported(self, spark: SparkSession) -> DataFrame:
+        """The nodes of all trees, as Spark ML saves them."""
+        folder = output_folder(spark, None, "ensemble")
+        self.model.save(folder.path)
+        return spark.read.parquet(folder.locate("data"))
 
 
 @dataclass(frozen=True)
 class Ensembles:
-    """Fitted ensembles. Their trees stay on the cluster, in the frame ``pieces``."""
+    """Fitted ensembles, scored like ``LinearModels``."""
 
-    members: Sequence[Member]
-    pieces: DataFrame
+    members: Sequence[Ensemble]
 
     def only(self, members: Sequence[int]) -> "Ensembles":
         """Some of the members, numbered anew."""
-        kept = [self.members[member] for member in members]
-        return Ensembles(kept, self.pieces.where(F.col("fit").isin([member.fit for member in kept])))
+        return Ensembles([self.members[member] for member in members])
 
     def score(self, table: DataFrame, requests: Requests, keep: Sequence[str] = ()) -> DataFrame:
         """Let each member score a sample: ``request``, ``target``, ``proba`` and the kept columns."""
-        return self._apply(table, requests, keep, LoadedMember.scores, ["proba"])
+        return union_all(
+            _answer(self.members[member], table, number, sample, keep)
+            for number, (member, sample) in enumerate(requests)
+        )
 
     def log_odds(self, table: DataFrame, requests: Requests, keep: Sequence[str] = ()) -> DataFrame:
         """As ``score``, with the log-odds as ``score``; a unanimous forest stays finite."""
         return derive(self.score(table, requests, keep), score="ln((proba + 1e-6) / (1 - proba + 1e-6))").drop("proba")
 
     def score_swapped(self, table: DataFrame, requests: Requests, keep: Sequence[str] = ()) -> DataFrame:
-        """As ``score``, for rows that have a donor: with a ``swapped_<variable>`` per variable."""
-        outputs = self.members[0].encoding.swap_outputs
-        return self._apply(table, requests, keep, LoadedMember.swapped_scores, outputs, prefixes=("", DONOR))
+        """As ``score``, for rows that have a donor: with a ``swapped_<variable>`` per variable.
+
+        The id and the kept columns must identify the rows.
+        """
+        encoding, row = self.members[0].encoding, list(dict.fromkeys([ID, *keep]))
+        variants = table.selectExpr("*", f"explode(sequence(0, {len(encoding.variables)})) AS variant")
+        swaps = {name: f"IF(variant = {at}, {DONOR}{name}, {name})" for at, name in enumerate(encoding.variables)}
+        scores = self.score(derive(variants, **swaps), requests, [*row, "variant"])
+        outputs = {name: f"max(IF(variant = {at}, proba, NULL))" for at, name in enumerate(encoding.swap_outputs)}
+        return aggregate(scores, [*row, "request", "target"], **outputs).select(*keep, "request", "target", *outputs)
 
     def explain(self, table: DataFrame, requests: Requests, keep: Sequence[str] = ()) -> DataFrame:
         """As ``score``, with ``base`` and a ``shapley_<variable>`` per variable, for members that share them.
 
         They add up to a forest's probability, and to a boosted model's log-odds.
         """
+        explainers = concurrently(lambda request: _explainer(table.sparkSession, self.members[request[0]]), requests)
         outputs = [*(f"shapley_{name}" for name in self.members[0].encoding.variables), "base", "proba"]
-        return self._apply(table, requests, keep, LoadedMember.contributions, outputs)
-
-    def _apply(
-        self,
-        table: DataFrame,
-        requests: Requests,
-        keep: Sequence[str],
-        compute: Callable[[LoadedMember, Block], list[np.ndarray]],
-        outputs: Sequence[str],
-        prefixes: Sequence[str] = ("",),
-    ) -> DataFrame:
-        """Cut each request's rows into chunks of bounded size, and send its trees to each chunk."""
-        members, samples = [self.members[member] for member, _ in requests], [sample for _, sample in requests]
-        cores = table.sparkSession.sparkContext.defaultParallelism
-        chunks = max(math.ceil(table.count() / CHUNK_ROWS), math.ceil(2 * cores / len(requests)))
-
-        # A chunk holds only rows of its sample, so inside it the sample is every row.
-        inside = [Sample(target=sample.target) for sample in samples]
-        variables = (prefix + name for member in members for name in member.encoding.variables for prefix in prefixes)
-        view = View(variables, inside, keep)
-        asked = table.selectExpr("*", f"explode({_samples_of_row(samples)}) AS _request")
-        rows = view.of(asked, f"_request * {chunks} + pmod(xxhash64({ID}), {chunks}) AS chunk")
-
-        def answer(chunk: pa.Table, grown: pa.Table) -> pa.Table:
-            if not chunk.num_rows:
-                return pa.table({})
-            number = chunk["chunk"][0].as_py() // chunks
-            loaded = LoadedMember(members[number], grown["nodes"].to_pylist())
-            return pa.Table.from_batches(
-                answers(block, number, inside[number], keep, dict(zip(outputs, compute(loaded, block), strict=True)))
-                for block in map(view.block, chunk.to_batches(BATCH_ROWS))
-            )
-
-        tasks = min(chunks * len(requests), max(2 * cores, chunks * len(requests) // 8))
-        copies = self._copies(members, chunks)
-        both = over_all_cores(rows, "chunk", tasks).cogroup(over_all_cores(copies, "chunk", tasks))
-        return both.applyInArrow(answer, answer_schema(table, keep, outputs))
-
-    def _copies(self, members: Sequence[Member], chunks: int) -> DataFrame:
-        """Each request's trees, once for each of its chunks. The broadcast has one row per request."""
-        firsts = [(member.fit, number * chunks) for number, member in enumerate(members)]
-        routes = F.broadcast(small_frame(self.pieces.sparkSession, firsts, "fit int, first bigint"))
-        each_chunk = f"explode(sequence(first, first + {chunks - 1})) AS chunk"
-        return self.pieces.join(routes, "fit").selectExpr("nodes", each_chunk)
-
-
-def _samples_of_row(samples: Sequence[Sample]) -> str:
-    """An array with the numbers of the samples that hold the row. Equal conditions are evaluated once."""
-    numbers: dict[str, list[int]] = {}
-    for number, sample in enumerate(samples):
-        numbers.setdefault(f"boolean({sample.rows})", []).append(number)
-    conditions, groups = ", ".join(numbers), ", ".join(map(array_of, numbers.values()))
-    return f"flatten(zip_with(array({conditions}), array({groups}), (holds, own) -> IF(holds, own, array())))"
+        samples = [sample for _, sample in requests]
+        return blocks.score(table, list(zip(explainers, samples, strict=True)), keep, outputs)
+
+
+def fit_ensembles(table: DataFrame, fits: Sequence[Fit]) -> Ensembles:
+    """Fit each learner on its sample of a materialised table, several at a time."""
+    members = {number: member for own in _by_kind(table, fits, lambda own: own) for number, member in own.items()}
+    return Ensembles([members[number] for number in range(len(fits))])
+
+
+def fit_and_score(table: DataFrame, fits: Sequence[Fit], requests: Requests, keep: Sequence[str] = ()) -> DataFrame:
+    """The scores that ``fit_ensembles`` would give. Each model is dropped once its scores are stored."""
+
+    def stored_scores(members: dict[int, Ensemble]) -> DataFrame:
+        own = ((number, member, sample) for number, (member, sample) in enumerate(requests) if member in members)
+        return materialise(union_all(_answer(members[at], table, number, sample, keep) for number, at, sample in own))
+
+    return union_all(_by_kind(table, fits, stored_scores))
+
+
+def _by_kind(table: DataFrame, fits: Sequence[Fit], use: Callable[[dict[int, Ensemble]], object]) -> list:
+    """Fits that differ only in their number of trees are grown once, and the smaller take the first trees."""
+    kinds: dict[tuple, dict[int, Fit]] = {}
+    for number, fit in enumerate(fits):
+        kinds.setdefault((replace(fit.learner, trees=0), fit.sample), {})[number] = fit
+
+    def grown(alike: dict[int, Fit]) -> object:
+        largest = Ensemble.fit(table, *max(alike.values(), key=lambda fit: fit.learner.trees))
+        return use({number: largest.first(fit.learner.trees) for number, fit in alike.items()})
+
+    return concurrently(grown, kinds.values())
+
+
+def _regresses(learner: Forest | Boosted) -> bool:
+    return isinstance(learner, Forest) and learner.regression
+
+
+def _with_features(rows: DataFrame, encoding: Encoding) -> DataFrame:
+    columns = F.expr(f"array({', '.join(encoding.column_expressions())})")
+    return with_lookups(rows, encoding.lookups()).withColumn("features", array_to_vector(columns))
+
+
+def _answer(member: Ensemble, table: DataFrame, request: int, sample: Sample, keep: Sequence[str]) -> DataFrame:
+    scored = member.scored(table.where(f"boolean({sample.rows})"))
+    return scored.selectExpr(*keep, f"{request} AS request", f"double({sample.target}) AS target", "proba")
+
+
+def _explainer(spark: SparkSession, member: Ensemble) -> ShapleyExplainer:
+    """A forest's leaves hold the weights of both classes. A boosted model's margin is half its log-odds."""
+    if member.model is None:
+        return ShapleyExplainer.of(spark, None, [], member.encoding, log_odds=False)
+    boosted, trees = isinstance(member.learner, Boosted), member.learner.trees
+    means = boosted or _regresses(member.learner)
+    cover = "impurityStats[0]" if means else "(impurityStats[0] + impurityStats[1])"
+    nodes = member.exported(spark).select("treeID", "nodeData.*").selectExpr(
+        *("treeID AS tree", "id", "leftChild", "rightChild", "split.featureIndex AS column"),
+        "nvl(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+        f"{'prediction' if means else f'nvl(try_divide(impurityStats[1], {cover}), 0D)'} AS value",
+        f"{cover} AS cover",
+    )
+    factors = [2 * weight for weight in member.model.treeWeights] if boosted else [1 / trees] * trees
+    return ShapleyExplainer.of(spark, nodes, factors, member.encoding, log_odds=boosted)

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from holdfast.learning.blocks import DONOR, Block, Requests, Sample, score, sigmoid
+from holdfast.learning.blocks import DONOR, Block, Lookup, Requests, Sample, score, sigmoid
 from holdfast.learning.encoding import Encoding, Fit, view_for
 from holdfast.operators.passes import summed
 from holdfast.operators.scoring import ServedModel, Term
@@ -82,9 +82,9 @@ class LinearModel:
         return cls(**{**document, "encoding": Encoding(**document["encoding"])})
 
     @property
-    def variables(self) -> list[str]:
-        """The variables that the model reads."""
-        return self.encoding.variables
+    def variables(self) -> list[str | Lookup]:
+        """What the model reads."""
+        return self.encoding.inputs()
 
     def coefficients_under(self, other: Encoding) -> np.ndarray:
         """The coefficients in the order of another encoding's columns; 0 for a column that this model lacks."""
@@ -92,7 +92,10 @@ class LinearModel:
         return np.array([*(own.get(column, 0.0) for column in other.columns), self.coefficients[-1]])
 
     def deployed(self, version: str, trained: date, slope: float = 1.0, offset: float = 0.0) -> ServedModel:
-        """The model in the form that scoring jobs use, its contributions relative to the average learning row."""
+        """The model in the form that scoring jobs use, its contributions relative to the average learning row.
+
+        That form lists its categories. So it takes the rare ones of a crowded variable for unknown ones.
+        """
         encoding = self.encoding
         weights = dict(zip(encoding.columns, self.coefficients, strict=False))
         numeric = [Term(name, None, *learnt, weights[name, None]) for name, learnt in encoding.numeric.items()]
@@ -128,9 +131,9 @@ class SwappingModel(LinearModel):
     """A linear model that scores a row with each variable in turn taken from its donor, and then as it is."""
 
     @property
-    def variables(self) -> list[str]:
+    def variables(self) -> list[str | Lookup]:
         """The model's variables, and the donor's."""
-        return [prefix + name for prefix in ("", DONOR) for name in self.encoding.variables]
+        return [*self.encoding.inputs(), *self.encoding.inputs(DONOR)]
 
     def margin(self, block: Block, rows: np.ndarray) -> np.ndarray:
         """One line of linear scores for each of the encoding's ``swap_outputs``."""
@@ -245,7 +248,9 @@ def _descend(
     table: DataFrame, fits: Sequence[Fit], leads: Mapping[tuple, LinearModel], iterations: int
 ) -> list[LinearModel]:
     view = view_for(fits)
-    frame = materialise(view.of(table))
+    # One sample's view is a plain projection of the table, which is stored already.
+    plain = len(view.rows) == 1 and not any(fit.encoding.lookups() for fit in fits)
+    frame = view.of(table) if plain else materialise(view.of(table))
 
     def expansions(points: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
         sharing_a_design: dict[tuple, list[int]] = {}

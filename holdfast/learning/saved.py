@@ -1,56 +1,104 @@
 """Saving fitted models in a registry, and loading them back."""
 
-from dataclasses import asdict
+from dataclasses import asdict, dataclass, replace
 
-from holdfast.errors import IntegrityError
-from holdfast.learning.calibrated import CalibratedModel
+from pyspark.sql import DataFrame
+
+from holdfast.errors import DataError, IntegrityError
+from holdfast.learning.blocks import UNLABELLED
+from holdfast.learning.calibrated import CalibratedModel, score_calibrated
 from holdfast.learning.calibration import Isotonic, Sigmoid
 from holdfast.learning.encoding import Encoding
-from holdfast.learning.ensembles import Ensembles, Member
+from holdfast.learning.ensembles import Ensemble, Ensembles
 from holdfast.learning.linear import LinearModel, LinearModels
 from holdfast.learning.study import Fitted
 from holdfast.learning.tree_learners import Boosted, Forest
 from holdfast.operators.fingerprints import content_fingerprint
+from holdfast.operators.scoring import RiskModel, ServedModel
+from holdfast.session import concurrently
 from holdfast.sources.folders import Folder
 from holdfast.sources.registry import ModelRegistry
-from holdfast.sources.stored_tables import StoredTable, write_table
 
 _KINDS = {kind.__name__: kind for kind in (Forest, Boosted, Sigmoid, Isotonic)}
 
 
+@dataclass(frozen=True)
+class RegisteredModel:
+    """A calibrated churn model of any family, as a ``RiskModel``."""
+
+    version_modele: str
+    model: CalibratedModel
+
+    def with_risk(self, inputs: DataFrame, name: str) -> DataFrame:
+        """Add each account's probability of churn."""
+        scores = score_calibrated(inputs, [(self.model, UNLABELLED)], inputs.columns)
+        return scores.selectExpr(*inputs.columns, f"proba AS {name}")
+
+
 def save_model(
     registry: Folder, name: str, model: CalibratedModel | Fitted, card: dict, alias: str | None = None
 ) -> dict:
-    """Register a model with its card. Trees go to a table beside it, vouched for by their fingerprint."""
+    """Register a model with its card. Spark ML saves trees beside it, vouched for by their fingerprint."""
     fitted, document = model, {}
     if isinstance(model, CalibratedModel):
         fitted = model.fitted.only([member for member, _ in model.copies])
         document["maps"] = [_tagged(curve) for _, curve in model.copies]
+    members = [replace(member, encoding=member.encoding.kept_in(registry)) for member in fitted.members]
     if isinstance(fitted, LinearModels):
-        document["linear"] = [asdict(member) for member in fitted.members]
+        family, document["linear"] = "logistic" if members[0].logistic else "ridge", list(map(asdict, members))
     else:
-        document["ensembles"] = [(_tagged(learner), asdict(encoding), fit) for learner, encoding, fit in fitted.members]
-        document["trees"] = content_fingerprint(fitted.pieces)
-        write_table(_trees_folder(registry, document), fitted.pieces)
-    return ModelRegistry(registry).save(name, document, card, alias)
+        family = type(members[0].learner).__name__.lower()
+        document["ensembles"] = concurrently(lambda member: _save_trees(registry, member), members)
+    return ModelRegistry(registry).save(name, document, card, alias, family, members[0].encoding.variables)
+
+
+def save_served(registry: Folder, name: str, model: ServedModel, card: dict, alias: str | None = None) -> dict:
+    """Register a linear model in the form in which it is served."""
+    variables = {term.variable for term in model.termes}
+    return ModelRegistry(registry).save(name, asdict(model), card, alias, "logistic", variables)
 
 
-def load_model(registry: Folder, alias_or_name: str) -> CalibratedModel | Fitted:
-    """A model written by ``save_model``. One whose file or trees have changed is refused."""
+def load_model(registry: Folder, alias_or_name: str) -> CalibratedModel | Fitted | ServedModel:
+    """A registered model. One whose file or trees have changed is refused."""
     document = ModelRegistry(registry).load(alias_or_name)
+    if "termes" in document:
+        return ServedModel.from_record(document)
     if "linear" in document:
         fitted = LinearModels([LinearModel.from_document(member) for member in document["linear"]])
     else:
-        pieces = StoredTable(_trees_folder(registry, document)).read()
-        if content_fingerprint(pieces) != document["trees"]:
-            raise IntegrityError(f"the trees of '{alias_or_name}' have changed since they were registered")
-        members = [
-            Member(_untagged(learner), Encoding(**learnt), fit) for learner, learnt, fit in document["ensembles"]
-        ]
-        fitted = Ensembles(members, pieces)
+        fitted = Ensembles(concurrently(lambda member: _load_trees(registry, member), document["ensembles"]))
     return CalibratedModel(fitted, list(enumerate(map(_untagged, document["maps"])))) if "maps" in document else fitted
 
 
+def load_risk_model(registry: Folder, alias_or_name: str) -> RiskModel:
+    """A registered churn model, whichever job trained it."""
+    model = load_model(registry, alias_or_name)
+    if isinstance(model, CalibratedModel):
+        return RegisteredModel(ModelRegistry(registry).entry(alias_or_name)["version_modele"], model)
+    if not isinstance(model, ServedModel):
+        raise DataError(f"'{alias_or_name}' is not a calibrated churn model")
+    return model
+
+
+def _save_trees(registry: Folder, member: Ensemble) -> dict:
+    document = {"learner": _tagged(member.learner), "encoding": asdict(member.encoding), "trees": None}
+    if member.model is not None:
+        document["trees"] = content_fingerprint(member.exported(registry.spark))
+        if not (folder := _trees_folder(registry, document)).exists():
+            member.model.save(folder.path)
+    return document
+
+
+def _load_trees(registry: Folder, document: dict) -> Ensemble:
+    learner, model = _untagged(document["learner"]), None
+    if document["trees"]:
+        folder = _trees_folder(registry, document)
+        if content_fingerprint(registry.spark.read.parquet(folder.locate("data"))) != document["trees"]:
+            raise IntegrityError(f"the trees in {folder.path} have changed since they were registered")
+        model = learner.model_type.load(folder.path)
+    return Ensemble(learner, Encoding(**document["encoding"]), model)
+
+
 def _trees_folder(registry: Folder, document: dict) -> Folder:
     return registry / f"trees-{document['trees'][:12]}"
 

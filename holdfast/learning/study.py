@@ -11,10 +11,9 @@ from holdfast import policy
 from holdfast.functions.sql import array_of
 from holdfast.learning.blocks import Sample
 from holdfast.learning.encoding import Encoding, Fit, learn_encodings
-from holdfast.learning.ensembles import Ensembles
+from holdfast.learning.ensembles import Ensembles, fit_and_score, fit_ensembles
 from holdfast.learning.linear import LinearModels, Logistic, Ridge, fit_linear
 from holdfast.learning.tree_learners import Boosted, Forest
-from holdfast.learning.tree_training import fit_ensembles
 from holdfast.operators import metrics, sampling
 from holdfast.operators.frames import aggregate, collect_small, derive, task_count, union_all
 from holdfast.schema import ID, INPUTS, LABEL
@@ -99,9 +98,7 @@ class Study:
 
     def fit(self, fits: Sequence[tuple[Learner, Sample]]) -> Fitted:
         """Fit learners that are all linear, or all made of trees."""
-        self.encodings([sample for _, sample in fits])
-        encoded = [Fit(learner, sample, self._encodings[sample].only(learner.variables)) for learner, sample in fits]
-        return (fit_linear if _is_linear(fits[0][0]) else fit_ensembles)(self.table, encoded)
+        return (fit_linear if _is_linear(fits[0][0]) else fit_ensembles)(self.table, self._encoded(fits))
 
     def scores(self, trials: Sequence[tuple[Learner, Fold]], keep: Sequence[str] = ()) -> DataFrame:
         """Fit every trial and score its held-out rows.
@@ -115,7 +112,9 @@ class Study:
             distinct = dict.fromkeys((learner, fold.learning) for learner, fold in own)
             fits = {fit: place for place, fit in enumerate(distinct)}
             requests = [(fits[learner, fold.learning], fold.held_out) for learner, fold in own]
-            return renumbered(self.fit(list(fits)).score(self.table, requests, keep), numbers)
+            if _is_linear(own[0][0]):
+                return renumbered(self.fit(list(fits)).score(self.table, requests, keep), numbers)
+            return renumbered(fit_and_score(self.table, self._encoded(list(fits)), requests, keep), numbers)
 
         families: dict[bool, list[int]] = {}
         for number, (learner, _) in enumerate(trials):
@@ -130,6 +129,10 @@ class Study:
         """Measure named learners on the same folds."""
         return self.measure({name: [(learner, fold) for fold in folds] for name, learner in learners.items()})
 
+    def _encoded(self, fits: Sequence[tuple[Learner, Sample]]) -> list[Fit]:
+        self.encodings([sample for _, sample in fits])
+        return [Fit(learner, sample, self._encodings[sample].only(learner.variables)) for learner, sample in fits]
+
 
 @dataclass(frozen=True)
 class Results:

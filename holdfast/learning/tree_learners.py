@@ -1,32 +1,29 @@
-"""The two tree families: their settings, and how each grows on one shard or, with Spark ML, on a whole table.
+"""The two tree families: their settings, and the Spark ML estimators that these stand for."""
 
-``spark_ml`` asks for the latter at any size. It is much slower, but every tree then draws from all rows.
-"""
-
-import math
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 
 from holdfast import policy
-from holdfast.learning import trees
-from holdfast.learning.blocks import sigmoid
 from holdfast.learning.encoding import Encoding
 from holdfast.schema import INPUTS
 
-# With shards of up to this many rows, an ensemble stays within about 1% of the precision of one grown whole.
-AMPLE_ROWS = 10_000
-# Spark ML keeps a whole ensemble in memory, so on a very large table trees cannot grow without limit.
-LARGE_TABLE_DEPTH = 14
+# The deepest tree that Spark ML can grow. It stands for a depth without limit.
+GREATEST_DEPTH = 30
+# The split statistics that one pass may gather. Several fits run at a time.
+STATISTICS_MB = 32
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest of bootstrapped trees. A regression forest tries every variable at each split."""
+    """A random forest of bootstrapped trees."""
 
     trees: int = 300
     depth: int | None = None
@@ -35,57 +32,33 @@ class Forest:
     regression: bool = False
     variables: tuple[str, ...] = INPUTS
     seed: int = policy.SEED
-    spark_ml: bool = False
 
-    def shard_range(self, rows: float) -> tuple[int, int]:
-        """The preferred and the greatest number of shards. Every shard must grow at least one tree."""
-        return min(32, 2 + int(rows // AMPLE_ROWS)), self.trees
+    @property
+    def model_type(self) -> type[Model]:
+        """The class of the fitted model."""
+        return RandomForestRegressionModel if self.regression else RandomForestClassificationModel
 
     def class_weights(self, encoding: Encoding) -> tuple[float, float]:
         """The weights of a row whose target is 0, and of any other."""
         return encoding.balanced_weights() if self.balanced else (1.0, 1.0)
 
-    def grow(
-        self, encoding: Encoding, design: np.ndarray, target: np.ndarray, weight: np.ndarray, shard: int, shards: int
-    ) -> np.ndarray:
-        """One shard's share of the trees."""
-        random, binned, size = np.random.default_rng([self.seed, shard]), trees.Binned(encoding, design), len(target)
-        width = len(self.variables)
-        limits = trees.Limits(self.depth, width if self.regression else round(math.sqrt(width)), self.min_leaf)
-        numbers, groups = np.arange(shard, self.trees, shards), []
-        for some in np.array_split(numbers, min(len(numbers), math.ceil(len(numbers) * size / trees.CACHE_CELLS))):
-            drawn = random.integers(size, size=(len(some), size)) + size * np.arange(len(some))[:, None]
-            copies = np.bincount(drawn.ravel())
-            tree, row = np.divmod(np.flatnonzero(copies), size)
-            weights = copies[copies > 0] * weight[row]
-            groups.append(trees.grow(binned, tree, row, weights * target[row], weights, limits, random))
-            groups[-1]["tree"][: len(some)] = some
-        return trees.joined(groups)
-
-    def grow_distributed(self, rows: DataFrame) -> tuple[Model, list[float]]:
-        """A Spark ML model and the factor of each tree. On 0/1 targets variance splits like Gini."""
-        forest = RandomForestRegressor(
+    def estimator(self, encoding: Encoding) -> Estimator:
+        """A split tries the square root of the columns, or a third of them in a regression."""
+        return (RandomForestRegressor if self.regression else RandomForestClassifier)(
             numTrees=self.trees,
-            maxDepth=min(self.depth or LARGE_TABLE_DEPTH, LARGE_TABLE_DEPTH),
+            maxDepth=self.depth or GREATEST_DEPTH,
             minInstancesPerNode=self.min_leaf,
-            featureSubsetStrategy="all" if self.regression else "sqrt",
+            featureSubsetStrategy="onethird" if self.regression else "sqrt",
             weightCol="weight",
             seed=self.seed,
+            cacheNodeIds=True,
+            maxMemoryInMB=STATISTICS_MB,
         )
-        return forest.fit(rows), [1.0] * self.trees
-
-    def voters(self, numbers: np.ndarray) -> int:
-        """What the summed leaf values are divided by."""
-        return len(numbers)
-
-    def link(self, margin: np.ndarray) -> np.ndarray:
-        """The prediction for a mean leaf value."""
-        return margin
 
 
 @dataclass(frozen=True)
 class Boosted:
-    """Newton-boosted trees under log loss. Churners weigh stayers / churners, so the prior log-odds are 0."""
+    """One sequence of gradient-boosted trees under log loss. Churners weigh stayers / churners."""
 
     trees: int = 300
     depth: int = 4
@@ -94,51 +67,25 @@ class Boosted:
     subsample: float = 0.8
     variables: tuple[str, ...] = INPUTS
     seed: int = policy.SEED
-    spark_ml: bool = False
 
-    def shard_range(self, rows: float) -> tuple[int, int]:
-        """The preferred and the greatest number of shards. Scoring pays for every shard."""
-        return min(8, 2 + int(rows // AMPLE_ROWS)), 64
+    @property
+    def model_type(self) -> type[Model]:
+        """The class of the fitted model."""
+        return GBTClassificationModel
 
     def class_weights(self, encoding: Encoding) -> tuple[float, float]:
         """The weights of a stayer and of a churner."""
         return 1.0, max(encoding.rows - encoding.target_sum, 1.0) / max(encoding.target_sum, 1.0)
 
-    def grow(
-        self, encoding: Encoding, design: np.ndarray, target: np.ndarray, weight: np.ndarray, shard: int, shards: int
-    ) -> np.ndarray:
-        """One shard's own sequence of trees."""
-        random, binned = np.random.default_rng([self.seed, shard, shards]), trees.Binned(encoding, design)
-        limits = trees.Limits(self.depth, len(self.variables), min_weight=self.min_leaf_weight, ridge=1.0)
-        margin, grown, root = np.zeros(len(target)), [], np.zeros(1, int)
-        for number in range(self.trees):
-            row = np.flatnonzero(random.random(len(target)) < self.subsample)
-            predicted = sigmoid(margin[row])
-            pull, curvature = weight[row] * (target[row] - predicted), weight[row] * predicted * (1 - predicted)
-            tree = trees.grow(binned, np.zeros_like(row), row, pull, curvature, limits, random)
-            tree["value"] *= self.rate
-            tree["tree"][0] = number
-            margin += trees.summed_values(tree, root, design)
-            grown.append(tree)
-        return trees.joined(grown)
-
-    def grow_distributed(self, rows: DataFrame) -> tuple[Model, list[float]]:
-        """A Spark ML model and the factor of each tree. Its margin is half the log-odds."""
-        model = GBTClassifier(
+    def estimator(self, encoding: Encoding) -> Estimator:
+        """Spark ML takes the least weight of a leaf as a share of the learning rows' total."""
+        total = encoding.rows + encoding.target_sum * (self.class_weights(encoding)[1] - 1)
+        return GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.depth,
-            minInstancesPerNode=math.ceil(4 * self.min_leaf_weight),
+            minWeightFractionPerNode=min(self.min_leaf_weight / total * (1 - 1e-9), 0.49),
             stepSize=self.rate,
             subsamplingRate=self.subsample,
             weightCol="weight",
             seed=self.seed,
-        ).fit(rows)
-        return model, [2 * weight for weight in model.treeWeights]
-
-    def voters(self, numbers: np.ndarray) -> int:
-        """What the summed leaf values are divided by: each shard has one first tree."""
-        return np.count_nonzero(numbers == 0)
-
-    def link(self, margin: np.ndarray) -> np.ndarray:
-        """The probability for the mean log-odds."""
-        return sigmoid(margin)
+        )

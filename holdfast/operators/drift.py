@@ -5,7 +5,8 @@ follow from those counts and from a *reference profile*, which holds no account
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,83 +15,90 @@ from holdfast import policy
 from holdfast.functions.sql import array_of, literal, one_of, own_edges_below, stacked
 from holdfast.operators.cleaning import delivery_keys
 from holdfast.operators.enrichment import received
-from holdfast.operators.frames import aggregate, collect_small, derive, distinct_values, small_frame
+from holdfast.operators.frames import aggregate, collect_small, computed, derive, distinct_values, small_frame
 from holdfast.operators.ordering import running_totals
 from holdfast.operators.quantiles import column_quantiles, evenly_spaced, long_values
-from holdfast.operators.scoring import ServedModel
+from holdfast.operators.scoring import RiskModel
 from holdfast.schema import CATEGORY_INPUTS, INPUTS, MONTH, NULL_CATEGORY, NUMERIC_INPUTS
 from holdfast.sources.folders import Folder, read_document
 
 SCORE = "score"
 SHARE_FLOOR = 1e-6
 SKETCH_POINTS = 400
-_BINS = "variable string, bin string, lower_edge double, upper_edge double, share double, missing_share double"
+_EDGES = "variable string, bin string, lower_edge double, upper_edge double"
+_BINS = f"{_EDGES}, share double, missing_share double"
 
 
 @dataclass(frozen=True)
 class ReferenceProfile:
-    """The training population as bins and shares. Numeric bins are its deciles, closed on the left."""
+    """The training population as bins and shares. Numeric bins are its deciles, closed on the left.
+
+    ``bins`` has one row for each bin of the ``variables`` that have any, however many categories there are.
+    """
 
     model_version: str | None
     accounts: int
     key_variables: list[str]
+    variables: list[str]
     edges: dict[str, list[float]]
-    shares: dict[str, dict[str, float]]
     missing_shares: dict[str, float]
+    bins: DataFrame
 
     @classmethod
-    def learn(cls, inputs: DataFrame, model: ServedModel | None = None) -> "ReferenceProfile":
+    def learn(cls, inputs: DataFrame, model: RiskModel | None = None) -> "ReferenceProfile":
         """Profile a materialised frame of rebuilt inputs and, given a model, its risks as ``score``."""
-        rows = derive(inputs, **{SCORE: model.risk()}) if model else inputs
+        rows = model.with_risk(inputs, SCORE) if model else inputs
         numeric = [*NUMERIC_INPUTS, SCORE] if model else NUMERIC_INPUTS
         deciles = {
             name: sorted(set(found)) for name, found in column_quantiles(rows, numeric, evenly_spaced(10)).items()
         }
         edges = {name: deciles[name][1:-1] for name in numeric if len(deciles.get(name, [])) > 1}
 
-        counts = {name: dict.fromkeys(map(str, range(len(cuts) + 1)), 0) for name, cuts in edges.items()}
-        totals, missing = {}, {}
-        for row in sorted(collect_small(bin_counts(rows, edges)), key=lambda row: (row["variable"], row["bin"] or "")):
-            name = row["variable"]
-            totals[name] = totals.get(name, 0) + row["accounts"]
-            missing[name] = missing.get(name, 0) + row["missing"]
-            if row["bin"] is not None:
-                counts.setdefault(name, {})[row["bin"]] = row["accounts"]
-        sizes = {name: sum(bins.values()) for name, bins in counts.items()}
+        counts = computed(bin_counts(rows, edges))
+        sums = {"total": "sum(accounts)", "binned": "sum(IF(bin IS NULL, 0, accounts))"}
+        sizes = computed(aggregate(counts, ["variable"], **sums, missing_share="sum(missing) / sum(accounts)"))
+        totals = sorted(collect_small(sizes), key=lambda row: row["variable"])
+        between = [
+            (name, str(number), *ends)
+            for name, cuts in edges.items()
+            for number, ends in enumerate(pairwise([None, *cuts, None]))
+        ]
+        declared = small_frame(inputs.sparkSession, between, _EDGES)
+        every_bin = aggregate(
+            counts.where("bin IS NOT NULL").unionByName(declared, allowMissingColumns=True).join(sizes, "variable"),
+            ["variable", "bin"],
+            lower_edge="max(lower_edge)",
+            upper_edge="max(upper_edge)",
+            share="nvl(sum(accounts), 0) / max(binned)",
+            missing_share="max(missing_share)",
+        )
         return cls(
             model_version=model.version_modele if model else None,
-            accounts=max(totals.values(), default=0),
+            accounts=max((row["total"] for row in totals), default=0),
             key_variables=list(policy.KEY_VARIABLES),
+            variables=[row["variable"] for row in totals if row["binned"]],
             edges=edges,
-            shares={name: {key: count / sizes[name] for key, count in bins.items()} for name, bins in counts.items()},
-            missing_shares={name: missing[name] / total for name, total in totals.items()},
+            missing_shares={row["variable"]: row["missing_share"] for row in totals},
+            bins=computed(every_bin.orderBy("variable", "bin")),
         )
 
     @classmethod
-    def empty(cls) -> "ReferenceProfile":
+    def empty(cls, spark: SparkSession) -> "ReferenceProfile":
         """The profile of no account, against which nothing can be said to drift."""
-        return cls(None, 0, list(policy.KEY_VARIABLES), {}, {}, {})
+        return cls(None, 0, list(policy.KEY_VARIABLES), [], {}, {}, small_frame(spark, [], _BINS))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ReferenceProfile":
         """Read a profile written by ``save``."""
-        return cls(**read_document(spark, path))
+        document, (folder, _) = read_document(spark, path), Folder.of_file(spark, path)
+        return cls(**document | {"bins": folder.read_rows(document["bins"], _BINS)})
 
     def save(self, folder: Folder, name: str = "reference_profile.json") -> str:
         """Write the profile as JSON and return its path."""
-        folder.write_json(name, asdict(self))
+        bins, _ = folder.write_rows(name.removesuffix(".json"), self.bins)
+        folder.write_json(name, vars(self) | {"bins": bins})
         return folder.locate(name)
 
-    def bins(self, spark: SparkSession) -> DataFrame:
-        """One row per variable and bin."""
-        rows = []
-        for name, shares in self.shares.items():
-            cuts = [None, *self.edges.get(name, []), None]
-            for key, share in shares.items():
-                lower, upper = cuts[int(key) : int(key) + 2] if name in self.edges else (None, None)
-                rows.append((name, key, lower, upper, share, self.missing_shares[name]))
-        return small_frame(spark, rows, _BINS)
-
 
 def bin_counts(inputs: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
     """Per delivery, variable and bin: its ``accounts``, and how many were ``missing`` before rebuilding.
@@ -124,9 +132,9 @@ def bin_shares(counts: DataFrame, profile: ReferenceProfile) -> DataFrame:
     """Materialised ``bin_counts`` beside the profile: ``share`` and ``reference_share`` on the bins of either."""
     keys = [*delivery_keys(counts), "variable"]
     totals = aggregate(
-        counts.where(one_of("variable", profile.shares)), keys, total="sum(IF(bin IS NULL, 0, accounts))"
+        counts.where(one_of("variable", profile.variables)), keys, total="sum(IF(bin IS NULL, 0, accounts))"
     )
-    expected = totals.join(profile.bins(counts.sparkSession), "variable").selectExpr(
+    expected = totals.join(profile.bins, "variable").selectExpr(
         *keys, "bin", "total", "0L AS accounts", "share AS reference_share"
     )
     seen = counts.where("bin IS NOT NULL").join(totals, keys).selectExpr(*keys, "bin", "total", "accounts", "0D")

@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,15 @@ from holdfast.operators.ordering import ranked
 from holdfast.schema import CATEGORY_INPUTS, ID, INPUTS, VALUE
 
 
+class RiskModel(Protocol):
+    """A churn model of any family, as jobs that only need its risks see it."""
+
+    version_modele: str
+
+    def with_risk(self, inputs: DataFrame, name: str) -> DataFrame:
+        """Add each account's probability of churn."""
+
+
 @dataclass(frozen=True)
 class Term:
     """One coefficient: of a numeric variable, or of one category (``modalite``) of a category variable."""
@@ -88,6 +98,10 @@ class ServedModel:
         calibrated = f"{literal(self.pente)} * {log_odds or self.log_odds()} + {literal(self.decalage)}"
         return f"(1D / (1D + exp(-({calibrated}))))"
 
+    def with_risk(self, inputs: DataFrame, name: str) -> DataFrame:
+        """Add each account's probability of churn."""
+        return derive(inputs, **{name: self.risk()})
+
     def spelling(self, variable: str, otherwise: str) -> str:
         """A category in the model's spelling, or ``otherwise`` where the model does not know it."""
         known = {term.category: term.modalite for term in self.termes if term.variable == variable and term.modalite}
@@ -130,7 +144,9 @@ def by_priority(worth: str) -> list:
     return [F.expr(worth).desc_nulls_last(), F.col(ID)]
 
 
-def prioritised(scores: DataFrame, keys: Sequence[str], capacity: int = policy.CAPACITY) -> DataFrame:
+def prioritised(
+    scores: DataFrame, keys: Sequence[str], capacity: int = policy.CAPACITY, efficacy: str = economics.EFFICACY
+) -> DataFrame:
     """Add to ``proba_churn`` and the lifetime value: the expected value, its rank, and ``a_traiter``."""
-    valued = derive(scores, valeur_esperee_eur=economics.expected_value("proba_churn", VALUE))
+    valued = derive(scores, valeur_esperee_eur=economics.expected_value("proba_churn", VALUE, efficacy))
     return derive(ranked(valued, by_priority("valeur_esperee_eur"), keys), a_traiter=f"rang <= {capacity}")

@@ -13,6 +13,7 @@ from holdfast.schema import ID, MONTH, REVENUE, VALUE
 from holdfast.session import materialise
 from holdfast.sources.csv_files import write_csv
 from holdfast.sources.folders import Folder, output_folder
+from holdfast.sources.registry import CHAMPION
 
 # The action recommended for each status, and for a selected account that fell in the control group.
 ACTIONS = {
@@ -55,12 +56,13 @@ _LIST_COLUMNS = (
 )
 
 
-def contact_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_cooldown(
+    spark: SparkSession, data_dir: str, *, registry: str | None = None, alias: str = CHAMPION
+) -> DataFrame:
     """Each batch account's last earlier contact. A recent one holds it back, unless its case became more urgent."""
-    portfolio = Portfolio(spark, data_dir)
-    gains = portfolio.batch_inputs().selectExpr(
-        MONTH, ID, f"{economics.gain(portfolio.model().risk(), VALUE)} AS gain_eur"
-    )
+    portfolio = Portfolio(spark, data_dir, registry)
+    scored = portfolio.risk_model(alias).with_risk(portfolio.batch_inputs(), "risk")
+    gains = scored.selectExpr(MONTH, ID, f"{economics.gain('risk', VALUE)} AS gain_eur")
     contacted = contacts.with_cooldown(gains, portfolio.table("contact_history")).where("dernier_contact IS NOT NULL")
     return contacted.select(
         MONTH,
@@ -83,6 +85,7 @@ def crm_contact_list(
     month: str | None = None,
     history: str | None = None,
     registry: str | None = None,
+    alias: str = CHAMPION,
     capacity: int = policy.CAPACITY,
     output: str | None = None,
 ) -> DataFrame:
@@ -93,7 +96,7 @@ def crm_contact_list(
     the priority order. The seeds of the control draws are recorded. The comment is never exported.
     """
     portfolio = Portfolio(spark, data_dir, registry, month, monthly_batches=batch, contact_history=history)
-    model = portfolio.model()
+    model = portfolio.model(alias)
     accounts = explained_accounts(portfolio, model).selectExpr(
         MONTH, ID, VALUE, REVENUE, "proba_churn", "motif", f"{economics.gain('proba_churn', VALUE)} AS gain_eur"
     )

@@ -29,14 +29,19 @@ def expected_value_ranking(spark: SparkSession, data_dir: str, *, capacity: int
 
 
 def external_value_ranking(
-    spark: SparkSession, data_dir: str, *, strict: bool = False, capacity: int = policy.CAPACITY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    strict: bool = False,
+    registry: str | None = None,
+    capacity: int = policy.CAPACITY,
 ) -> DataFrame:
     """Prioritise each batch with the finance team's values, matched by id, instead of the batch's own.
 
     An account without exactly one value ranks last; with ``strict``, any such account is an error.
     """
-    portfolio = Portfolio(spark, data_dir)
-    risks = portfolio.batch_inputs().selectExpr(MONTH, ID, f"{portfolio.model().risk()} AS proba_churn")
+    portfolio = Portfolio(spark, data_dir, registry)
+    risks = portfolio.risk_model().with_risk(portfolio.batch_inputs(), "proba_churn").select(MONTH, ID, "proba_churn")
     values = aggregate(
         portfolio.table("account_values"),
         [ID],
@@ -101,6 +106,7 @@ def decision_rule_report(
     contact_cost: float = policy.CONTACT_COST,
     capacity: int = policy.CAPACITY,
     value_model: str | None = None,
+    registry: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """The contact rule on the labelled portfolio: its break-even thresholds, its reach and its worth.
@@ -108,9 +114,9 @@ def decision_rule_report(
     Accounts without a positive value are left out, unless ``value_model`` names the registry of a
     saved lifetime-value model to estimate them. Writes the report and every account's threshold.
     """
-    portfolio, folder = Portfolio(spark, data_dir), output_folder(spark, output, "decision_rule_report")
+    portfolio, folder = Portfolio(spark, data_dir, registry), output_folder(spark, output, "decision_rule_report")
     terms = literal(float(efficacy)), literal(float(contact_cost))
-    accounts = derive(portfolio.labelled_inputs(), risk=portfolio.model().risk())
+    accounts = portfolio.risk_model().with_risk(portfolio.labelled_inputs(), "risk")
     if value_model:
         valued = with_final_value(accounts, Folder(spark, str(value_model)), [ID, LABEL, "risk"])
         accounts = derive(valued, **{VALUE: "final_value"})

@@ -6,7 +6,7 @@ from holdfast import policy
 from holdfast.functions.sql import stacked
 from holdfast.operators import alerts, cleaning, drift
 from holdfast.operators.enrichment import INPUTS_AND_RECEIVED
-from holdfast.operators.frames import aggregate, derive
+from holdfast.operators.frames import aggregate
 from holdfast.plans.portfolio import Portfolio
 from holdfast.schema import INPUTS, MONTH
 from holdfast.session import concurrently, materialise, together
@@ -18,7 +18,7 @@ def reference_profile_build(
 ) -> DataFrame:
     """Summarise the labelled accounts and their risks as bins and shares, and store that profile as JSON."""
     folder = output_folder(spark, output, "reference_profile_build")
-    return stored_profile(Portfolio(spark, data_dir, registry), folder).bins(spark)
+    return drift.ReferenceProfile.load(spark, Portfolio(spark, data_dir, registry).learn_profile().save(folder)).bins
 
 
 def monthly_monitoring_alerts(
@@ -31,12 +31,12 @@ def monthly_monitoring_alerts(
 ) -> DataFrame:
     """Each batch's drift, missing-value and volume verdicts against the stored reference profile.
 
-    Given the path of a ``profile``, no training row is read. Writes the evidence per variable, and an
-    alert table with the action and owner of each triggered rule.
+    Given the path of a ``profile``, or a ``registry`` that holds the champion's, no training row is read. Writes
+    the evidence per variable, and an alert table with the action and owner of each triggered rule.
     """
     portfolio, folder = Portfolio(spark, data_dir, registry), output_folder(spark, output, "monthly_monitoring_alerts")
     reference = stored_profile(portfolio, folder, profile)
-    scored = derive(portfolio.batch_inputs(), **{drift.SCORE: portfolio.model().risk()})
+    scored = portfolio.risk_model().with_risk(portfolio.batch_inputs(), drift.SCORE)
     counts = materialise(drift.bin_counts(scored, reference.edges))
     evidence = folder.write_report("evidence", drift.evidence(counts, reference))
     verdicts = folder.write_report("verdicts", alerts.monthly_verdicts(evidence))
@@ -44,9 +44,11 @@ def monthly_monitoring_alerts(
     return verdicts
 
 
-def triggered_alerts(spark: SparkSession, data_dir: str, *, profile: str | None = None) -> DataFrame:
+def triggered_alerts(
+    spark: SparkSession, data_dir: str, *, profile: str | None = None, registry: str | None = None
+) -> DataFrame:
     """The work list of the monthly monitoring: each rule that a batch triggers, with its action and its owner."""
-    return alerts.monthly_alerts(monthly_monitoring_alerts(spark, data_dir, profile=profile))
+    return alerts.monthly_alerts(monthly_monitoring_alerts(spark, data_dir, profile=profile, registry=registry))
 
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +87,5 @@ def missing_share_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_profile(portfolio: Portfolio, folder: Folder, path: str | None = None) -> drift.ReferenceProfile:
-    """The profile stored at a path. Without one, it is first learnt from the export and stored in the folder."""
-    if path is None:
-        inputs = materialise(portfolio.labelled_inputs().select(*INPUTS_AND_RECEIVED))
-        path = drift.ReferenceProfile.learn(inputs, portfolio.model()).save(folder)
-    return drift.ReferenceProfile.load(portfolio.spark, path)
+    """The profile at a path, or the champion's own. Without either, it is learnt and stored in the folder."""
+    return portfolio.profile(path=path) or portfolio.profile(path=portfolio.learn_profile().save(folder))

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import DataError
 from holdfast.functions import cells
+from holdfast.learning.saved import load_risk_model
 from holdfast.operators import cleaning, enrichment
+from holdfast.operators.drift import ReferenceProfile
 from holdfast.operators.frames import collect_small, derive, union_all
-from holdfast.operators.scoring import ServedModel
+from holdfast.operators.scoring import RiskModel, ServedModel
 from holdfast.schema import ID, LABEL, MONTH
-from holdfast.session import concurrently
+from holdfast.session import concurrently, materialise
 from holdfast.sources import tables
 from holdfast.sources.folders import Folder
 from holdfast.sources.registry import CHAMPION, ModelRegistry
@@ -38,7 +40,7 @@ class Portfolio:
     ):
         self.spark = spark
         self._data_dir = str(data_dir)
-        self._registry = registry
+        self.registry = ModelRegistry(Folder(spark, str(registry))) if registry else None
         self._month = month and date.fromisoformat(f"{str(month)[:7]}-01")
         self._paths = paths
 
@@ -110,18 +112,47 @@ class Portfolio:
         """The accounts of some batches, by default of all, with their inputs rebuilt exactly as for training."""
         return enrichment.rebuilt(cleaning.accounts(self.batches if raw is None else raw), self.prices)
 
-    @cached_property
-    def models(self) -> dict[str, ServedModel]:
+    def models(self) -> dict[str, RiskModel]:
         """The deployed models by alias."""
-        return {row["alias_modele"]: ServedModel.from_record(row) for row in collect_small(self.table("served_models"))}
+        if self.registry:
+            return {alias: self.risk_model(alias) for alias in self.registry.aliases()}
+        return self._served_models
+
+    def risk_model(self, alias: str = CHAMPION) -> RiskModel:
+        """The deployed model behind an alias, whatever its family."""
+        if self.registry:
+            return load_risk_model(self.registry.folder, alias)
+        if alias not in self._served_models:
+            raise DataError(f"no model is served as '{alias}'")
+        return self._served_models[alias]
 
     def model(self, alias: str = CHAMPION) -> ServedModel:
-        """The deployed model behind an alias."""
-        if self._registry:
-            return ServedModel.from_record(ModelRegistry(Folder(self.spark, str(self._registry))).load(alias))
-        if alias not in self.models:
-            raise DataError(f"no model is served as '{alias}'")
-        return self.models[alias]
+        """The deployed model behind an alias, for jobs that need its exact contributions."""
+        model = self.risk_model(alias)
+        if not isinstance(model, ServedModel):
+            raise DataError(f"this job gives exact reasons, so it needs a single linear model, which '{alias}' is not")
+        return model
+
+    def profile(self, alias: str = CHAMPION, path: str | None = None) -> ReferenceProfile | None:
+        """The reference profile stored at a path, or else the one stored beside the model, if there is one."""
+        if not path and self.registry and self.registry.folder.exists(name := self.registry.entry(alias)["profile"]):
+            path = self.registry.folder.locate(name)
+        return ReferenceProfile.load(self.spark, path) if path else None
+
+    def learn_profile(self, alias: str = CHAMPION) -> ReferenceProfile:
+        """The profile of the labelled accounts and of their risks under a model."""
+        inputs = materialise(self.labelled_inputs().select(ID, *enrichment.INPUTS_AND_RECEIVED))
+        return ReferenceProfile.learn(inputs, self.risk_model(alias))
+
+    def ensure_profile(self, alias: str) -> None:
+        """Store such a profile beside a registered model that has none yet."""
+        name = self.registry.entry(alias)["profile"]
+        if not self.registry.folder.exists(name):
+            self.learn_profile(alias).save(self.registry.folder, name)
+
+    @cached_property
+    def _served_models(self) -> dict[str, ServedModel]:
+        return {row["alias_modele"]: ServedModel.from_record(row) for row in collect_small(self.table("served_models"))}
 
     def _delivery(self, name: str) -> DataFrame:
         rows = self.table(name)

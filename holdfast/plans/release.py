@@ -14,7 +14,7 @@ from holdfast.learning.calibrated import CalibratedModel, calibrate, score_calib
 from holdfast.learning.calibration import Isotonic, Sigmoid, fit_isotonics, fit_sigmoids, mapped
 from holdfast.learning.importance import precision_drops, with_donors
 from holdfast.learning.linear import Logistic
-from holdfast.learning.saved import load_model, save_model
+from holdfast.learning.saved import load_model, save_model, save_served
 from holdfast.learning.study import SHARED_FOLDS, WHOLE, Study, evaluate, exceeds, train_and_test, with_folds
 from holdfast.operators import bootstrap, contacts, metrics
 from holdfast.operators.cleaning import with_labels
@@ -25,7 +25,6 @@ from holdfast.operators.fingerprints import content_fingerprint, training_identi
 from holdfast.operators.frames import aggregate, collect_small, derive, small_frame
 from holdfast.operators.outcomes import LIST_MONTH
 from holdfast.operators.scoring import ServedModel, strongest_of
-from holdfast.plans.candidates import training_study
 from holdfast.plans.evaluation import calibration_bins
 from holdfast.plans.outcomes import judged_for_retraining
 from holdfast.plans.portfolio import Portfolio
@@ -184,9 +183,10 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def served_model_build(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Build the single model that goes into service, and show it equivalent to the evaluated five-copy model.
 
-    It becomes the champion of ``registry`` in the output folder, from where the scoring jobs load it.
+    It becomes the champion of ``registry`` in the output folder, from where the jobs load it and its profile.
     """
-    study = training_study(spark, data_dir)
+    labelled = materialise(Portfolio(spark, data_dir).labelled_inputs().select(ID, LABEL, *INPUTS_AND_RECEIVED))
+    study = Study(with_folds(train_and_test(labelled)[0]))
     models = calibrate(study, Logistic(), [*SHARED_FOLDS, WHOLE], ["served", "sigmoid"])
     both = score_calibrated(study.table, [(own[-1], Sample()) for own in models.values()], [ID])
     side_by_side = aggregate(
@@ -204,7 +204,8 @@ def served_model_build(spark: SparkSession, data_dir: str, *, output: str | None
         "calibration_error": results["served"].mean("calibration_error"),
         "calibration_ok": well_calibrated(results["served"]),
     }
-    _publish(output_folder(spark, output, "served_model_build"), study, models["served"][-1], figures, CHAMPION)
+    registry = ModelRegistry(output_folder(spark, output, "served_model_build") / "registry")
+    publish_served(registry, study, models["served"][-1], figures, labelled, CHAMPION)
     schema = (
         "accounts bigint, paired_gain double, threshold double, equivalent boolean, calibration_error double, "
         "calibration_ok boolean, spearman double, mean_gap double, max_gap double"
@@ -212,34 +213,49 @@ def served_model_build(spark: SparkSession, data_dir: str, *, output: str | None
     return small_frame(spark, [figures], schema)
 
 
-def quarterly_retrain(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def quarterly_retrain(
+    spark: SparkSession, data_dir: str, *, registry: str | None = None, output: str | None = None
+) -> DataFrame:
     """Retrain on recent outcomes that no contact influenced, and score the latest batch beside the champion.
 
-    The new model is saved as challenger with a new reference profile; the champion stays in service.
-    Without five learning rows of each label there are no rows.
+    The new model is saved as challenger with a new reference profile, in the champion's ``registry`` or else in
+    the output folder; the champion stays in service. Without five learning rows of each label there are no rows.
     """
-    portfolio, folder = Portfolio(spark, data_dir), output_folder(spark, output, "quarterly_retrain")
-    eligible = judged_for_retraining(portfolio.table("list_outcomes")).where("excluded IS NULL")
-    learning = portfolio.batch_inputs().join(
-        eligible.selectExpr(ID, f"{LIST_MONTH} AS {MONTH}", f"label AS {LABEL}"), [MONTH, ID]
-    )
-    rows = materialise(learning.selectExpr(f"concat_ws(' ', {MONTH}, {ID}) AS {ID}", LABEL, *INPUTS_AND_RECEIVED))
+    portfolio, folder = Portfolio(spark, data_dir, registry), output_folder(spark, output, "quarterly_retrain")
+    champion, rows = portfolio.risk_model(), retraining_rows(portfolio)
     stayers, churners = rows.selectExpr(f"count_if({LABEL} = 0)", f"count_if({LABEL} = 1)").first()
     if min(stayers, churners) < policy.FOLDS:
         return small_frame(spark, [], f"{ID} string, learning_rows bigint, champion_proba double, new_proba double")
 
     study = Study(with_folds(rows.select(ID, LABEL, *INPUTS), 1))
     (model,) = calibrate(study, Logistic(), [WHOLE], ["served"])["served"]
-    challenger = _publish(folder, study, model, {}, CHALLENGER)
-    ReferenceProfile.learn(rows, challenger).save(folder)
-    return portfolio.batch_inputs(portfolio.latest_batch()).selectExpr(
-        ID,
-        f"{stayers + churners}L AS learning_rows",
-        f"{portfolio.model().risk()} AS champion_proba",
-        f"{challenger.risk()} AS new_proba",
+    models = portfolio.registry or ModelRegistry(folder / "registry")
+    challenger = publish_served(models, study, model, {}, rows, CHALLENGER)
+    return champion.with_risk(portfolio.batch_inputs(portfolio.latest_batch()), "champion_proba").selectExpr(
+        ID, f"{stayers + churners}L AS learning_rows", "champion_proba", f"{challenger.risk()} AS new_proba"
     )
 
 
+def retraining_rows(portfolio: Portfolio) -> DataFrame:
+    """The outcomes to retrain on, each with its batch's inputs. An ``account`` may recur, so rows get their own ids."""
+    eligible = judged_for_retraining(portfolio.table("list_outcomes")).where("excluded IS NULL")
+    labels = eligible.selectExpr(ID, f"{LIST_MONTH} AS {MONTH}", f"label AS {LABEL}")
+    learning = derive(portfolio.batch_inputs().join(labels, [MONTH, ID]), account=ID)
+    row_id = f"concat_ws(' ', {MONTH}, account) AS {ID}"
+    return materialise(learning.selectExpr(row_id, "account", MONTH, LABEL, *INPUTS_AND_RECEIVED))
+
+
+def publish_served(
+    registry: ModelRegistry, study: Study, model: CalibratedModel, figures: dict, population: DataFrame, alias: str
+) -> ServedModel:
+    """Register a single calibrated model under an alias, with the profile of a materialised population beside it."""
+    card = _card(study, "one sigmoid", figures)
+    served = model.deployed(f"risque {card['training']['content'][:8]}", date.today())
+    profile = ReferenceProfile.learn(population, served)
+    profile.save(registry.folder, save_served(registry.folder, SERVED_MODEL, served, card, alias)["profile"])
+    return served
+
+
 def score_recalibration(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Learn a sigmoid and an isotonic map from the recorded test scores, save both, and apply them."""
     scored = Portfolio(spark, data_dir).table("scored_accounts")
@@ -272,10 +288,3 @@ def _card(study: Study, calibration: str, figures: dict | list) -> dict:
         "metrics": figures,
         "training": training_identity(study.table.drop("places")),
     }
-
-
-def _publish(folder: Folder, study: Study, model: CalibratedModel, figures: dict, alias: str) -> ServedModel:
-    card = _card(study, "one sigmoid", figures)
-    served = model.deployed(f"risque {card['training']['content'][:8]}", date.today())
-    ModelRegistry(folder / "registry").save(SERVED_MODEL, asdict(served), card, alias)
-    return served

@@ -2,8 +2,10 @@
 
 import hashlib
 import json
+from collections.abc import Iterable
+from datetime import date
 
-from holdfast.errors import DataError, IntegrityError
+from holdfast.errors import DataError, IntegrityError, ProtocolError
 from holdfast.sources.folders import Folder, json_text
 
 CHAMPION = "champion"
@@ -13,24 +15,48 @@ _INDEX = "registry.json"
 
 
 class ModelRegistry:
-    """A folder of models as JSON documents, with one index of their hashes and aliases."""
+    """A folder of models as JSON documents, with one index of their hashes, their aliases and each change of champion.
+
+    A model is named by an alias, by its ``version_modele``, or by its name, which means the last one saved under it.
+    """
 
     def __init__(self, folder: Folder):
         self.folder = folder
 
     def entries(self) -> list[dict]:
-        """One row per saved model: name, version, file, card and hash."""
+        """One row per saved model: name, version, family, variables, hash, and the names of its files."""
         return self._index()["models"]
 
     def aliases(self) -> dict[str, str]:
         """The hash of the model that each alias points at."""
         return self._index()["aliases"]
 
-    def save(self, name: str, model: dict, card: dict, alias: str | None = None) -> dict:
-        """Save a model and its card, and return its registry row.
+    def history(self) -> list[dict]:
+        """Each promotion and rollback, with its date and the version that it put into service."""
+        return self._index()["history"]
+
+    def entry(self, model: str) -> dict:
+        """The row of a model."""
+        index = self._index()
+        wanted = index["aliases"].get(model, model)
+        found = [row for row in index["models"] if wanted in (row["sha256"], row["version_modele"], row["name"])]
+        if not found:
+            raise DataError(f"the registry at {self.folder.path} has no model '{model}'")
+        return found[-1]
+
+    def save(
+        self,
+        name: str,
+        model: dict,
+        card: dict,
+        alias: str | None = None,
+        family: str = "",
+        variables: Iterable[str] = (),
+    ) -> dict:
+        """Save a model and its card, and return its registry row. Saving it as champion promotes it.
 
-        A model saved before keeps its version, and its row is replaced. A new champion leaves the
-        former one as previous. Files are named by their hash, so no aliased model is overwritten.
+        A model saved before keeps its version, and its row is replaced. Files are named by their hash, so no
+        aliased model is overwritten.
         """
         text, index = json_text(model), self._index()
         digest = hashlib.sha256(text.encode()).hexdigest()
@@ -40,43 +66,57 @@ class ModelRegistry:
         entry = {
             "name": name,
             "version": same[0]["version"] if same else latest + 1,
+            "version_modele": model.get("version_modele", stem),
+            "family": family,
+            "variables": sorted(variables),
             "file": f"{stem}.json",
             "card": f"{stem}.card.json",
+            "profile": f"{stem}.profile.json",
             "sha256": digest,
         }
         self.folder.write_text(entry["file"], text)
         self.folder.write_json(entry["card"], entry | card)
-
-        aliases = index["aliases"]
-        if alias == CHAMPION and aliases.get(CHAMPION, digest) != digest:
-            aliases[PREVIOUS] = aliases[CHAMPION]
-        if alias:
-            aliases[alias] = digest
-        models = [*(row for row in index["models"] if row not in same), entry]
-        self.folder.write_json(_INDEX, {"models": models, "aliases": aliases})
+        index["models"] = [*(row for row in index["models"] if row not in same), entry]
+        if alias and alias != CHAMPION:
+            index["aliases"][alias] = digest
+        self.folder.write_json(_INDEX, index)
+        if alias == CHAMPION:
+            self.promote(digest)
         return entry
 
-    def load(self, alias_or_name: str) -> dict:
-        """The model behind an alias, or the last one saved under a name. A changed file is refused."""
-        index = self._index()
-        digest = index["aliases"].get(alias_or_name)
-        found = [
-            row for row in index["models"] if (row["sha256"] == digest if digest else row["name"] == alias_or_name)
-        ]
-        if not found:
-            raise DataError(f"the registry at {self.folder.path} has no model '{alias_or_name}'")
-        text = self.folder.read_text(found[-1]["file"])
-        if hashlib.sha256(text.encode()).hexdigest() != found[-1]["sha256"]:
-            raise IntegrityError(f"{found[-1]['file']} has changed since it was registered")
+    def load(self, model: str) -> dict:
+        """The document of a model. A file that is gone or has changed is refused."""
+        entry = self.entry(model)
+        text = self.folder.read_text(entry["file"]) if self.folder.exists(entry["file"]) else ""
+        if hashlib.sha256(text.encode()).hexdigest() != entry["sha256"]:
+            raise IntegrityError(f"{entry['file']} is gone or has changed since it was registered")
         return json.loads(text)
 
+    def promote(self, model: str, *, declared_change: bool = False) -> None:
+        """Make a model the champion, and the former champion the previous one. The champion itself changes nothing.
+
+        Other variables or another family are refused, unless that change is declared.
+        """
+        self._put_into_service(model, "promotion", declared_change)
+
     def roll_back(self) -> None:
-        """Exchange the champion and the previous model, once the latter proves intact."""
-        self.load(PREVIOUS)
-        index = self._index()
+        """Exchange the champion and the previous model, which must have the same family and variables."""
+        self._put_into_service(PREVIOUS, "rollback", may_differ=False)
+
+    def _put_into_service(self, model: str, event: str, may_differ: bool) -> None:
+        self.load(model)
+        index, new = self._index(), self.entry(model)
         aliases = index["aliases"]
-        aliases[CHAMPION], aliases[PREVIOUS] = aliases[PREVIOUS], aliases[CHAMPION]
+        if aliases.get(CHAMPION) == new["sha256"]:
+            return
+        if CHAMPION in aliases:
+            former = self.entry(CHAMPION)
+            if not may_differ and (changed := [key for key in ("family", "variables") if former[key] != new[key]]):
+                raise ProtocolError(f"this {event} would change the model's {' and '.join(changed)}")
+            aliases[PREVIOUS] = former["sha256"]
+        aliases[CHAMPION] = new["sha256"]
+        index["history"].append({"date": date.today(), "event": event, "version_modele": new["version_modele"]})
         self.folder.write_json(_INDEX, index)
 
     def _index(self) -> dict:
-        return self.folder.read_json(_INDEX, {"models": [], "aliases": {}})
+        return self.folder.read_json(_INDEX, {"models": [], "aliases": {}, "history": []})

@@ -10,7 +10,7 @@ import pytest
 from pyspark import TaskContext, cloudpickle
 
 from holdfast.errors import HoldfastError
-from holdfast.learning.tree_learners import Forest
+from holdfast.learning.shapley import ShapleyExplainer
 from holdfast.operators import sampling
 from holdfast.operators.frames import over_all_cores
 from holdfast.plans.explanations import linear_contributions
@@ -103,7 +103,7 @@ def test_concurrent_steps_do_not_share_their_job_properties(spark):
 
 def test_executors_do_not_need_the_package():
     load = "import pickle, sys; sys.modules['holdfast'] = None; pickle.load(sys.stdin.buffer)"
-    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(Forest().grow), check=True)
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(ShapleyExplainer), check=True)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -1,27 +1,28 @@
 """Encodings, linear models, calibration and trees, against brute force and on held-out rows."""
 
 import math
+import shutil
+from dataclasses import replace
 from datetime import date
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from holdfast.errors import IntegrityError
-from holdfast.learning import trees
+from holdfast.learning import shapley
 from holdfast.learning.blocks import Sample, sigmoid
 from holdfast.learning.calibrated import calibrate, score_calibrated
 from holdfast.learning.calibration import fit_isotonics, fit_sigmoids
-from holdfast.learning.encoding import RARE, Encoding, Fit
+from holdfast.learning.encoding import RARE, Encoding
 from holdfast.learning.importance import with_donors
 from holdfast.learning.linear import MIN_FOLLOWERS, Logistic, Ridge
-from holdfast.learning.saved import load_model, save_model
-from holdfast.learning.study import WHOLE, Study, with_folds
+from holdfast.learning.saved import load_model, load_risk_model, save_model
+from holdfast.learning.study import WHOLE, Fold, Study, with_folds
 from holdfast.learning.tree_learners import Boosted, Forest
-from holdfast.learning.tree_training import fit_ensembles
+from holdfast.operators.frames import derive
 from holdfast.sources.folders import Folder
-from holdfast.sources.stored_tables import StoredTable, write_table
 from tests.support import assert_same_rows, pandas, roc_auc
 
 VARIABLES = ("usage", "seats", "flat", "secteur")
@@ -155,26 +156,12 @@ def test_isotonic_maps_match_the_max_min_formula(spark, held_out_scores):
 
 
 @pytest.mark.parametrize(
-    ("learner", "shard_rows"),
-    [
-        (Forest(60, variables=VARIABLES), 100_000),
-        (Forest(60, variables=VARIABLES), 200),
-        (Boosted(80, variables=VARIABLES), 100_000),
-        (Forest(20, 5, variables=VARIABLES), 30),
-        (Forest(20, 5, variables=VARIABLES, spark_ml=True), 100_000),
-        (Boosted(5, 3, rate=0.3, variables=VARIABLES), 30),
-    ],
-    ids=[
-        "forest",
-        "forest on many shards",
-        "boosted",
-        "forest by Spark ML",
-        "Spark ML on request",
-        "boosted by Spark ML",
-    ],
+    "learner",
+    [Forest(20, 5, variables=VARIABLES), Boosted(12, 3, rate=0.3, variables=VARIABLES)],
+    ids=["forest", "boosted"],
 )
-def test_trees_come_close_to_the_true_risk_and_explain_themselves(study, rows, learner, shard_rows):
-    fitted = fit_ensembles(study.table, [Fit(learner, LEARNING, *study.encodings([LEARNING]))], shard_rows)
+def test_trees_come_close_to_the_true_risk_and_explain_themselves(study, rows, learner):
+    fitted = study.fit([(learner, LEARNING)])
     scores = pandas(fitted.score(study.table, [(0, HELD_OUT)], ["client_id", "risk"]))
     assert len(scores) == len(rows) // 4
     assert roc_auc(scores.target, scores.proba) > roc_auc(scores.target, scores.risk) - 0.05
@@ -185,15 +172,33 @@ def test_trees_come_close_to_the_true_risk_and_explain_themselves(study, rows, l
     assert (explained.shapley_flat == 0).all()
 
 
-def test_a_small_ensemble_is_the_same_whether_or_not_a_larger_one_is_grown(study):
-    small, large = Boosted(10, variables=VARIABLES), Boosted(30, variables=VARIABLES)
+def test_every_tree_draws_from_all_learning_rows_and_may_grow_deep(spark, study):
+    numbers = ("usage", "seats", "serial", "risk")
+    (forest,) = Study(study.table, numbers).fit([(Forest(4, min_leaf=1, variables=numbers), LEARNING)]).members
+    drawn = forest.exported(spark).where("nodeData.id = 0").selectExpr("nodeData.rawCount").collect()
+    assert [count for (count,) in drawn] == pytest.approx([1800] * 4, rel=0.08)
+    assert max(tree.depth for tree in forest.model.trees) > 14
+
+
+def test_a_small_ensemble_is_the_first_trees_of_one_larger_sequence(study):
+    small, large = Boosted(3, 2, variables=VARIABLES), Boosted(7, 2, variables=VARIABLES)
     alone, shared = (study.fit([(learner, LEARNING) for learner in own]) for own in ([small], [small, large]))
+    assert [member.model.getNumTrees for member in shared.members] == [3, 7]
+    assert Boosted().estimator(shared.members[0].encoding).getMaxIter() == 300
     assert_same_rows(*(pandas(fitted.score(study.table, [(0, HELD_OUT)], ["client_id"])) for fitted in (alone, shared)))
 
 
-@pytest.mark.parametrize("learner", [Logistic, Forest, Boosted])
+@pytest.mark.parametrize("regression", [False, True])
+def test_forests_of_several_sizes_and_of_no_rows_are_scored_together(study, regression):
+    learners = [Forest(trees, 3, regression=regression, variables=VARIABLES) for trees in (1, 4, 4)]
+    folds = [Fold(LEARNING, HELD_OUT), Fold(LEARNING, HELD_OUT), Fold(Sample("false"), HELD_OUT)]
+    levels = pandas(study.scores(list(zip(learners, folds, strict=True)))).groupby("request").proba.nunique()
+    assert levels[2] == 1 < levels[0] <= 8 < levels[1]
+
+
+@pytest.mark.parametrize("learner", [Logistic(), Forest(5, 4), Boosted(3, 3)], ids=["logistic", "forest", "boosted"])
 def test_swapped_scores_are_those_of_rows_that_really_have_the_donors_value(study, learner):
-    fitted, keep = study.fit([(learner(variables=VARIABLES), LEARNING)]), ["client_id"]
+    fitted, keep = study.fit([(replace(learner, variables=VARIABLES), LEARNING)]), ["client_id"]
     paired = with_donors(study.table, VARIABLES, 1)
     swapped = pandas(fitted.score_swapped(paired, [(0, HELD_OUT)], keep))
     assert_same_rows(swapped, pandas(fitted.score(paired, [(0, HELD_OUT)], keep)))
@@ -205,10 +210,13 @@ def test_swapped_scores_are_those_of_rows_that_really_have_the_donors_value(stud
 def test_shapley_values_match_their_definition():
     dice, names = np.random.default_rng(4), "abcd"
     encoding, design = Encoding(200, 0, dict.fromkeys(names, (0, 0, 1)), {}), dice.normal(size=(5, 200)).astype("f4")
-    target = (design[0] * design[1] + design[2] > 0).astype(float)
-    nodes = Forest(3, 5, 4, variables=tuple(names)).grow(encoding, design, target, np.ones(200), 0, 1)
-    roots = np.flatnonzero(nodes["tree"] >= 0)
-    assert nodes["cover"].min() >= 4
+    # Two made-up full trees of depth four, in which variables recur along a path.
+    nodes, roots = np.zeros(62, shapley.NODE), [0, 31]
+    nodes["column"], nodes["threshold"], nodes["value"] = dice.integers(4, size=62), *dice.normal(size=(2, 62))
+    for root, place in product(roots, reversed(range(31))):
+        children = root + (np.array([2 * place + 1, 2 * place + 2]) if place < 15 else np.array([place, place]))
+        nodes["children"][root + place] = children
+        nodes["cover"][root + place] = nodes["cover"][children].sum() or dice.integers(1, 9)
 
     def expectation(place, row, known):
         node = nodes[place]
@@ -218,7 +226,7 @@ def test_shapley_values_match_their_definition():
             return expectation(node["children"][int(row[node["column"]] > node["threshold"])], row, known)
         return sum(nodes["cover"][child] * expectation(child, row, known) for child in node["children"]) / node["cover"]
 
-    def shapley(row, player):
+    def by_definition(row, player):
         return sum(
             (expectation(root, row, {*known, player}) - expectation(root, row, known)) / (4 * math.comb(3, size))
             for size in range(4)
@@ -226,8 +234,8 @@ def test_shapley_values_match_their_definition():
             for root in roots
         )
 
-    expected = [[shapley(row, player) for row in design.T[:6]] for player in range(4)]
-    assert trees.shapley_values(nodes, roots, design, encoding)[:4, :6] == pytest.approx(np.array(expected), abs=1e-5)
+    expected = [[by_definition(row, player) for row in design.T[:6]] for player in range(4)]
+    assert shapley.shapley_values(nodes, roots, design, encoding)[:4, :6] == pytest.approx(np.array(expected), abs=1e-5)
 
 
 @pytest.mark.parametrize(
@@ -242,13 +250,29 @@ def test_a_reloaded_model_gives_the_same_scores(spark, study, tmp_path, learner)
         for own in (model, load_model(registry, "risk"))
     )
     assert_same_rows(after, before)
+    by_name = load_risk_model(registry, "risk").with_risk(study.table.where(HELD_OUT.rows), "proba")
+    assert_same_rows(pandas(by_name), before[["client_id", "proba"]])
     assert before.proba.mean() == pytest.approx(before.target.mean(), abs=0.04)
 
 
 def test_saved_trees_that_were_changed_are_refused(spark, study, tmp_path):
     registry = Folder(spark, str(tmp_path))
     save_model(registry, "risk", study.fit([(Forest(4, 2, variables=VARIABLES), LEARNING)]), {})
-    stored = registry / next(tmp_path.glob("trees-*")).name
-    write_table(stored, StoredTable(stored).read().limit(1))
+    stored = next(tmp_path.glob("trees-*/data/*.parquet"))
+    shutil.copy(stored, stored.with_name("again.parquet"))
     with pytest.raises(IntegrityError):
         load_model(registry, "risk")
+
+
+@pytest.mark.parametrize(
+    "learner", [Logistic(variables=VARIABLES), Forest(5, 6, variables=VARIABLES)], ids=["logistic", "forest"]
+)
+def test_rare_categories_kept_in_a_table_give_the_scores_of_listed_ones(study, monkeypatch, learner):
+    # Made up: a third of the rows get one of 500 rare sectors, some of which only held-out rows have.
+    table = derive(study.table, secteur="IF(serial % 3 = 0, concat('niche ', pmod(hash(serial), 500)), secteur)")
+    trial = [(learner, Fold(LEARNING, HELD_OUT))]
+    listed = pandas(Study(table, VARIABLES).scores(trial, ["client_id"]))
+    monkeypatch.setattr("holdfast.learning.encoding.LISTED_CATEGORIES", 50)
+    crowded = Study(table, VARIABLES)
+    assert_same_rows(pandas(crowded.scores(trial, ["client_id"])), listed)
+    assert set(crowded.encodings([LEARNING])[0].shares["secteur"]) == {"btp", "santé", "<manquant>", RARE}

@@ -4,14 +4,27 @@ from datetime import date
 
 import pytest
 
-from holdfast.errors import DataError
+from holdfast.errors import DataError, IntegrityError
+from holdfast.learning.blocks import Sample
+from holdfast.learning.linear import Ridge
+from holdfast.learning.saved import save_model
+from holdfast.learning.study import Study
+from holdfast.operators import contract
 from holdfast.plans import decisions, ingestion, monitoring
-from holdfast.plans.monthly_run import latest_scores, monthly_batch_scoring, with_retries
-from holdfast.schema import BATCH_COLUMNS
+from holdfast.plans.monthly_run import (
+    MonthlyRun,
+    latest_scores,
+    monthly_batch_scoring,
+    monthly_valued_scoring,
+    with_retries,
+)
+from holdfast.plans.outcomes import measured_efficacy
+from holdfast.plans.portfolio import Portfolio
+from holdfast.schema import BATCH_COLUMNS, VALUE
 from holdfast.sources.csv_files import write_csv
 from holdfast.sources.folders import Folder
 from holdfast.sources.score_store import Ledger, ScoreStore
-from tests.support import account, assert_same_rows, by_key, pandas, raw_frame, read_json, stated
+from tests.support import account, assert_same_rows, by_key, pandas, raw_frame, read_json, stated, write_text_tables
 
 
 def deliver(spark, path, rows):
@@ -89,6 +102,95 @@ def test_a_failed_read_is_tried_twice_more():
     assert len(attempts) == 3
 
 
+def test_a_scan_that_fails_is_read_again(spark, small_tables, tmp_path, monkeypatch):
+    faults, read_records = [OSError("cut off"), OSError("cut off")], contract.read_records
+
+    def flaky(*arguments):
+        if faults:
+            raise faults.pop()
+        return read_records(*arguments)
+
+    monkeypatch.setattr(contract, "read_records", flaky)
+    assert monthly_batch_scoring(spark, small_tables, month="2026-01", retry_seconds=0).count() > 0
+
+
+def test_other_runs_of_the_same_day_are_not_taken_for_the_months_own(spark, small_tables, tmp_path):
+    history = Portfolio(spark, small_tables).table("score_history")
+    ScoreStore(Folder(spark, str(tmp_path / "scores"))).adopt(history)
+    expected = stated("monthly_batch_scoring", small_tables)
+    january = monthly_batch_scoring(spark, small_tables, month="2026-01", output=str(tmp_path))
+    assert_same_rows(pandas(january), expected[expected.mois_lot == date(2026, 1, 1)])
+    assert_same_rows(pandas(monthly_batch_scoring(spark, small_tables, output=str(tmp_path))), expected)
+    assert ScoreStore(Folder(spark, str(tmp_path / "scores"))).read().count() == history.count() + len(expected)
+    verdicts = read_json(tmp_path / "verdicts.json")["rows"]
+    assert len(verdicts) == 6 and {(row["drift_alert"], row["missing_alert"]) for row in verdicts} == {(None, None)}
+
+
+def test_another_model_scores_a_month_anew_and_other_changes_are_refused(spark, small_tables, tmp_path):
+    first, corrected = (deliver(spark, tmp_path / f"{name}.csv", [account(name)]) for name in "AB")
+    options = {"batch": first, "month": "2026-07", "output": str(tmp_path / "out")}
+    for alias, model in Portfolio(spark, small_tables).models().items():
+        if alias != "precedent":
+            (score,) = monthly_batch_scoring(spark, small_tables, alias=alias, **options).collect()
+            assert score.version_modele == model.version_modele
+    changes = {"capacity": {"capacity": 5}, "efficacy": {"efficacy": 0.4}, "data": {"batch": corrected}}
+    for changed, change in changes.items():
+        with pytest.raises(IntegrityError, match=f"with other {changed};"):
+            monthly_batch_scoring(spark, small_tables, **options | change)
+
+
+def test_failed_monitoring_blocks_no_score_and_is_tried_again(spark, small_tables, tmp_path, monkeypatch):
+    options = {"month": "2026-01", "output": str(tmp_path)}
+    with monkeypatch.context() as patch:
+        patch.delattr(MonthlyRun, "_monitor")
+        scored = monthly_batch_scoring(spark, small_tables, **options).count()
+    assert scored and not (tmp_path / "verdicts.json").exists()
+    assert monthly_batch_scoring(spark, small_tables, **options).count() == scored
+    assert (tmp_path / "verdicts.json").exists()
+
+
+def test_a_saved_model_completes_the_values_that_a_batch_lacks(spark, small_tables, tmp_path):
+    valued = Study(Portfolio(spark, small_tables).labelled_inputs().where(f"{VALUE} > 0"))
+    fitted = valued.fit([(Ridge(), Sample(target=f"ln({VALUE})"))])
+    save_model(Folder(spark, str(tmp_path)), "lifetime_value", fitted, {})
+    rows = [account(name, valeur_vie_client_eur=value) for name, value in (("A", "1"), ("B", "0"), ("C", None))]
+    options = {"batch": deliver(spark, tmp_path / "batch.csv", rows), "month": "2026-07", "efficacy": 0.5}
+    a, b, c = map(by_key(monthly_valued_scoring(spark, small_tables, value_model=str(tmp_path), **options)).get, "ABC")
+    assert [(row["completed"], row["rang"]) for row in (a, b, c)] == [(False, 3), (True, 1), (True, 2)]
+    assert (a["final_value"], b["observed_value"], b["final_value"]) == (1, 0, c["estimate"])
+    assert b["valeur_esperee_eur"] == b["proba_churn"] * b["estimate"] * 0.5
+    with pytest.raises(DataError, match="without a value"):
+        monthly_valued_scoring(spark, small_tables, value_column="", observed_only=True, **options)
+
+
+def test_a_value_table_must_name_every_account_once(spark, small_tables, tmp_path):
+    batch = deliver(spark, tmp_path / "batch.csv", [account(name) for name in "ABC"])
+    options = {"batch": batch, "month": "2026-07", "observed_only": True, "output": str(tmp_path / "out")}
+    for name, ids in (("faulty", "AA"), ("whole", "ABC")):
+        values = [(own, 100.0 * (1 + place)) for place, own in enumerate(ids)]
+        spark.createDataFrame(values, f"client_id string, {VALUE} double").write.parquet(str(tmp_path / name))
+    assert monthly_valued_scoring(spark, small_tables, value_table=str(tmp_path / "faulty"), **options).isEmpty()
+    record = read_json(tmp_path / "out" / "executions" / "2026-07-01.json")
+    assert record["blocking_details"] == "values (absent: 2, repeated: 1)"
+    scores = by_key(monthly_valued_scoring(spark, small_tables, value_table=str(tmp_path / "whole"), **options))
+    assert [(scores[name]["final_value"], scores[name]["rang"]) for name in "ABC"] == [(100, 3), (200, 2), (300, 1)]
+
+
+def test_efficacy_pools_the_accepted_feedback_that_is_three_months_old(spark, tmp_path):
+    # Made up: per month, how many of ten contacted accounts left, how many of ten controls, and a motive.
+    months = {"2025-01": (2, 4, None), "2025-02": (1, 6, ""), "2025-04": (9, 0, "")}
+    months |= {"2025-03": (0, 9, "off the list"), "2025-3": (0, 9, "")}
+    feedback = [
+        {"client_id": "A", "mois_liste": month, "groupe": group, "date_contact": None, "action_menee": None}
+        | {"resultat_3_mois": "parti" if number < left else "reste", "motif": motive}
+        for month, (*leavers, motive) in months.items()
+        for group, left in zip(("contact", "temoin"), leavers, strict=True)
+        for number in range(10)
+    ]
+    efficacy = measured_efficacy(Portfolio(spark, write_text_tables(tmp_path, field_feedback=feedback)))
+    assert [efficacy(date(2025, month, 1)) for month in range(3, 8)] == pytest.approx([0.25, 0.5, 0.7, 0.7, 0.25])
+
+
 def test_strict_ranking_needs_one_value_per_account(spark, small_tables):
     statuses = stated("external_value_ranking", small_tables).value_status.value_counts()
     with pytest.raises(

@@ -8,7 +8,7 @@ import pytest
 
 from holdfast.cli import jobs
 from holdfast.errors import ProtocolError
-from holdfast.plans import candidates, decisions, evaluation, monthly_run, release, variables
+from holdfast.plans import candidates, decisions, evaluation, monthly_run, release, selection, variables
 from holdfast.schema import DECOYS, INPUTS, NUMERIC_INPUTS
 from tests.support import assert_same_rows, average_precision, pandas, read_json, roc_auc, run_together, stated
 
@@ -39,8 +39,22 @@ STUDIES = (
     "served_model_build",
     "quarterly_retrain",
     "score_recalibration",
+    "retrain_promotion_gate",
 )
 
+# The studies of 50 to 175 ensembles run on every fold and setting, but with few trees. All others run as they are.
+FEW_TREES = {"settings": {"forest": {"trees": 20}, "boosted": {"trees": 6, "rate": 0.3}}}
+OPTIONS = {
+    "tree_grid_search": {
+        "forest_grid": selection.FOREST_GRID | {"trees": (5, 10)},
+        "boosted_grid": selection.BOOSTED_GRID | {"trees": (2, 4)},
+    },
+    "model_family_selection": FEW_TREES,
+    "cheapest_equivalent_model": FEW_TREES,
+    "feature_selection_run": {"trees": 15},
+    "feature_family_ablation": {"trees": 15},
+}
+
 
 @pytest.fixture(scope="module")
 def output(tmp_path_factory):
@@ -51,7 +65,7 @@ def output(tmp_path_factory):
 def result(spark, tables, output):
     def call(name, job):
         options = {"output": str(output / name)} if "output" in inspect.signature(job).parameters else {}
-        return partial(job, spark, tables, **options)
+        return partial(job, spark, tables, **options, **OPTIONS.get(name, {}))
 
     known = jobs()
     return run_together({name: call(name, known[name]) for name in STUDIES})
@@ -116,7 +130,7 @@ def test_the_grid_search_marks_each_familys_best_setting(result, gold, baseline)
     assert rows.family.value_counts().to_dict() == {"forest": 36, "boosted": 24}
     assert rows[rows.best].set_index("family").mean_ap.to_dict() == rows.groupby("family").mean_ap.max().to_dict()
     assert rows.mean_ap.between(2 * gold.churn.mean(), baseline + 0.08).all()
-    assert "100,none,5,balanced" in set(rows.setting)
+    assert "10,none,5,balanced" in set(rows.setting)
 
 
 def test_only_a_significant_gain_replaces_the_logistic_model(result, baseline, output):
@@ -129,9 +143,19 @@ def test_only_a_significant_gain_replaces_the_logistic_model(result, baseline, o
     ) == ["challenger"]
 
 
+@pytest.mark.usefixtures("result")
+def test_the_selected_challenger_scores_a_batch(spark, tables, output):
+    registry = str(output / "model_family_selection" / "registry")
+    scores = monthly_run.monthly_batch_scoring(spark, tables, registry=registry, alias="challenger", month="2026-01")
+    both = pandas(scores).merge(stated("monthly_batch_scoring", tables), on=["mois_lot", "client_id"])
+    assert 0.8 < both.proba_churn_x.corr(both.proba_churn_y) < 1
+
+
 def test_the_cheapest_model_is_an_equivalent_one(result):
     equivalent = result("cheapest_equivalent_model").query("equivalent")
     assert list(equivalent.index[equivalent.chosen]) == [(equivalent.fit_seconds + equivalent.score_seconds).idxmin()]
+    assert (equivalent.one_account_ms > 1).all()
+    assert equivalent.account_within_budget.equals(equivalent.one_account_ms <= 50)
 
 
 def test_tuning_keeps_the_most_regularised_equivalent_setting(result, baseline):
@@ -200,6 +224,7 @@ def test_more_data_helps_and_narrows_the_gap(result, training_size):
     assert list(rows.learning_rows[100]) == pytest.approx([0.8 * training_size] * 2)
     assert (rows.validation_ap[100] > rows.validation_ap[10]).all()
     assert rows.gap[100, "logistic"] < 0.05 < rows.gap[10, "logistic"]
+    assert rows.train_ap[100, "forest"] > 0.88 and rows.gap[100, "forest"] > 0.17
 
 
 def test_the_leak_inflates_both_models(result):
@@ -279,6 +304,18 @@ def test_retraining_gives_a_challenger_close_to_the_champion(tables, result, out
     assert list(read_json(output / "quarterly_retrain" / "registry" / "registry.json")["aliases"]) == ["challenger"]
 
 
+def test_the_gate_judges_every_learning_row_and_only_advises(result, output):
+    rows, folder = result("retrain_promotion_gate"), output / "retrain_promotion_gate"
+    assert set(rows.groupby("repetition").held_out.sum()) == set(result("quarterly_retrain").learning_rows)
+    gains = rows.candidate_ap - rows.champion_ap
+    advice = (gains.mean(), rows.champion_ap.std(), (gains > 0).sum(), gains.mean() > rows.champion_ap.std())
+    repeated = rows[["paired_gain", "threshold", "folds_won", "promote"]].to_numpy(float)
+    assert repeated == pytest.approx(np.tile(advice, (25, 1)))
+    index = read_json(folder / "registry" / "registry.json")
+    assert index["aliases"]["challenger"] == index["models"][-1]["sha256"] and len(index["history"]) == 1
+    assert min(row["spearman"] for row in read_json(folder / "agreement.json")["rows"]) > 0.8
+
+
 def test_recalibrated_scores_keep_their_order_and_match_the_churn_rate(tables, result):
     rows, exact = result("score_recalibration").sort_values("proba"), stated("ranking_metrics", tables).iloc[0]
     assert rows.isotonic_proba.is_monotonic_increasing and rows.sigmoid_proba.is_monotonic_increasing
