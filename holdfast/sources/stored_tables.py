@@ -1,11 +1,11 @@
 """Parquet tables whose writes become visible all at once, and can be repeated safely.
 
 Spark writes each change to a new folder; a numbered JSON file then lists the folders that make up
-the table. A job that stops in between leaves the table as it was. Nothing is ever deleted.
+the table. A job that stops in between leaves the table as it was. Only ``expire`` deletes anything.
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,8 @@ from holdfast.operators.frames import derive, distinct_values, small_frame
 from holdfast.sources.folders import Folder
 
 VERSIONS = "_versions"
-_WHOLE = "all"
+MAX_FOLDERS = 8
+_WHOLE = "'all'"
 
 
 class StoredTable:
@@ -26,9 +27,12 @@ class StoredTable:
     it was opened, plus its own changes; publishing over another writer's change fails.
     """
 
-    def __init__(self, folder: Folder, part: str = f"'{_WHOLE}'"):
+    def __init__(self, folder: Folder, part: str = _WHOLE):
         self.folder = folder
         self._part = f"string({part})"
+        self._is_split = part != _WHOLE
+        self._own_paths: set[str] = set()
+        self._retired: set[str] = set()
         self._versions = folder / VERSIONS
         names = self._versions.names()
         empty = {"version": 0, "schema": None, "parts": {}, "written": [], "notes": {}}
@@ -69,15 +73,21 @@ class StoredTable:
     def stage(self, rows: DataFrame) -> dict[str, str]:
         """Write rows without showing them to readers yet; returns the folder written for each part."""
         draft = f"data-{uuid.uuid4().hex[:12]}"
-        derive(rows, part=self._part).write.partitionBy("part").parquet(self.folder.locate(draft))
-        return {name.removeprefix("part="): f"{draft}/{name}" for name in (self.folder / draft).names()}
+        parted = derive(rows, part=self._part)
+        # Otherwise every task would write a file to every part.
+        gathered = parted.hint("rebalance", "part") if self._is_split else parted
+        gathered.write.partitionBy("part").parquet(self.folder.locate(draft))
+        staged = {name.removeprefix("part="): f"{draft}/{name}" for name in (self.folder / draft).names()}
+        self._own_paths.update(staged.values())
+        return staged
 
     def publish(
         self, staged: dict[str, str], schema: StructType, replacing: Iterable[str] = (), notes: dict | None = None
     ) -> None:
-        """Show staged folders to readers, in place of the earlier content of the parts in ``replacing``."""
+        """Show staged folders to readers, in place of the parts, or single folders, in ``replacing``."""
         replaced = set(replacing)
-        parts = {part: paths for part, paths in self._state["parts"].items() if part not in replaced}
+        kept = {part: [path for path in paths if path not in replaced] for part, paths in self._state["parts"].items()}
+        parts = {part: paths for part, paths in kept.items() if paths and part not in replaced}
         parts |= {part: [*parts.get(part, []), path] for part, path in staged.items()}
         state = {
             "version": self._state["version"] + 1,
@@ -98,6 +108,29 @@ class StoredTable:
         staged = self.stage(rows)
         self.publish(staged, rows.schema, [*staged, *emptied], notes)
 
+    def compact(self, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite as one the latest folders of each part that has ``MAX_FOLDERS``, through ``merge`` if given.
+
+        An older folder is taken along only once the newer ones outweigh it, so a row is seldom rewritten.
+        """
+        chosen = []
+        for paths in (paths for paths in self._state["parts"].values() if len(paths) >= MAX_FOLDERS):
+            sizes = [self.folder.size(path) for path in paths]
+            chosen += paths[next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), -2) :]
+        if chosen:
+            rows = self._rows(list(map(self.folder.locate, chosen)))
+            self.publish(self.stage(merge(rows) if merge else rows), rows.schema, chosen)
+
+    def expire(self) -> None:
+        """Delete the folders that this instance wrote and that were already replaced at its previous call.
+
+        Readers thus have the time between two calls to finish. What earlier runs wrote is left alone.
+        """
+        for path in self._retired:
+            self.folder.delete(path)
+        self._own_paths -= self._retired
+        self._retired = self._own_paths - {path for paths in self._state["parts"].values() for path in paths}
+
     def _rows(self, paths: list[str]) -> DataFrame:
         if not self.exists:
             raise DataError(f"no table was written to {self.folder.path}")

@@ -69,8 +69,8 @@ def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file source refuses a single file unless a pattern names it; the pattern also matches a folder.
-    return reader.parquet(re.sub(r"\.parquet$", ".{parquet}", str(path)))
+    # A file source refuses a single file unless a pattern names it, and a pattern would hide a folder's partitions.
+    return reader.parquet(re.sub(r"(.)$", r"[\1]", str(path)) if Folder(spark, str(path)).is_file() else str(path))
 
 
 def spread(scan: DataFrame, keys: Sequence[Column] = ()) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import policy
 from holdfast.operators import alerts, cleaning, drift, enrichment
-from holdfast.operators.frames import derive
+from holdfast.operators.frames import aggregate, derive
 from holdfast.plans.monitoring import stored_profile
 from holdfast.plans.portfolio import Portfolio
 from holdfast.schema import BATCH_COLUMNS, ID, INPUTS, MONTH
@@ -12,7 +12,7 @@ from holdfast.session import materialise, together
 from holdfast.sources import tables
 from holdfast.sources.folders import output_folder
 from holdfast.sources.stored_tables import StoredTable
-from holdfast.streaming.sinks import run_stream, upsert
+from holdfast.streaming.sinks import append_once, run_stream, upsert
 
 _NOT_WATCHED = [name for name in BATCH_COLUMNS if name not in (ID, *INPUTS)]
 
@@ -22,32 +22,51 @@ def batch_drift_stream(
     data_dir: str,
     *,
     profile: str | None = None,
+    registry: str | None = None,
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Each month's bin shares and PSI against the stored reference ``profile``, and its verdicts.
 
-    Arriving rows are merged into one stored row per month and id. So a repeat changes nothing, and an
-    id that turns out to have differing records leaves the counts again. Only touched months are redone.
+    Arriving rows are compared with the stored records of their ids alone, and the counts move by the difference.
+    So a repeat changes nothing, an id that turns out to have differing records leaves the counts again, and a late
+    row rewrites and rescores no other account.
     """
-    portfolio, folder = Portfolio(spark, data_dir), output_folder(spark, output, "batch_drift_stream")
-    reference, model = stored_profile(portfolio, folder, profile), portfolio.model()
+    portfolio, folder = Portfolio(spark, data_dir, registry), output_folder(spark, output, "batch_drift_stream")
+    reference, model = stored_profile(portfolio, folder, profile), portfolio.risk_model()
     records, counts, bins = (StoredTable(folder / name, part=MONTH) for name in ("records", "bin_counts", "bins"))
 
+    def binned(merged: DataFrame) -> DataFrame:
+        inputs = enrichment.rebuilt(cleaning.accounts_of(merged), portfolio.prices)
+        return drift.bin_counts(model.with_risk(inputs, drift.SCORE), reference.edges)
+
+    def changes(new: DataFrame) -> DataFrame:
+        if not records.parts:
+            return binned(new)
+        earlier = materialise(records.read(records.parts_of(new)).join(new, [MONTH, ID], "left_semi"))
+        withdrawn = derive(binned(cleaning.merge_records(earlier)), accounts="-accounts", missing="-missing")
+        return binned(cleaning.merge_records(new.unionByName(earlier))).unionByName(withdrawn)
+
     def update(arrived: DataFrame, micro_batch: int) -> None:
-        read = cleaning.records_by_id(tables.spread(arrived)).drop(*_NOT_WATCHED)
-        touched = upsert(records, read, cleaning.merge_records, micro_batch)
-        inputs = enrichment.rebuilt(cleaning.accounts_of(records.read(touched)), portfolio.prices)
-        counts.replace_parts(drift.bin_counts(derive(inputs, **{drift.SCORE: model.risk()}), reference.edges), touched)
+        new = materialise(cleaning.records_by_id(tables.spread(arrived)).drop(*_NOT_WATCHED))
+        # The counts go first: they need the records as they were before this micro-batch.
+        touched = upsert(counts, changes(new), _summed, micro_batch)
+        append_once(records, new, micro_batch, cleaning.merge_records)
 
-        shares = materialise(drift.bin_shares(counts.read(touched).where(f"variable <> '{drift.SCORE}'"), reference))
+        filled, all_filled = (counts.read(months).where("accounts > 0") for months in (touched, None))
+        shares = materialise(drift.bin_shares(filled.where(f"variable <> '{drift.SCORE}'"), reference))
         judged = derive(drift.stability_index(shares), alert=f"nvl(psi > {policy.PSI_ALERT}, false)")
         together(
             lambda: bins.replace_parts(shares.join(judged, [MONTH, "variable"]), touched),
-            lambda: folder.write_report("verdicts", alerts.monthly_verdicts(drift.evidence(counts.read(), reference))),
+            lambda: folder.write_report("verdicts", alerts.monthly_verdicts(drift.evidence(all_filled, reference))),
         )
+        bins.expire()
 
     rows = tables.read_stream(spark, portfolio.path("monthly_batches"), tables.BATCH_SCHEMA, files_per_batch)
     run_stream(rows, folder, update, every)
     return bins.read()
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return aggregate(counts, [MONTH, "variable", "bin"], accounts="sum(accounts)", missing="sum(missing)")

@@ -21,6 +21,7 @@ from holdfast.plans.portfolio import Portfolio
 from holdfast.schema import ID, INPUTS
 from holdfast.sources import tables
 from holdfast.sources.folders import Folder, output_folder
+from holdfast.sources.registry import CHAMPION
 from holdfast.sources.stored_tables import StoredTable
 from holdfast.streaming.sinks import append_once, run_stream, upsert
 
@@ -34,6 +35,7 @@ def request_scoring_stream(
     data_dir: str,
     *,
     registry: str | None = None,
+    alias: str = CHAMPION,
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
@@ -44,7 +46,7 @@ def request_scoring_stream(
     It refuses to start without a champion.
     """
     portfolio, folder = Portfolio(spark, data_dir, registry), output_folder(spark, output, "request_scoring_stream")
-    model = portfolio.model()
+    model = portfolio.model(alias)
     answers, rejected = StoredTable(folder / "answers", part=_WEEK), StoredTable(folder / "rejected")
 
     def answer(arrived: DataFrame, micro_batch: int) -> None:
@@ -60,6 +62,8 @@ def request_monitoring_stream(
     spark: SparkSession,
     data_dir: str,
     *,
+    registry: str | None = None,
+    alias: str = CHAMPION,
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
@@ -68,8 +72,8 @@ def request_monitoring_stream(
 
     Each request leaves one narrow row of facts. Only the days that a micro-batch touches are summed up again.
     """
-    portfolio, folder = Portfolio(spark, data_dir), output_folder(spark, output, "request_monitoring_stream")
-    model, usual_gaps = portfolio.model(), drift.null_shares(portfolio.labelled())
+    portfolio, folder = Portfolio(spark, data_dir, registry), output_folder(spark, output, "request_monitoring_stream")
+    model, usual_gaps = portfolio.model(alias), drift.null_shares(portfolio.labelled())
     facts, days = StoredTable(folder / "requests", part=_WEEK), StoredTable(folder / "days", part=f"year({DAY})")
 
     def update(arrived: DataFrame, micro_batch: int) -> None:
@@ -91,6 +95,8 @@ def current_risk_stream(
     spark: SparkSession,
     data_dir: str,
     *,
+    registry: str | None = None,
+    alias: str = CHAMPION,
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
@@ -98,14 +104,12 @@ def current_risk_stream(
     """Each account's latest on-demand risk beside its risk in the latest batch, for the CRM's account page.
 
     The table keeps a count and the last request per account. Both combine before the shuffle, so an
-    account that is polled all day costs no more than another.
+    account that is polled all day costs no more than another. A micro-batch writes one row for each
+    account that it touches, and those rows are merged into the stored ones by compaction and on reading.
     """
-    portfolio, folder = Portfolio(spark, data_dir), output_folder(spark, output, "current_risk_stream")
-    model = portfolio.model()
-    if not folder.exists("layout.json"):
-        folder.write_json("layout.json", {"buckets": spark.sparkContext.defaultParallelism})
-    bucket = f"pmod(hash({ID}), {folder.read_json('layout.json')['buckets']})"
-    risks, accounts = StoredTable(folder / "requests", part=_WEEK), StoredTable(folder / "accounts", part=bucket)
+    portfolio, folder = Portfolio(spark, data_dir, registry), output_folder(spark, output, "current_risk_stream")
+    model = portfolio.model(alias)
+    risks, accounts = StoredTable(folder / "requests", part=_WEEK), StoredTable(folder / "accounts")
 
     def update(arrived: DataFrame, micro_batch: int) -> None:
         identified = _unseen(arrived.where(f"{ID} IS NOT NULL"), risks)
@@ -116,11 +120,11 @@ def current_risk_stream(
         single = accepted.selectExpr(
             ID, "1L AS requests", "request_id AS last_request_id", "emis_le AS last_sent", "risk AS last_risk"
         )
-        upsert(accounts, single, _per_account, micro_batch)
+        append_once(accounts, single, micro_batch, _per_account)
 
     _follow(portfolio, folder, update, files_per_batch, every)
     monthly = portfolio.batch_inputs(portfolio.latest_batch()).selectExpr(ID, f"{model.risk()} AS batch_risk")
-    return accounts.read().join(monthly, ID, "left")
+    return _per_account(accounts.read()).join(monthly, ID, "left")
 
 
 def _follow(

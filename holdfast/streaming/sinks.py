@@ -8,6 +8,8 @@ from holdfast.session import materialise
 from holdfast.sources.folders import Folder
 from holdfast.sources.stored_tables import StoredTable
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
 def run_stream(
     stream: DataFrame, folder: Folder, handle: Callable[[DataFrame, int], None], every: str | None = None
@@ -25,14 +27,20 @@ def run_stream(
         query.stop()
 
 
-def append_once(table: StoredTable, rows: DataFrame, micro_batch: int) -> DataFrame:
-    """Append a micro-batch unless the table already holds it; either way, return its rows as stored."""
+def append_once(table: StoredTable, rows: DataFrame, micro_batch: int, merge: Merge | None = None) -> DataFrame:
+    """Append a micro-batch unless the table already holds it; either way, return its rows as stored.
+
+    With ``merge``, which reduces rows to one per key, the table is a log of changes: a micro-batch writes only the
+    keys that it touches, compaction folds them in now and then, and readers merge the rest.
+    """
     if not _holds(table, micro_batch):
-        table.append(rows, {"micro_batch": micro_batch})
+        table.compact(merge)
+        table.expire()
+        table.append(merge(rows) if merge else rows, {"micro_batch": micro_batch})
     return table.last_written()
 
 
-def upsert(table: StoredTable, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], micro_batch: int) -> list[str]:
+def upsert(table: StoredTable, rows: DataFrame, merge: Merge, micro_batch: int) -> list[str]:
     """Merge a micro-batch into the parts that it belongs to, unless that was done; returns those parts.
 
     ``merge`` reduces stored and new rows to one per key. Other parts are neither read nor rewritten.
@@ -44,9 +52,10 @@ def upsert(table: StoredTable, rows: DataFrame, merge: Callable[[DataFrame], Dat
         merged = merge(rows)
         staged = table.stage(merged)
         table.publish(staged, merged.schema, staged, {"micro_batch": micro_batch, "touched": sorted(staged)})
+        table.expire()
     return table.notes["touched"]
 
 
 def _holds(table: StoredTable, micro_batch: int) -> bool:
-    """The number of a micro-batch is published together with its rows, so neither is seen without the other."""
+    """Whether a micro-batch is in the table. Its number and its rows are published together."""
     return table.notes.get("micro_batch", -1) >= micro_batch

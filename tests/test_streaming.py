@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from holdfast.errors import DataError
 from holdfast.sources.folders import Folder
@@ -13,6 +14,7 @@ from holdfast.sources.tables import read_table
 from holdfast.streaming.drift import batch_drift_stream
 from holdfast.streaming.outcomes import outcome_upsert_stream
 from holdfast.streaming.requests import current_risk_stream, request_monitoring_stream, request_scoring_stream
+from holdfast.streaming.sinks import append_once
 from tests.support import assert_same_rows, link_tables, pandas, stated
 
 # Per job: the table that it follows, the SQL that states its result, and the table after whose write it is stopped.
@@ -68,6 +70,45 @@ def test_months_without_new_entries_are_not_rewritten(spark, small_tables, tmp_p
     assert len(before - set(StoredTable(current).paths())) == 1
 
 
+@pytest.mark.parametrize(("job", "month"), [(batch_drift_stream, "mois_lot"), (outcome_upsert_stream, "mois_liste")])
+def test_a_table_partitioned_by_month_is_followed(spark, small_tables, tmp_path, job, month):
+    followed, sql, _ = STREAMS[job]
+    others = (path.stem for path in Path(small_tables).glob("*.parquet") if path.stem != followed)
+    data_dir = link_tables(small_tables, tmp_path, *others)
+    rows = pq.read_table(Path(small_tables) / f"{followed}.parquet")
+    pq.write_to_dataset(rows, tmp_path / f"{followed}.parquet", [month])
+    assert_same_rows(pandas(job(spark, data_dir)), stated(sql, small_tables))
+
+
+@pytest.mark.parametrize("job", [current_risk_stream, batch_drift_stream])
+def test_a_few_late_rows_write_no_more_than_their_own_accounts(spark, small_tables, tmp_path, job):
+    followed, sql, state = STREAMS[job]
+    others = (path.stem for path in Path(small_tables).glob("*.parquet") if path.stem != followed)
+    data_dir = link_tables(small_tables, tmp_path, *others)
+    rows = pq.read_table(Path(small_tables) / f"{followed}.parquet")
+    for instalment in (rows[20:], rows[:20]):
+        pq.write_to_dataset(instalment, tmp_path / f"{followed}.parquet")
+        result = job(spark, data_dir, output=str(tmp_path / "out"))
+    assert 0 < StoredTable(Folder(spark, str(tmp_path / "out" / state))).last_written().count() <= 20
+    assert_same_rows(pandas(result), stated(sql, small_tables))
+
+
+def test_a_log_of_changes_is_compacted_and_what_it_replaced_expires(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("holdfast.sources.stored_tables.MAX_FOLDERS", 3)
+
+    def summed(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    earlier_run = StoredTable(Folder(spark, str(tmp_path)))
+    append_once(earlier_run, spark.range(50_000).selectExpr("id", "1L AS n"), 0, summed)
+    table = StoredTable(Folder(spark, str(tmp_path)))
+    for micro_batch in range(1, 8):
+        append_once(table, spark.range(1).selectExpr("id", "1L AS n"), micro_batch, summed)
+    assert summed(table.read()).where("n > 1").collect() == [(0, 8)]
+    assert len(table.paths()) == 3 and table.paths()[0] == earlier_run.paths()[0]
+    assert len(list(tmp_path.glob("data-*/part=*"))) == 5
+
+
 def test_scoring_refuses_to_start_without_a_champion(spark, small_tables, tmp_path):
     with pytest.raises(DataError, match="champion"):
         request_scoring_stream(spark, small_tables, registry=str(tmp_path))
