@@ -6,22 +6,28 @@ import inspect
 import json
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
+import holdfast
 from holdfast import plans, streaming
 from holdfast.errors import HoldfastError
 from holdfast.session import build_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 # How an option is read, by the first of these types that its parameter accepts.
 _READERS = {str: str, int: int, float: float, Mapping: json.loads}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The jobs by name: the public functions that take a session and a folder of tables, and return a DataFrame."""
-    modules = [
+def jobs(*modules: ModuleType) -> Jobs:
+    """The jobs by name: the public functions that take a session and a folder of tables, and return a DataFrame.
+
+    They are looked for in the given modules, by default in all those of the churn analytics.
+    """
+    modules = modules or [
         importlib.import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
@@ -29,11 +35,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return {name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(package: ModuleType = holdfast, offered: Jobs | None = None) -> argparse.ArgumentParser:
     """One command per job, with the job's docstring as its help and its keyword arguments as options."""
-    parser = argparse.ArgumentParser(prog="holdfast", description="Customer-churn analytics on Spark.")
+    parser = argparse.ArgumentParser(prog=package.__name__, description=package.__doc__.splitlines()[0])
     commands = parser.add_subparsers(title="jobs", metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -45,9 +51,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run the job that the arguments name. An error that a job raises on purpose ends with its message."""
-    parser = build_parser()
+    parser = parser or build_parser()
     options = vars(parser.parse_args(arguments))
     job, result = options.pop("job"), options.pop("result")
     try:
