@@ -75,7 +75,7 @@ def pack_documents(docs: DataFrame, tokenizer: Tokenizer, end_id: int, rules: Pa
     rules = rules or PackingRules()
     shards = max(1, math.ceil(docs.count() / rules.shard_documents))
     draw = F.xxhash64("doc_id", "text")
-    rows = docs.select("doc_id", utf8("text").alias("text"), F.pmod(draw, F.lit(shards)).alias("shard"), draw.alias("draw"))
+    rows = docs.select("doc_id", utf8("text").alias("text"), draw.alias("draw"), F.pmod(draw, shards).alias("shard"))
     tasks = min(shards, task_count(docs.sparkSession))
     dealt = rows.repartitionById(tasks, F.col("shard").cast("int")).sortWithinPartitions("shard", "draw")
 

@@ -10,7 +10,10 @@ import numpy as np
 
 
 class DoubleArrayTrie(NamedTuple):
-    """State ``s`` has the child ``base[s] + byte`` if ``check`` holds ``s`` there. ``value`` is -1 where no key ends."""
+    """State ``s`` has the child ``base[s] + byte`` if ``check`` holds ``s`` there.
+
+    ``value`` is that of the key which ends in a state, or -1.
+    """
 
     base: np.ndarray
     check: np.ndarray

@@ -72,7 +72,8 @@ def document_lengths(
     Blocks are searched independently, so one huge file still uses the whole cluster. A prefix scan over one
     summary per block then tells each block where its first document began, however many blocks before.
     """
-    blocks = settle(map_batches(_blocks(spark, path, layout, block_tokens), lambda batch: _ends(batch, layout), _BLOCKS))
+    unread = _blocks(spark, path, layout, block_tokens)
+    blocks = settle(map_batches(unread, lambda batch: _ends(batch, layout), _BLOCKS))
     blocks = blocks.withColumn("block", F.struct("file", "first"))
     earlier = Window.partitionBy("block.file").orderBy("block.first").rowsBetween(Window.unboundedPreceding, -1)
     summaries = blocks.select("block", F.size("ends").alias("documents"), F.element_at("ends", -1).alias("last_end"))
@@ -82,7 +83,8 @@ def document_lengths(
         F.coalesce(F.max("last_end").over(earlier), F.lit(-1)).alias("end_before"),
     )
     stitched = blocks.join(carried, "block").withColumn("previous", F.expr("array_prepend(ends, end_before)"))
-    each = stitched.selectExpr("file", "tokens", "documents_before", "posexplode(arrays_zip(previous, ends)) AS (k, edge)")
+    edges = "posexplode(arrays_zip(previous, ends)) AS (k, edge)"
+    each = stitched.selectExpr("file", "tokens", "documents_before", edges)
     return each.where("edge.ends IS NOT NULL").selectExpr(
         "file",
         "documents_before + k AS document",

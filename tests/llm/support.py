@@ -25,7 +25,7 @@ def odd_rows() -> list[tuple]:
         (9001, ""),
         (9002, " \t\r\n\x0b\x0c"),
         (9003, "One"),
-        (9004, "ÉCOLE Straße 東京 都 🙂 \x00 é"),
+        (9004, "ÉCOLE Straße 東京\u00a0都 🙂 \x00 e\u0301"),
         (9005, prose(9005, 160_000)),
         (9006, "x" * 30_000),
         (None, None),

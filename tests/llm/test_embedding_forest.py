@@ -31,7 +31,8 @@ def test_links_and_components_are_those_of_all_pairs(spark):
         chain.append(turned(chain[-1], 0.93, draw))
     crowd = turned(np.repeat(base[:1], 250, axis=0), 0.95, draw)
     near, far = turned(base[1:40], 0.905, draw), turned(base[40:80], 0.895, draw)
-    matrix = np.vstack([base, *chain, crowd, near, far, np.repeat(base[1:2], 300, axis=0), 3 * base[90:95]]).astype("f4")
+    copies, scaled = np.repeat(base[1:2], 300, axis=0), 3 * base[90:95]
+    matrix = np.vstack([base, *chain, crowd, near, far, copies, scaled]).astype("f4")
     ids = draw.permutation(len(matrix)).tolist()
 
     unit = matrix.astype(float) / np.linalg.norm(matrix.astype(float), axis=1, keepdims=True)
@@ -48,7 +49,8 @@ def test_the_forest_keeps_its_recall_at_the_threshold_at_any_size(vectors):
     draw, forest = np.random.default_rng(1), Forest.sized(vectors, 0.9, 0.95, 512, 0.1, 42)
     ones = unit_vectors(1500, draw, 64)
     sides = (ones, turned(ones, 0.9, draw))
-    reached = [{*zip(*np.hstack([forest.leaves(side, tree) for tree in range(forest.trees)]), strict=True)} for side in sides]
+    leaves = (np.hstack([forest.leaves(side, tree) for tree in range(forest.trees)]) for side in sides)
+    reached = [set(zip(rows, cells, strict=True)) for rows, cells in leaves]
     assert 0.93 < len({row for row, _ in reached[0] & reached[1]}) / 1500 < 0.995
     assert len(reached[0]) > 1.2 * 1500 * forest.trees
 
@@ -56,7 +58,8 @@ def test_the_forest_keeps_its_recall_at_the_threshold_at_any_size(vectors):
 def test_odd_vectors_link_with_nothing_and_odd_ids_have_a_place(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, nan], [inf, 1.0], [-inf, 1.0]]
-    rows = [*enumerate(unusable), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (None, [2.0, 0.1]), (19, [1.0, 0.0, 0.0]), (18, [1.0])]
+    rows = [*enumerate(unusable), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (None, [2.0, 0.1])]
+    rows += [(19, [1.0, 0.0, 0.0]), (18, [1.0])]
     expected = Counter([(20, 2, 20, True), (20, 2, 20, True), (None, 2, 20, False)])
     expected.update((own, 0, own, True) for own in [*range(len(unusable)), 18, 19])
     assert bag(near_duplicate_vectors(documents(spark, rows, SCHEMA)), *COLUMNS) == expected

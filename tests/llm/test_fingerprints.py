@@ -29,13 +29,15 @@ def test_unrelated_texts_are_unlike_even_with_one_shingle(spark):
 
 
 def test_case_white_space_and_emptiness_do_not_matter(spark):
-    alike = [("Some  Words\nhere", "some words here "), (None, ""), (None, " \n"), *((text, text) for _, text in odd_rows())]
+    alike = [("Some  Words\nhere", "some words here "), (None, ""), (None, " \n")]
+    alike += [(text, text) for _, text in odd_rows()]
     assert estimates(spark, alike).tolist() == [1.0] * len(alike)
     assert estimates(spark, [(None, "word"), ("a b c d e f", "f e d c b a")]).max() < 0.1
 
 
 def test_the_end_of_a_long_text_counts(spark):
-    assert 0.2 < estimates(spark, [(f"{prose(1, 50_000)} {prose(2, 50_000)}", f"{prose(1, 50_000)} {prose(3, 50_000)}")]) < 0.45
+    start, one_end, other_end = (prose(seed, 50_000) for seed in (1, 2, 3))
+    assert 0.2 < estimates(spark, [(f"{start} {one_end}", f"{start} {other_end}")]) < 0.45
 
 
 def test_fingerprints_are_packed(spark):

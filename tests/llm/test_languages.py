@@ -26,7 +26,8 @@ def test_more_languages_than_bits_in_a_word_and_wrong_labels(spark):
     # Each made-up language has three letters of its own, and one in ten of its texts is from the next.
     letters = ["".join(map(chr, range(0x4E00 + 3 * number, 0x4E03 + 3 * number))) for number in range(71)]
     rows = [(None, prose(own, 60, letters[n + (own == 0)]), f"l{n}") for n in range(70) for own in range(10)]
-    filters = LanguageFilters.fit(documents(spark, [*rows, (1, "unlabelled", None), (2, None, "l0"), (3, "12", "x")], SCHEMA))
+    rows += [(1, "unlabelled", None), (2, None, "l0"), (3, "12", "x")]
+    filters = LanguageFilters.fit(documents(spark, rows, SCHEMA))
     found = verdicts(spark, filters, [prose(99, 30, own) for own in letters[:70]])
     assert [lang for lang, _ in found] == [f"l{number}" for number in range(70)]
     assert min(score for _, score in found) > 0.9 and "x" not in filters.languages
@@ -41,7 +42,8 @@ def test_odd_texts_have_a_verdict_and_the_filter_keeps_whole_rows(spark):
 
 
 def test_a_crowded_filter_does_not_win_by_its_false_positives(spark):
-    filters = LanguageFilters.fit(documents(spark, [(1, prose(1, 900, "xyz"), "crowded"), (2, prose(2, 200), "own")], SCHEMA))
+    rows = [(1, prose(1, 900, "xyz"), "crowded"), (2, prose(2, 200), "own")]
+    filters = LanguageFilters.fit(documents(spark, rows, SCHEMA))
     noisy = filters.planes.value | (np.random.default_rng(0).random(SLOTS) < 0.9)
     crowded = replace(filters, planes=spark.sparkContext.broadcast(noisy))
     corrected = replace(crowded, false_positive_rates=(0.9**3, 0.0))

@@ -28,7 +28,7 @@ def plain_ids(file, texts):
 def test_ids_are_those_of_the_whole_text_however_the_cache_fares(spark, monkeypatch, file):
     monkeypatch.setattr(tokenizing, "CACHED_IDS", 500)
     draw, tokenizer = random.Random(0), Tokenizer(spark, file)
-    parts = [*"aAΣςİß'sé́  \x1c\x85 \n\t.1²東🙂\x00", "<|endoftext|>", "'ll", "the "]
+    parts = [*"aAΣςİß'sé\u0301\u00a0\u2003\x1c\x85 \n\t.1²東🙂\x00", "<|endoftext|>", "'ll", "the "]
     for _ in range(5):
         texts = ["".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(60)]
         ids, offsets = tokenizer.encode(pa.array([text.encode() for text in texts]))

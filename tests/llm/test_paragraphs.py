@@ -30,19 +30,22 @@ def test_each_component_of_similar_paragraphs_keeps_its_first(spark):
 
     docs = documents(spark, ((own, f"{prose(100 + own, 30)}\n{text}\nEnd.") for own, text in enumerate(texts)))
     spans = repeated_paragraphs(docs, ParagraphRules(passage_words=1000, block_rows=16))
-    assert bag(spans, "doc", "start", "end") == Counter((own, 30, 130) for own, group in groups.items() if own > min(group))
+    later = [own for own, group in groups.items() if own > min(group)]
+    assert bag(spans, "doc", "start", "end") == Counter((own, 30, 130) for own in later)
 
 
 def test_repeats_go_wherever_they_stand_and_all_else_stays(spark):
     passage, notice, lines = prose(1, 50), prose(2, 12), [prose(10 + number, 40) for number in range(4)]
     pasted = [(100 + own, f"{prose(100 + own, 200)} {passage} {prose(400 + own, 200)}\n{notice}") for own in range(300)]
-    copied = [(1, f"{lines[0]}\n{lines[1]}"), (2, f" {lines[2]}\n{lines[0].replace('a', 'A')}\n\n{lines[3]}\n"), (3, lines[1])]
+    recased = lines[0].replace("a", "A")
+    copied = [(1, f"{lines[0]}\n{lines[1]}"), (2, f" {lines[2]}\n{recased}\n\n{lines[3]}\n"), (3, lines[1])]
     docs = documents(spark, [*odd_rows(), *pasted, *copied])
     result = remove_repeated_paragraphs(docs)
     rows = result.collect()
 
     assert result.columns == [*docs.columns, "removed"] and {row.spans for row in rows} == {"extra spans"}
-    assert Counter((row.doc_id, row.text) for row in rows if not row.removed) == Counter([*odd_rows(), pasted[0], copied[0]])
+    untouched = Counter((row.doc_id, row.text) for row in rows if not row.removed)
+    assert untouched == Counter([*odd_rows(), pasted[0], copied[0]])
     cut = {row.doc_id: row for row in rows if row.removed}
     assert (cut.pop(2).text, cut.pop(3).text) == (f" {lines[2]}\n{lines[3]}\n", "")
     for row in cut.values():

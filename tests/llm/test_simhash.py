@@ -41,7 +41,8 @@ def test_fingerprints_and_groups_follow_their_definitions(spark, corpus):
         (own, f"{one:016x}", least_id(group), len(group))
         for (own, _), one, group in zip(rows, prints, members, strict=True)
     )
-    assert bag(simhash_groups(documents(spark, rows)), "doc_id", "fingerprint", "component_id", "group_size") == expected
+    groups = simhash_groups(documents(spark, rows))
+    assert bag(groups, "doc_id", "fingerprint", "component_id", "group_size") == expected
 
 
 def test_one_whole_row_of_each_group_stays(spark, corpus):

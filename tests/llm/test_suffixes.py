@@ -32,7 +32,8 @@ def test_exactly_the_words_of_repeated_windows_go(spark, many_partitions, rules)
     expected = plain_removal(rows, rules.min_words)
     assert {row.doc_id: words_of(row.text) for row in found} == expected
     for row in found:
-        assert sum(end - start for start, end in row.removed) == len(words_of(dict(rows)[row.doc_id])) - len(expected[row.doc_id])
+        words_cut = len(words_of(dict(rows)[row.doc_id])) - len(expected[row.doc_id])
+        assert sum(end - start for start, end in row.removed) == words_cut
 
 
 def test_passages_of_fifty_words_go_and_all_else_stays(spark):

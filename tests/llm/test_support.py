@@ -20,7 +20,7 @@ from tests.llm.support import bag, components, words_of
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("aAbé \n\t\x00 ", max_size=40), max_size=6))
+@given(st.lists(st.text("aAbé \n\t\x00\u00a0", max_size=40), max_size=6))
 def test_words_hash_alike_exactly_when_they_are_equal(texts):
     words = Words.of(pa.array([text.encode() for text in texts], pa.binary()), fold_case=True)
     expected = [words_of(text) for text in texts]

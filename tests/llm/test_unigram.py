@@ -33,7 +33,8 @@ def plain_viterbi(text, pieces):
         arcs = [(at, pieces[ids[own]][1], [ids[own]]) for at in range(end) if (own := marked[at:end]) in ids]
         if marked[end - 1] not in ids:
             arcs.append((end - 1, unknown, list(marked[end - 1].encode())))
-        best.append(max(((best[at][0] + score, best[at][1] + own) for at, score, own in arcs), key=lambda path: path[0]))
+        paths = [(best[at][0] + score, best[at][1] + own) for at, score, own in arcs]
+        best.append(max(paths, key=lambda path: path[0]))
     return best[-1][1]
 
 
@@ -54,7 +55,8 @@ def test_the_best_segmentation_is_found(spark, across_words):
     names = ["▁", "▁▁", "a", "b", "é", "ab", "ba", "aa", "▁a", "▁ab", "aba", "bc", "cé", "abab", *across_words]
     pieces = [*BYTES, *((name, -float(draw.randint(1, 4))) for name in names)]
     texts = ["".join(draw.choices("aaabbbcé東  ", k=draw.randint(0, 40))) for _ in range(300)]
-    assert encoded(spark, UnigramCodec(spark, pieces, range(256)), texts) == [plain_viterbi(text, pieces) for text in texts]
+    expected = [plain_viterbi(text, pieces) for text in texts]
+    assert encoded(spark, UnigramCodec(spark, pieces, range(256)), texts) == expected
 
 
 def test_sentencepiece_searching_as_a_unigram_model_finds_the_same_path_or_a_worse_one(spark, codec):
@@ -78,4 +80,4 @@ def test_every_text_survives_the_round_trip(spark, codec):
 def test_any_ids_decode(spark, codec):
     rows = [([1, 22557, 1526, 2],), ([None, -1, 99_999, 0, 1526],), ([3 + 0xC3],), ([],), (None,)]
     found = spark.createDataFrame(rows, "ids array<bigint>").select(codec.decode("ids")).collect()
-    assert [row[0] for row in found] == ["Hello world", "world", "�", "", None]
+    assert [row[0] for row in found] == ["Hello world", "world", "\ufffd", "", None]
