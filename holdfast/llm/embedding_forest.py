@@ -88,7 +88,8 @@ def near_duplicate_vectors(
     closer one more surely; each link is verified in double precision. Equal vectors enter the forest once.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Nor do
-    vectors of different lengths link. Repeated rows link each other, and a null id ranks last.
+    vectors of different lengths link. Repeated rows link each other, and a null id ranks last. Other columns are
+    ignored, and an empty table gives no rows.
     """
     rows = vectors.select("vec_id", "embedding", F.xxhash64("embedding").alias("node"))
     usable = rows.where(_USABLE)

@@ -22,7 +22,8 @@ _EMPTY = np.iinfo(np.uint64).max
 class OnePermutationMinHash:
     """Fingerprints of ``bins`` values of ``bits`` bits each, which estimate the Jaccard similarity of shingles.
 
-    All methods are column expressions, so they need no shuffle and see no other column.
+    All methods are column expressions, so they need no shuffle and see no other column or row: repeated rows get
+    equal values, and an empty table stays empty.
     """
 
     bins: int = 256
@@ -34,7 +35,7 @@ class OnePermutationMinHash:
             raise ValueError("bits must be a power of two up to 32, and bins * bits a multiple of 64")
 
     def fingerprint(self, text: Column | str) -> Column:
-        """The fingerprint of a whole text, packed into an array of 64-bit integers.
+        """The fingerprint of a whole text of any length, packed into an array of 64-bit integers.
 
         Shingles are runs of words with A to Z lower-cased; a text of fewer words is one shingle. Texts that
         are null or have no word share one fingerprint, which is unlike all others.

@@ -67,11 +67,12 @@ class LanguageFilters:
         )
 
     def identify(self, text: Column | str) -> Column:
-        """The struct ``(lang, score)`` of a whole text.
+        """The struct ``(lang, score)`` of a whole text, however long.
 
         The score, from 0 to 1, is the share of the text's n-grams that the language contains, less those that
         its filter reports by accident. A tie goes to the better attested language. A text that is null or has
-        no letter is ``und`` with score 0, and so is every text if no language was learnt.
+        no letter is ``und`` with score 0, and so is every text if no language was learnt, as from an empty
+        table. No other column or row matters, so repeated rows get the same verdict.
         """
         return text_column(text, self._verdicts, "struct<lang: string, score: double>", BATCH_BYTES)
 

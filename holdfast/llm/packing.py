@@ -69,8 +69,9 @@ def pack_documents(docs: DataFrame, tokenizer: Tokenizer, end_id: int, rules: Pa
     at ``offset`` in its sequence, whose context size is ``window``. Sequences are exactly full, except the last
     of each pool. Their numbers and those of the steps are unique but not consecutive.
 
-    A null text is empty. Every row is packed, also one that is repeated or has no id. The texts are shuffled
-    once, and the result does not depend on how they were partitioned.
+    A null text is empty. Every row is packed, also one that is very long, repeated or without an id. Other columns
+    are ignored, and an empty table gives no rows. The texts are shuffled once, into an order by hash that also
+    settles ties in length, so the result does not depend on how they were partitioned.
     """
     rules = rules or PackingRules()
     shards = max(1, math.ceil(docs.count() / rules.shard_documents))

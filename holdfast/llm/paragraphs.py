@@ -92,7 +92,8 @@ def remove_repeated_paragraphs(
 
     First means the least id, a null id last, then the earliest place; a repeat within a document is cut as
     well. Words compare with A to Z lower-cased. Null, empty and short texts stay as they are. Rows equal in
-    id and text are one document: each gets the same cuts, and they do not cut each other.
+    id and text are one document: each gets the same cuts, and they do not cut each other. Texts count whole,
+    however long. Other columns pass through, but for one named ``into``; an empty table stays empty.
     """
     return cut_spans(docs, repeated_paragraphs(docs, rules), into)
 

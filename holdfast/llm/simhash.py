@@ -57,7 +57,8 @@ def simhash_groups(docs: DataFrame, *, shingle_words: int = 3, max_distance: int
 
     Documents link when their fingerprints differ in at most ``max_distance`` bits, and ``component_id`` is the
     least id reachable. Null and wordless texts have the fingerprint zero and link like any other. A null id
-    ranks last. Repeated rows and repeated ids are grouped by their texts.
+    ranks last. Repeated rows and repeated ids are grouped by their texts. Texts count whole, however long.
+    Other columns are ignored, and an empty table gives no rows.
     """
     return _grouped(docs, shingle_words, max_distance).select(
         plain_id("doc").alias("doc_id"),
@@ -70,7 +71,8 @@ def simhash_groups(docs: DataFrame, *, shingle_words: int = 3, max_distance: int
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep one row, with all its columns, of each group of ``simhash_groups``: the one with the least id.
 
-    Between texts under one id a hash of the text decides. Of rows equal in id and text, any one stays.
+    Between texts under one id a hash of the text decides. Of rows equal in id and text, any one stays. Null and
+    wordless texts are one group. Other columns may have any names, and an empty table stays empty.
     """
     crowded = _grouped(docs, shingle_words, max_distance).where("group_size > 1")
     verdicts = crowded.select(*IDENTITY, (F.struct(*IDENTITY) > F.col("least")).alias("dropped")).distinct()

@@ -74,7 +74,8 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules | None = None,
     The first occurrence stays: the one with the least id, a null id last, then the earliest. Repeats within
     a document are cut too, so a text that says one thing over and over keeps it once. Words compare exactly,
     whatever white space parts them. Null, empty and short texts stay as they are. Rows equal in id and text
-    are one document: each gets the same cuts, and they do not cut each other.
+    are one document: each gets the same cuts, and they do not cut each other. Texts count whole, however long.
+    Other columns pass through, but for one named ``into``; an empty table stays empty.
     """
     return cut_spans(docs, repeated_passages(docs, rules), into)
 

@@ -1,7 +1,8 @@
 """A Bloom filter of bounded size over 64-bit hashes, to keep rows that cannot matter out of a shuffle.
 
-It never holds back a key that it was built from. With very many keys it lets more of the others
-through, which costs time and changes no result.
+It never holds back a key that it was built from. Beyond a few keys per slot it lets more and more of the
+others through, which costs time and disk and changes no result. On a cluster with the memory for it, the
+session setting ``holdfast.sieve.slots``, a power of two, raises the bound of the filters that kernels use.
 """
 
 from dataclasses import dataclass
@@ -14,14 +15,15 @@ from pyspark.sql import functions as F
 from holdfast.llm.support.batches import settle
 from holdfast.operators.frames import collect_arrow
 
-SLOTS = 1 << 20
+KERNEL_SLOTS = 1 << 23
+JOINED_SLOTS = 1 << 20
 # The low bits of a key choose a slot of 64 bits. These fields of it each choose one bit there.
 _FIELDS = (40, 46, 52)
 
 
 @dataclass(frozen=True)
 class Sieve:
-    """The filter as an array of at most 8 MiB, for use inside kernels."""
+    """The filter as an array of eight bytes per slot, for use inside kernels."""
 
     slots: Broadcast
     is_empty: bool
@@ -29,8 +31,9 @@ class Sieve:
     @classmethod
     def of(cls, keys: DataFrame) -> "Sieve":
         """Build it from the column ``key``. Few keys are folded into a smaller array."""
-        used = collect_arrow(_slots(keys), SLOTS)
-        slots = np.zeros(min(SLOTS, 1 << used.num_rows.bit_length()), np.int64)
+        bound = int(keys.sparkSession.conf.get("holdfast.sieve.slots", str(KERNEL_SLOTS)))
+        used = collect_arrow(_slots(keys, bound), bound)
+        slots = np.zeros(min(bound, 1 << used.num_rows.bit_length()), np.int64)
         np.bitwise_or.at(slots, used["_slot"].to_numpy() % len(slots), used["_bits"].to_numpy())
         return cls(keys.sparkSession.sparkContext.broadcast(slots.view(np.uint64)), not used.num_rows)
 
@@ -42,14 +45,14 @@ class Sieve:
 
 def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split rows by their column ``key``: those whose key may be among ``keys``, and all others."""
-    slots = F.broadcast(settle(_slots(keys)))
-    probed = rows.withColumn("_slot", F.pmod("key", F.lit(SLOTS))).join(slots, "_slot", "left")
+    slots = F.broadcast(settle(_slots(keys, JOINED_SLOTS)))
+    probed = rows.withColumn("_slot", F.pmod("key", F.lit(JOINED_SLOTS))).join(slots, "_slot", "left")
     passes = F.expr(f"(({_mask()}) & ~coalesce(_bits, 0L)) = 0")
     return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
 
 
-def _slots(keys: DataFrame) -> DataFrame:
-    return keys.groupBy(F.pmod("key", F.lit(SLOTS)).alias("_slot")).agg(F.expr(f"bit_or({_mask()}) AS _bits"))
+def _slots(keys: DataFrame, slots: int) -> DataFrame:
+    return keys.groupBy(F.pmod("key", F.lit(slots)).alias("_slot")).agg(F.expr(f"bit_or({_mask()}) AS _bits"))
 
 
 def _mask() -> str:

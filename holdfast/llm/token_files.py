@@ -43,7 +43,8 @@ class TokenFormat:
 def write_token_files(docs: DataFrame, tokenizer: Tokenizer, path: str, layout: TokenFormat) -> None:
     """Write all texts into a new folder, one file per partition, in row order and without a shuffle.
 
-    A null text is an empty document. A text whose own ids hold the separator fails the job.
+    Every row is one document, whole, also a repeated one; a null text is empty, and other columns are ignored.
+    An empty table gives an empty file. A text whose own ids hold the separator fails the job.
     """
     if tokenizer.size > 256**layout.width:
         raise ValueError(f"{tokenizer.size} ids do not fit {layout.width} bytes")

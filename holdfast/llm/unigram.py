@@ -28,7 +28,8 @@ class UnigramCodec:
     """A vocabulary of pieces with log scores. Both directions are column expressions and need no shuffle.
 
     A piece's id is its place in ``pieces``. ``byte_ids`` are the ids of the bytes 0 to 255, and ``silent_ids`` those
-    of control pieces; neither kind is matched in a text. Texts are not normalised.
+    of control pieces; neither kind is matched in a text. Texts are not normalised, and may have any length. No other
+    column or row matters: repeated rows get equal ids, and an empty table stays empty.
     """
 
     def __init__(
