@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.support.arrays import factorised, mixed, row_sums
-from holdfast.llm.support.batches import BATCH_BYTES, map_texts, settle, text_column
+from holdfast.llm.support.batches import map_texts, settle, text_column
 from holdfast.llm.support.words import SPACE, Words, spaced
 from holdfast.operators.frames import collect_arrow, collect_small, small_frame
 
@@ -44,7 +44,7 @@ class LanguageFilters:
         Without that rule, quotations and wrong labels would give a large corpus every n-gram in every language.
         """
         labelled = docs.where(F.col("lang") != UNDETERMINED).select("lang", "text")
-        seen = map_texts(labelled, _ngram_counts, "lang string, gram bigint, uses bigint", BATCH_BYTES)
+        seen = map_texts(labelled, _ngram_counts, "lang string, gram bigint, uses bigint")
         counts = settle(seen.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")))
         totals = collect_small(counts.groupBy("lang").agg(F.sum("uses").alias("total")), MAX_LANGUAGES)
         totals.sort(key=lambda row: (-row["total"], row["lang"]))
@@ -74,7 +74,7 @@ class LanguageFilters:
         no letter is ``und`` with score 0, and so is every text if no language was learnt, as from an empty
         table. No other column or row matters, so repeated rows get the same verdict.
         """
-        return text_column(text, self._verdicts, "struct<lang: string, score: double>", BATCH_BYTES)
+        return text_column(text, self._verdicts, "struct<lang: string, score: double>")
 
     def _verdicts(self, texts: pa.Array) -> pa.Array:
         grams = _NGrams(texts)

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.support.arrays import binary_array, offsets_of, owners, row_sums
-from holdfast.llm.support.batches import map_stream, utf8
+from holdfast.llm.support.batches import map_stream, text_slices, utf8
 from holdfast.llm.support.tokenizer import Tokenizer
 from holdfast.operators.frames import task_count
 
@@ -169,7 +169,7 @@ class _Waiting:
 
 
 def _tokenised(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, end_id: int) -> Iterator[_Document]:
-    for batch in batches:
+    for batch in chain.from_iterable(map(text_slices, batches)):
         ids, offsets = tokenizer.encode(batch["text"])
         ended = np.split(np.insert(ids, offsets[1:], end_id), (offsets + np.arange(len(offsets)))[1:-1])
         yield from map(_Document, batch["shard"].to_pylist(), batch["doc_id"].to_pylist(), ended)

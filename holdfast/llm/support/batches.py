@@ -3,6 +3,7 @@
 A kernel yields its output as tuples of columns, in the order of the schema that is declared for it.
 """
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -49,6 +50,7 @@ def map_stream(
         for columns in kernel(batch for batch in batches if batch.num_rows):
             if len(columns[0]):
                 yield pa.record_batch(list(columns), schema=fields)
+        _release_memory()
 
     return rows.mapInArrow(typed, schema)
 
@@ -62,8 +64,8 @@ def map_texts(rows: DataFrame, kernel: Kernel, schema: str, slice_bytes: int = S
     """Give a kernel whole texts, as bytes in the column ``text``, about ``slice_bytes`` at a time."""
 
     def sliced(batch: pa.RecordBatch) -> Iterator[Sequence]:
-        for portion in _text_portions(batch["text"], slice_bytes):
-            yield from kernel(batch[portion])
+        for texts in text_slices(batch, slice_bytes):
+            yield from kernel(texts)
 
     return map_batches(rows.withColumn("text", utf8("text")), sliced, schema)
 
@@ -87,22 +89,30 @@ def map_groups(
     return map_stream(rows.repartition(*keys).sortWithinPartitions(*keys, *order), regrouped, schema)
 
 
-def text_column(
-    text: Column | str, kernel: Callable[[pa.Array], pa.Array], kind: str, slice_bytes: int = SLICE_BYTES
-) -> Column:
+def text_column(text: Column | str, kernel: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """One value of type ``kind`` per text, from a kernel that is given whole texts as bytes."""
     _limit_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(kind))
 
-    def per_text(texts: pa.Array) -> pa.Array:
-        parts = [kernel(texts[portion]).cast(arrow_type) for portion in _text_portions(texts, slice_bytes)]
-        return pa.chunked_array(parts, arrow_type).combine_chunks()
+    def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = [kernel(some["text"]).cast(arrow_type) for some in text_slices(pa.record_batch({"text": texts}))]
+            yield pa.chunked_array(parts, arrow_type).combine_chunks()
+        _release_memory()
 
     return F.arrow_udf(per_text, kind)(utf8(text))
 
 
-def _text_portions(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
-    return portions(pc.binary_length(texts).to_numpy(), slice_bytes)
+def text_slices(batch: pa.RecordBatch, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch between rows, into slices with about so many bytes of ``text``."""
+    return (batch[portion] for portion in portions(pc.binary_length(batch["text"]).to_numpy(), slice_bytes))
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks. Hand back what the allocators hold, so that idle ones take little."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
 
 
 def _limit_batches(spark: SparkSession) -> None:

@@ -1,4 +1,4 @@
-"""Token ids for batches of texts, encoding each distinct word once."""
+"""Token ids for batches of texts, encoding a frequent word only once."""
 
 import os
 from collections.abc import Callable
@@ -8,14 +8,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tokenizers
+from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from holdfast.llm.support.arrays import factorised, offsets_of, positions_in, ranges
+from holdfast.llm.support.arrays import offsets_of, ranges
 from holdfast.llm.support.words import Words, spaced, span_hashes
 
-CACHED_IDS = 6_000_000
+CACHE_BITS = 21
+CACHED_IDS = 8_000_000
 WORDS_AT_ONCE = 256
 SpanEncoder = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+_ENTRY = np.dtype([("key", "u8"), ("first", "i4"), ("count", "i4")])
 # A tokenizer that gives this text the ids of its words, one by one, ignores white space.
 _PROBE = "  One two,\tthree.\n\nIt's   4 five 's \r\n"
 
@@ -26,34 +29,47 @@ def tokenizer_file(name: str) -> Path:
 
 
 class SpanCache:
-    """Remembers the ids of spans of bytes, and starts afresh when it holds over ``CACHED_IDS`` of them."""
+    """Remembers the ids of spans of bytes in a table of fixed size, where a new span takes the place of an old one.
+
+    It starts afresh when it has stored over ``CACHED_IDS`` ids.
+    """
 
     def __init__(self) -> None:
         self._clear()
 
+    @classmethod
+    def kept_with(cls, shared: Broadcast) -> "SpanCache":
+        """The cache in a broadcast dict. A worker keeps that between tasks, and the cache with it."""
+        if "cache" not in shared.value:
+            shared.value["cache"] = cls()
+        return shared.value["cache"]
+
     def encode(
         self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, encoder: SpanEncoder
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and offsets of the spans. The encoder gives the same for those not seen before."""
-        if len(self._ids) > CACHED_IDS:
+        """The ids and offsets of the spans. The encoder gives the same for those that are not remembered."""
+        if self._stored > CACHED_IDS:
             self._clear()
-        keys, uses = factorised(span_hashes(data, starts, lengths))
-        example = np.empty(len(keys), np.int64)
-        example[uses] = np.arange(len(uses))
-        if (new := positions_in(self._keys, keys) < 0).any():
-            ids, offsets = encoder(data, starts[example[new]], lengths[example[new]])
-            places = np.searchsorted(self._keys, keys[new])
-            self._keys = np.insert(self._keys, places, keys[new])
-            self._firsts = np.insert(self._firsts, places, len(self._ids) + offsets[:-1])
-            self._counts = np.insert(self._counts, places, np.diff(offsets))
-            self._ids = np.append(self._ids, ids.astype(np.int32))
-        entries = np.searchsorted(self._keys, keys)
-        counts = self._counts[entries][uses]
-        return self._ids[ranges(self._firsts[entries][uses], counts)], offsets_of(counts)
+        keys = span_hashes(data, starts, lengths) | 1
+        slots = (keys >> 64 - CACHE_BITS).view(np.int64)
+        entries = self._table.take(slots)
+        if len(missed := np.flatnonzero(entries["key"] != keys)):
+            _, examples, uses = np.unique(keys[missed], return_index=True, return_inverse=True)
+            new = missed[examples]
+            self._table[slots[new]] = learnt = self._store(keys[new], *encoder(data, starts[new], lengths[new]))
+            entries[missed] = learnt[uses]
+        return self._ids[ranges(entries["first"], entries["count"])], offsets_of(entries["count"])
+
+    def _store(self, keys: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        entries, end = np.empty(len(keys), _ENTRY), self._stored + len(ids)
+        entries["key"], entries["first"], entries["count"] = keys, self._stored + offsets[:-1], np.diff(offsets)
+        if end > len(self._ids):
+            self._ids = np.resize(self._ids, end)
+        self._ids[self._stored : end], self._stored = ids, end
+        return entries
 
     def _clear(self) -> None:
-        self._keys = np.empty(0, np.uint64)
-        self._firsts, self._counts, self._ids = np.empty((3, 0), np.int32)
+        self._table, self._ids, self._stored = np.zeros(1 << CACHE_BITS, _ENTRY), np.empty(2 * CACHED_IDS, np.int32), 0
 
 
 class Tokenizer:
@@ -69,7 +85,6 @@ class Tokenizer:
         self.size = engine.get_vocab_size()
         self.special_ids = {token.content: at for at, token in engine.get_added_tokens_decoder().items()}
         self._by_word, self._plain_specials = whole == list(chain(*words)), plain_specials
-        # A worker keeps a broadcast value between tasks, and with it the engine and the cache put there.
         self._kept = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +93,7 @@ class Tokenizer:
             decoded = (text.decode(errors="replace") for text in texts.to_pylist())
             ids = pa.array([self._engine().encode(text, add_special_tokens=False).ids for text in decoded])
             return ids.flatten().cast(pa.int32()).to_numpy(), ids.offsets.to_numpy().astype(np.int64)
-        words, cache = Words.of(texts), self._kept.value.setdefault("cache", SpanCache())
+        words, cache = Words.of(texts), SpanCache.kept_with(self._kept)
         ids, offsets = cache.encode(words.data, words.starts, words.lengths, self._encode_words)
         return ids, offsets[words.bounds]
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import DataError
 from holdfast.llm.support.arrays import binary_array, list_array
-from holdfast.llm.support.batches import BATCH_BYTES, map_batches, settle, text_column
+from holdfast.llm.support.batches import map_batches, settle, text_column
 from holdfast.llm.support.tokenizer import Tokenizer
 from holdfast.operators.frames import task_count
 from holdfast.sources.files import arrow_path, arrow_reaches
@@ -57,7 +57,7 @@ def write_token_files(docs: DataFrame, tokenizer: Tokenizer, path: str, layout:
 
     # The text sink writes a value's bytes as they are, and in Latin-1 any bytes can end a line.
     ending = layout.separator.to_bytes(layout.width, "little").decode("latin-1")
-    lines = docs.select(text_column("text", flat, "binary", BATCH_BYTES).cast("string"))
+    lines = docs.select(text_column("text", flat, "binary").cast("string"))
     lines.write.options(lineSep=ending, encoding="ISO-8859-1", compression="none").text(path)
 
 

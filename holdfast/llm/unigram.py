@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from holdfast.errors import DataError
 from holdfast.llm.support.arrays import list_array, offsets_of, owners, portions, ranges, run_offsets
-from holdfast.llm.support.batches import BATCH_BYTES, text_column
+from holdfast.llm.support.batches import text_column
 from holdfast.llm.support.tokenizer import SpanCache, tokenizer_file
 from holdfast.llm.support.trie import DoubleArrayTrie
 from holdfast.llm.support.words import SPACE, framed_bytes
@@ -71,7 +71,7 @@ class UnigramCodec:
         so does a marker in the text itself, which therefore survives. Of equal sums the longest last piece wins.
         An empty text has no ids, and a null text gives null.
         """
-        return F.when(F.isnotnull(text), text_column(text, self._encode_texts, "array<int>", BATCH_BYTES))
+        return F.when(F.isnotnull(text), text_column(text, self._encode_texts, "array<int>"))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids, with markers as spaces and without the one before the text.
@@ -90,14 +90,14 @@ class UnigramCodec:
         return F.arrow_udf(texts, "string")(ids)
 
     def _encode_texts(self, texts: pa.Array) -> pa.Array:
-        """Where no piece reaches from a word into the spaces after it, each distinct word is searched once."""
+        """Where no piece reaches from a word into the spaces after it, a frequent word is searched only once."""
         filled = pc.binary_length(texts).to_numpy() > 0
         data, origins = framed_bytes(texts.filter(filled), before=b" ")
         opens = np.zeros(len(data) + 1, bool)
         if self._by_word:
             opens[1:-1] = (data[1:] == SPACE) & (data[:-1] != SPACE)
         opens[origins] = True
-        edges, cache = np.flatnonzero(opens), self._tables.value.setdefault("cache", SpanCache())
+        edges, cache = np.flatnonzero(opens), SpanCache.kept_with(self._tables)
         ids, offsets = cache.encode(data, edges[:-1], np.diff(edges), self._encode_spans)
         return list_array(ids, offsets[np.searchsorted(edges, origins)][offsets_of(filled)])
 
