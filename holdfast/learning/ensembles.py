@@ -165,7 +165,7 @@ def _explainer(spark: SparkSession, member: Ensemble) -> ShapleyExplainer:
     """A forest's leaves hold the weights of both classes. A boosted model's margin is half its log-odds."""
     if member.model is None:
         return ShapleyExplainer.of(spark, None, [], member.encoding, log_odds=False)
-    boosted, trees = isinstance(member.learner, Boosted), member.learner.trees
+    boosted, trees = isinstance(member.learner, Boosted), member.model.getNumTrees
     means = boosted or _regresses(member.learner)
     cover = "impurityStats[0]" if means else "(impurityStats[0] + impurityStats[1])"
     nodes = member.exported(spark).select("treeID", "nodeData.*").selectExpr(

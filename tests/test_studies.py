@@ -1,6 +1,8 @@
 """The modelling jobs, judged on held-out accounts and by the rules that tie their results together."""
 
 import inspect
+import math
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -8,6 +10,7 @@ import pytest
 
 from holdfast.cli import jobs
 from holdfast.errors import ProtocolError
+from holdfast.learning.tree_learners import Boosted, Forest
 from holdfast.plans import candidates, decisions, evaluation, monthly_run, release, selection, variables
 from holdfast.schema import DECOYS, INPUTS, NUMERIC_INPUTS
 from tests.support import assert_same_rows, average_precision, pandas, read_json, roc_auc, run_together, stated
@@ -42,17 +45,9 @@ STUDIES = (
     "retrain_promotion_gate",
 )
 
-# The studies of 50 to 175 ensembles run on every fold and setting, but with few trees. All others run as they are.
-FEW_TREES = {"settings": {"forest": {"trees": 20}, "boosted": {"trees": 6, "rate": 0.3}}}
-OPTIONS = {
-    "tree_grid_search": {
-        "forest_grid": selection.FOREST_GRID | {"trees": (5, 10)},
-        "boosted_grid": selection.BOOSTED_GRID | {"trees": (2, 4)},
-    },
-    "model_family_selection": FEW_TREES,
-    "cheapest_equivalent_model": FEW_TREES,
-    "feature_selection_run": {"trees": 15},
-    "feature_family_ablation": {"trees": 15},
+SMALL_GRIDS = {
+    "forest_grid": {"trees": (5, 10), "depth": (None,), "min_leaf": (20,), "balanced": (True,)},
+    "boosted_grid": {"trees": (2, 4), "depth": (3,), "min_leaf_weight": (5,), "rate": (0.1,)},
 }
 
 
@@ -65,10 +60,15 @@ def output(tmp_path_factory):
 def result(spark, tables, output):
     def call(name, job):
         options = {"output": str(output / name)} if "output" in inspect.signature(job).parameters else {}
-        return partial(job, spark, tables, **options, **OPTIONS.get(name, {}))
+        return partial(job, spark, tables, **options, **(SMALL_GRIDS if name == "tree_grid_search" else {}))
 
-    known = jobs()
-    return run_together({name: call(name, known[name]) for name in STUDIES})
+    # At full size the studies take Spark ML some 150,000 jobs. Here they grow few trees, and two use five folds.
+    forest, boosted, known = Forest.estimator, Boosted.estimator, jobs()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Forest, "estimator", lambda own, learnt: forest(replace(own, trees=min(own.trees, 16)), learnt))
+        patch.setattr(Boosted, "estimator", lambda own, learnt: boosted(replace(own, trees=5, rate=0.3), learnt))
+        patch.setattr(variables, "SHARED_FOLDS", variables.FIVE_FOLDS)
+        return run_together({name: call(name, known[name]) for name in STUDIES})
 
 
 @pytest.fixture(scope="module")
@@ -127,10 +127,12 @@ def test_trees_beat_the_inactivity_rule_out_of_fold(result, gold, job):
 
 def test_the_grid_search_marks_each_familys_best_setting(result, gold, baseline):
     rows = result("tree_grid_search")
-    assert rows.family.value_counts().to_dict() == {"forest": 36, "boosted": 24}
+    assert rows.family.value_counts().to_dict() == {"forest": 2, "boosted": 2}
+    grids = (selection.FOREST_GRID, selection.BOOSTED_GRID)
+    assert [math.prod(map(len, grid.values())) for grid in grids] == [36, 24]
     assert rows[rows.best].set_index("family").mean_ap.to_dict() == rows.groupby("family").mean_ap.max().to_dict()
     assert rows.mean_ap.between(2 * gold.churn.mean(), baseline + 0.08).all()
-    assert "10,none,5,balanced" in set(rows.setting)
+    assert "10,none,20,balanced" in set(rows.setting)
 
 
 def test_only_a_significant_gain_replaces_the_logistic_model(result, baseline, output):
