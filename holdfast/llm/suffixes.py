@@ -64,8 +64,10 @@ def repeated_passages(docs: DataFrame, rules: PassageRules | None = None) -> Dat
     spans = map_groups(suffixes, ["head"], lambda array: _later_matches(array, rules), SPANS, order=["after"])
     if crowded.is_empty:
         return spans
-    extended = map_texts(texts, lambda batch: _Suffixes(batch, rules).extended(crowded), f"{SPANS}, passage bigint")
-    return spans.union(settle(all_but_least(settle(extended), "passage", PLACE).drop("passage")))
+    schema = f"{SPANS}, passage bigint"
+    extended = settle(map_texts(texts, lambda batch: _Suffixes(batch, rules).extended(crowded), schema))
+    later = all_but_least(extended.where("passage IS NOT NULL"), "passage", PLACE)
+    return spans.union(later.union(extended.where("passage IS NULL")).drop("passage"))
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules | None = None, *, into: str = "removed") -> DataFrame:
@@ -111,11 +113,19 @@ class _Suffixes:
             )
 
     def extended(self, crowded: Sieve) -> Iterator[tuple]:
-        """The suffixes with crowded heads, extended to each of the passages that they serve."""
-        some = crowded.passes(self.heads)
+        """The suffixes with crowded heads, extended to each of the passages that they serve.
+
+        Only the batch's first occurrence of a passage is sent on. The others are repeats whatever the rest of the
+        corpus holds, and come as joined spans without a passage.
+        """
+        some, size = crowded.passes(self.heads), self.rules.min_words
         starts = ranges((self.starts - self.most_lead)[some], (self.most_lead - self.least_lead + 1)[some])
-        ends = starts + self.rules.min_words
-        yield *located(self.batch, self.words, starts, ends), self.words.run_hashes(starts, ends).view(np.int64)
+        passages, places = self.words.run_hashes(starts, starts + size), located(self.batch, self.words, starts, starts)
+        later = _after_first(passages, _corpus_ranks(*map(np.asarray, places[:3])))
+        yield *located(self.batch, self.words, starts[~later], starts[~later] + size), passages[~later].view(np.int64)
+        runs = run_offsets(starts[later] - np.arange(later.sum()))
+        firsts, lasts = starts[later][runs[:-1]], starts[later][runs[1:] - 1] + size
+        yield *located(self.batch, self.words, firsts, lasts), pa.nulls(len(firsts))
 
 
 def _later_matches(array: pa.RecordBatch, rules: PassageRules) -> Iterator[tuple]:
@@ -128,22 +138,35 @@ def _later_matches(array: pa.RecordBatch, rules: PassageRules) -> Iterator[tuple
     before, after = (binary_values(array[name], np.uint32)[0].reshape(-1, rules.reach) for name in ("before", "after"))
     leftwards = np.lexsort([before.view(f"S{4 * rules.reach}").ravel(), head])
     to_right, to_left = _shared_with_previous(head, after), _shared_with_previous(head[leftwards], before[leftwards])
-    in_corpus = np.lexsort([start, digest, doc])
-    rank, place_leftwards = np.empty_like(in_corpus), np.argsort(leftwards)
-    rank[in_corpus] = owners(run_offsets(doc[in_corpus], digest[in_corpus], start[in_corpus]))
+    rank, place_leftwards = _corpus_ranks(doc, digest, start), np.argsort(leftwards)
 
     least, most = np.full(len(head), rules.reach), np.full(len(head), -1)
     for lead in range(rules.reach + 1):
-        serving = in_corpus[((least_lead <= lead) & (lead <= most_lead))[in_corpus]]
+        serving = np.flatnonzero((least_lead <= lead) & (lead <= most_lead))
         same_left = np.cumsum(to_left < lead)[place_leftwards[serving]]
         same_right = np.cumsum(to_right < rules.reach - lead)[serving]
-        _, first, passage = np.unique(same_left << 32 | same_right, return_index=True, return_inverse=True)
-        later = serving[rank[serving] > rank[serving[first]][passage]]
+        later = serving[_after_first(same_left << 32 | same_right, rank[serving])]
         least[later], most[later] = np.minimum(least[later], lead), lead
     found = most >= 0
     yield doc[found], digest[found], (start - most)[found], (start - least)[found] + rules.min_words
 
 
+def _corpus_ranks(doc: np.ndarray, digest: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Numbers that order places as the corpus does. Those of repeated rows tie."""
+    order = np.lexsort([start, digest, doc])
+    ranks = np.empty_like(order)
+    ranks[order] = owners(run_offsets(doc[order], digest[order], start[order]))
+    return ranks
+
+
+def _after_first(keys: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Which entries rank after another one with their key."""
+    distinct, group = np.unique(keys, return_inverse=True)
+    first = np.full(len(distinct), np.iinfo(ranks.dtype).max)
+    np.minimum.at(first, group, ranks)
+    return ranks > first[group]
+
+
 def _shared_with_previous(heads: np.ndarray, words: np.ndarray) -> np.ndarray:
     """How many leading words each row shares with the row before; -1 where their heads differ."""
     shared = np.logical_and.accumulate(words[1:] == words[:-1], axis=1).sum(axis=1)
