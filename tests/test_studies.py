@@ -43,6 +43,7 @@ STUDIES = (
     "quarterly_retrain",
     "score_recalibration",
     "retrain_promotion_gate",
+    "monthly_valued_scoring",
 )
 
 SMALL_GRIDS = {
@@ -252,6 +253,15 @@ def test_estimated_values_complete_the_accounts_that_lack_one(spark, tables, res
     assert (report.first().accounts, report.first().unvalued) == (len(rows), 0)
 
 
+def test_valued_scoring_ranks_every_account_of_the_passing_batches(tables, result):
+    rows = result("monthly_valued_scoring").sort_values(["mois_lot", "rang"])
+    assert_same_rows(rows, stated("monthly_batch_scoring", tables)[["mois_lot", "client_id", "proba_churn"]])
+    assert np.allclose(rows.valeur_esperee_eur, rows.proba_churn * rows.final_value * rows.efficacy)
+    assert rows.groupby("mois_lot").valeur_esperee_eur.is_monotonic_decreasing.all() and rows.completed.any()
+    known = np.log(rows[~rows.completed][["observed_value", "estimate"]])
+    assert 1 - ((known.observed_value - known.estimate) ** 2).mean() / known.observed_value.var() > 0.75
+
+
 def test_all_readings_of_the_test_part_come_from_one_model(result, gold, training_size):
     figures, scores = result("final_test_evaluation").set_index("metric"), result("sealed_scores_readout")
     assert set(figures.test_accounts) == {len(scores)} == {len(gold) - training_size}
