@@ -4,6 +4,7 @@ A kernel yields its output as tuples of columns, in the order of the schema that
 """
 
 import ctypes
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from holdfast.session import materialise
 
 BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
+READ_AHEAD_BYTES = 32 << 20
 Kernel = Callable[[pa.RecordBatch], Iterable[Sequence]]
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -47,7 +49,7 @@ def map_stream(
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in kernel(batch for batch in batches if batch.num_rows):
+        for columns in kernel(batch for batch in _read_ahead(batches) if batch.num_rows):
             if len(columns[0]):
                 yield pa.record_batch(list(columns), schema=fields)
         _release_memory()
@@ -95,7 +97,7 @@ def text_column(text: Column | str, kernel: Callable[[pa.Array], pa.Array], kind
     arrow_type = to_arrow_type(DataType.fromDDL(kind))
 
     def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in _read_ahead(batches):
             parts = [kernel(some["text"]).cast(arrow_type) for some in text_slices(pa.record_batch({"text": texts}))]
             yield pa.chunked_array(parts, arrow_type).combine_chunks()
         _release_memory()
@@ -108,6 +110,19 @@ def text_slices(batch: pa.RecordBatch, slice_bytes: int = SLICE_BYTES) -> Iterat
     return (batch[portion] for portion in portions(pc.binary_length(batch["text"]).to_numpy(), slice_bytes))
 
 
+def _read_ahead(batches: Iterator[pa.Array | pa.RecordBatch]) -> Iterator:
+    """Take input off the socket early. A long answer can stall on a socket that is overfull with unread input."""
+    waiting, held = deque(), 0
+    for batch in batches:
+        waiting.append(batch)
+        held += batch.nbytes
+        while held > READ_AHEAD_BYTES:
+            held -= waiting[0].nbytes
+            yield waiting.popleft()
+    while waiting:
+        yield waiting.popleft()
+
+
 def _release_memory() -> None:
     """Workers outlive their tasks. Hand back what the allocators hold, so that idle ones take little."""
     pa.default_memory_pool().release_unused()

@@ -81,14 +81,27 @@ class UnigramCodec:
         """
 
         def texts(arrays: pa.Array) -> pa.Array:
-            surfaces, flat = self._tables.value["surfaces"], arrays.flatten().fill_null(-1).to_numpy()
-            parts = surfaces.take(pa.array(flat, mask=(flat < 0) | (flat >= len(surfaces)))).fill_null(b"")
-            joined = pc.binary_join(list_array(parts, offsets_of(arrays.value_lengths().fill_null(0).to_numpy())), b"")
-            decoded = [text.removeprefix(b" ").decode(errors="replace") for text in joined.to_pylist()]
-            return pc.if_else(arrays.is_valid(), pa.array(decoded, pa.string()), None)
+            return self._decode_arrays(arrays)
 
         return F.arrow_udf(texts, "string")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """The struct of a text's ``ids`` and of whether decoding them has ``restored`` it; null for a null text."""
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            ids = self._encode_texts(texts)
+            restored = pc.equal(self._decode_arrays(ids).cast(texts.type), texts)
+            return pa.StructArray.from_arrays([ids, restored], ["ids", "restored"])
+
+        return F.when(F.isnotnull(text), text_column(text, both_ways, "struct<ids: array<int>, restored: boolean>"))
+
+    def _decode_arrays(self, arrays: pa.Array) -> pa.Array:
+        surfaces, flat = self._tables.value["surfaces"], arrays.flatten().fill_null(-1).to_numpy()
+        parts = surfaces.take(pa.array(flat, mask=(flat < 0) | (flat >= len(surfaces)))).fill_null(b"")
+        joined = pc.binary_join(list_array(parts, offsets_of(arrays.value_lengths().fill_null(0).to_numpy())), b"")
+        decoded = [text.removeprefix(b" ").decode(errors="replace") for text in joined.to_pylist()]
+        return pc.if_else(arrays.is_valid(), pa.array(decoded, pa.string()), None)
+
     def _encode_texts(self, texts: pa.Array) -> pa.Array:
         """Where no piece reaches from a word into the spaces after it, a frequent word is searched only once."""
         filled = pc.binary_length(texts).to_numpy() > 0

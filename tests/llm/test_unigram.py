@@ -71,7 +71,8 @@ def test_sentencepiece_searching_as_a_unigram_model_finds_the_same_path_or_a_wor
 def test_every_text_survives_the_round_trip(spark, codec):
     rows = [*odd_rows(), (1, " "), (2, "  two  spaces ▁a marker▁ "), (3, "<s> <0x41> </s>\n𓀀"), (4, " " * 5000)]
     docs = documents(spark, rows).select("text", codec.encode("text").alias("ids"))
-    found = docs.withColumn("back", codec.decode("ids")).collect()
+    found = docs.withColumns({"back": codec.decode("ids"), "both": codec.round_trip("text")}).collect()
+    assert all(row.both == (None if row.text is None else (row.ids, True)) for row in found)
     assert [row.back for row in found] == [text for _, text in rows]
     assert [row.ids for row in found[:2]] == [None, []] and min(min(row.ids) for row in found if row.ids) > 2
     assert encoded(spark, codec, []) == []
