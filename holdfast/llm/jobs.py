@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.embedding_forest import near_duplicate_vectors
-from holdfast.llm.language_model import PitmanYorModel
+from holdfast.llm.language_model.model import PitmanYorModel
 from holdfast.llm.languages import LanguageFilters
 from holdfast.llm.packing import pack_documents
 from holdfast.llm.paragraphs import remove_repeated_paragraphs
@@ -19,9 +19,9 @@ PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 1
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``documents``, as stored."""
-    return read_table(spark, locate(spark, data_dir, "documents"))
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The table ``documents`` of a folder, as stored."""
+    return read_table(spark, locate(spark, folder, "documents"))
 
 
 def embedding_near_dedup(spark: SparkSession, data_dir: str, *, threshold: float = 0.9) -> DataFrame:
@@ -62,16 +62,17 @@ def packed_pieces(docs: DataFrame, tokenizer: str = WORD_TOKENIZER) -> DataFrame
     """The pieces of ``pack_documents``, with the CRC-32 of their ids in place of the ids."""
     pieces = pack_documents(docs, Tokenizer(docs.sparkSession, tokenizer), END_ID)
     return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "window", "step_id"
+        *("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"),
+        *("sequence_id", "offset", "window", "step_id"),
     )
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str, *, model: str = PIECE_MODEL) -> DataFrame:
     """Encode each document into SentencePiece ids, and tell whether they decode to its text."""
-    codec = UnigramCodec.load(spark, model)
-    encoded = spread(read_documents(spark, data_dir)).select("doc_id", "text", codec.encode("text").alias("ids"))
-    restored = codec.decode("ids").eqNullSafe(F.col("text"))
-    return encoded.select("doc_id", "ids", F.array_size("ids").cast("bigint").alias("n_tokens"), restored.alias("restored"))
+    coded = UnigramCodec.load(spark, model).round_trip("text").alias("coded")
+    return spread(read_documents(spark, data_dir)).select("doc_id", coded).selectExpr(
+        "doc_id", "coded.ids", "bigint(array_size(coded.ids)) AS n_tokens", "nvl(coded.restored, true) AS restored"
+    )
 
 
 def perplexity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,4 +91,4 @@ def _in_fold(fold: int, of: int) -> Column:
 
 
 def _cut_report(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("words_removed", F.expr("aggregate(removed, 0L, (sum, span) -> sum + span.end - span.start)"))
+    return docs.selectExpr("*", "aggregate(removed, 0L, (sum, span) -> sum + span.end - span.start) AS words_removed")

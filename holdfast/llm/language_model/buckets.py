@@ -7,16 +7,18 @@ is its hash, and what is known about it reaches the buckets that need it by a jo
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.support.arrays import factorised, mixed, positions_in, run_offsets
+from holdfast.llm.support.batches import map_batches, map_groups
 from holdfast.llm.support.words import Words
-from holdfast.operators.frames import collect_arrow, collect_small
+from holdfast.operators.frames import collect_arrow, collect_small, task_count
 
 # Hashes have this bit set, so that none is a rank. The bit alone is the token that ends a text.
 HASHED = 1 << 62
@@ -41,7 +43,7 @@ class Layout:
 
     @classmethod
     def of(cls, vocabulary: DataFrame, max_ranked: int, buckets: int) -> "Layout":
-        """Rank at most ``max_ranked`` words of a stored vocabulary ``(word, uses)``, whole classes of counts at a time."""
+        """Rank at most ``max_ranked`` words of a stored vocabulary ``(word, uses)``, by whole classes of counts."""
         graded = vocabulary.withColumn("grade", F.floor(4 * F.log2("uses")))
         classes = sorted(collect_small(graded.groupBy("grade").count()), key=lambda row: -row["grade"])
         fitting = np.searchsorted(np.cumsum([row["count"] for row in classes]), max_ranked, side="right")
@@ -73,35 +75,40 @@ class Layout:
         for places in np.split(order, run_offsets(buckets[order]))[1:-1]:
             yield int(buckets[places[0]]), places
 
-    def deliver(self, facts: DataFrame, requests: DataFrame, width: int) -> tuple[Broadcast, DataFrame]:
-        """Bring stored facts ``(code, values)``, of ``width`` doubles each, to the buckets.
+    def deliver(self, facts: DataFrame, requests: DataFrame) -> tuple[Broadcast, DataFrame]:
+        """Bring facts ``(code, values)``, each an array of doubles, to the buckets.
 
-        Returns the values of the ranked words, and a row ``(bucket, codes, values)`` for each bucket with
-        the known words among its requests ``(bucket, code)``.
+        Returns blocks with the facts of the ranked words, and a row ``(bucket, parcel)`` for each bucket, whose
+        block has the facts that its requests ``(bucket, code)`` asked for.
         """
-        frequent = collect_arrow(facts.where(F.col("code") < HASHED), self.ranked).sort_by("code")
-        values = frequent["values"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-        shared = facts.sparkSession.sparkContext.broadcast((frequent["code"].to_numpy(), values))
+        frequent = map_batches(facts.where(F.col("code") < HASHED), lambda rows: [([_parcel(rows)],)], "parcel binary")
+        blocks = collect_arrow(frequent, self.ranked)["parcel"].to_pylist()
+
+        def parcels(rows: pa.RecordBatch) -> Iterator[tuple]:
+            for first, last in pairwise(run_offsets(rows["bucket"].to_numpy())):
+                yield rows["bucket"][first : first + 1], [_parcel(rows[first:last])]
+
         answered = requests.distinct().join(facts.where(F.col("code") >= HASHED), "code")
-        parcels = answered.groupBy("bucket").agg(F.collect_list(F.struct("code", "values")).alias("parcel"))
-        return shared, parcels.selectExpr("bucket", "parcel.code AS codes", "flatten(parcel.values) AS values")
+        shared = facts.sparkSession.sparkContext.broadcast(blocks)
+        return shared, map_groups(answered, ["bucket"], parcels, "bucket int, parcel binary", order=["code"])
 
 
 class Lexicon:
     """What ``Layout.deliver`` brought to one bucket. Words without a fact have the ``default`` values."""
 
-    def __init__(self, shared: Broadcast, row: pa.RecordBatch, default: np.ndarray) -> None:
-        ranks, frequent = shared.value
-        codes, rare = row["codes"].flatten().to_numpy(), row["values"].flatten().to_numpy()
-        order = np.argsort(codes)
-        self._ranked, self._codes = len(ranks), codes[order]
-        self._values = np.concatenate([frequent, [default], rare.reshape(-1, len(default))[order]])
+    def __init__(self, shared: Broadcast, parcel: bytes | None, default: np.ndarray) -> None:
+        rare = expanded(parcel) if parcel else np.empty((1 + len(default), 0), np.int64)
+        self._ranked, self._codes = sum(_shape(block)[1] for block in shared.value), rare[0].copy()
+        self._values = np.empty((self._ranked + 1 + len(self._codes), len(default)))
+        self._values[self._ranked], self._values[self._ranked + 1 :] = default, rare[1:].view(np.float64).T
+        for facts in map(expanded, shared.value):
+            self._values[facts[0]] = facts[1:].view(np.float64).T
 
     def __len__(self) -> int:
         return len(self._values)
 
-    def __getitem__(self, codes: np.ndarray) -> np.ndarray:
-        return self._values.take(self.rows(codes), axis=0)
+    def __getitem__(self, rows: np.ndarray) -> np.ndarray:
+        return self._values.take(rows, axis=0)
 
     def rows(self, codes: np.ndarray) -> np.ndarray:
         """A small number for each word with a fact, and one for all others. Ranks with a fact are the first ranks."""
@@ -114,21 +121,27 @@ class Lexicon:
         return rows != self._ranked
 
 
+def dealt(rows: DataFrame, groups: int, group: Column) -> DataFrame:
+    """Deal groups to tasks in turn. Their work is heavy for their bytes, so merging them would idle cores."""
+    tasks = min(groups, task_count(rows.sparkSession))
+    return rows.repartitionById(tasks, F.pmod(group, F.lit(tasks)))
+
+
 def hashed_codes(codes: np.ndarray) -> np.ndarray:
     """The distinct codes that are not ranks."""
     return factorised(codes[codes >= HASHED])[0]
 
 
-def tallied(pairs: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
-    """The distinct pairs in order, with their summed counts as a third row."""
+def tallied(pairs: np.ndarray) -> np.ndarray:
+    """The distinct pairs in order, with their counts as a third row. Pairs that come with counts add them up."""
     (contexts, context), (words, word) = factorised(pairs[0]), factorised(pairs[1])
     keys = context * len(words) + word
-    if counts is None:
+    if len(pairs) == 2:
         keys, totals = np.unique(keys, return_counts=True)
     else:
         order = np.argsort(keys, kind="stable")
         firsts = run_offsets(keys[order])[:-1]
-        keys, totals = keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+        keys, totals = keys[order[firsts]], np.add.reduceat(pairs[2, order], firsts)
     return np.stack([contexts[keys // len(words)], words[keys % len(words)], totals])
 
 
@@ -140,9 +153,18 @@ def squeezed(matrix: np.ndarray) -> bytes:
 
 def expanded(block: bytes) -> np.ndarray:
     """The matrix in a block."""
-    rows, columns = np.frombuffer(block, "<i4", 2).tolist()
+    rows, columns = _shape(block)
     planes = np.frombuffer(pa.decompress(block[8:], 8 * rows * columns, "zstd"), np.uint8).reshape(rows, 8, columns)
     matrix = np.empty((rows, columns), "<i8")
     for weight in range(8):
         matrix.view(np.uint8)[:, weight::8] = planes[:, weight]
     return matrix
+
+
+def _shape(block: bytes) -> list[int]:
+    return np.frombuffer(block, "<i4", 2).tolist()
+
+
+def _parcel(facts: pa.RecordBatch) -> bytes:
+    values = facts["values"].flatten().to_numpy().view(np.int64).reshape(facts.num_rows, -1)
+    return squeezed(np.vstack([facts["code"].to_numpy(), values.T]))

@@ -48,7 +48,8 @@ def _log_stirling(discount: float) -> np.ndarray:
     np.fill_diagonal(table, 0.0)
     for seated in range(1, EXACT_CUSTOMERS):
         joining = np.log(seated - discount * np.arange(1, seated + 1))
-        table[seated + 1, 1 : seated + 1] = np.logaddexp(table[seated, :seated], table[seated, 1 : seated + 1] + joining)
+        before = table[seated]
+        table[seated + 1, 1 : seated + 1] = np.logaddexp(before[:seated], before[1 : seated + 1] + joining)
     return table
 
 
