@@ -2,7 +2,7 @@
 
 A paragraph is a line of text. Paragraphs whose signatures collide in a band are compared by the exact
 Jaccard similarity of their word shingles, similar ones are joined into components, and each component
-keeps its first occurrence.
+keeps its first occurrence. A paragraph shorter than a shingle is its own only shingle.
 
 A passage pasted into the middle of other paragraphs makes none of them similar. So excerpts, cut where
 the content says, count as further paragraphs. They overlap each other and match only when identical.
@@ -27,9 +27,9 @@ from holdfast.llm.support.arrays import (
     ranges,
     run_offsets,
 )
-from holdfast.llm.support.batches import map_texts, settle
+from holdfast.llm.support.batches import map_groups, map_texts, settle
 from holdfast.llm.support.components import LINKS, spanning_stars, with_component
-from holdfast.llm.support.documents import PLACE, SPANS, cut_spans, identity, located
+from holdfast.llm.support.documents import IDENTITY, PLACE, SPANS, cut_spans, identity, located
 from holdfast.llm.support.groups import all_but_least
 from holdfast.llm.support.sieve import Sieve
 from holdfast.llm.support.tiles import Tiles, common_keys, compare_in_tiles, marked_pairs
@@ -40,22 +40,27 @@ from holdfast.llm.support.words import LINE_FEED, Words
 class ParagraphRules:
     """What counts as a repeat.
 
-    Paragraphs under ``min_words`` words are left alone. Others are similar from a Jaccard similarity of
-    ``threshold``, at which they collide with probability ``recall``. Of a run of ``passage_words`` words that
-    occurred before, at least ``min_words`` are cut, wherever its lines break.
+    Paragraphs of any length are similar from a Jaccard similarity of ``threshold``, at which they collide with
+    probability ``recall``. Of a run of ``passage_words`` words that occurred before, at least ``excerpt_words``
+    are cut, wherever its lines break.
+
+    Unrelated texts share notices and headings. So a repeat under ``lone_words`` words is cut when repeats cover
+    its document, or when it adjoins another repeat. One shorter than a shingle often recurs by chance: it is
+    passed over in telling what adjoins, and is cut between two longer repeats. ``lone_words=1`` cuts every repeat.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     recall: float = 0.995
     max_hashes: int = 64
-    min_words: int = 26
+    excerpt_words: int = 26
     passage_words: int = 50
     block_rows: int = 512
+    lone_words: int = 26
 
     def __post_init__(self) -> None:
-        if not self.shingle_words <= self.min_words <= self.passage_words:
-            raise ValueError("shingle_words, min_words and passage_words must ascend")
+        if not self.shingle_words <= self.excerpt_words <= self.passage_words:
+            raise ValueError("shingle_words, excerpt_words and passage_words must ascend")
 
     def banding(self) -> tuple[int, int]:
         """Bands and rows per band: the most selective bands that reach the recall within ``max_hashes``."""
@@ -76,13 +81,14 @@ def repeated_paragraphs(docs: DataFrame, rules: ParagraphRules | None = None) ->
     rules, texts = rules or ParagraphRules(), docs.select(*identity(), "text")
     keys = map_texts(texts, lambda batch: _Units(batch, rules).keys(), "key bigint")
     sieve = Sieve.of(settle(keys.groupBy("key").count().where("count > 1")))
-    schema = f"{SPANS}, node bigint, cells array<bigint>, shingles binary"
+    schema = f"{SPANS}, closes boolean, node bigint, cells array<bigint>, shingles binary"
     units = settle(map_texts(texts, lambda batch: _Units(batch, rules).colliding(sieve), schema))
 
     distinct = settle(units.where("cells IS NOT NULL").select("node", "cells", "shingles").dropDuplicates(["node"]))
     links = compare_in_tiles(distinct, lambda tiles: _similar(tiles, rules.threshold), LINKS, rules.block_rows)
     clustered = with_component(settle(units.drop("cells", "shingles")), links)
-    return all_but_least(clustered, "component", PLACE).drop("node", "component")
+    repeats = all_but_least(clustered, "component", PLACE).drop("node", "component")
+    return map_groups(repeats, IDENTITY, lambda batch: _to_cut(batch, rules), SPANS, order=["start", "end"])
 
 
 def remove_repeated_paragraphs(
@@ -104,17 +110,18 @@ class _Units:
     def __init__(self, batch: pa.RecordBatch, rules: ParagraphRules) -> None:
         words = Words.of(batch["text"], fold_case=True)
         lines = np.searchsorted(words.starts, np.append(0, np.flatnonzero(words.data == LINE_FEED)))
-        long_enough = np.diff(lines) >= rules.min_words
+        filled = np.diff(lines) > 0
         self.batch, self.words = batch, words
-        self.firsts, self.lasts = lines[:-1][long_enough], lines[1:][long_enough]
-        self.sizes = self.lasts - self.firsts - rules.shingle_words + 1
+        self.firsts, self.lasts = lines[:-1][filled], lines[1:][filled]
+        widths = np.minimum(self.lasts - self.firsts, rules.shingle_words)
+        self.sizes = self.lasts - self.firsts - widths + 1
         starts = ranges(self.firsts, self.sizes)
-        self.shingles = words.run_hashes(starts, starts + rules.shingle_words)
+        self.shingles = words.run_hashes(starts, starts + np.repeat(widths, self.sizes))
         self.bands = _band_keys(self.shingles, offsets_of(self.sizes), *rules.banding())
 
-        anchors = words.minimisers(rules.passage_words, rules.min_words)[1]
+        anchors = words.minimisers(rules.passage_words, rules.excerpt_words)[1]
         anchors = anchors[run_offsets(anchors)[:-1]]
-        self.excerpts = np.stack([anchors, anchors + rules.min_words])
+        self.excerpts = np.stack([anchors, anchors + rules.excerpt_words])
         self.excerpt_keys = mixed(words.run_hashes(*self.excerpts))
 
     def keys(self) -> Iterator[tuple]:
@@ -125,11 +132,34 @@ class _Units:
         firsts, lasts = self.firsts[chosen], self.lasts[chosen]
         nodes, cells = self.words.run_hashes(firsts, lasts).view(np.int64), self.bands[chosen].view(np.int64)
         sets = _as_sets(self.shingles[np.repeat(chosen, self.sizes)], offsets_of(self.sizes[chosen]))
-        yield *located(self.batch, self.words, firsts, lasts), nodes, matrix_array(cells), sets
+        yield *self._spans(firsts, lasts), nodes, matrix_array(cells), sets
 
         chosen = sieve.passes(self.excerpt_keys)
         nodes, absent = self.excerpt_keys[chosen].view(np.int64), pa.nulls(chosen.sum())
-        yield *located(self.batch, self.words, *self.excerpts[:, chosen]), nodes, absent, absent
+        yield *self._spans(*self.excerpts[:, chosen]), nodes, absent, absent
+
+    def _spans(self, firsts: np.ndarray, lasts: np.ndarray) -> tuple:
+        """The columns of ``SPANS``, and whether each span closes its document."""
+        closes = lasts == self.words.bounds[self.words.text_of(firsts) + 1]
+        return *located(self.batch, self.words, firsts, lasts), closes
+
+
+def _to_cut(repeats: pa.RecordBatch, rules: ParagraphRules) -> Iterator[tuple]:
+    """Choose among the sorted repeats of whole documents. Those that touch or overlap form a stretch."""
+    columns = [repeats[name].to_numpy(zero_copy_only=False) for name in (*PLACE, "end", "closes")]
+    distinct = run_offsets(*columns)[:-1]
+    doc, digest, starts, ends, closes = (column[distinct] for column in columns)
+    origins = owners(run_offsets(doc, digest)) << 32
+    gaps = (origins + starts)[1:] > np.maximum.accumulate(origins + ends)[:-1]
+    stretch = offsets_of(gaps)
+    edges = run_offsets(stretch)
+    covers = (starts[edges[:-1]] == 0) & np.logical_or.reduceat(closes, edges[:-1])
+
+    full = ends - starts >= rules.shingle_words
+    so_far = offsets_of(full)
+    before, after = so_far[:-1] > so_far[edges[stretch]], so_far[1:] < so_far[edges[stretch + 1]]
+    cut = (ends - starts >= rules.lone_words) | covers[stretch] | np.where(full, before | after, before & after)
+    yield doc[cut], digest[cut], starts[cut], ends[cut]
 
 
 def _band_keys(shingles: np.ndarray, offsets: np.ndarray, bands: int, rows: int) -> np.ndarray:

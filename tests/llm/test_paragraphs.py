@@ -53,5 +53,33 @@ def test_repeats_go_wherever_they_stand_and_all_else_stays(spark):
         assert 199 <= start and end <= 251 and end - start >= 26 and row.text.endswith(f"\n{notice}")
 
 
+def test_short_paragraphs_are_compared_and_go_unless_they_stand_alone(spark):
+    # Made-up copies of a text of under 50 words, whose lines are all shorter than an excerpt.
+    title, first, aside, second = prose(1, 2), prose(2, 20), prose(3, 3), prose(4, 5)
+    original, own = f"{title}\n{first}\n{aside}\n\n{second}", [prose(10 + number, 8) for number in range(7)]
+    lone = f"{own[3]}\n{first}\n{own[4]}"
+    cases = [
+        (1, original, original),
+        (2, original, ""),
+        (3, title, ""),
+        (4, edited(first, 19), ""),
+        (5, edited(first, 10), edited(first, 10)),
+        (6, f"{own[0]}\n{second}\n{edited(first, 0)}", own[0]),
+        (7, f"{own[1]}\n{original}\n{own[2]}", f"{own[1]}\n{title}\n{own[2]}"),
+        (8, lone, lone),
+        (8, lone, lone),
+        (9, "\n".join(own[5:] * 2), "\n".join(own[5:])),
+    ]
+    result = remove_repeated_paragraphs(documents(spark, (case[:2] for case in cases)))
+    assert bag(result, "doc_id", "text") == Counter((doc, left) for doc, _, left in cases)
+
+
+def test_lone_lines_can_go_without_shortening_the_excerpts(spark):
+    notice = prose(1, 12)
+    docs = documents(spark, ((own, f"{notice}\n{prose(10 + own, 60)} {notice}\nEnd.") for own in range(2)))
+    spans = repeated_paragraphs(docs, ParagraphRules(lone_words=1))
+    assert bag(spans, "doc", "start", "end") == Counter([(1, 0, 12), (1, 84, 85)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_paragraphs(documents(spark, [])).collect() == []
