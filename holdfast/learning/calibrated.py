@@ -39,6 +39,10 @@ class CalibratedModel:
         swapping = CalibratedModel(self.fitted.swapping(), self.copies)
         return blocks.score(table, [(swapping, Sample())], keep, self.fitted.members[0].encoding.swap_outputs)
 
+    def lookups(self) -> list[Lookup]:
+        """The columns that a table must be given before ``contribution`` reads it."""
+        return sorted({lookup for member, _ in self.copies for lookup in self.fitted.members[member].lookups()})
+
     def contribution(self, variable: str) -> str:
         """In SQL: a variable's exact contribution to the log-odds, averaged over linear copies."""
         each = (self.fitted.members[member].contribution(variable) for member, _ in self.copies)

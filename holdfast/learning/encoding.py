@@ -16,11 +16,10 @@ from holdfast.operators.fingerprints import content_fingerprint
 from holdfast.operators.frames import aggregate, collect_small, derive
 from holdfast.operators.passes import summed
 from holdfast.operators.quantiles import MEDIAN, distribution, quantile
-from holdfast.schema import NULL_CATEGORY
+from holdfast.schema import NULL_CATEGORY, RARE
 from holdfast.session import materialise, together
 from holdfast.sources.folders import Folder, output_folder
 
-RARE = "<rare>"
 RARE_SHARE = 0.01
 # A variable with more categories than about this keeps its rare ones in a table, and not in its encoding.
 LISTED_CATEGORIES = 1000
@@ -88,10 +87,7 @@ class Encoding:
         """The encoding to save in a folder: its table of categories, if it has one, is copied there."""
         if not self.lookups():
             return replace(self, crowded=(), seen_table=None, seen_as=0)
-        seen = folder.spark.read.parquet(self.seen_table)
-        copy = folder.locate(f"categories-{content_fingerprint(seen)[:12]}")
-        seen.write.mode("ignore").parquet(copy)
-        return replace(self, seen_table=copy)
+        return replace(self, seen_table=copy_categories(self.seen_table, folder))
 
     def only(self, variables: Sequence[str]) -> "Encoding":
         """The encoding of some of the variables."""
@@ -153,6 +149,14 @@ class Fit(NamedTuple):
     encoding: Encoding
 
 
+def copy_categories(seen_table: str, folder: Folder) -> str:
+    """Copy a table of categories into a folder, named after its content, and return the path of the copy."""
+    seen = folder.spark.read.parquet(seen_table)
+    copy = folder.locate(f"categories-{content_fingerprint(seen)[:12]}")
+    seen.write.mode("ignore").parquet(copy)
+    return copy
+
+
 def view_for(fits: Sequence[Fit], keep: Sequence[str] = ()) -> View:
     """All the columns that some fits read."""
     return View((name for fit in fits for name in fit.encoding.inputs()), (fit.sample for fit in fits), keep)

@@ -94,7 +94,7 @@ class LinearModel:
     def deployed(self, version: str, trained: date, slope: float = 1.0, offset: float = 0.0) -> ServedModel:
         """The model in the form that scoring jobs use, its contributions relative to the average learning row.
 
-        That form lists its categories. So it takes the rare ones of a crowded variable for unknown ones.
+        It tells the rare categories of a crowded variable from unknown ones by the encoding's table.
         """
         encoding = self.encoding
         weights = dict(zip(encoding.columns, self.coefficients, strict=False))
@@ -112,7 +112,14 @@ class LinearModel:
             for category, indicator in indicators.items()
         ]
         base = self.coefficients[-1] + sum(term.coefficient * term.centre for term in categories)
-        return ServedModel(version, trained, base, slope, offset, (*numeric, *categories))
+        served = ServedModel(version, trained, base, slope, offset, (*numeric, *categories))
+        if crowded := tuple(lookup.variable for lookup in self.lookups()):
+            return replace(served, crowded=crowded, seen_table=encoding.seen_table, seen_as=encoding.seen_as)
+        return served
+
+    def lookups(self) -> list[Lookup]:
+        """The columns that a table must be given before ``contribution`` reads it."""
+        return self.encoding.lookups()
 
     def contribution(self, variable: str) -> str:
         """In SQL: how far a variable moves the log-odds away from the average learning row's."""

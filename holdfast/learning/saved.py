@@ -8,7 +8,7 @@ from holdfast.errors import DataError, IntegrityError
 from holdfast.learning.blocks import UNLABELLED
 from holdfast.learning.calibrated import CalibratedModel, score_calibrated
 from holdfast.learning.calibration import Isotonic, Sigmoid
-from holdfast.learning.encoding import Encoding
+from holdfast.learning.encoding import Encoding, copy_categories
 from holdfast.learning.ensembles import Ensemble, Ensembles
 from holdfast.learning.linear import LinearModel, LinearModels
 from holdfast.learning.study import Fitted
@@ -53,9 +53,14 @@ def save_model(
 
 
 def save_served(registry: Folder, name: str, model: ServedModel, card: dict, alias: str | None = None) -> dict:
-    """Register a linear model in the form in which it is served."""
-    variables = {term.variable for term in model.termes}
-    return ModelRegistry(registry).save(name, asdict(model), card, alias, "logistic", variables)
+    """Register a linear model in the form in which it is served, with its table of categories if it has one."""
+    document, variables = asdict(model), {term.variable for term in model.termes}
+    if model.crowded:
+        document["seen_table"] = copy_categories(model.seen_table, registry)
+    else:
+        # The registry knows a model by the hash of its document, which unused fields must not change.
+        del document["crowded"], document["seen_table"], document["seen_as"]
+    return ModelRegistry(registry).save(name, document, card, alias, "logistic", variables)
 
 
 def load_model(registry: Folder, alias_or_name: str) -> CalibratedModel | Fitted | ServedModel:

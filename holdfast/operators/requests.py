@@ -40,7 +40,7 @@ def validated(requests: DataFrame, prices: DataFrame) -> DataFrame:
 
 def answered(requests: DataFrame, model: ServedModel, keep: Sequence[str] = ()) -> DataFrame:
     """The answer to each ``validated`` request: risk, band, gain and reasons, but no decision."""
-    scored = derive(requests, probabilite=model.risk(), strongest=model.strongest())
+    scored = derive(model.prepared(requests), probabilite=model.risk(), strongest=model.strongest())
     explained = with_reasons(
         derive(scored, **{name: model.spelling(name, f"written_{name}") for name in CATEGORY_INPUTS})
     )

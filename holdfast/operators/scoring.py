@@ -1,6 +1,7 @@
 """Scoring with a deployed linear model, and explaining its scores exactly.
 
 The model's coefficients become literals of one projection: scoring needs no join, shuffle or Python.
+Only a variable with too many categories to list takes a join, which tells its rare ones from unknown ones.
 """
 
 from collections import defaultdict
@@ -16,9 +17,10 @@ from holdfast import policy
 from holdfast.functions import economics, wording
 from holdfast.functions.cells import PADDING
 from holdfast.functions.sql import array_of, literal
+from holdfast.learning.blocks import Lookup, with_lookups
 from holdfast.operators.frames import derive
 from holdfast.operators.ordering import ranked
-from holdfast.schema import CATEGORY_INPUTS, ID, INPUTS, VALUE
+from holdfast.schema import CATEGORY_INPUTS, ID, INPUTS, RARE, VALUE
 
 
 class RiskModel(Protocol):
@@ -51,7 +53,9 @@ class Term:
 class ServedModel:
     """A calibrated linear model, with the fields of a row of ``served_models``.
 
-    Its expressions read the 18 inputs by name, categories being lower-cased keys.
+    Its expressions read the 18 inputs by name, categories being lower-cased keys, from ``prepared`` rows.
+    The rare categories of a ``crowded`` variable share one term: they are those without a term of their own that
+    ``seen_table`` lists for the sample ``seen_as``.
     """
 
     version_modele: str
@@ -60,6 +64,9 @@ class ServedModel:
     pente: float
     decalage: float
     termes: tuple[Term, ...]
+    crowded: tuple[str, ...] = ()
+    seen_table: str | None = None
+    seen_as: int = 0
 
     @classmethod
     def from_record(cls, record: Mapping) -> "ServedModel":
@@ -71,8 +78,15 @@ class ServedModel:
             record["pente"],
             record["decalage"],
             tuple(Term(**term) for term in record["termes"]),
+            tuple(record.get("crowded", ())),
+            record.get("seen_table"),
+            record.get("seen_as", 0),
         )
 
+    def prepared(self, inputs: DataFrame) -> DataFrame:
+        """Add what the expressions read beside the inputs: one column per crowded variable."""
+        return with_lookups(inputs, map(self._lookup, self.crowded))
+
     def contribution(self, variable: str) -> str:
         """How far a variable moves the log-odds away from the average account's; never null."""
         terms = [term for term in self.termes if term.variable == variable]
@@ -87,6 +101,8 @@ class ServedModel:
         branches = " ".join(
             f"WHEN {variable} <=> {literal(key)} THEN {literal(total)}" for key, total in matched.items()
         )
+        if variable in self.crowded:
+            branches += f" WHEN {self._was_seen(variable)} THEN {literal(matched[RARE])}"
         return f"CASE {branches} ELSE {literal(unmatched)} END" if terms else "0D"
 
     def log_odds(self) -> str:
@@ -100,18 +116,27 @@ class ServedModel:
 
     def with_risk(self, inputs: DataFrame, name: str) -> DataFrame:
         """Add each account's probability of churn."""
-        return derive(inputs, **{name: self.risk()})
+        scored = derive(self.prepared(inputs), **{name: self.risk()})
+        return scored.drop(*(self._lookup(variable).name for variable in self.crowded))
 
     def spelling(self, variable: str, otherwise: str) -> str:
         """A category in the model's spelling, or ``otherwise`` where the model does not know it."""
         known = {term.category: term.modalite for term in self.termes if term.variable == variable and term.modalite}
         branches = " ".join(f"WHEN {literal(key)} THEN {literal(label)}" for key, label in known.items())
+        if variable in self.crowded:
+            otherwise = f"IF({self._was_seen(variable)}, {variable}, {otherwise})"
         return f"CASE {variable} {branches} ELSE {otherwise} END" if known else otherwise
 
     def strongest(self, count: int = 3) -> str:
         """The variables that weigh most on the row's score, as ``strongest_of`` gives them."""
         return strongest_of({name: self.contribution(name) for name in INPUTS}, count)
 
+    def _lookup(self, variable: str) -> Lookup:
+        return Lookup(self.seen_table, variable, variable)
+
+    def _was_seen(self, variable: str) -> str:
+        return f"array_contains({self._lookup(variable).name}, {self.seen_as})"
+
 
 def strongest_of(contributions: Mapping[str, str], count: int) -> str:
     """An array of ``variable`` and ``contribution``: the largest in absolute value first, ties by name."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import policy
 from holdfast.errors import IntegrityError, ProtocolError
-from holdfast.learning.blocks import Sample
+from holdfast.learning.blocks import Sample, with_lookups
 from holdfast.learning.calibrated import CalibratedModel, calibrate, score_calibrated
 from holdfast.learning.calibration import Isotonic, Sigmoid, fit_isotonics, fit_sigmoids, mapped
 from holdfast.learning.importance import precision_drops, with_donors
@@ -137,11 +137,12 @@ def sealed_scores_readout(
         *(ID, LABEL, VALUE, f"{received(REVENUE)} AS mrr_eur", "proba", "net_value AS valeur_nette_eur", "rang"),
         *("treated AS traite_metier", "protocol AS signale_protocole", *SEGMENT_COLUMNS),
     )
+    contributions = {name: final.model.contribution(name) for name in INPUTS}
     written, ids, curve, explained = together(
         lambda: write_table(folder / "scores", with_labels(readout, portfolio.export)),
         lambda: content_fingerprint(scores.select(ID)),
         lambda: collect_small(calibration_bins(scores).where("strategy = 'quantile'").orderBy("bin")),
-        lambda: illustrative_accounts(ruled, capacity, {name: final.model.contribution(name) for name in INPUTS}),
+        lambda: illustrative_accounts(with_lookups(ruled, final.model.lookups()), capacity, contributions),
     )
     record.write(test_ids=ids, capacity=capacity, calibration_curve=curve, explained=explained)
     return written.drop(*SEGMENT_COLUMNS)
@@ -231,7 +232,8 @@ def quarterly_retrain(
     (model,) = calibrate(study, Logistic(), [WHOLE], ["served"])["served"]
     models = portfolio.registry or ModelRegistry(folder / "registry")
     challenger = publish_served(models, study, model, {}, rows, CHALLENGER)
-    return champion.with_risk(portfolio.batch_inputs(portfolio.latest_batch()), "champion_proba").selectExpr(
+    scored = champion.with_risk(portfolio.batch_inputs(portfolio.latest_batch()), "champion_proba")
+    return challenger.prepared(scored).selectExpr(
         ID, f"{stayers + churners}L AS learning_rows", "champion_proba", f"{challenger.risk()} AS new_proba"
     )
 

@@ -72,6 +72,7 @@ CATALOGUE_KINDS = {
 
 # What stands for a null: in model and drift categories, and in anything shown to people.
 NULL_CATEGORY = "<manquant>"
+RARE = "<rare>"
 NOT_PROVIDED = "non renseigné"
 
 EXPECTED_FORMS = {

@@ -77,7 +77,7 @@ def request_monitoring_stream(
     facts, days = StoredTable(folder / "requests", part=_WEEK), StoredTable(folder / "days", part=f"year({DAY})")
 
     def update(arrived: DataFrame, micro_batch: int) -> None:
-        described = requests.validated(_unseen(arrived, facts), portfolio.prices).selectExpr(
+        described = model.prepared(requests.validated(_unseen(arrived, facts), portfolio.prices)).selectExpr(
             *("request_id", DAY, ID, "rejection IS NULL AS accepted"),
             f"unix_micros(recu_le) - unix_micros(emis_le) > {LATE_AFTER_SECONDS * 10**6} AS late",
             f"IF(rejection IS NULL, {model.risk()}, NULL) AS risk",
@@ -113,7 +113,7 @@ def current_risk_stream(
 
     def update(arrived: DataFrame, micro_batch: int) -> None:
         identified = _unseen(arrived.where(f"{ID} IS NOT NULL"), risks)
-        scored = requests.validated(identified, portfolio.prices).selectExpr(
+        scored = model.prepared(requests.validated(identified, portfolio.prices)).selectExpr(
             "request_id", DAY, ID, "emis_le", f"IF(rejection IS NULL, {model.risk()}, NULL) AS risk"
         )
         accepted = append_once(risks, scored, micro_batch).where("risk IS NOT NULL")
@@ -123,7 +123,7 @@ def current_risk_stream(
         append_once(accounts, single, micro_batch, _per_account)
 
     _follow(portfolio, folder, update, files_per_batch, every)
-    monthly = portfolio.batch_inputs(portfolio.latest_batch()).selectExpr(ID, f"{model.risk()} AS batch_risk")
+    monthly = model.with_risk(portfolio.batch_inputs(portfolio.latest_batch()), "batch_risk").select(ID, "batch_risk")
     return _per_account(accounts.read()).join(monthly, ID, "left")
 
 
