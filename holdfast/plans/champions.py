@@ -77,10 +77,10 @@ def champion_switch_run(spark: SparkSession, data_dir: str, *, output: str | Non
     registry = output_folder(spark, output, "champion_switch_run").next_numbered("registry").path
     portfolio = _with_registry(spark, data_dir, registry)
     calls = tables.spread(portfolio.table("score_requests")).dropDuplicates(["request_id"])
-    accepted = requests.validated(calls, portfolio.prices).where("rejection IS NULL")
+    dated = calls.selectExpr(f"trunc({utc_day('emis_le')}, 'month') AS {MONTH}", "corps")
     accounts, asked, _ = together(
         lambda: materialise(portfolio.batch_inputs().select(MONTH, ID, VALUE, *INPUTS_AND_RECEIVED)),
-        lambda: materialise(accepted.selectExpr(f"trunc({utc_day('emis_le')}, 'month') AS {MONTH}", *INPUTS)),
+        lambda: requests.accepted_inputs(dated, portfolio.prices, [MONTH]),
         lambda: portfolio.ensure_profile(CHAMPION),
     )
     stages = []

@@ -66,3 +66,16 @@ def test_a_request_gets_the_answer_of_the_monthly_batch(portfolio):
     rows = batch.selectExpr("0 AS request_id", "client_id", f"to_json(struct({', '.join(INPUTS)}, {VALUE})) AS corps")
     answers = requests.answered(requests.validated(rows, portfolio.prices), portfolio.model())
     assert_same_rows(pandas(answers), pandas(batch.selectExpr("client_id", "proba_churn AS probabilite", "reasons")))
+
+
+def test_keeping_the_accepted_requests_parses_no_body_more_often(spark, small_tables, monkeypatch, capsys):
+    def explained(frame):
+        frame.explain("formatted")
+        return materialise(frame)
+
+    materialise, prices = requests.materialise, Portfolio(spark, small_tables).prices
+    bodies = materialise(small_frame(spark, enumerate(REJECTIONS), "number int, corps string"))
+    monkeypatch.setattr(requests, "materialise", explained)
+    accepted = requests.accepted_inputs(bodies, prices, ["number"])
+    assert capsys.readouterr().out.count("from_json(") == 2
+    assert sorted(pandas(accepted).number) == [at for at, reason in enumerate(REJECTIONS.values()) if reason is None]
