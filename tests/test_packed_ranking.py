@@ -6,8 +6,9 @@ import pytest
 
 from holdfast.learning import blocks
 from holdfast.learning.blocks import Sample
+from holdfast.learning.importance import precision_drops
 from holdfast.operators import packed_ranking
-from tests.support import average_precision, roc_auc
+from tests.support import average_precision, pandas, roc_auc
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +46,14 @@ def test_requests_are_ranked_exactly_in_bounded_waves(spark, rows, monkeypatch):
         own = rows[rows.serial % 3 != number]
         expected = [len(own), own.churn.sum(), average_precision(own.churn, own.proba), roc_auc(own.churn, own.proba)]
         assert list(found[number].values()) == pytest.approx(expected, abs=1e-12)
+
+
+def test_drops_in_precision_need_no_row_per_variable(spark, rows, monkeypatch):
+    monkeypatch.delattr("holdfast.operators.metrics.score_levels")
+    plain = rows.assign(request=0, target=rows.churn.astype(float))
+    shuffles = [plain.assign(shuffle=at, swapped_usage=np.roll(rows.proba, at + 1)) for at in range(2)]
+    drops = pandas(precision_drops(spark.createDataFrame(pd.concat(shuffles)))).sort_values("shuffle")
+    base = average_precision(rows.churn, rows.proba)
+    assert list(drops.variable) == ["usage"] * 2
+    expected = [base - average_precision(own.churn, own.swapped_usage) for own in shuffles]
+    assert list(drops["drop"]) == pytest.approx(expected, abs=1e-12)
