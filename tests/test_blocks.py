@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 
+from holdfast.learning import blocks
 from holdfast.operators.scoring import contenders
 from holdfast.schema import VALUE
 
@@ -10,3 +11,11 @@ def test_only_rows_that_cannot_be_on_the_list_are_left_in_the_task():
     scores = pa.record_batch({"row": range(5), "proba": [0.5, 0.25, 0.9, 0.1, 0.5], VALUE: [2.0, 4.0, None, -1.0, 8.0]})
     kept = {count: contenders(scores, count)["row"].to_pylist() for count in (1, 2, 4, 5)}
     assert kept == {1: [4], 2: [0, 1, 4], 4: [0, 1, 3, 4], 5: [0, 1, 2, 3, 4]}
+
+
+def test_the_conditions_of_samples_are_compiled_and_null_means_outside(spark, capsys):
+    samples = [blocks.Sample("nullif(id, 1) < 2", "id"), blocks.Sample("id % 3", "id")]
+    marked = blocks.View([], samples).of(spark.range(3)).select("_times")
+    marked.explain()
+    assert "lambda" not in capsys.readouterr().out
+    assert [times for (times,) in marked.collect()] == [[1, 0], [0, 1], [0, 2]]
