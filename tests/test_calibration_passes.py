@@ -1,6 +1,9 @@
 """What calibration stores and reads again. The scores are made up for the test."""
 
+from holdfast.learning.calibrated import calibrate
 from holdfast.learning.calibration import fit_sigmoids
+from holdfast.learning.linear import Logistic
+from holdfast.learning.study import WHOLE, Study
 
 
 def test_sigmoids_read_their_scores_once(spark):
@@ -15,3 +18,12 @@ def test_sigmoids_read_their_scores_once(spark):
     *curves, unasked = fit_sigmoids(scores.mapInArrow(counted, scores.schema), 3)
     assert read.value == 900
     assert all(curve.slope > 2 for curve in curves) and unasked.slope == 0
+
+
+def test_the_served_model_stores_no_row_per_held_out_score(spark, monkeypatch):
+    monkeypatch.delattr("holdfast.learning.calibrated.materialise")
+    columns = ("string(id) AS client_id", "array(id) AS places", "id", "int(pmod(hash(id), 900) < id) AS churn")
+    study = Study(spark.range(900).selectExpr(*columns), ["id"])
+    (model,) = calibrate(study, Logistic(variables=("id",)), [WHOLE], ["served"])["served"]
+    ((_, curve),) = model.copies
+    assert 0.8 < curve.slope < 1.2
