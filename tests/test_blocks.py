@@ -19,3 +19,8 @@ def test_the_conditions_of_samples_are_compiled_and_null_means_outside(spark, ca
     marked.explain()
     assert "lambda" not in capsys.readouterr().out
     assert [times for (times,) in marked.collect()] == [[1, 0], [0, 1], [0, 2]]
+
+
+def test_small_batches_are_joined_without_losing_a_row():
+    batches = [pa.record_batch({"row": range(start, start + 2)}) for start in range(0, 10, 2)]
+    assert [batch["row"].to_pylist() for batch in blocks.joined(batches, 3)] == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
