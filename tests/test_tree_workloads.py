@@ -1,5 +1,7 @@
 """How fitting and scoring many trees is shared among the cores. The accounts are made up for the test."""
 
+from threading import Barrier
+
 import pytest
 from pyspark.ml import Estimator
 
@@ -8,6 +10,7 @@ from holdfast.learning.blocks import Sample
 from holdfast.learning.encoding import Encoding, Fit
 from holdfast.learning.study import Fold, Study
 from holdfast.learning.tree_learners import Boosted, Forest
+from tests.support import assert_same_rows, pandas
 
 USAGE = ("usage",)
 FOLD = Fold(Sample("id >= 200"), Sample("id < 200"))
@@ -49,3 +52,17 @@ def test_enough_fits_run_at_once_for_the_cores_unless_the_driver_lacks_room(spar
     monkeypatch.setattr(ensembles, "LEAF_BYTES", spark._jvm.Runtime.getRuntime().maxMemory() // 2_000_000)
     assert [at_once(Boosted(), rows) for rows in (0, 200_000, 3_000_000)] == [18, 18, 3]
     assert at_once(Forest(8), 200_000) == 6
+
+
+def test_the_groves_of_a_forest_grow_side_by_side_to_the_same_scores(study, monkeypatch):
+    def in_company(own, rows):
+        all_started.wait()
+        return fit(own, rows)
+
+    trial, fit, all_started = [(Forest(6, 2, variables=USAGE), FOLD)], Estimator.fit, Barrier(3, timeout=20)
+    monkeypatch.setattr(ensembles, "GROVE_LEAVES", 8)
+    with monkeypatch.context() as patch:
+        patch.setattr(Estimator, "fit", in_company)
+        side_by_side = pandas(study.scores(trial, ["id"]))
+    monkeypatch.setattr(ensembles, "MOST_FITS", 1)
+    assert_same_rows(side_by_side, pandas(study.scores(trial, ["id"])), tolerance=0)
