@@ -3,7 +3,7 @@
 from threading import Barrier
 
 import pytest
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Transformer
 
 from holdfast.learning import ensembles
 from holdfast.learning.blocks import Sample
@@ -66,3 +66,12 @@ def test_the_groves_of_a_forest_grow_side_by_side_to_the_same_scores(study, monk
         side_by_side = pandas(study.scores(trial, ["id"]))
     monkeypatch.setattr(ensembles, "MOST_FITS", 1)
     assert_same_rows(side_by_side, pandas(study.scores(trial, ["id"])), tolerance=0)
+
+
+def test_a_grove_scores_the_rows_of_all_its_requests_in_one_pass_of_few_tasks(study, monkeypatch):
+    monkeypatch.setattr(ensembles, "GROVE_LEAVES", 8)
+    inputs, forest = recorded_inputs(monkeypatch, Transformer, "transform"), Forest(4, 2, variables=USAGE)
+    scores = pandas(study.scores([(forest, FOLD), (forest, Fold(FOLD.learning, FOLD.learning))], ["id", "usage"]))
+    assert inputs == [(2, 800)] * 2
+    assert scores.groupby("request").id.agg(sorted).to_dict() == {0: list(range(200)), 1: list(range(200, 800))}
+    assert (scores.groupby("usage").proba.nunique() == 1).all()
