@@ -75,3 +75,14 @@ def test_a_grove_scores_the_rows_of_all_its_requests_in_one_pass_of_few_tasks(st
     assert inputs == [(2, 800)] * 2
     assert scores.groupby("request").id.agg(sorted).to_dict() == {0: list(range(200)), 1: list(range(200, 800))}
     assert (scores.groupby("usage").proba.nunique() == 1).all()
+
+
+def test_no_stage_carries_the_trees_of_many_models(study, capsys):
+    fitted = study.fit([(Forest(trees, 2, variables=USAGE), FOLD.learning) for trees in range(1, 7)])
+    scores = fitted.score(study.table, [(member, FOLD.held_out) for member in range(6)], ["id"])
+    scores.explain()
+    assert "UDF" not in capsys.readouterr().out
+    together = pandas(scores)
+    for member in range(6):
+        alone = fitted.score(study.table, [(member, FOLD.held_out)], ["id"]).drop("request")
+        assert_same_rows(together[together.request == member], pandas(alone), tolerance=0)
