@@ -6,6 +6,7 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast import policy
 from holdfast.errors import IntegrityError, ProtocolError
@@ -22,7 +23,7 @@ from holdfast.operators.correlation import agreement
 from holdfast.operators.drift import ReferenceProfile
 from holdfast.operators.enrichment import INPUTS_AND_RECEIVED, received
 from holdfast.operators.fingerprints import content_fingerprint, training_identity
-from holdfast.operators.frames import aggregate, collect_small, derive, small_frame
+from holdfast.operators.frames import aggregate, collect_small, derive, distinct_values, small_frame, task_count
 from holdfast.operators.outcomes import LIST_MONTH
 from holdfast.operators.scoring import ServedModel, strongest_of
 from holdfast.plans.evaluation import calibration_bins
@@ -232,7 +233,7 @@ def quarterly_retrain(
     (model,) = calibrate(study, Logistic(), [WHOLE], ["served"])["served"]
     models = portfolio.registry or ModelRegistry(folder / "registry")
     challenger = publish_served(models, study, model, {}, rows, CHALLENGER)
-    scored = champion.with_risk(portfolio.batch_inputs(portfolio.latest_batch()), "champion_proba")
+    scored = champion.with_risk(_inputs_on_all_cores(portfolio, portfolio.latest_batch()), "champion_proba")
     return challenger.prepared(scored).selectExpr(
         ID, f"{stayers + churners}L AS learning_rows", "champion_proba", f"{challenger.risk()} AS new_proba"
     )
@@ -240,9 +241,16 @@ def quarterly_retrain(
 
 def retraining_rows(portfolio: Portfolio) -> DataFrame:
     """The outcomes to retrain on, each with its batch's inputs. An ``account`` may recur, so rows get their own ids."""
+
+    def in_months_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+        return rows.where(F.col(MONTH).isin(distinct_values(others.where(f"{MONTH} IS NOT NULL"), MONTH)))
+
     eligible = judged_for_retraining(portfolio.table("list_outcomes")).where("excluded IS NULL")
     labels = eligible.selectExpr(ID, f"{LIST_MONTH} AS {MONTH}", f"label AS {LABEL}")
-    learning = derive(portfolio.batch_inputs().join(labels, [MONTH, ID]), account=ID)
+    # Entries are corrected and batches cleaned month by month, so a month that the other side lacks needs neither.
+    labels = materialise(in_months_of(labels, portfolio.batches))
+    inputs = _inputs_on_all_cores(portfolio, in_months_of(portfolio.batches, labels))
+    learning = derive(inputs.join(labels, [MONTH, ID]), account=ID)
     row_id = f"concat_ws(' ', {MONTH}, account) AS {ID}"
     return materialise(learning.selectExpr(row_id, "account", MONTH, LABEL, *INPUTS_AND_RECEIVED))
 
@@ -283,6 +291,11 @@ def _require_same_scores(study: Study, trained: CalibratedModel, reloaded: Calib
         raise IntegrityError("the saved model does not give the scores of the one that was trained")
 
 
+def _inputs_on_all_cores(portfolio: Portfolio, batches: DataFrame) -> DataFrame:
+    """The inputs of a few batches. Their raw rows lie in a few files, whose tasks would otherwise clean them alone."""
+    return portfolio.batch_inputs(batches.repartition(task_count(portfolio.spark)))
+
+
 def _card(study: Study, calibration: str, figures: dict | list) -> dict:
     return {
         "variables": INPUTS,
