@@ -5,12 +5,14 @@ from datetime import date
 import pytest
 
 from holdfast.errors import DataError, IntegrityError
+from holdfast.learning import ensembles
 from holdfast.learning.blocks import Sample
 from holdfast.learning.linear import Ridge
-from holdfast.learning.saved import save_model
-from holdfast.learning.study import Study
+from holdfast.learning.saved import load_model, save_model
+from holdfast.learning.study import Results, Study
+from holdfast.learning.tree_learners import Forest
 from holdfast.operators import contract
-from holdfast.plans import decisions, ingestion, monitoring
+from holdfast.plans import decisions, ingestion, lifetime_value, monitoring
 from holdfast.plans.monthly_run import (
     MonthlyRun,
     latest_scores,
@@ -163,6 +165,23 @@ def test_a_saved_model_completes_the_values_that_a_batch_lacks(spark, small_tabl
         monthly_valued_scoring(spark, small_tables, value_column="", observed_only=True, **options)
 
 
+def test_a_value_model_trained_for_a_run_is_applied_to_its_batch_alone(spark, small_tables, tmp_path, monkeypatch):
+    def recorded(registry, name):
+        loaded.append(load_model(registry, name))
+        return loaded[-1]
+
+    loaded = []
+    monkeypatch.setattr(lifetime_value, "load_model", recorded)
+    monkeypatch.setitem(lifetime_value.LEARNERS, "forest", Forest(2, 2, balanced=False, regression=True))
+    monkeypatch.setattr(ensembles, "GROVE_LEAVES", 4)
+    monkeypatch.setattr(Results, "beats", lambda *_: True)
+    batch = deliver(spark, tmp_path / "batch.csv", [account("A"), account("B", valeur_vie_client_eur="0")])
+    scores = by_key(monthly_valued_scoring(spark, small_tables, batch=batch, month="2026-07", efficacy=0.5))
+    assert scores["B"]["final_value"] == scores["A"]["estimate"] > 0
+    (forest,) = loaded
+    assert len(forest.groves) == 2
+
+
 def test_a_value_table_must_name_every_account_once(spark, small_tables, tmp_path):
     batch = deliver(spark, tmp_path / "batch.csv", [account(name) for name in "ABC"])
     options = {"batch": batch, "month": "2026-07", "observed_only": True, "output": str(tmp_path / "out")}
