@@ -86,3 +86,18 @@ def test_no_stage_carries_the_trees_of_many_models(study, capsys):
     for member in range(6):
         alone = fitted.score(study.table, [(member, FOLD.held_out)], ["id"]).drop("request")
         assert_same_rows(together[together.request == member], pandas(alone), tolerance=0)
+
+
+@pytest.mark.parametrize("regression", [False, True])
+def test_large_forests_that_are_kept_grow_in_groves_and_score_in_a_stage_each(study, monkeypatch, capsys, regression):
+    monkeypatch.setattr(ensembles, "GROVE_LEAVES", 8)
+    forests = [Forest(3, 2, regression=regression, variables=USAGE, seed=seed) for seed in (1, 2)]
+    judged = pandas(study.scores([(forest, FOLD) for forest in forests], ["id"]))
+    inputs = recorded_inputs(monkeypatch, Estimator, "fit")
+    fitted = study.fit([(forest, FOLD.learning) for forest in forests])
+    assert inputs == [(1, 600)] * 4
+    assert [member.model.getNumTrees for member in fitted.members] == [3, 3]
+    scores = fitted.score(study.table, [(member, FOLD.held_out) for member in range(2)], ["id"])
+    scores.explain()
+    assert "UDF" not in capsys.readouterr().out
+    assert_same_rows(pandas(scores), judged, tolerance=1e-12)
